@@ -23,9 +23,11 @@ from topicmill.functions.sql_text import identifier, is_in, literal
 _VALUE_BYTES = "^(?:(?:[89A-F].){1,4}[0-7].|(?:[89A-F].){5}(?=(?:80){0,4}00))"
 _CONTINUED_BYTES = "^(?:[89A-F].)*"
 _FIVE_GROUPS = ".(.{7})" * 5
+# Odd, and so negative; beyond any real length, yet too small to overflow a position.
+_IMPOSSIBLE = 2**30 + 1
 
 # The JVM does not compile methods over 8 KB, which about twice this many varints would fill.
-_VARINTS_PER_METHOD = 8
+_VARINTS_PER_METHOD = 12
 _MAX_INT = 2**31 - 1
 
 
@@ -70,9 +72,9 @@ def avro_decode(
             cursor = f"_value{place}"
         has_text = _per_schema([_holds_text(field, branch) for field in here])
         steps.append(_read_varint(data, cursor, has_text, size, start))
-        checks.append(f"({size} & 1L) = 0L")
+        checks.append(f"({size} & 1) = 0")
 
-        length = f"int(least(shiftright({size}, 1), bigint(length({data}))))"
+        length = f"shiftright({size}, 1)"
         text = f"substring({data}, {start}, {length})"
         for index, field in enumerate(here):
             if field and field.name in texts:
@@ -130,23 +132,25 @@ def _branch_exists(field: Field | None, branch: str) -> str:
 def _holds_text(field: Field | None, branch: str) -> str:
     if field is None or not field.branches:
         return str(field is not None)
-    return f"{branch} = {2 * field.branches.index('string')}L"
+    return f"{branch} = {2 * field.branches.index('string')}"
 
 
 def _read_varint(data: str, at: str, wanted: str, value: str, after: str) -> tuple[str, str]:
     """Projections of the varint at a position, still zigzag coded, and of the position after it.
 
-    Both are null if it is malformed. Rows that are not ``wanted`` get 0 and stay where they are.
+    A malformed one reads as negative. Rows that are not ``wanted`` get 0 and stay where they are.
     """
     first, ahead = f"substring({data}, {at}, 1)", f"hex(substring({data}, {at}, 10))"
     bits = f"rpad(conv(regexp_extract({ahead}, '{_VALUE_BYTES}', 0), 16, 2), 40, '0')"
     number = f"bigint(conv(regexp_replace({bits}, '{_FIVE_GROUPS}', '$5$4$3$2$1'), 2, 10))"
     width = f"bigint(shiftright(length(regexp_extract({ahead}, '{_CONTINUED_BYTES}', 0)), 1) + 1)"
-    # Value and width share one number, which Spark computes once for both projections. Strings
-    # under 64 bytes have one-byte lengths and never reach the regular expressions.
-    packed = f"if({first} < X'80', bigint(ascii(string({first})) * 16 + 1), {number} * 16L + {width})"
-    packed = _only_if(wanted, packed, "0L")
-    return f"shiftright({packed}, 4) AS {value}", f"{at} + int({packed} & 15L) AS {after}"
+    # Strings under 64 bytes have one-byte lengths and never reach the regular expressions.
+    short = f"CASE WHEN {first} < X'80' THEN bigint(ascii(string({first})) * 16 + 1) END"
+    long = f"least({number}, {_IMPOSSIBLE}L) * 16L + {width}"
+    # Value and width share one number. Being common to both projections, it is computed once, in
+    # a generated method of its own, which keeps the main method small.
+    packed = f"coalesce({_only_if(wanted, short, '0L')}, {long}, 0L)"
+    return f"int(shiftright({packed}, 4)) AS {value}", f"{at} + int({packed} & 15L) AS {after}"
 
 
 def _write_field(field: Field, text: str) -> str:
@@ -158,11 +162,7 @@ def _write_field(field: Field, text: str) -> str:
 
 
 def _write_varint(number: str) -> str:
-    # Reversed, the binary digits fall into groups of seven from the lowest on. Each group gets
-    # its top bit, and reversing the digits and then the bytes puts both in writing order.
-    digits = f"reverse(bin({number}))"
-    flagged = f"reverse(regexp_replace({digits}, '.{{7}}(?=.)', '$01'))"
-    highest_first = f"decode(unhex(conv({flagged}, 2, 16)), 'ISO-8859-1')"
-    return (
-        f"if({number} < 128L, binary(char({number})), encode(reverse({highest_first}), 'ISO-8859-1'))"
-    )
+    rest = f"shiftright({number}, _bit)"
+    byte = f"lpad(hex({rest} & 127 | if({rest} > 127, 128, 0)), 2, '0')"
+    every_byte = f"transform(sequence(0, length(bin({number})) - 1, 7), _bit -> {byte})"
+    return f"if({number} < 128, binary(char({number})), unhex(array_join({every_byte}, '')))"

@@ -2,8 +2,11 @@
 
 ``from_json`` is too forgiving to validate with: it ignores text after the first value, and turns
 a number into a string when asked for one. Marking the start of every string in the text cures
-both. A parsed value is then a string exactly if it has the mark, and an unmarked sentinel placed
+both. A parsed member is then a string only if it has the mark, and an unmarked sentinel placed
 after the text, which the text cannot imitate, shows that the parser got to the end.
+
+Spark cannot return a member that is nested over 1,000 levels deep. A text in which such a member
+is asked for counts as not JSON, a limit that RFC 8259 allows.
 """
 
 from collections.abc import Sequence
@@ -14,83 +17,88 @@ from pyspark.sql import functions as F
 from topicmill.functions.columns import evaluated_once
 from topicmill.functions.sql_text import identifier
 
-MARK = "s"
 JSON_SPACE = " \t\r\n"
 
+# A space is harmless after a closing quote, so text without escapes needs no tokenising.
+_MARK = " "
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
 
 
-def parse_members(df: DataFrame, column: str, names: Sequence[str], into: str) -> DataFrame:
-    """Add a struct of the named top-level members; null unless the text is exactly one object.
+def parse_members(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Add ``is_json``, and ``members``: a struct of the named top-level members of an object.
 
-    Of a repeated name the last counts. Read the members with ``json_type`` and ``json_string``.
+    ``members`` is null unless the text is exactly one object. Of a repeated name the last counts.
+    Read each member with ``is_json_string`` and ``json_string``.
     """
-    declared = "".join(f"{identifier(MARK + name)}: STRING, " for name in names)
-    parsed = df.withColumn(into, evaluated_once(_parse(column, f"STRUCT<{declared}end: STRING>")))
-    value, sentinel = F.get(f"{into}.items", 0), F.get(f"{into}.items", 1)
-    whole = F.isnull(f"{into}.corrupt") & sentinel["end"].isNotNull() & value.isNotNull()
-    members = F.struct(*[value[MARK + name].alias(name) for name in names])
-    return parsed.withColumn(into, F.when(whole, members))
+    declared = "".join(f"{identifier(_MARK + name)} STRING, " for name in names)
+    parsed = _parse_marked(column, f"STRUCT<{declared}end STRING>")
+    members = F.struct(*[F.get("_json.objects", 0)[_MARK + name].alias(name) for name in names])
+    is_other = F.isnull("_json.corrupt") & F.get("_json.others", 1).eqNullSafe("end")
+    return df.withColumn("_json", evaluated_once(parsed)).select(
+        *df.columns,
+        F.when(_is_one_object("_json"), members).alias("members"),
+        (_is_one_object("_json") | is_other).alias("is_json"),
+    )
 
 
 def explode_members(df: DataFrame, column: str) -> DataFrame:
     """One row per top-level name of each text that is exactly one object.
 
-    Adds ``field_name`` and the ``json_type`` of the last member with that name.
+    Adds ``field_name`` and the ``json_type`` of the last member with that name: string, number,
+    boolean, null, array or object.
     """
-    parsed = df.withColumn("_json", evaluated_once(_parse(column, "MAP<STRING, STRING>")))
-    whole = F.isnull("_json.corrupt") & F.get("_json.items", 1)["end"].isNotNull()
-    value = F.get("_json.items", 0)
-    last_first = parsed.where(whole).withColumns(
-        {"_names": F.reverse(F.map_keys(value)), "_values": F.reverse(F.map_values(value))}
+    parsed = df.withColumn("_json", evaluated_once(_parse_marked(column, "MAP<STRING, STRING>")))
+    members = F.get("_json.objects", 0)
+    last_first = parsed.where(_is_one_object("_json")).withColumns(
+        {"_names": F.reverse(F.map_keys(members)), "_values": F.reverse(F.map_values(members))}
     )
     named = last_first.withColumn("_name", F.explode(F.array_distinct("_names")))
     member = F.element_at("_values", F.array_position("_names", F.col("_name")).cast("int"))
-    return named.select(
-        *df.columns,
-        json_string(F.col("_name")).alias("field_name"),
-        json_type(member).alias("json_type"),
-    )
-
-
-def is_json_but_no_object(column: str) -> Column:
-    """Whether the text is exactly one JSON array, string, number, boolean or null."""
-    parsed = _parse(column, "STRING", sentinel='"end"')
-    whole = parsed["corrupt"].isNull() & F.get(parsed["items"], 1).eqNullSafe("end")
-    return ~F.ltrim(column, F.lit(JSON_SPACE)).startswith("{") & whole
-
-
-def json_type(member: Column) -> Column:
-    """string, number, boolean, null, array or object; an absent member counts as null."""
-    first = F.substring(member, 1, 1)
-    return (
-        F.when(member.isNull(), "null")
-        .when(first == MARK, "string")
+    first = F.col("_first")
+    json_type = (
+        F.when(first.isNull(), "null")
+        .when(first == _MARK, "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+    return named.withColumn("_first", F.substring(member, 1, 1)).select(
+        *df.columns, json_string(F.col("_name")).alias("field_name"), json_type.alias("json_type")
+    )
 
 
 def is_json_string(member: Column) -> Column:
     """Whether a member is a string; null if it is absent or null."""
-    return member.startswith(MARK)
+    return member.startswith(_MARK)
 
 
 def json_string(member: Column) -> Column:
     """The text of a string member, with its escapes resolved."""
-    return F.substr(member, F.lit(len(MARK) + 1))
+    return F.substr(member.cast("binary"), F.lit(len(_MARK) + 1)).cast("string")
+
+
+def _parse_marked(column: str, object_type: str) -> Column:
+    """Parse the marked text and a sentinel as two ``objects``, or else as two ``others``."""
+    is_object = F.ltrim(column, F.lit(JSON_SPACE)).startswith("{")
+    has_escapes = F.col(column).contains("\\")
+    mark_opening_quotes = F.regexp_replace(column, _STRING, f'"{_MARK}$1')
+    mark_all_quotes = F.replace(column, F.lit('"'), F.lit(f'"{_MARK}'))
+    document = F.concat(
+        F.when(is_object, '{"objects":[').otherwise('{"others":['),
+        F.when(has_escapes, mark_opening_quotes).otherwise(mark_all_quotes),
+        F.when(is_object, ',{"end":"end"}]}').otherwise(',"end"]}'),
+    )
+    schema = f"objects ARRAY<{object_type}>, others ARRAY<STRING>, corrupt STRING"
+    return F.from_json(document, schema, _OPTIONS)
 
 
-def _parse(column: str, item_type: str, sentinel: str = '{"end":"."}') -> Column:
-    """Parse the marked text and the sentinel as the two ``items`` of an array."""
-    marked = F.regexp_replace(column, _STRING, f'"{MARK}$1')
-    document = F.concat(F.lit('{"items":['), marked, F.lit(f",{sentinel}]}}"))
-    return F.from_json(document, f"items ARRAY<{item_type}>, corrupt STRING", _OPTIONS)
+def _is_one_object(parsed: str) -> Column:
+    return F.isnull(f"{parsed}.corrupt") & F.get(f"{parsed}.objects", 1)["end"].isNotNull()

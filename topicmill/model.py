@@ -2,6 +2,7 @@
 
 MAIN_TOPIC = "my-topic"
 SIGNUP_TOPIC = "signups"
+LEGACY_TOPIC = "legacy-users"
 DEFAULT_TABLE = "users"
 DEFAULT_GROUP = "default-consumer-group"
 

@@ -4,6 +4,8 @@ Matching commits with messages by offset range would pair every commit with ever
 partition. Instead both are laid on one offset axis, along which aggregates run block by block.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from topicmill.functions.columns import DAY, HOUR, SECOND, micros, time_slot, ut
 from topicmill.model import MESSAGE_ID, PARTITION
 from topicmill.operators.joins import broadcast_if_small
 from topicmill.operators.ordered import (
-    OFFSET_BLOCK_BITS,
     Running,
     offset_block,
     running_max,
@@ -19,10 +20,11 @@ from topicmill.operators.ordered import (
     running_sum,
     with_preceding,
 )
-from topicmill.operators.partitions import end_offsets
+from topicmill.operators.partitions import end_offsets, replay_from
 from topicmill.sources.scratch import materialize
 
 READER = ("group_id", *PARTITION)
+_RUN_BITS = 7
 _BEYOND_ALL_COMMITS = 2**63 - 1
 
 
@@ -35,16 +37,14 @@ def latest_positions(commits: DataFrame) -> DataFrame:
 def remaining_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """For each distinct topic, partition and offset, the messages at or after that offset.
 
-    Gives their number, ``remaining``, and their smallest timestamp, ``oldest_at``. Blocks that no
-    position falls into shrink to one row before the shuffle.
+    Gives their number, ``remaining``, and their smallest timestamp, ``oldest_at``. Runs of offsets
+    that no position falls into shrink to one row before the shuffle.
     """
     marks = positions.select(*MESSAGE_ID)
-    cut = marks.select(*PARTITION, offset_block().alias("block"), F.lit(True).alias("cut"))
-    blocked = messages.withColumn("block", offset_block()).join(
-        broadcast_if_small(cut.distinct()), [*PARTITION, "block"], "left"
-    )
-    place = F.when(F.col("cut"), F.col("offset")).otherwise(F.shiftleft("block", OFFSET_BLOCK_BITS))
-    axis = blocked.select(*PARTITION, place.alias("offset"), "timestamp").unionByName(
+    run = F.shiftleft(F.shiftright("offset", _RUN_BITS), _RUN_BITS)
+    cut = marks.select(*PARTITION, run.alias("run"), F.lit(True).alias("cut")).distinct()
+    runs = messages.withColumn("run", run).join(broadcast_if_small(cut), [*PARTITION, "run"], "left")
+    axis = runs.selectExpr(*PARTITION, "if(cut, offset, run) AS offset", "timestamp").unionByName(
         marks, allowMissingColumns=True
     )
     points = axis.groupBy(*MESSAGE_ID).agg(
@@ -87,6 +87,17 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def losses_to_retention(messages: DataFrame, commits: DataFrame, keep_from: datetime) -> DataFrame:
+    """The unread messages that each group would lose if partitions were cut to start at a time."""
+    kept = replay_from(messages, keep_from).selectExpr(*PARTITION, "messages AS kept")
+    unread = lag(messages, commits).join(kept, list(PARTITION))
+    return unread.groupBy("group_id", "topic").agg(
+        F.expr("sum(unread) AS unread"),
+        F.expr("sum(greatest(unread - kept, 0)) AS lost"),
+        F.expr("count_if(unread > kept) AS partitions_hit"),
+    )
+
+
 def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """The commits that moved a group backwards, and how many messages it then got again."""
     # Commits of one instant count in rising order, so only the lowest can be a step back.

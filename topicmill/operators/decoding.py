@@ -14,7 +14,7 @@ from topicmill.functions.avro import avro_decode
 from topicmill.functions.avro_schema import BARE_FIELD, AvroSchema
 from topicmill.functions.columns import address, evaluated_once, lookup
 from topicmill.functions.frames import HEADER_BYTES, frame_error, header
-from topicmill.model import USER_FIELDS
+from topicmill.model import MESSAGE_ID, USER_FIELDS
 from topicmill.sources.registry import Registry, SchemaVersion
 
 
@@ -30,6 +30,14 @@ def decode_fixed(
     return avro_decode(messages, "value", [schema], fields=fields, skip=HEADER_BYTES)
 
 
+def decode_strictly(messages: DataFrame, schema: AvroSchema) -> DataFrame:
+    """Like ``decode_fixed``, but a corrupt value fails the job and names its place."""
+    corrupt = F.isnotnull("value") & F.isnull("record")
+    failure = F.raise_error(F.format_string("corrupt value in %s-%s at offset %s", *MESSAGE_ID))
+    record = F.when(corrupt, failure).otherwise(F.col("record"))
+    return decode_fixed(messages, schema).withColumn("record", record)
+
+
 def decode_per_topic(
     messages: DataFrame, versions: Mapping[str, SchemaVersion], fields: Sequence[str] = USER_FIELDS
 ) -> DataFrame:

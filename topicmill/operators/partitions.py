@@ -41,6 +41,19 @@ def summarize(messages: DataFrame) -> DataFrame:
     return per_partition.withColumn("skew", F.col("messages") / mean)
 
 
+def split_keys(messages: DataFrame) -> DataFrame:
+    """The keys that occur in several partitions of a topic, whose messages have no common order."""
+    per_partition = messages.where("key IS NOT NULL").groupBy(*PARTITION, "key").count()
+    per_key = per_partition.groupBy("topic", "key").agg(
+        F.count("*").alias("partitions"),
+        F.sum("count").alias("messages"),
+        (F.sum("count") - F.max("count")).alias("stray_messages"),
+    )
+    return per_key.where("partitions > 1").selectExpr(
+        "topic", "hex(key) AS key_hex", "partitions", "messages", "stray_messages"
+    )
+
+
 def end_offsets(messages: DataFrame) -> DataFrame:
     """Each partition's ``first_offset``, and its ``end_offset``: the greatest offset plus 1."""
     return messages.groupBy(*PARTITION).agg(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.avro import avro_encode, new_generated_method
+from topicmill.functions.avro import avro_encode
 from topicmill.functions.avro_schema import BARE_FIELD, AvroSchema
 from topicmill.functions.columns import byte_count, lookup
 from topicmill.functions.frames import add_header, header
@@ -147,7 +147,7 @@ def reencode_latest(messages: DataFrame, registry: Registry) -> DataFrame:
     )
     value = F.when(F.isnull("record"), F.col("value")).otherwise(framed)
     reason = F.when(F.isnotnull("value"), F.col("error"))
-    rewritten = new_generated_method(decoded).withColumns({"value": value, "reason": reason})
+    rewritten = decoded.withColumns({"value": value, "reason": reason})
     return rewritten.select(*messages.columns, "reason")
 
 
@@ -157,3 +157,24 @@ def migrate_messages(
     """Copy topics to a new store in which a latest-schema ingest loses and swaps nothing."""
     rewritten = reencode_latest(messages, registry)
     deliver_or_quarantine(rewritten, store.append, messages.columns, quarantine, messages.columns)
+
+
+def convert_json_messages(
+    messages: DataFrame, encoding: Encoding, store: MessageStore, quarantine: Table
+) -> None:
+    """Copy messages with plain keys and JSON values to a store as framed Avro.
+
+    Null keys and values stay null. Messages that are not valid records are quarantined as they
+    are; ``invalid_utf8`` joins the reasons of ``validate``.
+    """
+    texts = messages.selectExpr(
+        "*", "try_validate_utf8(string(key)) AS _key", "try_validate_utf8(string(value)) AS _text"
+    )
+    garbled = "(key IS NOT NULL AND _key IS NULL) OR (value IS NOT NULL AND _text IS NULL)"
+    reason = F.expr(f"if({garbled}, 'invalid_utf8', nullif(reason, 'missing_value'))")
+    checked = validate(texts, "_text", encoding.input_schema).withColumn("reason", reason)
+    framed = {"key": encoding.framed_key("_key"), "value": encoding.framed_value()}
+    converted = checked.withColumns(
+        {name: F.when(F.isnull("reason"), framed[name]).otherwise(F.col(name)) for name in framed}
+    )
+    deliver_or_quarantine(converted, store.append, messages.columns, quarantine, messages.columns)

@@ -1,9 +1,11 @@
 """Summaries of topic traffic whose shuffles stay small however many messages there are."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.columns import utc_day
+from topicmill.functions.columns import HOUR, SECOND, micros, time_slot, utc_day
 from topicmill.operators.joins import broadcast_if_small
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 KB per sketch.
@@ -44,6 +46,31 @@ def size_percentiles(messages: DataFrame) -> DataFrame:
     )
 
 
+def silences(messages: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
+    """The periods in which a topic had no message, and how many its mean rate would have brought.
+
+    No such period fits inside a time slot of its minimum length, so only each slot's first and
+    last timestamp need to be put in order.
+    """
+    slots = messages.groupBy("topic", time_slot("timestamp", longer_than)).agg(
+        F.min("timestamp").alias("silent_until"),
+        F.max("timestamp").alias("last_at"),
+        F.count("*").alias("messages"),
+    )
+    topic = Window.partitionBy("topic")
+    silent_from = F.lag("last_at").over(topic.orderBy("last_at"))
+    pause = F.unix_micros("silent_until") - F.unix_micros(silent_from)
+    first, last = F.min("silent_until").over(topic), F.max("last_at").over(topic)
+    rate = F.try_divide(F.sum("messages").over(topic), F.unix_micros(last) - F.unix_micros(first))
+    return slots.select(
+        "topic",
+        silent_from.alias("silent_from"),
+        "silent_until",
+        (pause / micros(SECOND)).alias("silent_s"),
+        (pause * rate).alias("expected_messages"),
+    ).where(F.col("silent_s") > longer_than.total_seconds())
+
+
 def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """The keys with at least this share of their topic's keyed messages.
 

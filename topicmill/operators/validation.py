@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.avro_schema import AvroSchema
 from topicmill.functions.columns import evaluated_once
-from topicmill.functions.strict_json import (
-    is_json_but_no_object,
-    is_json_string,
-    json_string,
-    parse_members,
-)
+from topicmill.functions.strict_json import is_json_string, json_string, parse_members
 from topicmill.model import USER_FIELDS
 
 USER_RECORD = AvroSchema.of_strings(*USER_FIELDS)
@@ -31,12 +26,12 @@ def validate(
 
     Names match exactly, and of a repeated name the last counts. Extra fields are dropped.
     """
-    parsed = parse_members(df, column, schema.names, into="_members")
-    members = {field: F.col("_members")[field.name] for field in schema.fields}
-    no_object = F.when(is_json_but_no_object(column), "wrong_type").otherwise("invalid_json")
+    parsed = parse_members(df, column, schema.names)
+    members = {field: F.col("members")[field.name] for field in schema.fields}
     reason = (
         F.when(F.isnull(column), "missing_value")
-        .when(F.isnull("_members"), no_object)
+        .when(~F.col("is_json"), "invalid_json")
+        .when(F.isnull("members"), "wrong_type")
         .when(_any([m.isNull() for f, m in members.items() if not f.nullable]), "missing_field")
         .when(_any([~is_json_string(m) for m in members.values()]), "wrong_type")
     )

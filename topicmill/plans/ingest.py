@@ -12,9 +12,10 @@ from topicmill.operators.publishing import Encoding, publish_requests
 from topicmill.operators.reconciliation import count_copies
 from topicmill.sources.inputs import Inputs
 from topicmill.sources.messages import MessageFolder
+from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.scratch import materialize
 from topicmill.sources.warehouse import Warehouse
-from topicmill.streaming.consuming import consume
+from topicmill.streaming.consuming import DELIVERED_SCHEMA, consume
 from topicmill.streaming.deduplication import ingest_sends_once
 from topicmill.streaming.ingest import (
     backfill_and_follow,
@@ -24,7 +25,6 @@ from topicmill.streaming.ingest import (
     topic_tables,
     unregistered_topics,
 )
-from topicmill.streaming.runner import Batch
 
 HANDOVER_TIME = datetime(2024, 1, 22, tzinfo=UTC)
 _LOCATED_USERS = f"partition INT, offset BIGINT, {USER_SCHEMA}"
@@ -37,6 +37,16 @@ def ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_append(spark: SparkSession, data_dir: str, provider: str = "parquet") -> DataFrame:
+    """Ingest the signups through Spark's own table sink, which gains the latest schema's fields."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    name = f"{warehouse.database}.signups"
+    table = ProviderTable(spark, name, provider, warehouse.checkpoint(name)).create()
+    source, registry = inputs.messages(), inputs.registry()
+    ingest(source, SIGNUP_TOPIC, registry, table, merge_schema=True).awaitTermination()
+    return table.read()
+
+
 def send_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole path from JSON to SQL: publish, ingest and query; then again, with a compaction.
 
@@ -124,13 +134,15 @@ def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the default consumer group gets when it resumes the main topic."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    handled = warehouse.table("handled")
-
-    def keep(batch: Batch) -> None:
-        handled.ensure(batch.rows.schema).append(batch.rows, batch.name)
-
-    source, registry, commits = inputs.messages(), inputs.registry(), inputs.commits()
-    consume(source, MAIN_TOPIC, registry, warehouse, keep, earlier_commits=commits).awaitTermination()
+    handled = warehouse.table("handled").create(DELIVERED_SCHEMA)
+    consume(
+        inputs.messages(),
+        MAIN_TOPIC,
+        inputs.registry(),
+        warehouse,
+        lambda batch: handled.append(batch.rows, batch.name),
+        earlier_commits=inputs.commits(),
+    ).awaitTermination()
     return handled.read()
 
 

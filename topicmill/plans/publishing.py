@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.columns import byte_count
-from topicmill.model import MAIN_TOPIC, MESSAGE_ID, SIGNUP_FIELDS, SIGNUP_TOPIC, USER_FIELDS
+from topicmill.model import (
+    LEGACY_TOPIC,
+    MAIN_TOPIC,
+    MESSAGE_ID,
+    SIGNUP_FIELDS,
+    SIGNUP_TOPIC,
+    USER_FIELDS,
+)
 from topicmill.operators.json_files import export_json_lines
 from topicmill.operators.publishing import (
     RECEIPT_SCHEMA,
     Encoding,
+    convert_json_messages,
     migrate_messages,
     publish_requests,
     publish_rows,
@@ -61,6 +69,15 @@ def migrate_topic_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
 
 
+def convert_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the schemaless JSON topic as framed Avro, so that the ordinary ingest can read it."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    encoding = Encoding.of(inputs.registry(), MAIN_TOPIC)
+    store, quarantine = MessageFolder(spark, warehouse.path("messages")), warehouse.table("invalid")
+    convert_json_messages(inputs.messages().read(LEGACY_TOPIC), encoding, store, quarantine)
+    return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
+
+
 def archive_raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all topics into an archive that outlives retention, and size up each of its folders."""
     warehouse = Warehouse.scratch(spark)

@@ -15,6 +15,7 @@ from topicmill.streaming.forwarding import track_forwarding
 from topicmill.streaming.monitoring import track_error_rates, track_throughput
 
 REPLAY_TIME = datetime(2024, 1, 15, tzinfo=UTC)
+RETENTION_START = datetime(2024, 1, 22, tzinfo=UTC)
 FORECAST_START = datetime(2024, 1, 22, tzinfo=UTC)
 
 
@@ -38,11 +39,29 @@ def replay_start_offsets(spark: SparkSession, data_dir: str, time: datetime = RE
     return partitions.replay_from(_messages(spark, data_dir), time)
 
 
+def keys_in_several_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys whose messages are spread over partitions, so that their order is not guaranteed."""
+    return partitions.split_keys(_messages(spark, data_dir))
+
+
+def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages: the periods of over an hour without a message, and the traffic that was due."""
+    return traffic.silences(_messages(spark, data_dir))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each group still has to read in each partition, and how old they are."""
     return consumers.lag(_messages(spark, data_dir), Inputs(spark, data_dir).commits())
 
 
+def retention_losses(
+    spark: SparkSession, data_dir: str, keep_from: datetime = RETENTION_START
+) -> DataFrame:
+    """Before shortening retention: how many unread messages each group would lose."""
+    commits = Inputs(spark, data_dir).commits()
+    return consumers.losses_to_retention(_messages(spark, data_dir), commits, keep_from)
+
+
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where groups moved backwards, and how many messages they got again."""
     return consumers.rewinds(_messages(spark, data_dir), Inputs(spark, data_dir).commits())

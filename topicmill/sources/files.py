@@ -10,15 +10,19 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # In full, because the catalog resolves relative paths differently from readers and writers.
+        self.path = self._fs.makeQualified(given).toString()
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
-    def is_file(self, name: str = "") -> bool:
-        return self._fs.isFile(self._child(name))
+    def stream_path(self) -> str:
+        """The path for Spark's file stream, which takes folders and patterns but no single file."""
+        is_file = self._fs.isFile(self._child(""))
+        return f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
 
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._child(name))
@@ -55,8 +59,3 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
-
-
-def streamable(spark: SparkSession, path: str) -> str:
-    """A path that Spark's file stream accepts: it takes folders and patterns, but no single file."""
-    return f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path

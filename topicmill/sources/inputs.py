@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.model import COMMIT_SCHEMA, REGISTRY_SCHEMA, REQUEST_SCHEMA, USER_SCHEMA
-from topicmill.sources.files import streamable
+from topicmill.sources.files import Folder
 from topicmill.sources.messages import MessageFolder
 from topicmill.sources.registry import Registry
 
@@ -35,7 +35,7 @@ class Inputs:
 
     def request_stream(self) -> DataFrame:
         """The same requests as they arrive."""
-        path = streamable(self.spark, self._path("send_requests"))
+        path = Folder(self.spark, self._path("send_requests")).stream_path()
         return self.spark.readStream.schema(REQUEST_SCHEMA).parquet(path)
 
     def commits(self) -> DataFrame:

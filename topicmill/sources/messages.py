@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicmill.errors import TopicmillError
 from topicmill.model import MESSAGE_SCHEMA
 from topicmill.sources.checkpoints import pair_with_folder
-from topicmill.sources.files import Folder, streamable
+from topicmill.sources.files import Folder
 
 # Where Spark's streaming file sink lists its files; readers then ignore all others.
 _SINK_LOG = "_spark_metadata"
@@ -60,7 +60,7 @@ class MessageFolder(MessageStore):
 
     def stream(self, *topics: str) -> DataFrame:
         reader = self.spark.readStream.schema(self._schema).options(**self._stream_options)
-        return _of_topics(reader.parquet(streamable(self.spark, self.folder.path)), topics)
+        return _of_topics(reader.parquet(self.folder.stream_path()), topics)
 
     def append(self, messages: DataFrame) -> None:
         if self.folder.exists(_SINK_LOG):

@@ -17,11 +17,10 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from topicmill.errors import ConcurrentChange, IncompatibleColumns, TableExists, TableNotFound
 from topicmill.functions.sql_text import identifier, is_in, literal, qualified
@@ -37,7 +36,6 @@ READER_GRACE = timedelta(days=1)
 class Definition:
     """What the table's view shows. Rewrites and added columns each make a new version."""
 
-    table_id: str
     columns: dict
     query: str | None = None
     version: int = 0
@@ -73,6 +71,11 @@ class Table:
         self.loads_table = qualified(f"{name}__loads")
         self._known: Definition | None = None
 
+    @property
+    def schema(self) -> StructType:
+        """The stored columns."""
+        return self.definition().schema
+
     def exists(self) -> bool:
         return self.folder.exists(_version_file(0))
 
@@ -84,8 +87,9 @@ class Table:
         """
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        first = Definition(uuid.uuid4().hex, schema.toNullable().jsonValue(), query)
-        if self._in_catalog() or not self._save(first):
+        first = Definition(schema.toNullable().jsonValue(), query)
+        taken = self._in_catalog() or self.spark.catalog.tableExists(self.loads_table)
+        if taken or not self._save(first):
             raise TableExists(f"table {self.name} already exists")
         self._create_loads_table(first)
         self.spark.sql(f"CREATE VIEW {qualified(self.name)} AS {self._view(first)}")
@@ -120,7 +124,7 @@ class Table:
 
         An append with a ``once_as`` name that was used before does nothing and returns False.
         """
-        if unknown := self._new_columns(rows.schema):
+        if unknown := new_columns(self.schema, rows.schema):
             raise IncompatibleColumns(f"table {self.name} has no column {unknown[0].name}")
         name = once_as or f"append-{uuid.uuid4().hex}"
         if not self.has_append(name):
@@ -142,21 +146,18 @@ class Table:
 
     def add_columns(self, schema: StructType) -> list[str]:
         """Widen the table by the columns that it lacks, rewriting no file. Returns their names."""
-        added = self._new_columns(schema)
+        current = self.definition()
+        added = new_columns(current.schema, schema)
         if added:
-            current = self.definition()
-            wider = StructType([*current.schema, *added]).toNullable()
+            wider = StructType([*current.schema, *added])
             self._advance(current, columns=wider.jsonValue(), rewrite_load=None)
-        return [column.name for column in added]
+        return added.names
 
     def snapshot(self) -> "Snapshot":
         """The loads that make up the table now. Later appends are not part of it."""
-        current, loads = self.definition(), []
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.loads_table}").collect():
-            version, load = (unquote(part.split("=")[1]) for part in partition.split("/"))
-            if int(version) <= current.version and load not in current.replaced_at:
-                loads.append(load)
-        return Snapshot(self, current, tuple(sorted(loads)))
+        current = self.definition()
+        shown = [load for load, version in self._registered().items() if version <= current.version]
+        return Snapshot(self, current, tuple(sorted(set(shown) - set(current.replaced_at))))
 
     def write_load(self, rows: DataFrame) -> str:
         """Write rows, one file per task, to a load that no reader sees yet. Returns its name."""
@@ -201,14 +202,6 @@ class Table:
         written = notes.selectExpr("nvl(load, rewrite_load) AS load", "nvl(version, 0)").dropna()
         self._register(dict(written.join(replaced, "load", "anti").collect()))
 
-    def _new_columns(self, schema: StructType) -> list[StructField]:
-        stored = {c.name.lower(): c.dataType.simpleString() for c in self.definition().schema}
-        for column in schema:
-            given = column.dataType.simpleString()
-            if stored.get(column.name.lower(), given) != given:
-                raise IncompatibleColumns(f"{self.name}.{column.name} cannot become {given}")
-        return [column for column in schema if column.name.lower() not in stored]
-
     def _save(self, definition: Definition) -> bool:
         content = dataclasses.asdict(definition)
         return self.folder.write_once(_version_file(definition.version), content)
@@ -251,18 +244,25 @@ class Table:
             f"PARTITIONED BY (_version, {LOAD}) LOCATION {literal(self.load_path(''))}"
         )
 
+    def _registered(self) -> dict[str, int]:
+        """The loads in the catalog, each with the first version that shows it."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.loads_table}").collect()
+        specs = [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
+        return {spec[LOAD]: int(spec["_version"]) for spec in specs}
+
     def _register(self, versions_by_load: Mapping[str, int]) -> None:
         partitions = " ".join(
-            f"PARTITION (_version = {version}, {LOAD} = {literal(load)}) "
-            f"LOCATION {literal(self.load_path(load))}"
+            f"{_partition(load, version)} LOCATION {literal(self.load_path(load))}"
             for load, version in versions_by_load.items()
         )
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.loads_table} ADD IF NOT EXISTS {partitions}")
 
-    def _unregister(self, loads: Iterable[str]) -> None:
+    def _unregister(self, loads: set[str]) -> None:
         """Forget loads in the catalog. The table is external, so their files stay."""
-        if partitions := ", ".join(f"PARTITION ({LOAD} = {literal(load)})" for load in loads):
+        registered = self._registered() if loads else {}
+        partitions = ", ".join(_partition(*entry) for entry in registered.items() if entry[0] in loads)
+        if partitions:
             self.spark.sql(f"ALTER TABLE {self.loads_table} DROP IF EXISTS {partitions}")
 
 
@@ -295,6 +295,20 @@ class Snapshot:
         )
 
 
+def new_columns(table: StructType, rows: StructType) -> StructType:
+    """The columns that the rows have beyond the table's. Raises if a shared one changes type."""
+    stored = {column.name.lower(): column.dataType.simpleString() for column in table}
+    for column in rows:
+        given = column.dataType.simpleString()
+        if stored.get(column.name.lower(), given) != given:
+            raise IncompatibleColumns(f"column {column.name} cannot become {given}")
+    return StructType([c for c in rows if c.name.lower() not in stored]).toNullable()
+
+
+def _partition(load: str, version: int) -> str:
+    return f"PARTITION (_version = {version}, {LOAD} = {literal(load)})"
+
+
 def _version_file(version: int) -> str:
     return f"versions/{version:010d}.json"
 

@@ -3,7 +3,7 @@
 A message of any age may extend a burst or bridge two, so no burst is ever closed, and Spark's
 session windows would have to hold and emit them all in every batch. Here every burst, however
 short, is stored in the table. A batch reads the stored bursts near its own messages and writes the
-difference: the bursts that it creates, and negative counts that cancel those that they replace.
+difference: the bursts that it creates, and, with a negative sign, those that they replace.
 """
 
 from datetime import timedelta
@@ -20,14 +20,16 @@ from topicmill.streaming.runner import Batch, time_span
 MAX_PAUSE = timedelta(minutes=5)
 MIN_MESSAGES = 3
 
+# With the counts among the keys, the filter on them reaches the files, and readers skip the many
+# bursts that are too short without merging them.
 BURSTS = MergeRule(
     stored="topic STRING, key BINARY, first_at TIMESTAMP, last_at TIMESTAMP, "
-    "messages BIGINT, value_bytes BIGINT",
-    keys=("topic", "key", "first_at", "last_at"),
-    merged_by={"messages": "sum", "value_bytes": "sum"},
+    "messages BIGINT, value_bytes BIGINT, sign BIGINT",
+    keys=("topic", "key", "first_at", "last_at", "messages", "value_bytes"),
+    merged_by={"sign": "sum"},
     shown=("topic", "hex(key) AS key_hex", "first_at", "last_at", "messages", "value_bytes"),
-    shown_if=f"messages >= {MIN_MESSAGES}",
-    kept_if="messages != 0",
+    shown_if=f"messages >= {MIN_MESSAGES} AND sign > 0",
+    kept_if="sign != 0",
     sorted_by="last_at",
 )
 _SENDER = ["key", "topic"]
@@ -42,12 +44,11 @@ def track_bursts(messages: DataFrame, table: Table, every: str | None = None) ->
         slots = _combine(batch.rows.withColumn("part", time_slot("timestamp", MAX_PAUSE)))
         stored = table.snapshot()
         if not stored.loads:
-            return _join_up(slots)
+            return _signed(_join_up(slots), 1)
         first, last = time_span(batch.rows, MAX_PAUSE)
         nearby = stored.rows().where((F.col("last_at") >= first) & (F.col("first_at") <= last))
-        touched = BURSTS.merge(nearby.join(slots, _SENDER, "semi"))
-        cancelled = touched.withColumns({name: -F.col(name) for name in BURSTS.merged_by})
-        return BURSTS.merge(_join_up(slots.unionByName(touched)).unionByName(cancelled))
+        touched = BURSTS.merge(nearby.join(slots, _SENDER, "semi")).drop("sign")
+        return _signed(_join_up(slots.unionByName(touched)), 1).unionByName(_signed(touched, -1))
 
     singles = messages.where("key IS NOT NULL").select(
         *_SENDER,
@@ -69,6 +70,10 @@ def _join_up(spans: DataFrame) -> DataFrame:
     return _combine(flagged.withColumn("part", F.count_if("starts_anew").over(in_order)))
 
 
+def _signed(bursts: DataFrame, sign: int) -> DataFrame:
+    return bursts.withColumn("sign", F.lit(sign).cast("bigint"))
+
+
 def _combine(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*_SENDER, "part").agg(
         F.min("first_at").alias("first_at"),

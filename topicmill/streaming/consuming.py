@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicmill.model import COMMIT_SCHEMA, DEFAULT_GROUP, MESSAGE_ID, PARTITION
+from topicmill.model import COMMIT_SCHEMA, DEFAULT_GROUP, MESSAGE_ID, PARTITION, USER_SCHEMA
 from topicmill.operators.consumers import latest_positions
 from topicmill.operators.decoding import decode_by_id, decode_keys
 from topicmill.operators.partitions import end_offsets
@@ -17,6 +17,9 @@ from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming.ingest import from_offsets, name_part
 from topicmill.streaming.runner import Batch, stream_batches
 
+DELIVERED_SCHEMA = (
+    f"topic STRING, partition INT, offset BIGINT, record_key STRING, {USER_SCHEMA}, error STRING"
+)
 _START = "start"
 
 

@@ -14,6 +14,7 @@ from topicmill.streaming.runner import Batch, stream_batches, time_span
 _STORED = f"key BINARY, timestamp TIMESTAMP, value_digest BINARY, {USER_SCHEMA}"
 _SHOWN = "SELECT hex(key) AS key_hex, timestamp, email, firstName, lastName FROM stored"
 _SEND = ("key", "timestamp", "value_digest")
+_DIGEST_BYTES = 16
 
 
 def ingest_sends_once(
@@ -29,12 +30,13 @@ def ingest_sends_once(
     table.ensure(_STORED, _SHOWN)
 
     def append_unseen(batch: Batch) -> None:
-        sends = batch.rows.distinct().withColumn("value_digest", F.unhex(F.sha2("value", 256)))
+        digest = F.substring(F.unhex(F.sha2("value", 256)), 1, _DIGEST_BYTES)
+        sends = batch.rows.distinct().withColumn("value_digest", digest)
         stored = table.snapshot()
         if stored.loads:
             same_span = stored.rows().where(F.col("timestamp").between(*time_span(batch.rows)))
             sends = without_matches(sends, same_span, _SEND)
-        table.append(ingest_rows(sends, schema, table), batch.name)
+        table.append(ingest_rows(sends, schema, table.schema), batch.name)
 
     messages = source.stream(topic).select("key", "value", "timestamp")
     return stream_batches(messages, table, append_unseen, every)

@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from topicmill.functions.avro_schema import AvroSchema
 from topicmill.model import MESSAGE_ID, MESSAGE_SCHEMA, PARTITION
 from topicmill.operators.decoding import decode_by_id, decode_fixed
 from topicmill.operators.partitions import offsets_at_time
 from topicmill.sources.messages import MessageStore
+from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.registry import Registry
 from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
@@ -21,27 +23,29 @@ from topicmill.streaming.runner import Batch, stream_append, stream_batches
 DEAD_LETTER_SCHEMA = f"{MESSAGE_SCHEMA}, error STRING"
 
 
-def table_rows(decoded: DataFrame, table: Table) -> DataFrame:
-    """What a table keeps of decoded messages, by column name.
+def table_rows(decoded: DataFrame, columns: StructType) -> DataFrame:
+    """What a table with these columns keeps of decoded messages, by name.
 
     A column is the record's field if there is one, else the message's own column, such as its
-    offset. Columns that are neither stay null.
+    offset. Columns that are neither are null.
     """
-    fields = decoded.schema["record"].dataType.names
-    wanted = [name for name in table.definition().schema.names if name in fields + decoded.columns]
-    return decoded.select(*[F.col("record")[n].alias(n) if n in fields else n for n in wanted])
+    fields = {name: F.col("record")[name] for name in decoded.schema["record"].dataType.names}
+    known = {name: F.col(name) for name in decoded.columns} | fields
+    return decoded.select(
+        *[known.get(c.name, F.lit(None).cast(c.dataType)).alias(c.name) for c in columns]
+    )
 
 
-def ingest_rows(messages: DataFrame, schema: AvroSchema, table: Table) -> DataFrame:
-    """One table row per message; all its fields are null if the value is null or does not decode."""
-    return table_rows(decode_fixed(messages, schema, _stored_fields(schema, table)), table)
+def ingest_rows(messages: DataFrame, schema: AvroSchema, columns: StructType) -> DataFrame:
+    """One table row per message; its fields are all null if the value does not decode."""
+    return table_rows(decode_fixed(messages, schema, _stored_fields(schema, columns)), columns)
 
 
 def ingest(
     source: MessageStore,
     topic: str,
     registry: Registry,
-    table: Table,
+    table: Table | ProviderTable,
     *,
     merge_schema: bool = False,
     every: str | None = None,
@@ -53,7 +57,7 @@ def ingest(
     schema = registry.value(topic).schema
     if merge_schema:
         table.add_columns(schema.spark_type())
-    return stream_append(ingest_rows(source.stream(topic), schema, table), table, every)
+    return stream_append(ingest_rows(source.stream(topic), schema, table.schema), table, every)
 
 
 def ingest_readable(
@@ -73,9 +77,10 @@ def ingest_readable(
     schema = registry.value(topic).schema
     if merge_schema:
         table.add_columns(schema.spark_type())
-    decoded = decode_by_id(source.stream(topic), registry, _stored_fields(schema, table))
+    decoded = decode_by_id(source.stream(topic), registry, _stored_fields(schema, table.schema))
     if dead_letters is None:
-        return stream_append(table_rows(decoded.where("record IS NOT NULL"), table), table, every)
+        readable = decoded.where("record IS NOT NULL")
+        return stream_append(table_rows(readable, table.schema), table, every)
     dead_letters.ensure(DEAD_LETTER_SCHEMA)
 
     def route(batch: Batch) -> None:
@@ -83,7 +88,7 @@ def ingest_readable(
         if not dead_letters.append(bad.drop("record"), batch.name):
             # An earlier attempt, which may have known fewer schemas, has already decided.
             good = good.join(dead_letters.appended_as(batch.name).rows(), list(MESSAGE_ID), "anti")
-        table.append(table_rows(good, table), batch.name)
+        table.append(table_rows(good, table.schema), batch.name)
 
     return stream_batches(decoded, table, route, every)
 
@@ -132,10 +137,10 @@ def backfill_and_follow(
 
     placed = source.read(topic).join(handover.read(), list(PARTITION))
     history = placed.where("offset < start_offset").withColumn("loaded_by", F.lit("backfill"))
-    table.append(ingest_rows(history, schema, table), once_as="backfill")
+    table.append(ingest_rows(history, schema, table.schema), once_as="backfill")
 
     rest = from_offsets(source.stream(topic), handover.read()).withColumn("loaded_by", F.lit("stream"))
-    return stream_append(ingest_rows(rest, schema, table), table, every)
+    return stream_append(ingest_rows(rest, schema, table.schema), table, every)
 
 
 def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
@@ -149,5 +154,5 @@ def name_part(text: str) -> str:
     return re.sub("[^a-z0-9]", lambda other: f"_{other[0].encode().hex()}", text)
 
 
-def _stored_fields(schema: AvroSchema, table: Table) -> list[str]:
-    return [name for name in table.definition().schema.names if name in schema.names]
+def _stored_fields(schema: AvroSchema, columns: StructType) -> list[str]:
+    return [name for name in columns.names if name in schema.names]

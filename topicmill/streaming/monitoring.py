@@ -14,6 +14,7 @@ from topicmill.operators.decoding import decode_by_id
 from topicmill.sources.registry import Registry
 from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
+from topicmill.streaming.runner import Batch
 
 # Running totals only ever grow, so the greatest of each is the current one.
 THROUGHPUT = MergeRule(
@@ -64,6 +65,14 @@ def track_error_rates(
     return _keep_windows(windows, table, ERROR_RATES, every)
 
 
-def _keep_windows(windows: DataFrame, table: Table, rule: MergeRule, every: str | None) -> StreamingQuery:
+def _keep_windows(
+    windows: DataFrame, table: Table, rule: MergeRule, every: str | None
+) -> StreamingQuery:
+    def changed_windows(batch: Batch) -> DataFrame:
+        if table.has_append(batch.name):
+            # The table will skip this repeated batch, but Spark's state only advances if it is read.
+            batch.rows.write.format("noop").mode("append").save()
+        return batch.rows
+
     totals = windows.withColumn("start", F.col("window.start")).drop("window")
-    return stream_merge(totals, table, rule, lambda batch: batch.rows, every)
+    return stream_merge(totals, table, rule, changed_windows, every)

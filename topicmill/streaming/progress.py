@@ -57,7 +57,7 @@ def ingest_with_log(
 ) -> StreamingQuery:
     """Ingest a topic, logging each batch's offsets, rows, files, duration and remaining backlog."""
     decoded = decode_fixed(source.stream(topic), registry.value(topic).schema)
-    unused = {"key", "value"} - set(table.definition().schema.names)
+    unused = {"key", "value"} - set(table.schema.names)
     backlog = _Backlog(source, topic, log.ensure(LOG_SCHEMA), recount_after)
 
     def append_and_log(batch: Batch) -> None:
@@ -66,7 +66,7 @@ def ingest_with_log(
             return
         started = time.monotonic()
         with cached(batch.rows) as rows:
-            table.append(table_rows(rows, table), batch.name)
+            table.append(table_rows(rows, table.schema), batch.name)
             seconds, messages = time.monotonic() - started, rows.count()
             (load,) = table.appended_as(batch.name).loads
             entries = rows.groupBy(*PARTITION).agg(

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicmill.functions.columns import micros
 from topicmill.sources.checkpoints import pair_with_folder
+from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.table import Table
 
 _BATCHES_PER_TIDYING = 16
@@ -37,8 +38,7 @@ class Batch(NamedTuple):
 
 
 def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.trigger(**trigger).start()
+    return _triggered(writer, every).start()
 
 
 def stream_batches(
@@ -60,8 +60,14 @@ def stream_batches(
     return start(writer, every)
 
 
-def stream_append(stream: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+def stream_append(
+    stream: DataFrame, table: Table | ProviderTable, every: str | None = None
+) -> StreamingQuery:
     """Append every row of a stream to a table exactly once."""
+    if isinstance(table, ProviderTable):
+        pair_with_folder(table.spark, table.checkpoint, table.folder)
+        writer = _triggered(stream.writeStream.queryName(table.name), every)
+        return writer.toTable(table.name, table.provider, checkpointLocation=table.checkpoint)
     return stream_batches(stream, table, lambda batch: table.append(batch.rows, batch.name), every)
 
 
@@ -71,3 +77,7 @@ def time_span(rows: DataFrame, margin: timedelta = timedelta()) -> tuple[Column,
     ends = rows.agg(F.min(instant) - micros(margin), F.max(instant) + micros(margin)).first()
     first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
     return first, last
+
+
+def _triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
