@@ -46,14 +46,17 @@ def _encoded(spark, records, schema):
 
 
 def test_known_bytes_in_both_directions(spark):
-    records, bodies = [r for r, _ in KNOWN_BYTES], [bytes.fromhex(b) for _, b in KNOWN_BYTES]
+    records = [r for r, _ in KNOWN_BYTES]
+    bodies = [bytes.fromhex(b) for _, b in KNOWN_BYTES]
     assert _encoded(spark, records, WITH_PHONE) == bodies
     assert [tuple(r.values()) for r in _decoded(spark, bodies, [WITH_PHONE])] == records
 
 
 def test_lengths_at_every_varint_width_agree_with_the_avro_library(spark):
     lengths = [0, 1, 63, 64, 127, 128, 8191, 8192, 2**20 - 1, 2**20]
-    texts, schema, jvm = ["x" * length for length in lengths], AvroSchema.of_strings("t"), spark._jvm
+    texts = ["x" * length for length in lengths]
+    schema = AvroSchema.of_strings("t")
+    jvm = spark._jvm
     expected = []
     for text in texts:
         out = jvm.java.io.ByteArrayOutputStream()
@@ -75,9 +78,10 @@ def test_damaged_bytes_decode_exactly_as_a_bytewise_reader_has_it(spark):
     pieces += [b"\x80" * n + last for n in range(1, 11) for last in (b"\x00", b"\x01", b"\x02")]
     pieces += [b"\x82" + b"\x80" * n + b"\x00" for n in range(10)] + [b"\xfe\xff\xff\xff\x0f", b""]
     bodies, choices = [], [draw.randrange(len(schemas)) for _ in range(30_000)]
+    words = ["", "é", "abcd", "y" * 70]
     for choice in choices:
         fields = schemas[choice].fields
-        texts = [draw.choice(["", "é", "abcd", "y" * 70, None if f.nullable else "z"]) for f in fields]
+        texts = [draw.choice([*words, None if field.nullable else "z"]) for field in fields]
         body = wire.encode(schemas[choice], texts)
         for _ in range(draw.randrange(3)):
             at = draw.randrange(len(body) + 1)
@@ -118,7 +122,8 @@ def test_the_latest_version_is_the_highest_number(registry):
 def test_headers_carry_ids_up_to_the_largest(spark):
     framed = add_header(F.lit(b"body"), 0xFFFF_FFFF)
     columns = (framed, strip_header(framed), header_schema_id(checked_header(framed)))
-    assert spark.range(1).select(*columns).first() == (b"\0\xff\xff\xff\xffbody", b"body", 2**32 - 1)
+    found = spark.range(1).select(*columns).first()
+    assert found == (b"\0\xff\xff\xff\xffbody", b"body", 2**32 - 1)
 
 
 def test_a_fixed_reader_ignores_the_header_and_a_reader_by_id_obeys_it(spark, registry):

@@ -20,7 +20,9 @@ from topicmill.operators.cleanup import (
 
 
 def test_deduplication_reports_what_went_and_a_second_run_removes_nothing(spark, warehouse):
-    table, partly_null, blank = warehouse.table().create(), (None, "A", None), ("", "", "")
+    table = warehouse.table().create()
+    partly_null = (None, "A", None)
+    blank = ("", "", "")
     table.append(frame_of(spark, [ANN, ANN, ANN, NOBODY, NOBODY, partly_null, partly_null, blank]))
     assert deduplicate(table)[1:] == (2, 3)
     assert bag(table.read()) == {ANN: 1, partly_null: 1, blank: 1}
@@ -63,6 +65,7 @@ def test_repair_mends_rows_in_place_and_only_once(spark, warehouse, registry):
 
     repaired = repair_from_messages(table, messages, registry)
     assert bag(repaired.select("offset", "damage")) == {(0, "nulled"): 1, (1, "wrong"): 1}
-    assert [row[3:] for row in table.read().orderBy("offset").collect()] == [ANN, BO, CY, NOBODY, BO]
+    users = [row[3:] for row in table.read().orderBy("offset").collect()]
+    assert users == [ANN, BO, CY, NOBODY, BO]
     assert repair_from_messages(table, messages, registry).isEmpty()
     assert table.definition().version == 1

@@ -20,7 +20,8 @@ def test_from_json_to_sql_by_commands(spark, tmp_path, capsys, keep_session):
     write_tables(tmp_path, send_requests=[(1, MAIN_TOPIC, None, text), (2, MAIN_TOPIC, None, "{")])
     lake = ["--warehouse", f"{tmp_path}/lake", "--database", "by_commands"]
     schemas = [*lake, "--schemas", f"{tmp_path}/schema_versions.parquet"]
-    requests, store = f"{tmp_path}/send_requests.parquet", f"{tmp_path}/messages"
+    requests = f"{tmp_path}/send_requests.parquet"
+    store = f"{tmp_path}/messages"
 
     assert main(["create-table", *lake]) == 0
     assert main(["create-table", *lake]) == 1

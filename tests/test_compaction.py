@@ -64,7 +64,8 @@ def test_merged_files_come_out_near_the_target(spark, warehouse):
     table.append(_files_of_sizes(spark, *[120] * 5, *[30] * 10, *[2] * 10))
     rows, report = bag(table.read()), compact(table, target)
     sizes = [row.file_size_bytes for row in table.snapshot().files().collect()]
-    assert 1 < len(sizes) == report.added_files <= 2 * math.ceil(report.rewritten_bytes / target) - 1
+    assert len(sizes) == report.added_files
+    assert 1 < len(sizes) <= 2 * math.ceil(report.rewritten_bytes / target) - 1
     assert max(sizes) <= 1.5 * target
     assert bag(table.read()) == rows
 
@@ -121,8 +122,11 @@ def _assert_lawful(groups, listing):
 
 def test_planned_groups_are_full_but_not_oversized_and_repeatable(spark):
     draw = random.Random(1)
-    tables_ = ["big"] * 3000 + [f"t{n % 150}" for n in range(250)]
-    rows = [(f"f{n}", t, int(2 ** draw.uniform(0, 30)), 1, NEW_YEAR, None) for n, t in enumerate(tables_)]
+    owners = ["big"] * 3000 + [f"t{n % 150}" for n in range(250)]
+    rows = [
+        (f"f{n}", owner, int(2 ** draw.uniform(0, 30)), 1, NEW_YEAR, None)
+        for n, owner in enumerate(owners)
+    ]
     listing = frame_of(spark, rows, DATA_FILE_SCHEMA)
     groups = plan_file_groups(listing).collect()
     _assert_lawful(groups, listing)
@@ -139,13 +143,15 @@ def test_the_compaction_job(spark, awkward_dir):
     (report,) = tables.compact_table(spark, awkward_dir).collect()
     assert report.files_before == report.rewritten_files == len({row.data_file for row in stored})
     assert report.added_files == report.files_after == 1
-    assert (report.row_count, report.distinct_records) == (len(stored), len({r[:3] for r in stored}))
+    assert report.row_count == len(stored)
+    assert report.distinct_records == len({row[:3] for row in stored})
     assert report.text_bytes == sum(len((text or "").encode()) for r in stored for text in r[:3])
 
 
 def test_the_clustering_job(spark, awkward_dir):
     clustered = tables.cluster_table_by_email(spark, awkward_dir)
     assert bag(clustered.drop("file_no")) == bag(Inputs(spark, awkward_dir).users())
-    ranked = sorted((r.email is None, (r.email or "").encode(), r.file_no) for r in clustered.collect())
+    rows = clustered.collect()
+    ranked = sorted((row.email is None, (row.email or "").encode(), row.file_no) for row in rows)
     numbers = [file_no for *_, file_no in ranked]
     assert numbers[0] == 1 < numbers[-1] and all(b - a in (0, 1) for a, b in pairwise(numbers))

@@ -27,10 +27,12 @@ def test_distinct_users_on_awkward_tables(spark, awkward_dir):
     for row in run_sql(awkward_dir, statement).to_pylist():
         seen[row["topic"], row["timestamp"].date()].append(row["address"])
     found = topics.approx_distinct_users(spark, awkward_dir).collect()
-    assert {(row.topic, row.day): row.messages for row in found} == {k: len(v) for k, v in seen.items()}
+    counts = {topic_and_day: len(addresses) for topic_and_day, addresses in seen.items()}
+    assert {(row.topic, row.day): row.messages for row in found} == counts
     for row in found:
         week = [set(seen[row.topic, row.day - timedelta(days=back)]) for back in range(7)]
-        assert (row.day_users, row.week_users) == (_near(len(week[0])), _near(len(set.union(*week))))
+        assert row.day_users == _near(len(week[0]))
+        assert row.week_users == _near(len(set.union(*week)))
 
 
 def test_distinct_users_stay_close_at_large_counts(spark):
@@ -53,7 +55,10 @@ def _assert_percentiles(row, sizes):
 
 
 def test_size_percentiles_on_awkward_tables(spark, awkward_dir):
-    statement = "SELECT topic, list(octet_length(value)) FROM topic_messages WHERE value NOT NULL GROUP BY 1"
+    statement = (
+        "SELECT topic, list(octet_length(value)) FROM topic_messages "
+        "WHERE value IS NOT NULL GROUP BY topic"
+    )
     sizes = dict(map(dict.values, run_sql(awkward_dir, statement).to_pylist()))
     for row in topics.approx_message_sizes(spark, awkward_dir).collect():
         _assert_percentiles(row, sizes.pop(row.topic))
@@ -62,7 +67,8 @@ def test_size_percentiles_on_awkward_tables(spark, awkward_dir):
 
 def test_size_percentiles_of_few_and_of_many_messages(spark):
     draw = random.Random(4)
-    sizes = {str(n): [int(draw.expovariate(1 / 90)) for _ in range(n)] for n in (1, 2, 3, 20, 60_000)}
+    counts = (1, 2, 3, 20, 60_000)
+    sizes = {str(n): [int(draw.expovariate(1 / 90)) for _ in range(n)] for n in counts}
     rows = [(topic, bytes(size)) for topic in sizes for size in sizes[topic]]
     for row in size_percentiles(frame_of(spark, rows, "topic STRING, value BINARY")).collect():
         _assert_percentiles(row, sizes[row.topic])
@@ -95,7 +101,7 @@ def _rhythm(hour):
         pytest.param(lambda hour: _rhythm(hour) * (1 + hour / 2000), id="growing"),
         pytest.param(lambda hour: 0 if 390 < hour < 400 else _rhythm(hour), id="outage"),
         pytest.param(lambda hour: 60_000 if hour == 200 else _rhythm(hour), id="storm"),
-        pytest.param(lambda hour: 3000 if hour % WEEK_HOURS == 3 else _rhythm(hour), id="weekly job"),
+        pytest.param(lambda hour: 3000 if hour % WEEK_HOURS == 3 else _rhythm(hour), id="spike"),
         pytest.param(lambda hour: 0 if hour < WEEK_HOURS else _rhythm(hour), id="young"),
     ],
 )

@@ -21,7 +21,8 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark):
     for key, n, value in rows:
         expected[n, sum(seen[key]), max(seen[key], default=None)] = 1
         seen[key] += [] if value is None else [value]
-    df, results = frame_of(spark, rows, "k STRING, n INT, v INT"), {"s": running_sum("v"), "m": running_max("v")}
+    df = frame_of(spark, rows, "k STRING, n INT, v INT")
+    results = {"s": running_sum("v"), "m": running_max("v")}
     for size in (1, 7, 1000):
         found = with_preceding(df, ["k"], F.expr(f"n div {size}"), ["n"], **results)
         assert bag(found.select("n", "s", "m")) == expected
@@ -31,7 +32,11 @@ def test_one_address_with_one_timestamp_is_split_and_mended(spark, configured):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = [name for name, count in zip("ABABCA", (1, 700, 3, 2, 290, 4)) for _ in range(count)]
     rows = [("hot", NEW_YEAR, 0, n, name, "x") for n, name in enumerate(names)]
-    rows += [(a, NEW_YEAR + timedelta(seconds=n), 0, -n, "AB"[n % 2], "x") for a in "az" for n in range(200)]
+    rows += [
+        (address, NEW_YEAR + timedelta(seconds=n), 0, -n, "AB"[n % 2], "x")
+        for address in "az"
+        for n in range(200)
+    ]
     columns = "address STRING, timestamp TIMESTAMP, partition INT, offset BIGINT"
     history = name_history(frame_of(spark, rows, f"{columns}, firstName STRING, lastName STRING"))
 
@@ -45,10 +50,12 @@ def test_one_address_with_one_timestamp_is_split_and_mended(spark, configured):
 
 
 def test_identities_span_long_chains_and_large_stars(spark):
-    chain, star = [f"c{n:03}" for n in range(400)], [f"s{n:04}" for n in range(2000)]
+    chain = [f"c{n:03}" for n in range(400)]
+    star = [f"s{n:04}" for n in range(2000)]
     rows = [(a.encode(), member) for a, b in pairwise(chain) for member in (a, b)]
     rows += [(b"shared", member) for member in star] + [(None, "alone"), (None, "c007")]
-    expected = {(member, group[0], len(group)) for group in (chain, star, ["alone"]) for member in group}
+    groups = (chain, star, ["alone"])
+    expected = {(member, group[0], len(group)) for group in groups for member in group}
     found = link_identities(frame_of(spark, rows + rows[:9], "key BINARY, address STRING"))
     assert bag(found) == dict.fromkeys(expected, 1)
 

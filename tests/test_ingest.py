@@ -68,7 +68,8 @@ def test_dying_before_or_after_writing_a_batch_loses_and_repeats_nothing(warehou
 def test_table_and_checkpoint_must_belong_together(warehouse, registry, feed):
     table, other = warehouse.table().create(), warehouse.table("other")
     _drain(feed.send(message(0, ANN)), registry, table)
-    other.checkpoint, table.checkpoint = table.checkpoint, warehouse.checkpoint("fresh")
+    other.checkpoint = table.checkpoint
+    table.checkpoint = warehouse.checkpoint("fresh")
     with pytest.raises(CheckpointMismatch, match="another checkpoint"):
         _drain(feed, registry, table)
     with pytest.raises(TableNotFound):
@@ -102,7 +103,8 @@ def test_a_running_ingest_picks_up_messages_while_being_compacted(spark, warehou
 
 
 def test_a_new_schema_applies_from_the_next_start_on(warehouse, registry, feed):
-    table, newest = warehouse.table().create(), value_of(BO, LOCALE_ID, b"\x02\x025\x02")
+    table = warehouse.table().create()
+    newest = value_of(BO, LOCALE_ID, b"\x02\x025\x02")
     at_first = Registry([registry.value("signups", 1)])
     _drain(feed.send(message(0, ANN, topic="signups")), at_first, table, "signups")
     feed.send(message(1, CY, topic="signups"), message(2, newest, topic="signups"))
@@ -167,7 +169,8 @@ def test_the_log_describes_each_batch_once(warehouse, registry, feed, recount_af
     ingest_with_log(feed, MAIN_TOPIC, registry, table, log, None, recount_after).awaitTermination()
     forget_last_commit(table.checkpoint)
     ingest_with_log(feed, MAIN_TOPIC, registry, table, log).awaitTermination()
-    assert bag(log.read().where("batch_seconds > 0").drop("topic", "batch_seconds", "finished_at")) == {
+    timed = log.read().where("batch_seconds > 0")
+    assert bag(timed.drop("topic", "batch_seconds", "finished_at")) == {
         (0, 0, 3, 9, 2, 1, 3, 1, 1): 1,
         (0, 1, 0, 0, 1, 0, 3, 1, 1): 1,
         (2, 0, 10, 10, 1, 0, 1, 1, 0): 1,

@@ -64,9 +64,10 @@ def test_published_bytes_equal_those_of_a_plain_encoder(spark, awkward_dir):
     assert bag(published.select("*")) == Counter(map(tuple, rows))
 
 
-def test_rejected_requests_are_quarantined_and_optional_fields_published(spark, warehouse, registry):
+def test_bad_requests_are_quarantined_and_optional_fields_published(spark, warehouse, registry):
     rows = [(1, "signups", "k", _json(ANN, locale="fr")), (2, "signups", "k", "{bad")]
-    store, quarantine = MessageFolder(spark, warehouse.path("out")), warehouse.table("bad")
+    store = MessageFolder(spark, warehouse.path("out"))
+    quarantine = warehouse.table("bad")
     requests = frame_of(spark, rows, REQUEST_SCHEMA)
     publish_requests(requests, Encoding.of(registry, "signups"), store, quarantine)
     value = value_of(ANN, LOCALE_ID, b"\x00\x00" + wire.string("fr"))
@@ -89,15 +90,17 @@ def test_a_failed_write_raises(spark, warehouse, registry, tmp_path):
 
 def test_rows_that_cannot_be_published_are_quarantined(spark, warehouse, registry):
     rows = frame_of(spark, [ANN, ("", "a", "b"), ("c@x.test", None, "b")])
-    store, quarantine = MessageFolder(spark, warehouse.path("out")), warehouse.table("bad")
+    store = MessageFolder(spark, warehouse.path("out"))
+    quarantine = warehouse.table("bad")
     publish_rows(rows, "email", "t", Encoding.of(registry, MAIN_TOPIC), store, quarantine)
     assert bag(store.read().select("key", "value")) == {(key_of(ANN[0]), value_of(ANN, 258)): 1}
     assert bag(quarantine.read().select("reason")) == {("missing_key",): 1, ("missing_field",): 1}
 
 
-def test_migration_accounts_for_every_message_and_is_stable(spark, warehouse, registry, awkward_dir):
+def test_migration_loses_no_message_and_is_stable(spark, warehouse, registry, awkward_dir):
     source = Inputs(spark, awkward_dir).messages().read(*registry.topics())
-    store, quarantine = MessageFolder(spark, warehouse.path("out")), warehouse.table("bad")
+    store = MessageFolder(spark, warehouse.path("out"))
+    quarantine = warehouse.table("bad")
     migrate_messages(source, registry, store, quarantine)
     original, migrated = bag(source), bag(store.read())
     set_aside = bag(quarantine.read().drop("reason"))
@@ -121,11 +124,13 @@ def test_json_messages_convert_to_the_bytes_of_a_plain_encoder(spark, awkward_di
 
 
 def test_a_restarted_publisher_keeps_its_keys_and_repeats_nothing(spark, warehouse, registry):
-    inbox, store = warehouse.path("in"), MessageFolder(spark, warehouse.path("out"), RECEIPT_SCHEMA)
+    inbox = warehouse.path("in")
+    store = MessageFolder(spark, warehouse.path("out"), RECEIPT_SCHEMA)
 
     def publish(*rows):
         frame_of(spark, rows, REQUEST_SCHEMA).write.mode("append").parquet(inbox)
-        requests, outbox = spark.readStream.schema(REQUEST_SCHEMA).parquet(inbox), Outbox(warehouse)
+        requests = spark.readStream.schema(REQUEST_SCHEMA).parquet(inbox)
+        outbox = Outbox(warehouse)
         outbox.fill(requests, Encoding.of(registry, MAIN_TOPIC)).awaitTermination()
         outbox.send(store).awaitTermination()
         return bag(store.read().select("request_id", "key"))
@@ -140,7 +145,8 @@ def test_a_restarted_publisher_keeps_its_keys_and_repeats_nothing(spark, warehou
 
 
 def test_both_halves_of_the_publisher_can_run_side_by_side(spark, warehouse, registry, tmp_path):
-    store, outbox = MessageFolder(spark, warehouse.path("out")), Outbox(warehouse)
+    store = MessageFolder(spark, warehouse.path("out"))
+    outbox = Outbox(warehouse)
     requests = spark.readStream.schema(REQUEST_SCHEMA).parquet(str(tmp_path))
     filling = outbox.fill(requests, Encoding.of(registry, MAIN_TOPIC), "50 milliseconds")
     sending = outbox.send(store, "50 milliseconds")
@@ -156,7 +162,8 @@ def test_both_halves_of_the_publisher_can_run_side_by_side(spark, warehouse, reg
 
 
 def test_the_archive_holds_each_message_once_and_can_be_ingested(spark, warehouse, registry, feed):
-    archive, checkpoint = MessageFolder(spark, warehouse.path("archive")), warehouse.checkpoint("a")
+    archive = MessageFolder(spark, warehouse.path("archive"))
+    checkpoint = warehouse.checkpoint("a")
     feed.send(message(0, ANN), message(0, None, None, topic="007", second=-1))
     archive_topics(feed, archive, checkpoint).awaitTermination()
     forget_last_commit(checkpoint)

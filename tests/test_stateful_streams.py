@@ -51,10 +51,13 @@ def _start(job, feed, registry, users, warehouse):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_shuffled_batches_with_a_crash(spark, warehouse, registry, feed, awkward_dir, monkeypatch, job):
+def test_shuffled_batches_with_a_crash(
+    spark, warehouse, registry, feed, awkward_dir, monkeypatch, job
+):
     monkeypatch.setattr(runner, "_BATCHES_PER_TIDYING", 3)
     stored = pq.read_table(f"{awkward_dir}/topic_messages.parquet").to_pylist()
-    messages, users = [Message(*row.values()) for row in stored], Inputs(spark, awkward_dir).users()
+    messages = [Message(*row.values()) for row in stored]
+    users = Inputs(spark, awkward_dir).users()
     for part in range(3):
         feed.send(*messages[part::4])
     _start(job, feed, registry, users, warehouse).awaitTermination()

@@ -92,7 +92,8 @@ def test_a_rewrite_that_dies_after_its_commit_is_completed_by_the_next_job(spark
 def test_columns_can_be_added_but_not_retyped_or_slipped_in(spark, warehouse):
     table = warehouse.table().create()
     table.append(frame_of(spark, [ANN]))
-    files, wider = table.read().inputFiles(), frame_of(spark, [("5", "b")], "phone STRING, email STRING")
+    files = table.read().inputFiles()
+    wider = frame_of(spark, [("5", "b")], "phone STRING, email STRING")
     with pytest.raises(IncompatibleColumns):
         table.append(wider)
     with pytest.raises(IncompatibleColumns):

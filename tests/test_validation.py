@@ -66,7 +66,8 @@ def test_verdicts_equal_those_of_a_strict_parser(spark):
     texts = [*_mangled_texts(), VERY_DEEP]
     found = validate(_numbered(spark, texts)).select("n", "reason", *USER_FIELDS).collect()
     assert len({row.reason for row in found}) == 4
-    assert [(texts[n][:200], rest) for n, *rest in found if tuple(rest) != _expected(texts[n])] == []
+    wrong = [(texts[n][:200], rest) for n, *rest in found if tuple(rest) != _expected(texts[n])]
+    assert wrong == []
 
 
 def test_members_equal_those_of_a_strict_parser(spark):

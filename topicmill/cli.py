@@ -37,7 +37,7 @@ _STORE_HELP = f"a Parquet file or folder of messages, or {_KAFKA}host:port"
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder that holds the tables"},
     "--database": {"default": "default", "help": "the catalog database that names them"},
-    "--checkpoints": {"help": "the streams' folder (default: under spark.checkpoint.dir)"},
+    "--checkpoints": {"help": "where streams keep their progress (default: in the warehouse)"},
     "--table": {"default": DEFAULT_TABLE},
     "--provider": {"help": "use a table of this format, such as iceberg; give its full name"},
     "--schemas": {"required": True, "help": "Parquet table of registered schema versions"},
@@ -128,7 +128,8 @@ def _load_json(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Merge a table's small files. The ingest may keep running."""
-    table, limits = _any_table(args), (args.target_bytes, args.min_input_files)
+    table = _any_table(args)
+    limits = (args.target_bytes, args.min_input_files)
     if isinstance(table, ProviderTable):
         table.spark.sql(table.compaction_call(*limits)).show()
     else:

@@ -51,20 +51,25 @@ def avro_decode(
     early, or a length or branch is impossible. Trailing bytes are ignored, and ill-formed UTF-8
     becomes U+FFFD.
     """
-    data, kept = identifier(column), [identifier(name) for name in df.columns]
+    data = identifier(column)
+    kept = [identifier(name) for name in df.columns]
     if fields is None:
         fields = list(dict.fromkeys(name for schema in schemas for name in schema.names))
-    checks, texts = [], {name: ["NULL"] * len(schemas) for name in fields}
+    checks = []
+    texts = {name: ["NULL"] * len(schemas) for name in fields}
     if choice is not None:
         df = df.withColumn("_schema", choice)
         checks.append("_schema IS NOT NULL")
 
     # Each field starts where the one before ends. Naming those positions in a projection per
     # varint keeps the plan linear in the number of fields; nesting them would be exponential.
-    cursor, steps = str(skip + 1), []
+    cursor = str(skip + 1)
+    steps = []
     for place in range(max(len(schema.fields) for schema in schemas)):
         here = [s.fields[place] if place < len(s.fields) else None for s in schemas]
-        branch, size, start = f"_branch{place}", f"_size{place}", f"_start{place}"
+        branch = f"_branch{place}"
+        size = f"_size{place}"
+        start = f"_start{place}"
         if any(field and field.branches for field in here):
             is_union = _per_schema([str(bool(field and field.branches)) for field in here])
             steps.append(_read_varint(data, cursor, is_union, branch, f"_value{place}"))
@@ -140,7 +145,8 @@ def _read_varint(data: str, at: str, wanted: str, value: str, after: str) -> tup
 
     A malformed one reads as negative. Rows that are not ``wanted`` get 0 and stay where they are.
     """
-    first, ahead = f"substring({data}, {at}, 1)", f"hex(substring({data}, {at}, 10))"
+    first = f"substring({data}, {at}, 1)"
+    ahead = f"hex(substring({data}, {at}, 10))"
     bits = f"rpad(conv(regexp_extract({ahead}, '{_VALUE_BYTES}', 0), 16, 2), 40, '0')"
     number = f"bigint(conv(regexp_replace({bits}, '{_FIVE_GROUPS}', '$5$4$3$2$1'), 2, 10))"
     width = f"bigint(shiftright(length(regexp_extract({ahead}, '{_CONTINUED_BYTES}', 0)), 1) + 1)"

@@ -62,7 +62,8 @@ def _type_name(declared: object) -> object:
 
 
 def _field(declared: dict) -> Field:
-    name, kind = declared["name"], _type_name(declared["type"])
+    name = declared["name"]
+    kind = _type_name(declared["type"])
     if kind == "string":
         return Field(name)
     if isinstance(kind, list):

@@ -42,7 +42,8 @@ def micros(duration: timedelta) -> int:
 
 def time_slot(timestamp: Column | str, length: timedelta) -> Column:
     """The number of whole slots of this length between the epoch and the timestamp."""
-    instant, width = F.unix_micros(timestamp), F.lit(micros(length))
+    instant = F.unix_micros(timestamp)
+    width = F.lit(micros(length))
     return F.call_function("div", instant - F.pmod(instant, width), width)
 
 

@@ -24,7 +24,8 @@ class Deduplication(NamedTuple):
 
 def deduplicate(table: Table) -> Deduplication:
     """Remove the rows that are null throughout, and all but one of each set of equal rows."""
-    old, counts = table.snapshot(), Observation()
+    old = table.snapshot()
+    counts = Observation()
     columns = old.definition.schema.names
     all_null = F.coalesce(*[F.when(F.isnotnull(name), False) for name in columns], F.lit(True))
     distinct = old.rows().groupBy(*columns).agg((F.count("*") - 1).alias("_removed"))
@@ -35,7 +36,8 @@ def deduplicate(table: Table) -> Deduplication:
     )
     # The counts travel in the new files as a column that the table does not declare.
     load = table.write_load(counted.where(~all_null))
-    all_null_rows, repeated_rows = counts.get["all_null"] or 0, counts.get["repeated"] or 0
+    all_null_rows = counts.get["all_null"] or 0
+    repeated_rows = counts.get["repeated"] or 0
     if all_null_rows or repeated_rows:
         table.replace(old, load)
     written = table.spark.read.schema(distinct.schema).parquet(table.load_path(load))
@@ -63,7 +65,8 @@ def erase_addresses(table: Table, addresses: DataFrame) -> int:
     Only loads that hold such a row are rewritten. The replaced files still contain the rows until
     they are removed from storage.
     """
-    snapshot, erased = table.snapshot(), broadcast_if_small(addresses.select("address"))
+    snapshot = table.snapshot()
+    erased = broadcast_if_small(addresses.select("address"))
     hits = snapshot.rows(LOAD).withColumn("address", address()).join(erased, "address", "semi")
     rows_per_load = dict(hits.groupBy(LOAD).count().collect())
     if rows_per_load:
@@ -79,7 +82,8 @@ def repair_from_messages(table: Table, messages: DataFrame, registry: Registry)
     The table must have topic, partition and offset. Returns the corrected rows with their
     ``damage``: nulled or wrong. Only loads that hold such a row are rewritten.
     """
-    snapshot, record = table.snapshot(), F.struct(*USER_FIELDS)
+    snapshot = table.snapshot()
+    record = F.struct(*USER_FIELDS)
     truth = readable_records(messages, registry).select(*MESSAGE_ID, record.alias("truth"))
     differing = snapshot.rows(LOAD).join(truth, list(MESSAGE_ID)).where(record != F.col("truth"))
     damage = F.when(F.coalesce(*USER_FIELDS).isNull(), "nulled").otherwise("wrong")

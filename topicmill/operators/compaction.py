@@ -62,13 +62,19 @@ class Compaction:
         old = self._snapshot.only(load.load for load in chosen)
         packing = _packing_session(self._table.spark, room)
         rows = old.rows("_metadata.file_size AS _file_size", spark=packing)
-        merged = self._table.write_load(rows.where(f"_file_size < {self._limit}").drop("_file_size"))
+        small_rows = rows.where(F.col("_file_size") < self._limit).drop("_file_size")
+        merged = self._table.write_load(small_rows)
 
         mixed = {load.load: self._limit for load in chosen if load.small_files < load.files}
         self._table.replace(old, merged, only_below_bytes=mixed)
         added = self._table.count_files(merged)
-        small_bytes = sum(load.small_bytes for load in chosen)
-        return CompactionReport(before, small_files, small_bytes, added, before - small_files + added)
+        return CompactionReport(
+            files_before=before,
+            rewritten_files=small_files,
+            rewritten_bytes=sum(load.small_bytes for load in chosen),
+            added_files=added,
+            files_after=before - small_files + added,
+        )
 
 
 def compact(

@@ -6,7 +6,7 @@ partition. Instead both are laid on one offset axis, along which aggregates run
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.columns import DAY, HOUR, SECOND, micros, time_slot, utc_day
@@ -29,7 +29,7 @@ _BEYOND_ALL_COMMITS = 2**63 - 1
 
 
 def latest_positions(commits: DataFrame) -> DataFrame:
-    """Each group's ``position`` in each partition: its latest commit, ties going to the greatest."""
+    """Each group's ``position`` per partition: its latest commit, ties going to the greatest."""
     latest = F.max(F.struct("committed_at", "committed_offset"))["committed_offset"]
     return commits.groupBy(*READER).agg(latest.alias("position"))
 
@@ -42,10 +42,12 @@ def remaining_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """
     marks = positions.select(*MESSAGE_ID)
     run = F.shiftleft(F.shiftright("offset", _RUN_BITS), _RUN_BITS)
-    cut = marks.select(*PARTITION, run.alias("run"), F.lit(True).alias("cut")).distinct()
-    runs = messages.withColumn("run", run).join(broadcast_if_small(cut), [*PARTITION, "run"], "left")
-    axis = runs.selectExpr(*PARTITION, "if(cut, offset, run) AS offset", "timestamp").unionByName(
-        marks, allowMissingColumns=True
+    cut_runs = marks.select(*PARTITION, run.alias("run"), F.lit(True).alias("cut")).distinct()
+    axis = (
+        messages.withColumn("run", run)
+        .join(broadcast_if_small(cut_runs), [*PARTITION, "run"], "left")
+        .selectExpr(*PARTITION, "if(cut, offset, run) AS offset", "timestamp")
+        .unionByName(marks, allowMissingColumns=True)
     )
     points = axis.groupBy(*MESSAGE_ID).agg(
         F.count("timestamp").alias("messages"),
@@ -111,8 +113,11 @@ def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
         ["rewound_at"],
         previous=running_max(F.struct("rewound_at", "highest")),
     )
-    steps = ordered.selectExpr(*READER, "rewound_at", "previous.highest AS from_offset", "to_offset")
-    back = materialize(steps.where("to_offset < from_offset")).df
+    steps_back = ordered.where("to_offset < previous.highest").selectExpr(
+        *READER, "rewound_at", "previous.highest AS from_offset", "to_offset"
+    )
+    back = materialize(steps_back).df
+    # What is read again is what remains from the new position, less what remained from the old.
     ends = back.selectExpr("*", "stack(2, to_offset, 1, from_offset, -1) AS (offset, sign)")
     counted = ends.join(remaining_from(messages, ends), list(MESSAGE_ID))
     return counted.groupBy(*back.columns).agg(F.expr("sum(sign * remaining) AS redelivered"))
@@ -132,19 +137,22 @@ def daily_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:
     axis = stretches.join(readers, "topic").unionByName(passes, allowMissingColumns=True)
     timed = _downwards(axis, READER, handled_at=running_min("committed_at")).where("messages > 0")
 
-    handled = F.isnotnull("handled_at")
     handled_after = F.unix_micros("handled_at") - F.unix_date("day") * F.lit(micros(DAY))
-    total_wait = F.greatest(handled_after.cast("double") * F.col("messages") - F.col("total"), F.lit(0))
-    longest_wait = F.greatest(handled_after - F.col("earliest"), F.lit(0))
-    handled_messages = F.sum(F.when(handled, F.col("messages")))
+    total_wait = handled_after.cast("double") * F.col("messages") - F.col("total")
+    longest_wait = handled_after - F.col("earliest")
+    handled = F.sum(F.when(F.isnotnull("handled_at"), F.col("messages")))
     return timed.groupBy("group_id", "topic", "day").agg(
-        F.zeroifnull(handled_messages).alias("handled"),
-        (F.sum("messages") - F.zeroifnull(handled_messages)).alias("pending"),
-        (F.sum(F.when(handled, total_wait)) / handled_messages / micros(SECOND)).alias("mean_delay_s"),
-        (F.max(F.when(handled, longest_wait)) / micros(SECOND)).alias("max_delay_s"),
+        F.zeroifnull(handled).alias("handled"),
+        (F.sum("messages") - F.zeroifnull(handled)).alias("pending"),
+        (F.sum(_at_least_zero(total_wait)) / handled / micros(SECOND)).alias("mean_delay_s"),
+        (F.max(_at_least_zero(longest_wait)) / micros(SECOND)).alias("max_delay_s"),
     )
 
 
+def _at_least_zero(wait: Column) -> Column:
+    return F.when(wait < 0, 0).otherwise(wait)
+
+
 def _stretches(messages: DataFrame, passes: DataFrame) -> DataFrame:
     """Sum up each day's messages between two neighbouring commits of any groups.
 

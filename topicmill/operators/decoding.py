@@ -67,7 +67,9 @@ def decode_by_id(
 def decode_keys(messages: DataFrame, registry: Registry) -> DataFrame:
     """Add ``record_key``: the text of a key framed under a string schema, else null."""
     schemas = _by_header(registry.string_schemas())
-    decoded = decode_selected(messages, "key", _header_of("key"), schemas, [BARE_FIELD], "record_key")
+    decoded = decode_selected(
+        messages, "key", _header_of("key"), schemas, [BARE_FIELD], into="record_key"
+    )
     return decoded.withColumn("record_key", F.col("record_key")[BARE_FIELD])
 
 

@@ -24,8 +24,8 @@ def forecast_week(messages: DataFrame, start: datetime, history_weeks: int = 8)
     ``forecast`` uses only earlier messages. To judge it, ``actual`` is the true count and
     ``baseline`` the count a week before.
     """
-    history = _without_outliers(_since_first_full_week(_hourly_grid(messages, start, history_weeks)))
-    fitted = _with_rhythm(_average_week(history))
+    history = _since_first_full_week(_hourly_grid(messages, start, history_weeks))
+    fitted = _with_rhythm(_average_week(_without_outliers(history)))
     hour_start = F.unix_micros(F.lit(start)) + F.col("slot") * F.lit(micros(HOUR))
     return fitted.select(
         "topic",
@@ -45,13 +45,18 @@ def _hourly_grid(messages: DataFrame, start: datetime, weeks: int) -> DataFrame:
     hour = time_slot("timestamp", HOUR) - time_slot(F.lit(start), HOUR)
     # Anything older than the history only shows that the topic exists.
     clamped = F.greatest(hour, F.lit(-weeks * WEEK_HOURS - 1)).alias("hour")
-    counts = messages.where(F.col("timestamp") < start + WEEK_HOURS * HOUR).groupBy("topic", clamped).count()
+    in_time = messages.where(F.col("timestamp") < start + WEEK_HOURS * HOUR)
+    counts = in_time.groupBy("topic", clamped).count()
     topics = counts.groupBy("topic").agg(
         F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"),
         F.min("hour").alias("first_hour"),
     )
-    grid = topics.where("first_hour < 0").withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
-    return grid.withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit(-1)))).selectExpr(
+    grid = (
+        topics.where("first_hour < 0")
+        .selectExpr("*", f"explode(sequence(0, {WEEK_HOURS - 1})) AS slot")
+        .selectExpr("*", f"explode(sequence(-{weeks}, -1)) AS week")
+    )
+    return grid.selectExpr(
         "topic",
         "slot",
         "week",
@@ -83,7 +88,9 @@ def _average_week(grid: DataFrame) -> DataFrame:
     Growth extends a line through the weekly totals, flattened as far as chance could explain it.
     """
     levelled = grid.withColumn("level", _per_topic(F.sum("seen"), "week"))
-    level, slope, weeks = F.avg("level"), F.regr_slope("level", "week"), F.count("*")
+    level = F.avg("level")
+    slope = F.regr_slope("level", "week")
+    weeks = F.count("*")
     slope_noise = F.try_divide(level, F.var_pop("week") * weeks)
     trusted_slope = F.try_divide(slope**3, slope**2 + slope_noise)
     share_noise = F.var_samp(F.try_divide("seen", "level")) / weeks
@@ -95,10 +102,11 @@ def _average_week(grid: DataFrame) -> DataFrame:
 
 
 def _with_rhythm(slots: DataFrame) -> DataFrame:
-    """A weekday factor times an hour factor, plus what single slots differ by beyond their noise."""
+    """A weekday factor times an hour factor, plus what slots differ by beyond their noise."""
     total = F.sum("mean")
     product = _per_topic(total, F.expr("slot div 24")) * _per_topic(total, F.col("slot") % 24)
     smoothed = slots.withColumn("smooth", F.zeroifnull(F.try_divide(product, _per_topic(total))))
     deviation = F.col("mean") - F.col("smooth")
-    real_share = 1 - F.try_divide(_per_topic(F.avg("noise")), _per_topic(F.avg(deviation**2)))
-    return smoothed.withColumn("rhythm", F.col("smooth") + F.greatest(real_share, F.lit(0)) * deviation)
+    noise_share = F.try_divide(_per_topic(F.avg("noise")), _per_topic(F.avg(deviation**2)))
+    trust = F.greatest(1 - noise_share, F.lit(0))
+    return smoothed.withColumn("rhythm", F.col("smooth") + trust * deviation)

@@ -28,12 +28,16 @@ def name_history(records: DataFrame) -> DataFrame:
         "coalesce(valid_to, if(address = next.address, next.valid_from, NULL)) AS valid_to",
         "messages",
         "slice",
-        "(address = head.address AND run = 1) OR (address = tail.address AND run = tail.run) AS cut",
+        "(address = head.address AND run = 1) OR (address = tail.address AND run = tail.run) cut",
     )
-    mended = placed.where("cut").groupBy("address", "version", "firstName", "lastName").agg(
-        F.min("valid_from").alias("valid_from"),
-        F.max_by("valid_to", "slice").alias("valid_to"),
-        F.sum("messages").alias("messages"),
+    mended = (
+        placed.where("cut")
+        .groupBy("address", "version", "firstName", "lastName")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "slice").alias("valid_to"),
+            F.sum("messages").alias("messages"),
+        )
     )
     return placed.where("NOT cut").select(*mended.columns).union(mended)
 
@@ -41,7 +45,14 @@ def name_history(records: DataFrame) -> DataFrame:
 def _runs_in_slices(records: DataFrame) -> DataFrame:
     """The stretches of one name, numbered from 1 for each address within each slice."""
     named = records.select("address", *EVENT_ORDER, F.struct("firstName", "lastName").alias("name"))
-    sliced = named.repartitionByRange("address", *EVENT_ORDER).withColumn("slice", F.spark_partition_id())
+    slices = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Windows do not know that a slice already lies in one partition, and hashing would put some
+    # slices together. Placing each by its number keeps the tasks even.
+    sliced = (
+        named.repartitionByRange(slices, "address", *EVENT_ORDER)
+        .withColumn("slice", F.spark_partition_id())
+        .repartitionById(slices, "slice")
+    )
     group = Window.partitionBy("slice", "address")
     in_order = group.orderBy(*EVENT_ORDER)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

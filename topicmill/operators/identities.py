@@ -1,8 +1,14 @@
-"""Grouping the addresses that belong to one user because they were sent under the same keys."""
+"""Grouping the addresses that belong to one user because they were sent under the same keys.
+
+One key, address or identity may have a third of all rows. Every join on such a value is therefore
+against a written table, which Spark broadcasts if it is small and otherwise joins with the hot
+value's partition split up.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.operators.joins import broadcast_if_small
 from topicmill.sources.scratch import materialize
 
 
@@ -12,19 +18,20 @@ def link_identities(records: DataFrame) -> DataFrame:
     The addresses of a key are each linked to the smallest of them, never to each other, so a key
     with a million addresses makes a million links. Unlinked addresses skip the graph altogether.
     """
-    sightings = materialize(records.select("key", "address").distinct()).df
-    spans = sightings.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("address").alias("smallest"), F.count("*").alias("addresses")
+    sightings = materialize(records.select("key", "address")).df
+    per_key = sightings.groupBy("key").agg(
+        F.min("address").alias("smallest"), F.max("address").alias("greatest")
     )
-    shared_keys = materialize(spans.where("addresses > 1")).df
-    links = sightings.join(shared_keys, "key").selectExpr("address AS a", "smallest AS b")
+    shared_keys = per_key.where("key IS NOT NULL AND smallest != greatest").drop("greatest")
+    links = sightings.join(broadcast_if_small(shared_keys), "key").select("address", "smallest")
 
-    members = connected_components(links).withColumnRenamed("node", "address")
+    members = connected_components(links.toDF("a", "b")).toDF("address", "component")
     sets = members.groupBy("component").agg(
         F.min("address").alias("identity"), F.count("*").alias("addresses")
     )
-    linked = members.join(materialize(sets).df, "component")
-    return sightings.select("address").distinct().join(linked, "address", "left").selectExpr(
+    linked = members.join(broadcast_if_small(sets), "component")
+    everyone = sightings.select("address").distinct().join(linked, "address", "left")
+    return everyone.selectExpr(
         "address", "coalesce(identity, address) AS identity", "coalesce(addresses, 1) AS addresses"
     )
 
@@ -32,25 +39,22 @@ def link_identities(records: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` that a link (a, b) joins to another, with one node of its ``component``.
 
-    Each pass merges every node into a lower-ranked neighbour and keeps only the links between
-    the merged nodes. Ranks are hashes, so even a long chain shrinks by a constant factor per pass.
-    All joins are between written tables, where adaptive execution splits the links of a hub.
+    Each pass merges nodes into lower-ranked nodes up to two links away, and keeps only the links
+    between the merged nodes. Ranks are hashes, so even a long chain about halves in every pass.
     """
-    merges, remaining = [], materialize(_distinct_links(links))
+    merges = []
+    remaining = materialize(_distinct_links(links))
     while remaining.rows:
-        merged = materialize(_merge_targets(remaining.df)).df
+        steps = materialize(_lowest_neighbours(remaining.df)).df
+        merged = materialize(_follow(steps, "component", steps)).df
         merges.append(merged)
-        moved = remaining.df.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
-        remaining = materialize(_distinct_links(moved.selectExpr("new_a AS a", "new_b AS b")))
-    if not merges:
-        return remaining.df.toDF("node", "component")
+        moved = _follow(_follow(remaining.df, "a", merged), "b", merged)
+        remaining = materialize(_distinct_links(moved))
 
     # Resolve from the last pass backwards, so that only the final join is as large as the graph.
-    components = merges.pop()
+    components = merges.pop() if merges else remaining.df.toDF("node", "component")
     for merged in reversed(merges):
-        components = merged.join(components.toDF("component", "root"), "component", "left").select(
-            "node", F.coalesce("root", "component").alias("component")
-        )
+        components = _follow(merged, "component", components)
     return materialize(components).df
 
 
@@ -58,9 +62,14 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(links: DataFrame) -> DataFrame:
-    """Where each node ends up after twice stepping to the lowest of itself and its neighbours."""
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    """Each ``node`` with the lowest-ranked of itself and its neighbours as its ``component``."""
     pairs = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     own, theirs = (F.expr(f"struct(xxhash64({c}) AS rank, {c} AS node)") for c in pairs.columns)
-    steps = pairs.groupBy("node").agg(F.least(own, F.min(theirs))["node"].alias("step"))
-    return steps.join(steps.toDF("step", "component"), "step").select("node", "component")
+    return pairs.groupBy("node").agg(F.least(own, F.min(theirs))["node"].alias("component"))
+
+
+def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by those that they were merged into, if any."""
+    joined = rows.join(merged.toDF(column, "_target"), column, "left")
+    return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)

@@ -24,6 +24,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """An anti join in which null equals null."""
-    left, right = rows.alias("kept"), others.alias("other")
+    left = rows.alias("kept")
+    right = others.alias("other")
     same = [F.col(f"kept.{name}").eqNullSafe(F.col(f"other.{name}")) for name in on]
     return left.join(right, reduce(and_, same), "anti")

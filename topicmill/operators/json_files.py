@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.avro_schema import AvroSchema
 from topicmill.functions.strict_json import JSON_SPACE
-from topicmill.operators.decoding import decode_by_id, decode_keys
+from topicmill.operators.decoding import decode_by_id, decode_keys, flatten_record
 from topicmill.operators.quarantine import deliver_or_quarantine
 from topicmill.operators.validation import USER_RECORD, validate
 from topicmill.sources.registry import Registry
@@ -40,7 +40,7 @@ def export_json_lines(
     decoded = decode_by_id(decode_keys(messages, registry), registry, fields)
     narrow = decoded.select("partition", "offset", "record_key", "record")
     counted = narrow.observe(counts, F.count_if(F.isnull("record")).alias("skipped"))
-    lines = counted.where("record IS NOT NULL").select("partition", "offset", "record_key", "record.*")
+    lines = flatten_record(counted.where("record IS NOT NULL"))
     lines.write.json(path, ignoreNullFields=False)
     written = messages.sparkSession.read.json(path, schema=lines.schema, mode="FAILFAST")
     return Export(written, counts.get["skipped"])

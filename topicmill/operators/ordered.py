@@ -51,7 +51,8 @@ def with_preceding(
     Rows are ordered by ``block``, ascending, and then by ``order``. Keys and blocks must not be
     null. The rows are shuffled once: the summaries join them where they already are.
     """
-    blocked, block_keys = df.withColumn("_block", block), [*keys, "_block"]
+    blocked = df.withColumn("_block", block)
+    block_keys = [*keys, "_block"]
     before = (Window.unboundedPreceding, -1)
     in_block = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(*before)
     over_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)

@@ -141,10 +141,9 @@ def reencode_latest(messages: DataFrame, registry: Registry) -> DataFrame:
     decoded = decode_by_id(messages.where(topic.isin(list(latest))), registry, list(fields))
 
     layout = lookup(topic, {name: layouts.index(v.schema) for name, v in latest.items()})
-    framed = F.concat(
-        lookup(topic, {name: header(v.schema_id) for name, v in latest.items()}),
-        lookup(layout, {index: avro_encode(schema, fields) for index, schema in enumerate(layouts)}),
-    )
+    headers = {name: header(version.schema_id) for name, version in latest.items()}
+    bodies = {index: avro_encode(schema, fields) for index, schema in enumerate(layouts)}
+    framed = F.concat(lookup(topic, headers), lookup(layout, bodies))
     value = F.when(F.isnull("record"), F.col("value")).otherwise(framed)
     reason = F.when(F.isnotnull("value"), F.col("error"))
     rewritten = decoded.withColumns({"value": value, "reason": reason})

@@ -1,6 +1,7 @@
 """Comparing how often each record occurs at two stages of its way into the table."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,10 @@ def count_copies(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
     One aggregate over the union stands in for outer joins: it treats nulls as equal, shuffles once,
     and shrinks a much-repeated record before the shuffle.
     """
-    first, *others = [
-        side.select(*columns, F.lit(index).alias("_side")) for index, side in enumerate(sides.values())
-    ]
-    for other in others:
-        first = first.union(other)
-    counts = [F.count_if(F.col("_side") == index).alias(name) for index, name in enumerate(sides)]
-    return first.groupBy(*columns).agg(*counts)
+    numbers = {name: number for number, name in enumerate(sides)}
+    tagged = [sides[name].select(*columns, F.lit(n).alias("_side")) for name, n in numbers.items()]
+    counts = [F.count_if(F.col("_side") == n).alias(name) for name, n in numbers.items()]
+    return reduce(DataFrame.union, tagged).groupBy(*columns).agg(*counts)
 
 
 def undelivered(requests: DataFrame, messages: DataFrame, registry: Registry) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which schemas and fields senders really use, and what a change of reader would do."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.avro import avro_decode, new_generated_method
@@ -19,10 +19,7 @@ def daily_usage(messages: DataFrame, registry: Registry) -> DataFrame:
         "topic", utc_day().alias("day"), checked_header("value").alias("header")
     ).agg(F.count("*").alias("messages"))
     totals = counts.groupBy("topic", "day").agg(F.sum("messages").alias("total"))
-    versions = {
-        topic: lookup(F.col("schema_id"), {v.schema_id: v.version for v in registry.value_versions(topic)})
-        for topic in registry.topics()
-    }
+    versions = {topic: _version_of_id(registry, topic) for topic in registry.topics()}
     named = counts.withColumn("schema_id", header_schema_id("header"))
     return named.join(totals, ["topic", "day"]).select(
         "topic",
@@ -40,12 +37,13 @@ def version_impact(messages: DataFrame, registry: Registry) -> DataFrame:
 
     Versions with the same wire layout behave alike, so a value is read once per layout.
     """
-    versions = {topic: registry.value_versions(topic) for topic in registry.topics()}
-    layouts = list(dict.fromkeys(v.schema for listed in versions.values() for v in listed))
-    layouts_of = {
-        topic: sorted({layouts.index(v.schema) for v in listed}) for topic, listed in versions.items()
-    }
-    readable = readable_records(messages.where(F.col("topic").isin(list(versions))), registry)
+    topics = registry.topics()
+    versions = [(topic, v) for topic in topics for v in registry.value_versions(topic)]
+    layouts = list(dict.fromkeys(v.schema for _, v in versions))
+    numbered = [(topic, v.version, layouts.index(v.schema)) for topic, v in versions]
+    layouts_of = {t: sorted({n for topic, _, n in numbered if topic == t}) for t in topics}
+
+    readable = readable_records(messages.where(F.col("topic").isin(topics)), registry)
     trials = readable.select(
         "topic",
         "value",
@@ -65,17 +63,14 @@ def version_impact(messages: DataFrame, registry: Registry) -> DataFrame:
         F.count_if(F.col("record") == F.col("own")).alias("same"),
         F.count_if(F.isnull("record")).alias("nulled"),
     )
-    every_version = local_rows(
-        messages.sparkSession,
-        [(t, v.version, layouts.index(v.schema)) for t, listed in versions.items() for v in listed],
-        "topic STRING, version INT, layout INT",
-    )
+    columns = "topic STRING, version INT, layout INT"
+    every_version = local_rows(messages.sparkSession, numbered, columns)
     counted = every_version.join(outcomes, ["topic", "layout"], "left").fillna(0).drop("layout")
     return counted.withColumn("wrong", F.expr("readable - same - nulled"))
 
 
 def field_drift(requests: DataFrame, registry: Registry) -> DataFrame:
-    """The top-level fields and types that senders supply, and whether the latest schema has them."""
+    """The top-level fields and types that senders use, and whether the latest schema has them."""
     members = explode_members(requests, "record_value")
     seen = members.groupBy("topic", "field_name", "json_type").agg(
         F.count("*").alias("requests"), F.min("request_id").alias("first_request_id")
@@ -85,3 +80,9 @@ def field_drift(requests: DataFrame, registry: Registry) -> DataFrame:
         for topic, latest in registry.latest_values().items()
     }
     return seen.withColumn("in_schema", lookup(F.col("topic"), declared).eqNullSafe(True))
+
+
+def _version_of_id(registry: Registry, topic: str) -> Column:
+    """The topic's highest version that has the row's ``schema_id``."""
+    highest = {v.schema_id: v.version for v in registry.value_versions(topic)}
+    return lookup(F.col("schema_id"), highest)

@@ -1,4 +1,4 @@
-"""Reports on a catalog's file list and the object store behind it. None of them deletes anything."""
+"""Reports on a catalog's file list and the object store behind it. They delete nothing."""
 
 from datetime import datetime
 
@@ -17,9 +17,11 @@ _SIZE_BLOCK_BITS = 20
 def small_file_status(
     data_files: DataFrame, target_bytes: int = TARGET_FILE_BYTES, min_input_files: int = 2
 ) -> DataFrame:
-    """Per table, its live files and small files, their exact lower median, and whether to compact."""
-    size, files = F.col("file_size_bytes"), F.col("files")
-    sizes = data_files.where("replaced_at IS NULL").groupBy("table_name", size).agg(
+    """Per table, its live and small files, their exact lower median, and whether to compact."""
+    size = F.col("file_size_bytes")
+    files = F.col("files")
+    live = data_files.where("replaced_at IS NULL")
+    sizes = live.groupBy("table_name", size).agg(
         F.count("*").alias("files"),
         F.sum("record_count").alias("records"),
         F.count_if(F.col("record_count") == 0).alias("empty_files"),
@@ -67,13 +69,17 @@ def expired_files(data_files: DataFrame, objects: DataFrame, cutoff: datetime) -
     return expired.join(broadcast_if_small(totals), "table_name")
 
 
-def storage_findings(data_files: DataFrame, objects: DataFrame, settled_before: datetime) -> DataFrame:
+def storage_findings(
+    data_files: DataFrame, objects: DataFrame, settled_before: datetime
+) -> DataFrame:
     """The paths on which store and catalog disagree: orphan, missing or size_mismatch.
 
     Unknown data objects from ``settled_before`` on are not orphans, as they may be running writes.
     """
-    paths = data_files.withColumnRenamed("file_path", "path").join(_distinct_objects(objects), "path", "full")
-    unknown, live = F.isnull("table_name"), F.isnotnull("table_name") & F.isnull("replaced_at")
+    listed = data_files.withColumnRenamed("file_path", "path")
+    paths = listed.join(_distinct_objects(objects), "path", "full")
+    unknown = F.isnull("table_name")
+    live = ~unknown & F.isnull("replaced_at")
     settled_data = F.col("path").rlike(_DATA_OBJECT) & (F.col("modified_at") < settled_before)
     finding = (
         F.when(unknown & settled_data, "orphan")

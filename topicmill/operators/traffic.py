@@ -22,7 +22,8 @@ def distinct_users(records: DataFrame, trailing_days: int = 7) -> DataFrame:
     days = records.groupBy("topic", utc_day().alias("day")).agg(
         F.count("*").alias("messages"), F.hll_sketch_agg("address", _SKETCH_BITS).alias("sketch")
     )
-    period = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(1 - trailing_days, 0)
+    by_day = Window.partitionBy("topic").orderBy(F.unix_date("day"))
+    period = by_day.rangeBetween(1 - trailing_days, Window.currentRow)
     return days.select(
         "topic",
         "day",
@@ -60,7 +61,8 @@ def silences(messages: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     topic = Window.partitionBy("topic")
     silent_from = F.lag("last_at").over(topic.orderBy("last_at"))
     pause = F.unix_micros("silent_until") - F.unix_micros(silent_from)
-    first, last = F.min("silent_until").over(topic), F.max("last_at").over(topic)
+    first = F.min("silent_until").over(topic)
+    last = F.max("last_at").over(topic)
     rate = F.try_divide(F.sum("messages").over(topic), F.unix_micros(last) - F.unix_micros(first))
     return slots.select(
         "topic",
@@ -82,10 +84,15 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
         "topic", "key", F.pmod(F.xxhash64("key"), F.lit(_KEY_BUCKETS)).alias("bucket")
     )
     is_hot = F.col("count") / F.col("topic_messages") >= share
-    buckets = keyed.groupBy("topic", "bucket").count()
-    totalled = buckets.withColumn("topic_messages", F.sum("count").over(Window.partitionBy("topic")))
-    hot_buckets = broadcast_if_small(totalled.where(is_hot).drop("count"))
-    keys = keyed.join(hot_buckets, ["topic", "bucket"]).groupBy("topic", "key", "topic_messages").count()
+    hot_buckets = (
+        keyed.groupBy("topic", "bucket")
+        .count()
+        .withColumn("topic_messages", F.sum("count").over(Window.partitionBy("topic")))
+        .where(is_hot)
+        .drop("count")
+    )
+    suspects = keyed.join(broadcast_if_small(hot_buckets), ["topic", "bucket"])
+    keys = suspects.groupBy("topic", "key", "topic_messages").count()
     return keys.where(is_hot).selectExpr(
         "topic", "hex(key) AS key_hex", "topic_messages", "count AS estimated_messages"
     )

@@ -7,7 +7,7 @@ from topicmill.functions.columns import address, is_ascii
 
 
 def first_rows(rows: DataFrame, count: int = 20) -> DataFrame:
-    """The first rows by all columns, nulls last, with their ``position``. Nothing else is sorted."""
+    """The first rows by all columns, nulls last, with their ``position`` from 1."""
     order = [F.asc_nulls_last(name) for name in rows.columns]
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
@@ -20,7 +20,9 @@ def profile(rows: DataFrame) -> DataFrame:
     values = cells.groupBy("column_name", "text").agg(
         F.count("*").alias("copies"), F.count_if("all_null").alias("all_null_rows")
     )
-    text, copies, size = F.col("text"), F.col("copies"), F.octet_length("text").cast("bigint")
+    text = F.col("text")
+    copies = F.col("copies")
+    size = F.octet_length("text").cast("bigint")
     counts = {
         "row_count": F.sum(copies),
         "nulls": F.sum(F.when(text.isNull(), copies)),

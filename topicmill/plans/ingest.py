@@ -32,17 +32,20 @@ _LOCATED_USERS = f"partition INT, offset BIGINT, {USER_SCHEMA}"
 
 def ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: one user row per message of the main topic, under its latest schema."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table().create()
+    inputs = Inputs(spark, data_dir)
+    table = Warehouse.scratch(spark).table().create()
     ingest(inputs.messages(), MAIN_TOPIC, inputs.registry(), table).awaitTermination()
     return table.read()
 
 
 def stream_append(spark: SparkSession, data_dir: str, provider: str = "parquet") -> DataFrame:
     """Ingest the signups through Spark's own table sink, which gains the latest schema's fields."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     name = f"{warehouse.database}.signups"
     table = ProviderTable(spark, name, provider, warehouse.checkpoint(name)).create()
-    source, registry = inputs.messages(), inputs.registry()
+    source = inputs.messages()
+    registry = inputs.registry()
     ingest(source, SIGNUP_TOPIC, registry, table, merge_schema=True).awaitTermination()
     return table.read()
 
@@ -52,11 +55,14 @@ def send_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each record with its number of rows in the first and in the second query.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    registry, requests = inputs.registry(), inputs.requests().where(F.col("topic") == MAIN_TOPIC)
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    registry = inputs.registry()
+    requests = inputs.requests().where(F.col("topic") == MAIN_TOPIC)
     encoding = Encoding.of(registry, MAIN_TOPIC, fields=USER_FIELDS)
     store = MessageFolder(spark, warehouse.path("messages"))
-    table, quarantine = warehouse.table().create(), warehouse.table("rejected_requests")
+    table = warehouse.table().create()
+    quarantine = warehouse.table("rejected_requests")
 
     def send_and_ingest() -> None:
         publish_requests(requests, encoding, store, quarantine)
@@ -72,18 +78,23 @@ def send_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_schema_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readable signups into the existing user table, which gains their new columns."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table().create()
+    inputs = Inputs(spark, data_dir)
+    table = Warehouse.scratch(spark).table().create()
     table.append(inputs.users())
-    source, registry = inputs.messages(), inputs.registry()
+    source = inputs.messages()
+    registry = inputs.registry()
     ingest_readable(source, SIGNUP_TOPIC, registry, table, merge_schema=True).awaitTermination()
     return table.read()
 
 
 def ingest_with_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the main topic without all-null rows, and show where each message ended up."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    table, letters = warehouse.table().create(_LOCATED_USERS), warehouse.table("dead_letters")
-    source, registry = inputs.messages(), inputs.registry()
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table().create(_LOCATED_USERS)
+    letters = warehouse.table("dead_letters")
+    source = inputs.messages()
+    registry = inputs.registry()
     ingest_readable(source, MAIN_TOPIC, registry, table, dead_letters=letters).awaitTermination()
     stored = table.read().selectExpr("partition", "offset", "'table' AS destination", *USER_FIELDS)
     set_aside = letters.read().selectExpr(
@@ -97,8 +108,10 @@ def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Topics that have messages but no schema are listed in the table ``unregistered_topics``.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    source, registry = inputs.messages(), inputs.registry()
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    source = inputs.messages()
+    registry = inputs.registry()
     tables = topic_tables(warehouse, registry)
     streams = ingest_topics(source, registry, tables)
     warehouse.table("unregistered_topics").overwrite(unregistered_topics(source.read(), registry))
@@ -115,7 +128,8 @@ def backfill_then_stream(
     spark: SparkSession, data_dir: str, handover_time: datetime = HANDOVER_TIME
 ) -> DataFrame:
     """Load the main topic's history as a batch and stream the rest, with no gap or overlap."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     table = warehouse.table().create(f"{_LOCATED_USERS}, loaded_by STRING")
     handover = warehouse.table("handover_offsets")
     backfill_and_follow(
@@ -126,14 +140,16 @@ def backfill_then_stream(
 
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the main topic without the copies left by retries; deliberate repeats stay."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table()
+    inputs = Inputs(spark, data_dir)
+    table = Warehouse.scratch(spark).table()
     ingest_sends_once(inputs.messages(), MAIN_TOPIC, inputs.registry(), table).awaitTermination()
     return table.read()
 
 
 def group_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the default consumer group gets when it resumes the main topic."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     handled = warehouse.table("handled").create(DELIVERED_SCHEMA)
     consume(
         inputs.messages(),

@@ -38,7 +38,8 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Requests without a key get a random one; ``given_key_hex`` leaves those out.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     encoding = Encoding.of(inputs.registry(), MAIN_TOPIC, version=1, fields=USER_FIELDS)
     store = MessageFolder(spark, warehouse.path("messages"), RECEIPT_SCHEMA)
     publish_requests(inputs.requests(), encoding, store, warehouse.table("rejected_requests"))
@@ -54,32 +55,38 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored users back to the main topic, keyed by email, to fill a new consumer."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     encoding = Encoding.of(inputs.registry(), MAIN_TOPIC, fields=USER_FIELDS)
     store = MessageFolder(spark, warehouse.path("messages"))
-    publish_rows(inputs.users(), "email", MAIN_TOPIC, encoding, store, warehouse.table("unpublished"))
+    quarantine = warehouse.table("unpublished_rows")
+    publish_rows(inputs.users(), "email", MAIN_TOPIC, encoding, store, quarantine)
     return store.read().selectExpr("topic", *_IN_HEX)
 
 
 def migrate_topic_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy every registered topic to a new store, with all its values under its newest schema."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     store = MessageFolder(spark, warehouse.path("messages"))
-    migrate_messages(inputs.messages().read(), inputs.registry(), store, warehouse.table("unreadable"))
+    quarantine = warehouse.table("unreadable_messages")
+    migrate_messages(inputs.messages().read(), inputs.registry(), store, quarantine)
     return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
 
 
 def convert_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the schemaless JSON topic as framed Avro, so that the ordinary ingest can read it."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     encoding = Encoding.of(inputs.registry(), MAIN_TOPIC)
-    store, quarantine = MessageFolder(spark, warehouse.path("messages")), warehouse.table("invalid")
+    store = MessageFolder(spark, warehouse.path("messages"))
+    quarantine = warehouse.table("invalid")
     convert_json_messages(inputs.messages().read(LEGACY_TOPIC), encoding, store, quarantine)
     return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
 
 
 def archive_raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all topics into an archive that outlives retention, and size up each of its folders."""
+    """Stream all topics into an archive that outlives retention, and size up its folders."""
     warehouse = Warehouse.scratch(spark)
     archive = MessageFolder(spark, warehouse.path("archive"), "day DATE")
     source = Inputs(spark, data_dir).messages()
@@ -96,7 +103,8 @@ def archive_raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_topic_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the readable signups as JSON lines, for readers that do not know Avro."""
     inputs = Inputs(spark, data_dir)
-    signups, path = inputs.messages().read(SIGNUP_TOPIC), scratch_path(spark, "export")
+    signups = inputs.messages().read(SIGNUP_TOPIC)
+    path = scratch_path(spark, "export")
     export = export_json_lines(signups, inputs.registry(), SIGNUP_FIELDS, path)
     _log.info("exported to %s, skipping %d unreadable messages", path, export.skipped)
     return export.lines

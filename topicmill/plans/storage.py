@@ -34,7 +34,8 @@ def expire_replaced_files(
     spark: SparkSession, data_dir: str, cutoff: datetime = EXPIRY_CUTOFF
 ) -> DataFrame:
     """Write the list of files that were replaced long enough ago to be removed. Removes none."""
-    inputs, removals = Inputs(spark, data_dir), Warehouse.scratch(spark).table("removal_list")
+    inputs = Inputs(spark, data_dir)
+    removals = Warehouse.scratch(spark).table("removal_list")
     expired = storage_reports.expired_files(inputs.data_files(), inputs.bucket_objects(), cutoff)
     removals.overwrite(expired)
     return removals.read()
@@ -45,7 +46,9 @@ def orphan_and_missing_files(
 ) -> DataFrame:
     """Data files that no table knows, and live files that are gone or cut."""
     inputs = Inputs(spark, data_dir)
-    return storage_reports.storage_findings(inputs.data_files(), inputs.bucket_objects(), settled_before)
+    return storage_reports.storage_findings(
+        inputs.data_files(), inputs.bucket_objects(), settled_before
+    )
 
 
 def table_incremental_read(
@@ -56,4 +59,6 @@ def table_incremental_read(
 ) -> DataFrame:
     """Only the user rows that were appended between two points in time."""
     inputs = Inputs(spark, data_dir)
-    return storage_reports.rows_added_between(inputs.users_with_files(), inputs.data_files(), start, end)
+    return storage_reports.rows_added_between(
+        inputs.users_with_files(), inputs.data_files(), start, end
+    )

@@ -28,13 +28,12 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
         refused = False
     except TableExists:
         refused = True
-    stored = table.read()
-    facts = (rows_when_created, refused, stored.count())
+    facts = (rows_when_created, refused, table.read().count())
     return local_rows(
         spark,
         [
-            (position, column.name, column.dataType.simpleString(), column.nullable, *facts)
-            for position, column in enumerate(stored.schema, start=1)
+            (position, column.name, column.dataType, column.nullable, *facts)
+            for position, column in enumerate(spark.catalog.listColumns(table.name), start=1)
         ],
         "position INT, column_name STRING, data_type STRING, nullable BOOLEAN, "
         "rows_when_created BIGINT, second_create_failed BOOLEAN, rows_at_end BIGINT",
@@ -43,7 +42,8 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the users in two appends, querying the table by name after each; returns all rows."""
-    rows, table = Inputs(spark, data_dir).users_with_files(), Warehouse.scratch(spark).table().create()
+    rows = Inputs(spark, data_dir).users_with_files()
+    table = Warehouse.scratch(spark).table().create()
     in_first_half = F.xxhash64("data_file") < 0
     for half in (in_first_half, ~in_first_half):
         table.append(rows.where(half).drop("data_file"))
@@ -73,14 +73,15 @@ def cluster_table_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the user table of all-null rows and repeats; shows how many copies of each row went."""
-    outcome = cleanup.deduplicate(_stored_users(spark, data_dir))
-    _log.info("removed %d all-null and %d repeated rows", outcome.all_null_rows, outcome.repeated_rows)
-    return outcome.rows
+    rows, all_null, repeated = cleanup.deduplicate(_stored_users(spark, data_dir))
+    _log.info("removed %d all-null and %d repeated rows", all_null, repeated)
+    return rows
 
 
 def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the main topic's deletions into the user table; returns the rows that remain."""
-    inputs, table = Inputs(spark, data_dir), _stored_users(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    table = _stored_users(spark, data_dir)
     deleted = cleanup.deleted_addresses(inputs.messages().read(MAIN_TOPIC), inputs.registry())
     erased_rows = cleanup.erase_addresses(table, deleted)
     _log.info("erased %d rows", erased_rows)
@@ -88,9 +89,10 @@ def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_misdecoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all topics under their latest schemas, then mend the rows that this nulled or swapped."""
+    """Load all topics under their latest schemas, then mend the rows nulled or swapped."""
     inputs = Inputs(spark, data_dir)
-    messages, registry = inputs.messages().read(), inputs.registry()
+    messages = inputs.messages().read()
+    registry = inputs.registry()
     loaded = decode_per_topic(messages, registry.latest_values()).select(*MESSAGE_ID, "record.*")
     table = Warehouse.scratch(spark).table().create(loaded.schema)
     table.append(loaded)

@@ -34,7 +34,9 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitions.lateness(_messages(spark, data_dir))
 
 
-def replay_start_offsets(spark: SparkSession, data_dir: str, time: datetime = REPLAY_TIME) -> DataFrame:
+def replay_start_offsets(
+    spark: SparkSession, data_dir: str, time: datetime = REPLAY_TIME
+) -> DataFrame:
     """The offsets from which to replay everything since a point in time, and that replay's size."""
     return partitions.replay_from(_messages(spark, data_dir), time)
 
@@ -75,7 +77,8 @@ def consume_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per topic, for each day and for the week up to it."""
     registry = Inputs(spark, data_dir).registry()
-    return traffic.distinct_users(addressed_records(_messages(spark, data_dir), registry, ["email"]))
+    records = addressed_records(_messages(spark, data_dir), registry, ["email"])
+    return traffic.distinct_users(records)
 
 
 def approx_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_topic_volume(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_START
 ) -> DataFrame:
-    """Each topic's expected messages per hour for a week, to size the ingest and time compactions."""
+    """Each topic's expected hourly counts for a week, to size the ingest and time compactions."""
     return forecast_week(_messages(spark, data_dir), start)
 
 
@@ -104,7 +107,8 @@ def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's share of unreadable values in sliding windows, which the ingest would hide."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table("error_rates")
+    inputs = Inputs(spark, data_dir)
+    table = Warehouse.scratch(spark).table("error_rates")
     track_error_rates(inputs.messages().stream(), inputs.registry(), table).awaitTermination()
     return table.read()
 
@@ -118,8 +122,10 @@ def stream_key_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cross_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signup with the message that passed it on to the main topic within an hour, if any."""
-    source, warehouse = Inputs(spark, data_dir).messages(), Warehouse.scratch(spark)
-    table, seen = warehouse.table("signup_matches"), warehouse.table("seen_messages")
+    source = Inputs(spark, data_dir).messages()
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table("signup_matches")
+    seen = warehouse.table("seen_messages")
     track_forwarding(source, SIGNUP_TOPIC, MAIN_TOPIC, table, seen).awaitTermination()
     return table.read()
 

@@ -35,19 +35,22 @@ def conflicting_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that senders handed in more often than they reached their topic."""
     inputs = Inputs(spark, data_dir)
-    return reconciliation.undelivered(inputs.requests(), inputs.messages().read(), inputs.registry())
+    messages = inputs.messages().read()
+    return reconciliation.undelivered(inputs.requests(), messages, inputs.registry())
 
 
 def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rebuilding the user table from the main topic would add or lose."""
     inputs = Inputs(spark, data_dir)
-    messages, schema = inputs.messages().read(MAIN_TOPIC), inputs.registry().value(MAIN_TOPIC).schema
+    messages = inputs.messages().read(MAIN_TOPIC)
+    schema = inputs.registry().value(MAIN_TOPIC).schema
     return reconciliation.topic_against_table(messages, schema, inputs.users())
 
 
 def user_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of every name that each address has had on the main topic, and for how long."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table("name_history")
+    inputs = Inputs(spark, data_dir)
+    table = Warehouse.scratch(spark).table("name_history")
     records = addressed_records(inputs.messages().read(MAIN_TOPIC), inputs.registry())
     table.overwrite(name_history(records))
     return table.read()
@@ -56,12 +59,14 @@ def user_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the addresses that shared message keys connect, over any number of steps."""
     inputs = Inputs(spark, data_dir)
-    return link_identities(addressed_records(inputs.messages().read(), inputs.registry(), ["email"]))
+    records = addressed_records(inputs.messages().read(), inputs.registry(), ["email"])
+    return link_identities(records)
 
 
 def upsert_users_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per address: the stored users, updated from the main topic's stream."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table("current_users")
+    inputs = Inputs(spark, data_dir)
+    table = Warehouse.scratch(spark).table("current_users")
     current_state.seed_current_users(table, inputs.users())
     messages = inputs.messages().stream(MAIN_TOPIC)
     current_state.upsert_users(messages, inputs.registry(), table).awaitTermination()
@@ -70,7 +75,8 @@ def upsert_users_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_record_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main topic's current state: the last record of each key that is not deleted."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table("current_keys")
+    inputs = Inputs(spark, data_dir)
+    table = Warehouse.scratch(spark).table("current_keys")
     messages = inputs.messages().stream(MAIN_TOPIC)
     current_state.track_keys(messages, inputs.registry(), table).awaitTermination()
     return table.read()
@@ -78,7 +84,9 @@ def latest_record_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses on the main topic's stream that the stored table does not hold yet."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table("new_users")
-    messages, known = inputs.messages().stream(MAIN_TOPIC), inputs.users()
+    inputs = Inputs(spark, data_dir)
+    table = Warehouse.scratch(spark).table("new_users")
+    messages = inputs.messages().stream(MAIN_TOPIC)
+    known = inputs.users()
     current_state.track_new_users(messages, inputs.registry(), known, table).awaitTermination()
     return table.read()

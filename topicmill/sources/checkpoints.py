@@ -17,7 +17,8 @@ _TOKEN_FILE = "_stream_token.json"
 def pair_with_folder(spark: SparkSession, checkpoint: str, destination: Folder) -> None:
     """Pair the two at first use; afterwards raise ``CheckpointMismatch`` for any other pairing."""
     progress = Folder(spark, checkpoint)
-    ours, theirs = progress.read(_TOKEN_FILE), destination.read(_TOKEN_FILE)
+    ours = progress.read(_TOKEN_FILE)
+    theirs = destination.read(_TOKEN_FILE)
     if theirs is None:
         if progress.names("offsets"):
             raise CheckpointMismatch(
@@ -26,7 +27,8 @@ def pair_with_folder(spark: SparkSession, checkpoint: str, destination: Folder)
             )
         progress.write_once(_TOKEN_FILE, {"token": uuid.uuid4().hex})
         ours = progress.read(_TOKEN_FILE)
-        theirs = ours if destination.write_once(_TOKEN_FILE, ours) else destination.read(_TOKEN_FILE)
+        destination.write_once(_TOKEN_FILE, ours)
+        theirs = destination.read(_TOKEN_FILE)
     if ours != theirs:
         raise CheckpointMismatch(
             f"{destination.path} is already streamed into from another checkpoint than {checkpoint}"

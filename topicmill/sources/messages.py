@@ -1,4 +1,4 @@
-"""Message stores. Jobs depend only on the message columns, so any store can stand in for another."""
+"""Message stores. Jobs depend only on the message columns, so stores are interchangeable."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -14,6 +14,7 @@ from topicmill.sources.files import Folder
 
 # Where Spark's streaming file sink lists its files; readers then ignore all others.
 _SINK_LOG = "_spark_metadata"
+_BYTES_PER_BATCH = 2**40
 
 
 class MessageStore(ABC):
@@ -40,7 +41,7 @@ class MessageFolder(MessageStore):
     """Messages in Parquet: one file, a folder, or an archive divided by topic and day.
 
     ``extra_columns`` declares further stored columns. ``stream_options`` go to Spark's file
-    source; ``maxBytesPerTrigger`` bounds the work that a failed batch has to repeat.
+    source. By default a batch takes up to 1 TiB, which bounds the work that a failure repeats.
     """
 
     def __init__(
@@ -53,7 +54,7 @@ class MessageFolder(MessageStore):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._schema = f"{MESSAGE_SCHEMA}, {extra_columns}" if extra_columns else MESSAGE_SCHEMA
-        self._stream_options = dict(stream_options or {})
+        self._stream_options = dict(stream_options or {"maxBytesPerTrigger": _BYTES_PER_BATCH})
 
     def read(self, *topics: str) -> DataFrame:
         return _of_topics(self.spark.read.schema(self._schema).parquet(self.folder.path), topics)

@@ -46,7 +46,8 @@ def materialize(df: DataFrame) -> Materialized:
 
     Besides cutting the lineage, this tells Spark their true size when it plans later joins.
     """
-    spark, seen = df.sparkSession, Observation()
+    spark = df.sparkSession
+    seen = Observation()
     path = scratch_path(spark, "rows")
     texts = [c.name for c in df.schema if isinstance(c.dataType, StringType | BinaryType)]
     row_bytes = sum(map(byte_count, texts), F.lit(_BYTES_PER_VALUE * len(df.columns)))

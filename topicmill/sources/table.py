@@ -179,13 +179,16 @@ class Table:
         Of the loads in ``only_below_bytes``, only files under the given size are replaced. Raises
         ``ConcurrentChange`` if the table was rewritten or altered since ``old`` was taken.
         """
-        base, partly, now = old.definition, dict(only_below_bytes or {}), time.time()
+        base = old.definition
+        partly = dict(only_below_bytes or {})
+        now = time.time()
         horizon = now - READER_GRACE.total_seconds()
         expired = {name for name, at in base.replaced_at.items() if at < horizon}
         self._unregister(expired)
         replaced = {name: at for name, at in base.replaced_at.items() if name not in expired}
         replaced |= {name: now for name in old.loads if name not in partly}
-        limits = {k: v for k, v in (base.replaced_below_bytes | partly).items() if k not in replaced}
+        limits = base.replaced_below_bytes | partly
+        limits = {name: size for name, size in limits.items() if name not in replaced}
         self._advance(base, rewrite_load=load, replaced_at=replaced, replaced_below_bytes=limits)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -260,8 +263,8 @@ class Table:
 
     def _unregister(self, loads: set[str]) -> None:
         """Forget loads in the catalog. The table is external, so their files stay."""
-        registered = self._registered() if loads else {}
-        partitions = ", ".join(_partition(*entry) for entry in registered.items() if entry[0] in loads)
+        versions = self._registered() if loads else {}
+        partitions = ", ".join(_partition(load, versions[load]) for load in loads & versions.keys())
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.loads_table} DROP IF EXISTS {partitions}")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.functions.sql_text import identifier, literal
 from topicmill.model import DEFAULT_TABLE
 from topicmill.sources.files import Folder
-from topicmill.sources.scratch import scratch_path, shared_folder
+from topicmill.sources.scratch import scratch_path
 from topicmill.sources.table import Table
 
 
@@ -24,8 +24,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.folder = Folder(spark, path)
-        own_name = uuid.uuid5(uuid.NAMESPACE_URL, self.folder.path).hex
-        self.checkpoints = checkpoints or f"{shared_folder(spark)}/topicmill/streams-{own_name}"
+        self.checkpoints = checkpoints or self.path("_checkpoints")
         self.folder.make()
         location = literal(self.folder.path)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {location}")

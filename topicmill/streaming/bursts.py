@@ -3,7 +3,7 @@
 A message of any age may extend a burst or bridge two, so no burst is ever closed, and Spark's
 session windows would have to hold and emit them all in every batch. Here every burst, however
 short, is stored in the table. A batch reads the stored bursts near its own messages and writes the
-difference: the bursts that it creates, and, with a negative sign, those that they replace.
+difference: the bursts that it creates and, with a negative sign, those that they replace.
 """
 
 from datetime import timedelta
@@ -23,14 +23,21 @@ MIN_MESSAGES = 3
 # With the counts among the keys, the filter on them reaches the files, and readers skip the many
 # bursts that are too short without merging them.
 BURSTS = MergeRule(
-    stored="topic STRING, key BINARY, first_at TIMESTAMP, last_at TIMESTAMP, "
+    stored="topic STRING, key BINARY, first_us BIGINT, last_us BIGINT, "
     "messages BIGINT, value_bytes BIGINT, sign BIGINT",
-    keys=("topic", "key", "first_at", "last_at", "messages", "value_bytes"),
+    keys=("topic", "key", "first_us", "last_us", "messages", "value_bytes"),
     merged_by={"sign": "sum"},
-    shown=("topic", "hex(key) AS key_hex", "first_at", "last_at", "messages", "value_bytes"),
+    shown=(
+        "topic",
+        "hex(key) AS key_hex",
+        "timestamp_micros(first_us) AS first_at",
+        "timestamp_micros(last_us) AS last_at",
+        "messages",
+        "value_bytes",
+    ),
     shown_if=f"messages >= {MIN_MESSAGES} AND sign > 0",
     kept_if="sign != 0",
-    sorted_by="last_at",
+    sorted_by="last_us",
 )
 _SENDER = ["key", "topic"]
 
@@ -41,20 +48,21 @@ def track_bursts(messages: DataFrame, table: Table, every: str | None = None) ->
     def changes(batch: Batch) -> DataFrame:
         # Messages within one pause-long slot always share a burst. Reducing to slots first leaves
         # even the hottest key at most 288 rows a day to put in order.
-        slots = _combine(batch.rows.withColumn("part", time_slot("timestamp", MAX_PAUSE)))
+        slots = _combine_parts(batch.rows)
         stored = table.snapshot()
         if not stored.loads:
             return _signed(_join_up(slots), 1)
-        first, last = time_span(batch.rows, MAX_PAUSE)
-        nearby = stored.rows().where((F.col("last_at") >= first) & (F.col("first_at") <= last))
-        touched = BURSTS.merge(nearby.join(slots, _SENDER, "semi")).drop("sign")
-        return _signed(_join_up(slots.unionByName(touched)), 1).unionByName(_signed(touched, -1))
+        first, last = time_span(batch.rows, "first_us", MAX_PAUSE)
+        nearby = stored.rows().where((F.col("last_us") >= first) & (F.col("first_us") <= last))
+        replaced = BURSTS.merge(nearby.join(slots, _SENDER, "semi")).drop("sign")
+        created = _join_up(slots.unionByName(replaced))
+        return _signed(created, 1).unionByName(_signed(replaced, -1))
 
     singles = messages.where("key IS NOT NULL").select(
         *_SENDER,
-        "timestamp",
-        F.col("timestamp").alias("first_at"),
-        F.col("timestamp").alias("last_at"),
+        time_slot("timestamp", MAX_PAUSE).alias("part"),
+        F.unix_micros("timestamp").alias("first_us"),
+        F.unix_micros("timestamp").alias("last_us"),
         F.lit(1).alias("messages"),
         byte_count("value").alias("value_bytes"),
     )
@@ -63,21 +71,21 @@ def track_bursts(messages: DataFrame, table: Table, every: str | None = None) ->
 
 def _join_up(spans: DataFrame) -> DataFrame:
     """Merge each sender's spans that overlap or lie at most a pause apart."""
-    in_order = Window.partitionBy(*_SENDER).orderBy("first_at", "last_at")
-    reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_anew = F.unix_micros("first_at") - F.unix_micros(reach) > micros(MAX_PAUSE)
-    flagged = spans.withColumn("starts_anew", starts_anew)
-    return _combine(flagged.withColumn("part", F.count_if("starts_anew").over(in_order)))
+    in_order = Window.partitionBy(*_SENDER).orderBy("first_us", "last_us")
+    reach = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = spans.withColumn("starts_anew", F.col("first_us") - reach > micros(MAX_PAUSE))
+    return _combine_parts(flagged.withColumn("part", F.count_if("starts_anew").over(in_order)))
 
 
-def _signed(bursts: DataFrame, sign: int) -> DataFrame:
-    return bursts.withColumn("sign", F.lit(sign).cast("bigint"))
-
-
-def _combine(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*_SENDER, "part").agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
+def _combine_parts(spans: DataFrame) -> DataFrame:
+    combined = spans.groupBy(*_SENDER, "part").agg(
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
         F.sum("messages").alias("messages"),
         F.sum("value_bytes").alias("value_bytes"),
-    ).drop("part")
+    )
+    return combined.drop("part")
+
+
+def _signed(bursts: DataFrame, sign: int) -> DataFrame:
+    return bursts.withColumn("sign", F.lit(sign).cast("bigint"))

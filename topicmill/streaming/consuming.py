@@ -25,7 +25,8 @@ _START = "start"
 
 def group_commits(warehouse: Warehouse, topic: str, group: str = DEFAULT_GROUP) -> Table:
     """The table of one group's commits in one topic, fit for the lag and delay reports."""
-    return warehouse.table(f"commits_{name_part(group)}_in_{name_part(topic)}").ensure(COMMIT_SCHEMA)
+    name = f"commits_{name_part(group)}_in_{name_part(topic)}"
+    return warehouse.table(name).ensure(COMMIT_SCHEMA)
 
 
 def consume(
@@ -55,16 +56,17 @@ def consume(
     if commits.has_append(_START):
         starts = commits.appended_as(_START).rows("committed_offset AS start_offset")
         messages = from_offsets(messages, starts.select(*PARTITION, "start_offset"))
-    decoded = decode_by_id(decode_keys(messages, registry), registry)
 
     def handle_then_commit(batch: Batch) -> None:
         if not commits.has_append(batch.name):
-            handler(batch)
+            decoded = decode_by_id(decode_keys(batch.rows, registry), registry)
+            delivered = decoded.select(*MESSAGE_ID, "record_key", "record.*", "error")
+            handler(Batch(delivered, batch.number))
         reached = batch.rows.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("position"))
         commits.append(_as_commits(reached, group), batch.name)
 
-    delivered = decoded.select(*MESSAGE_ID, "record_key", "record.*", "error")
-    return stream_batches(delivered, commits, handle_then_commit, every)
+    needed = messages.select(*MESSAGE_ID, "key", "value")
+    return stream_batches(needed, commits, handle_then_commit, every)
 
 
 def _as_commits(positions: DataFrame, group: str) -> DataFrame:

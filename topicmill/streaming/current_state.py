@@ -13,7 +13,9 @@ from topicmill.streaming.merging import MergeRule, stream_merge
 from topicmill.streaming.runner import Batch
 
 # Sightings compare by their message's place in the topic; one without a message sorts first.
-_SIGHTING = "STRUCT<timestamp TIMESTAMP, partition INT, offset BIGINT, firstName STRING, lastName STRING>"
+_SIGHTING = (
+    "STRUCT<timestamp TIMESTAMP, partition INT, offset BIGINT, firstName STRING, lastName STRING>"
+)
 _SIGHTING_COLUMNS = (*EVENT_ORDER, "firstName", "lastName")
 
 CURRENT_USERS = MergeRule(
@@ -87,7 +89,11 @@ def track_keys(
 
 
 def track_new_users(
-    messages: DataFrame, registry: Registry, known: DataFrame, table: Table, every: str | None = None
+    messages: DataFrame,
+    registry: Registry,
+    known: DataFrame,
+    table: Table,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the first sighting and message count of each address that no ``known`` email has."""
     known_addresses = known.select(address().alias("address")).distinct()

@@ -11,9 +11,12 @@ from topicmill.sources.table import Table
 from topicmill.streaming.ingest import ingest_rows
 from topicmill.streaming.runner import Batch, stream_batches, time_span
 
-_STORED = f"key BINARY, timestamp TIMESTAMP, value_digest BINARY, {USER_SCHEMA}"
-_SHOWN = "SELECT hex(key) AS key_hex, timestamp, email, firstName, lastName FROM stored"
-_SEND = ("key", "timestamp", "value_digest")
+_STORED = f"key BINARY, sent_us BIGINT, value_digest BINARY, {USER_SCHEMA}"
+_SHOWN = (
+    "SELECT hex(key) AS key_hex, timestamp_micros(sent_us) AS timestamp, "
+    "email, firstName, lastName FROM stored"
+)
+_SEND = ("key", "sent_us", "value_digest")
 _DIGEST_BYTES = 16
 
 
@@ -34,9 +37,9 @@ def ingest_sends_once(
         sends = batch.rows.distinct().withColumn("value_digest", digest)
         stored = table.snapshot()
         if stored.loads:
-            same_span = stored.rows().where(F.col("timestamp").between(*time_span(batch.rows)))
-            sends = without_matches(sends, same_span, _SEND)
+            in_span = F.col("sent_us").between(*time_span(batch.rows, "sent_us"))
+            sends = without_matches(sends, stored.rows().where(in_span), _SEND)
         table.append(ingest_rows(sends, schema, table.schema), batch.name)
 
-    messages = source.stream(topic).select("key", "value", "timestamp")
+    messages = source.stream(topic).selectExpr("key", "value", "unix_micros(timestamp) AS sent_us")
     return stream_batches(messages, table, append_unseen, every)

@@ -2,7 +2,7 @@
 
 A stream-stream join would need a watermark, which drops late messages, and would pair every
 message of a hot key with every other in its hour. Here the messages seen so far are kept in a
-table, and each finds only its first follower.
+table, and each original finds only its first follower.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.functions.columns import HOUR, micros, time_slot
-from topicmill.model import EVENT_ORDER
 from topicmill.operators.compaction import compact
+from topicmill.operators.joins import broadcast_if_small
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
@@ -22,7 +22,7 @@ DEADLINE = HOUR
 # A later batch can only find an earlier follower, and min ignores the null of "none so far".
 MATCHES = MergeRule(
     stored="partition INT, offset BIGINT, "
-    "follower STRUCT<timestamp TIMESTAMP, partition INT, offset BIGINT>",
+    "follower STRUCT<sent_us BIGINT, partition INT, offset BIGINT>",
     keys=("offset", "partition"),
     merged_by={"follower": "min"},
     shown=(
@@ -30,10 +30,9 @@ MATCHES = MergeRule(
         "offset",
         "follower.partition AS matched_partition",
         "follower.offset AS matched_offset",
-        "follower.timestamp AS matched_at",
+        "timestamp_micros(follower.sent_us) AS matched_at",
     ),
 )
-_SEEN = "key BINARY, timestamp TIMESTAMP, partition INT, offset BIGINT, forwarded BOOLEAN"
 
 
 def track_forwarding(
@@ -48,7 +47,15 @@ def track_forwarding(
 
     A match has the same key and is up to an hour later. ``seen`` holds the job's state.
     """
-    seen.ensure(_SEEN)
+    messages = source.stream(origin, destination).where("key IS NOT NULL AND value IS NOT NULL")
+    arrivals = messages.select(
+        "key",
+        F.unix_micros("timestamp").alias("sent_us"),
+        "partition",
+        "offset",
+        (F.col("topic") == destination).alias("forwarded"),
+    )
+    seen.ensure(arrivals.schema)
 
     def changes(batch: Batch) -> DataFrame:
         if batch.tidying_due:
@@ -56,13 +63,13 @@ def track_forwarding(
         earlier = seen.snapshot()
         seen.append(batch.rows, batch.name)
         arrived = seen.appended_as(batch.name).rows()
-        if earlier.loads:
-            nearby = earlier.rows().where(F.col("timestamp").between(*time_span(arrived, DEADLINE)))
-            arrived = arrived.unionByName(nearby.join(arrived.select("key").distinct(), "key", "semi"))
-        return first_followers(arrived)
+        if not earlier.loads:
+            return first_followers(arrived)
+        in_span = F.col("sent_us").between(*time_span(arrived, "sent_us", DEADLINE))
+        keys = broadcast_if_small(arrived.select("key").distinct())
+        nearby = earlier.rows().where(in_span).join(keys, "key", "semi")
+        return first_followers(arrived.unionByName(nearby))
 
-    messages = source.stream(origin, destination).where("key IS NOT NULL AND value IS NOT NULL")
-    arrivals = messages.select("key", *EVENT_ORDER, (F.col("topic") == destination).alias("forwarded"))
     return stream_merge(arrivals, table, MATCHES, changes, every)
 
 
@@ -70,20 +77,19 @@ def first_followers(arrivals: DataFrame) -> DataFrame:
     """Each original's first ``forwarded`` message of the same key within the deadline, or null.
 
     Messages are reduced to one row per key and instant and searched an hour at a time, so the
-    clock, not the traffic, bounds what a task has to sort.
+    clock, not the traffic, bounds what a task has to sort for a key.
     """
-    candidate = F.when(F.col("forwarded"), F.struct(*EVENT_ORDER))
-    instants = arrivals.groupBy("key", "timestamp").agg(
-        F.min(candidate).alias("candidate"), F.bool_or(~F.col("forwarded")).alias("asks")
+    forwarded = F.col("forwarded")
+    instants = arrivals.groupBy("key", "sent_us").agg(
+        F.min(F.when(forwarded, F.struct("sent_us", "partition", "offset"))).alias("candidate"),
+        F.bool_or(~forwarded).alias("has_original"),
     )
-    # A forwarded message can answer originals of its own hour and of the hour before.
-    hours_back = F.explode(F.sequence(F.lit(0), F.isnotnull("candidate").cast("int")))
-    hour = time_slot("timestamp", DEADLINE) - F.col("hours_back")
-    from_here_on = Window.partitionBy("key", hour).orderBy(F.desc("timestamp"))
-    searched = instants.withColumn("hours_back", hours_back).withColumn(
-        "follower", F.min("candidate").over(from_here_on)
+    # A forwarded message can follow originals of its own hour and of the hour before.
+    placed = instants.selectExpr("*", "explode(sequence(0, int(candidate IS NOT NULL))) AS back")
+    hour = time_slot(F.timestamp_micros("sent_us"), DEADLINE) - F.col("back")
+    from_here_on = Window.partitionBy("key", hour).orderBy(F.desc("sent_us"))
+    answers = placed.withColumn("follower", F.min("candidate").over(from_here_on)).where(
+        f"has_original AND back = 0 AND follower.sent_us - sent_us <= {micros(DEADLINE)}"
     )
-    wait = F.unix_micros("follower.timestamp") - F.unix_micros("timestamp")
-    answers = searched.where(F.col("asks") & (F.col("hours_back") == 0) & (wait <= micros(DEADLINE)))
-    originals = arrivals.where("NOT forwarded")
-    return originals.join(answers, ["key", "timestamp"], "left").select("partition", "offset", "follower")
+    answered = arrivals.where(~forwarded).join(answers, ["key", "sent_us"], "left")
+    return answered.select("partition", "offset", "follower")

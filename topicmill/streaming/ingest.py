@@ -84,7 +84,8 @@ def ingest_readable(
     dead_letters.ensure(DEAD_LETTER_SCHEMA)
 
     def route(batch: Batch) -> None:
-        good, bad = batch.rows.where("error IS NULL"), batch.rows.where("error IS NOT NULL")
+        good = batch.rows.where("error IS NULL")
+        bad = batch.rows.where("error IS NOT NULL")
         if not dead_letters.append(bad.drop("record"), batch.name):
             # An earlier attempt, which may have known fewer schemas, has already decided.
             good = good.join(dead_letters.appended_as(batch.name).rows(), list(MESSAGE_ID), "anti")
@@ -139,7 +140,8 @@ def backfill_and_follow(
     history = placed.where("offset < start_offset").withColumn("loaded_by", F.lit("backfill"))
     table.append(ingest_rows(history, schema, table.schema), once_as="backfill")
 
-    rest = from_offsets(source.stream(topic), handover.read()).withColumn("loaded_by", F.lit("stream"))
+    following = from_offsets(source.stream(topic), handover.read())
+    rest = following.withColumn("loaded_by", F.lit("stream"))
     return stream_append(ingest_rows(rest, schema, table.schema), table, every)
 
 

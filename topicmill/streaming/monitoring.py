@@ -16,13 +16,15 @@ from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
 from topicmill.streaming.runner import Batch
 
+_TOTALS = ("messages", "null_values", "value_bytes", "max_value_bytes")
+
 # Running totals only ever grow, so the greatest of each is the current one.
 THROUGHPUT = MergeRule(
     stored="topic STRING, start TIMESTAMP, messages BIGINT, null_values BIGINT, "
     "value_bytes BIGINT, max_value_bytes BIGINT",
     keys=("topic", "start"),
-    merged_by=dict.fromkeys(("messages", "null_values", "value_bytes", "max_value_bytes"), "max"),
-    shown=("topic", "start AS hour_start", "messages", "null_values", "value_bytes", "max_value_bytes"),
+    merged_by=dict.fromkeys(_TOTALS, "max"),
+    shown=("topic", "start AS hour_start", *_TOTALS),
 )
 
 ERROR_RATES = MergeRule(
@@ -70,7 +72,7 @@ def _keep_windows(
 ) -> StreamingQuery:
     def changed_windows(batch: Batch) -> DataFrame:
         if table.has_append(batch.name):
-            # The table will skip this repeated batch, but Spark's state only advances if it is read.
+            # The table skips a repeated batch, but Spark's state only advances if it is read.
             batch.rows.write.format("noop").mode("append").save()
         return batch.rows
 

@@ -31,15 +31,17 @@ class _Backlog:
     """
 
     def __init__(self, source: MessageStore, topic: str, log: Table, recount_after: timedelta):
-        self._source, self._topic, self._log = source, topic, log
+        self._source = source
+        self._topic = topic
+        self._log = log
         self._recount_after = recount_after.total_seconds()
         self._counted_at: float | None = None
         self._messages = 0
 
     def after_batch_of(self, messages: int) -> int:
         if self._counted_at is None or time.monotonic() - self._counted_at >= self._recount_after:
-            logged = self._log.read().groupBy(*PARTITION)
-            starts = broadcast_if_small(logged.agg((F.max("last_offset") + 1).alias("start_offset")))
+            next_offset = (F.max("last_offset") + 1).alias("start_offset")
+            starts = broadcast_if_small(self._log.read().groupBy(*PARTITION).agg(next_offset))
             self._messages = from_offsets(self._source.read(self._topic), starts).count()
             self._counted_at = time.monotonic()
         self._messages = max(self._messages - messages, 0)
@@ -67,7 +69,8 @@ def ingest_with_log(
         started = time.monotonic()
         with cached(batch.rows) as rows:
             table.append(table_rows(rows, table.schema), batch.name)
-            seconds, messages = time.monotonic() - started, rows.count()
+            seconds = time.monotonic() - started
+            messages = rows.count()
             (load,) = table.appended_as(batch.name).loads
             entries = rows.groupBy(*PARTITION).agg(
                 F.min("offset").alias("first_offset"),

@@ -16,6 +16,10 @@ from topicmill.sources.messages import MessageFolder, MessageStore
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming.runner import start
 
+_ENTRY_COLUMNS = (
+    f"{RECEIPT_SCHEMA}, record_key STRING, record_value STRING, reason STRING, state STRING"
+)
+
 
 class Outbox:
     """Requests on their way to a message store, validated and given their keys exactly once.
@@ -26,11 +30,13 @@ class Outbox:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "outbox"):
-        extra = f"{RECEIPT_SCHEMA}, record_key STRING, record_value STRING, reason STRING, state STRING"
-        self._entries = MessageFolder(warehouse.spark, warehouse.path(name), extra)
+        self._entries = MessageFolder(warehouse.spark, warehouse.path(name), _ENTRY_COLUMNS)
         self._checkpoint = warehouse.checkpoint(name)
 
-    def fill(self, requests: DataFrame, encoding: Encoding, every: str | None = None) -> StreamingQuery:
+    def fill(
+        self, requests: DataFrame, encoding: Encoding, every: str | None = None
+    ) -> StreamingQuery:
+        """Validate, key and encode a stream of requests into the outbox."""
         refused = F.isnotnull("reason")
         entries = prepare_requests(requests, encoding).withColumns(
             {
@@ -43,12 +49,14 @@ class Outbox:
         return start(writer.partitionBy("state"), every)
 
     def send(self, store: MessageStore, every: str | None = None) -> StreamingQuery:
+        """Append the outbox's unsent messages to a store."""
         messages = self._entries.stream().where("state = 'accepted'").select(*PUBLISHED_COLUMNS)
         return start(store.stream_writer(messages, f"{self._checkpoint}/send"), every)
 
     def quarantined(self) -> DataFrame:
         """The rejected requests with their ``reason``."""
-        return self._entries.read().where("state = 'quarantined'").select(*REQUEST_COLUMNS, "reason")
+        refused = self._entries.read().where("state = 'quarantined'")
+        return refused.select(*REQUEST_COLUMNS, "reason")
 
 
 def archive_topics(

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -71,11 +71,15 @@ def stream_append(
     return stream_batches(stream, table, lambda batch: table.append(batch.rows, batch.name), every)
 
 
-def time_span(rows: DataFrame, margin: timedelta = timedelta()) -> tuple[Column, Column]:
-    """The least and greatest timestamp, moved apart by a margin, as constants that scans can use."""
-    instant = F.unix_micros("timestamp")
-    ends = rows.agg(F.min(instant) - micros(margin), F.max(instant) + micros(margin)).first()
-    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
+def time_span(
+    rows: DataFrame, column: str, margin: timedelta = timedelta()
+) -> tuple[int | None, int | None]:
+    """The least and greatest of a column of epoch microseconds, moved apart by a margin.
+
+    State tables keep times as such numbers. By default Spark writes timestamps in a Parquet type
+    without usable statistics, and a filter on the span could then skip nothing.
+    """
+    first, last = rows.agg(F.min(column) - micros(margin), F.max(column) + micros(margin)).first()
     return first, last
 
 
