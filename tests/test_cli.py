@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from tests.builders import ANN, bag, write_tables
+from tests.builders import ANN, Feed, bag, message, write_tables
 from topicmill.cli import main
 from topicmill.model import MAIN_TOPIC, USER_FIELDS
 
@@ -43,3 +43,18 @@ def test_ready_made_jobs_are_listed_and_run(sample_dir, capsys, keep_session):
     assert main(["jobs"]) == 0 and "consumer_lag" in capsys.readouterr().out
     assert main(["run", "preview", sample_dir]) == 0 and "firstName" in capsys.readouterr().out
     assert main(["run", "no_such_job", sample_dir]) == 1
+
+
+def test_a_job_takes_settings(sample_dir, capsys, keep_session):
+    assert main(["run", "table_incremental_read", sample_dir, "--set", "start=2030-01-01"]) == 0
+    assert "@" not in capsys.readouterr().out
+    assert main(["run", "preview", sample_dir, "--set", "start=2030-01-01"]) == 1
+
+
+def test_a_job_with_a_lasting_warehouse_goes_on_where_it_stopped(spark, tmp_path, keep_session):
+    feed = Feed(spark, tmp_path / "topic_messages.parquet")
+    lake = ["--into", f"{tmp_path}/lake", "--database", "lasting"]
+    for offset in range(2):
+        feed.send(message(offset, ANN))
+        assert main(["run", "stream_throughput", str(tmp_path), *lake]) == 0
+    assert bag(spark.table("lasting.throughput").select("messages")) == {(2,): 1}

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from tests.builders import ANN, BO, CY, NEW_YEAR, NOBODY, bag, frame_of, local_p
 from tests.failures import Crash, crashing
 from topicmill.model import TARGET_FILE_BYTES
 from topicmill.operators.compaction import Compaction, cluster_by, compact, plan_file_groups
+from topicmill.operators.storage_reports import removable_files
 from topicmill.plans import storage, tables
 from topicmill.sources.inputs import DATA_FILE_SCHEMA, Inputs
 
@@ -59,6 +61,23 @@ def test_large_files_stay_untouched_even_beside_small_ones(spark, warehouse):
     assert bag(table.read()) == rows
 
 
+def test_exactly_the_unused_files_are_listed_as_removable(spark, warehouse):
+    table = warehouse.table().create("n INT, noise BINARY")
+    assert removable_files(table).isEmpty()
+    table.append(_files_of_sizes(spark, 90, 5))
+    table.append(_files_of_sizes(spark, 7))
+    table.write_load(_files_of_sizes(spark, 1))
+    rows = bag(table.read())
+    compact(table, target_bytes=100_000)
+
+    assert removable_files(table).isEmpty()
+    listed = removable_files(table, older_than=timedelta()).collect()
+    assert Counter(row.reason for row in listed) == {"replaced": 2, "never_committed": 1}
+    for row in listed:
+        local_path(row.file_path).unlink()
+    assert bag(table.read()) == rows
+
+
 def test_merged_files_come_out_near_the_target(spark, warehouse):
     table, target = warehouse.table().create("n INT, noise BINARY"), 200_000
     table.append(_files_of_sizes(spark, *[120] * 5, *[30] * 10, *[2] * 10))

@@ -16,7 +16,7 @@ from tests.builders import (
     message,
     value_of,
 )
-from tests.failures import crashing, forget_in_catalog, forget_last_commit
+from tests.failures import Crash, crashing, forget_in_catalog, forget_last_commit
 from topicmill.errors import (
     CheckpointMismatch,
     IncompatibleColumns,
@@ -26,6 +26,7 @@ from topicmill.errors import (
 )
 from topicmill.model import MAIN_TOPIC, USER_SCHEMA
 from topicmill.operators.compaction import Compaction
+from topicmill.operators.dead_letters import retry
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.registry import Registry
 from topicmill.streaming.ingest import (
@@ -133,6 +134,22 @@ def test_each_message_is_a_row_or_a_dead_letter_whatever_happens(warehouse, regi
     }
 
 
+def test_a_retry_that_dies_is_finished_without_moving_a_letter_twice(warehouse, registry, feed):
+    table = warehouse.table().create()
+    letters = warehouse.table("letters")
+    swapped = value_of((ANN[0], ANN[2], ANN[1]), SWAPPED_ID)
+    feed.send(message(0, swapped), message(1, swapped[:-1]), message(2, value_of(BO, 258)))
+    oldest = Registry([registry.value(MAIN_TOPIC, 1)])
+    ingest_readable(feed, MAIN_TOPIC, oldest, table, dead_letters=letters).awaitTermination()
+
+    with crashing(table, "_register"), pytest.raises(Crash):
+        retry(letters, Registry(registry.value_versions(MAIN_TOPIC)), table)
+    assert retry(letters, registry, table) == 2
+    assert retry(letters, registry, table) == 0
+    assert bag(table.read()) == {ANN: 1, BO: 1}
+    assert bag(letters.read().select("offset", "error")) == {(1, "bad_body"): 1}
+
+
 def test_all_topics_restart_without_repeats_and_strays_are_reported(warehouse, registry, feed):
     feed.send(message(0, ANN), message(0, ANN, topic="stray"))
     for _ in range(2):

@@ -105,7 +105,7 @@ def test_migration_loses_no_message_and_is_stable(spark, warehouse, registry, aw
     original, migrated = bag(source), bag(store.read())
     set_aside = bag(quarantine.read().drop("reason"))
     assert set_aside < original and migrated.total() + set_aside.total() == original.total()
-    assert bag(reencode_latest(store.read(), registry).drop("reason")) == migrated
+    assert bag(reencode_latest(store.read(), registry)) == migrated
 
 
 def test_json_messages_convert_to_the_bytes_of_a_plain_encoder(spark, awkward_dir):

@@ -130,8 +130,28 @@ def test_replaced_loads_leave_the_catalog_in_time_but_never_the_disk(spark, ware
 
 
 def test_a_warehouse_is_made_where_there_is_none(spark, tmp_path):
-    table = Warehouse(spark, str(tmp_path / "it's new" / "lake"), "made_here").table().create()
+    warehouse = Warehouse(spark, str(tmp_path / "it's new" / "lake"), "made_here")
+    table = warehouse.table().create()
     table.append(frame_of(spark, [ANN]))
     table.append(frame_of(spark, [BO]))
-    assert compact(table).files_after == 1
+    assert compact(warehouse.table()).files_after == 1
     assert bag(spark.table("made_here.users")) == {ANN: 1, BO: 1}
+
+
+def test_a_name_that_belongs_to_another_warehouse_is_refused(spark, warehouse, tmp_path):
+    elsewhere = Warehouse(spark, str(tmp_path), warehouse.database)
+    forget_in_catalog(elsewhere.table().create())
+    warehouse.table().create()
+    with pytest.raises(TableExists, match="another folder"):
+        elsewhere.table().read()
+
+
+def test_a_separate_catalog_catches_up_with_rewrites_made_elsewhere(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "READER_GRACE", timedelta())
+    ours = warehouse.table().create()
+    ours.append(frame_of(spark, [ANN, BO]))
+    theirs = Warehouse(spark, warehouse.folder.path, f"{warehouse.database}_too").table()
+    compact(theirs)
+    theirs.append(frame_of(spark, [NOBODY]), once_as="mistake")
+    theirs.replace(theirs.appended_as("mistake"), theirs.write_load(frame_of(spark, [CY])))
+    assert bag(ours.read()) == {ANN: 1, BO: 1, CY: 1}

@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from topicmill.model import (
 from topicmill.operators.compaction import compact
 from topicmill.operators.json_files import load_json_lines
 from topicmill.operators.publishing import Encoding, publish_requests
+from topicmill.operators.storage_reports import removable_files
 from topicmill.plans import decoding, publishing, storage, tables, topics, users
 from topicmill.plans import ingest as ingest_plans
 from topicmill.session import build_session
@@ -54,6 +56,9 @@ _OPTIONS = {
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
     "--min-input-files": {"type": int, "default": 2},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
+    "--into": {"dest": "warehouse", "help": "a lasting warehouse, for jobs that take one"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a job setting"},
+    "--days": {"type": float, "default": 3, "help": "how long a file must have been unused"},
     "statement": {},
     "job": {"help": "see the jobs command"},
     "data_dir": {"help": "the folder of input tables"},
@@ -91,7 +96,7 @@ def _create_table(args: argparse.Namespace) -> None:
 
 def _publish(args: argparse.Namespace) -> None:
     """Publish JSON requests under the schemas of --topic; bad ones go to rejected_requests."""
-    encoding = Encoding.of(_registry(args), args.topic, args.schema_version)
+    encoding = Encoding.of(_registry(args), args.topic, value_version=args.schema_version)
     requests = build_session().read.schema(REQUEST_SCHEMA).parquet(args.requests)
     quarantine = _warehouse(args).table("rejected_requests")
     publish_requests(requests, encoding, _store(args.store), quarantine)
@@ -136,6 +141,12 @@ def _compact(args: argparse.Namespace) -> None:
         print(compact(table, *limits))
 
 
+def _removable(args: argparse.Namespace) -> None:
+    """List a table's replaced and abandoned data files. Removes nothing."""
+    table = _warehouse(args).table(args.table)
+    _deliver(removable_files(table, timedelta(days=args.days)), args.output)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement over the warehouse's tables."""
     warehouse = _warehouse(args)
@@ -148,13 +159,21 @@ def _run(args: argparse.Namespace) -> None:
     job = ready_made_jobs().get(args.job)
     if job is None:
         raise TopicmillError(f"there is no job {args.job}; the jobs command lists them")
-    _deliver(job(build_session(), args.data_dir), args.output)
+    defaults = job.__kwdefaults__ or {}
+    values = {"warehouse": _warehouse(args)} if args.warehouse else {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        values[name] = _parse_like(defaults.get(name), text)
+    if unknown := values.keys() - defaults.keys():
+        raise TopicmillError(f"job {args.job} takes no {', '.join(sorted(unknown))}")
+    _deliver(job(build_session(), args.data_dir, **values), args.output)
 
 
 def _jobs(args: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in ready_made_jobs().items():
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        if job.__kwdefaults__:
+            print(f"{'':28}Takes: {', '.join(job.__kwdefaults__)}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -168,8 +187,9 @@ def _parser() -> argparse.ArgumentParser:
         "consume": (_consume, (*_IN_WAREHOUSE, *from_topic, "--group", "--lines")),
         "load-json": (_load_json, (*_IN_WAREHOUSE, "--table", "--lines")),
         "compact": (_compact, (*on_table, "--target-bytes", "--min-input-files")),
+        "removable": (_removable, (*_IN_WAREHOUSE, "--table", "--days", "--output")),
         "sql": (_sql, (*_IN_WAREHOUSE, "--output", "statement")),
-        "run": (_run, ("--output", "job", "data_dir")),
+        "run": (_run, ("--into", *_IN_WAREHOUSE[1:], "--set", "--output", "job", "data_dir")),
         "jobs": (_jobs, ()),
     }
     parser = argparse.ArgumentParser(prog="topicmill")
@@ -204,6 +224,14 @@ def _store(address: str) -> MessageStore:
     return MessageFolder(build_session(), address)
 
 
+def _parse_like(default: object, text: str) -> object:
+    """A setting as the type of its default. Times without an offset are in UTC."""
+    if isinstance(default, datetime):
+        time = datetime.fromisoformat(text)
+        return time if time.tzinfo else time.replace(tzinfo=UTC)
+    return int(text) if isinstance(default, int) else text
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from topicmill.errors import TopicmillError
 from topicmill.functions.columns import address
 from topicmill.model import EVENT_ORDER, MESSAGE_ID, USER_FIELDS
 from topicmill.operators.decoding import addressed_records, readable_records
@@ -25,6 +26,8 @@ class Deduplication(NamedTuple):
 def deduplicate(table: Table) -> Deduplication:
     """Remove the rows that are null throughout, and all but one of each set of equal rows."""
     old = table.snapshot()
+    if old.definition.query:
+        raise TopicmillError(f"{table.name} stores a stream's state, in which equal rows all count")
     counts = Observation()
     columns = old.definition.schema.names
     all_null = F.coalesce(*[F.when(F.isnotnull(name), False) for name in columns], F.lit(True))

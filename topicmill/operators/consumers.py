@@ -55,7 +55,7 @@ def remaining_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
         F.bool_or(F.isnull("timestamp")).alias("marked"),
     )
     above = with_preceding(
-        points,
+        materialize(points).df,
         PARTITION,
         -offset_block(),
         [F.desc("offset")],

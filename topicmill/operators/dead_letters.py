@@ -1,0 +1,49 @@
+"""Looking at, and getting back, the messages that an ingest set aside."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicmill.model import MESSAGE_SCHEMA, USER_FIELDS
+from topicmill.operators.decoding import decode_by_id, table_rows
+from topicmill.sources.registry import Registry
+from topicmill.sources.table import Table
+
+# ``moving_as`` is set only while a retry is under way.
+DEAD_LETTER_SCHEMA = f"{MESSAGE_SCHEMA}, error STRING, moving_as STRING"
+
+
+def destinations(table: Table, dead_letters: Table) -> DataFrame:
+    """One row per ingested message: its record in the table, or its error and original value."""
+    stored = table.read().selectExpr("partition", "offset", "'table' AS destination", *USER_FIELDS)
+    set_aside = dead_letters.read().selectExpr(
+        "partition", "offset", "'dead_letter' AS destination", "error", "hex(value) AS value_hex"
+    )
+    return stored.unionByName(set_aside, allowMissingColumns=True)
+
+
+def retry(dead_letters: Table, registry: Registry, table: Table) -> int:
+    """Move the dead letters that decode now into the table, and return their number.
+
+    The others stay, with their errors brought up to date. Two tables cannot change at once, so the
+    letters to move are first marked with the name of the append that will take them. If the run
+    dies, the next one finds the marks and repeats that same append, which happens only once.
+    """
+    old = dead_letters.snapshot()
+    judged = decode_by_id(old.rows(), registry, fields=[])
+    mark = F.coalesce("moving_as", F.when(F.isnull("error"), f"retry-{uuid.uuid4().hex}"))
+    marked = judged.withColumn("moving_as", mark).drop("record")
+    dead_letters.replace(old, dead_letters.write_load(marked))
+
+    current = dead_letters.snapshot()
+    moving = current.rows().where("moving_as IS NOT NULL")
+    declared = {name for schema in registry.record_schemas().values() for name in schema.names}
+    decoded = decode_by_id(moving, registry, sorted(declared & set(table.schema.names)))
+    letters_per_append = dict(moving.groupBy("moving_as").count().collect())
+    for name in letters_per_append:
+        table.append(table_rows(decoded.where(F.col("moving_as") == name), table.schema), name)
+    if letters_per_append:
+        staying = current.rows().where("moving_as IS NULL")
+        dead_letters.replace(current, dead_letters.write_load(staying))
+    return sum(letters_per_append.values())

@@ -37,13 +37,14 @@ class Encoding:
         cls,
         registry: Registry,
         topic: str,
-        version: int | None = None,
+        *,
+        key_version: int | None = None,
+        value_version: int | None = None,
         fields: Sequence[str] | None = None,
     ) -> "Encoding":
         """A topic's key and value schemas, by default the latest. Raises if either is missing."""
-        value = registry.value(topic, version)
-        key_versions = {known.version for known in registry.key_versions(topic)}
-        key = registry.key(topic, version if version in key_versions else None)
+        value = registry.value(topic, value_version)
+        key = registry.key(topic, key_version)
         return cls(key, value, tuple(fields or value.schema.names))
 
     @property
@@ -131,8 +132,7 @@ def publication_totals(messages: DataFrame, quarantined: DataFrame) -> DataFrame
 def reencode_latest(messages: DataFrame, registry: Registry) -> DataFrame:
     """The messages of registered topics, with readable values written under the latest schema.
 
-    Fields match by name. Null values pass through. Unreadable ones keep their bytes and get a
-    ``reason``.
+    Fields match by name. Null values pass through, and unreadable ones are left out.
     """
     latest = registry.latest_values()
     layouts = list(dict.fromkeys(version.schema for version in latest.values()))
@@ -144,18 +144,22 @@ def reencode_latest(messages: DataFrame, registry: Registry) -> DataFrame:
     headers = {name: header(version.schema_id) for name, version in latest.items()}
     bodies = {index: avro_encode(schema, fields) for index, schema in enumerate(layouts)}
     framed = F.concat(lookup(topic, headers), lookup(layout, bodies))
-    value = F.when(F.isnull("record"), F.col("value")).otherwise(framed)
-    reason = F.when(F.isnotnull("value"), F.col("error"))
-    rewritten = decoded.withColumns({"value": value, "reason": reason})
-    return rewritten.select(*messages.columns, "reason")
+    kept = decoded.where("value IS NULL OR record IS NOT NULL")
+    return kept.withColumn("value", F.when(F.isnotnull("value"), framed)).select(*messages.columns)
 
 
 def migrate_messages(
     messages: DataFrame, registry: Registry, store: MessageStore, quarantine: Table
 ) -> None:
-    """Copy topics to a new store in which a latest-schema ingest loses and swaps nothing."""
-    rewritten = reencode_latest(messages, registry)
-    deliver_or_quarantine(rewritten, store.append, messages.columns, quarantine, messages.columns)
+    """Copy topics to a new store in which a latest-schema ingest loses and swaps nothing.
+
+    Finding the unreadable values builds no text, so a second scan costs less than caching would.
+    """
+    registered = messages.where(F.col("topic").isin(registry.topics()) & F.isnotnull("value"))
+    checked = decode_by_id(registered, registry, fields=[]).withColumnRenamed("error", "reason")
+    unreadable = rejected(checked).drop("record")
+    quarantine.ensure(unreadable.schema).append(unreadable)
+    store.append(reencode_latest(messages, registry))
 
 
 def convert_json_messages(

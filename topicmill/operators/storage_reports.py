@@ -1,6 +1,6 @@
 """Reports on a catalog's file list and the object store behind it. They delete nothing."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from topicmill.functions.columns import utc_day
 from topicmill.model import TARGET_FILE_BYTES, small_file_limit
 from topicmill.operators.joins import broadcast_if_small
 from topicmill.operators.ordered import running_sum, with_preceding
+from topicmill.sources.table import Table
 
 _DATA_OBJECT = r"\Awarehouse/([^/]+)/data/[^/]+\z"
 _SIZE_BLOCK_BITS = 20
@@ -95,6 +96,32 @@ def storage_findings(
     ).where("finding IS NOT NULL")
 
 
+def removable_files(table: Table, older_than: timedelta = timedelta(days=3)) -> DataFrame:
+    """The data files of one of our tables that no reader has needed for a while, and why.
+
+    They were ``replaced`` by a rewrite, or belong to a write that was ``never_committed``. Keep
+    ``older_than`` above the longest query and the longest write.
+    """
+    cutoff = datetime.now(UTC) - older_than
+    replaced = (
+        table.replacements()
+        .where(F.col("noted_at") < cutoff)
+        .groupBy("load")
+        .agg(F.expr("bool_or(below_bytes IS NULL) AS wholly"), F.expr("max(below_bytes) AS below"))
+    )
+    reason = F.coalesce(
+        F.when(F.expr("wholly OR file_size_bytes < below"), "replaced"),
+        F.when(F.isnull("version") & (F.col("modified_at") < cutoff), "never_committed"),
+    )
+    return (
+        table.list_files()
+        .join(table.committed_loads(), "load", "left")
+        .join(replaced, "load", "left")
+        .select("file_path", "file_size_bytes", reason.alias("reason"))
+        .where("reason IS NOT NULL")
+    )
+
+
 def rows_added_between(
     rows: DataFrame, data_files: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:

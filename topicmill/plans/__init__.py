@@ -1,5 +1,8 @@
 """Ready-made jobs over a folder of input tables.
 
 Each public function takes ``(spark, data_dir)``, wires the library's operators to the tables in
-that folder and returns the result as a DataFrame. Jobs that write do so in a fresh workspace.
+that folder and returns the result as a DataFrame.
+
+Jobs that write do so in a new, empty warehouse. Those with a ``warehouse`` argument can be given a
+lasting one instead; a stream then goes on where the previous run stopped.
 """

@@ -28,11 +28,11 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("request_id", "topic", "reason", *USER_FIELDS)
 
 
-def decode_pinned_schema(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+def decode_pinned_schema(spark: SparkSession, data_dir: str, *, version: int = 1) -> DataFrame:
     """The signups as a reader sees them that is pinned to one schema version."""
     inputs = Inputs(spark, data_dir)
     schema = inputs.registry().value(SIGNUP_TOPIC, version).schema
-    decoded = decode_fixed(inputs.messages().read(SIGNUP_TOPIC), schema)
+    decoded = decode_fixed(inputs.messages().read(SIGNUP_TOPIC), schema, USER_FIELDS)
     return decoded.select("partition", "offset", "record")
 
 

@@ -1,4 +1,4 @@
-"""Jobs that stream topics into new tables. Each returns the table once the stream is drained."""
+"""Jobs that stream topics into tables. Each returns its table once the stream is drained."""
 
 from datetime import UTC, datetime
 from functools import reduce
@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.model import MAIN_TOPIC, SIGNUP_TOPIC, USER_FIELDS, USER_SCHEMA
+from topicmill.model import DEFAULT_GROUP, MAIN_TOPIC, SIGNUP_TOPIC, USER_FIELDS, USER_SCHEMA
 from topicmill.operators.compaction import compact
+from topicmill.operators.dead_letters import destinations
 from topicmill.operators.publishing import Encoding, publish_requests
 from topicmill.operators.reconciliation import count_copies
-from topicmill.sources.inputs import Inputs
-from topicmill.sources.messages import MessageFolder
+from topicmill.plans.workspace import Workspace
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.scratch import materialize
 from topicmill.sources.warehouse import Warehouse
@@ -22,31 +22,32 @@ from topicmill.streaming.ingest import (
     ingest,
     ingest_readable,
     ingest_topics,
+    name_part,
     topic_tables,
     unregistered_topics,
 )
 
 HANDOVER_TIME = datetime(2024, 1, 22, tzinfo=UTC)
-_LOCATED_USERS = f"partition INT, offset BIGINT, {USER_SCHEMA}"
+LOCATED_USERS = f"partition INT, offset BIGINT, {USER_SCHEMA}"
 
 
-def ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_topic(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The main job: one user row per message of the main topic, under its latest schema."""
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.scratch(spark).table().create()
-    ingest(inputs.messages(), MAIN_TOPIC, inputs.registry(), table).awaitTermination()
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table().ensure()
+    ingest(work.messages(), MAIN_TOPIC, work.registry(), table).awaitTermination()
     return table.read()
 
 
-def stream_append(spark: SparkSession, data_dir: str, provider: str = "parquet") -> DataFrame:
+def stream_append(spark: SparkSession, data_dir: str, *, provider: str = "parquet") -> DataFrame:
     """Ingest the signups through Spark's own table sink, which gains the latest schema's fields."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    name = f"{warehouse.database}.signups"
-    table = ProviderTable(spark, name, provider, warehouse.checkpoint(name)).create()
-    source = inputs.messages()
-    registry = inputs.registry()
-    ingest(source, SIGNUP_TOPIC, registry, table, merge_schema=True).awaitTermination()
+    work = Workspace(spark, data_dir)
+    name = f"{work.warehouse.database}.signups"
+    table = ProviderTable(spark, name, provider, work.warehouse.checkpoint(name)).create()
+    stream = ingest(work.messages(), SIGNUP_TOPIC, work.registry(), table, merge_schema=True)
+    stream.awaitTermination()
     return table.read()
 
 
@@ -55,14 +56,13 @@ def send_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each record with its number of rows in the first and in the second query.
     """
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    registry = inputs.registry()
-    requests = inputs.requests().where(F.col("topic") == MAIN_TOPIC)
+    work = Workspace(spark, data_dir)
+    registry = work.registry()
+    requests = work.requests().where(F.col("topic") == MAIN_TOPIC)
     encoding = Encoding.of(registry, MAIN_TOPIC, fields=USER_FIELDS)
-    store = MessageFolder(spark, warehouse.path("messages"))
-    table = warehouse.table().create()
-    quarantine = warehouse.table("rejected_requests")
+    store = work.store("messages")
+    table = work.table().create()
+    quarantine = work.table("rejected_requests")
 
     def send_and_ingest() -> None:
         publish_requests(requests, encoding, store, quarantine)
@@ -78,43 +78,40 @@ def send_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_schema_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readable signups into the existing user table, which gains their new columns."""
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.scratch(spark).table().create()
-    table.append(inputs.users())
-    source = inputs.messages()
-    registry = inputs.registry()
-    ingest_readable(source, SIGNUP_TOPIC, registry, table, merge_schema=True).awaitTermination()
+    work = Workspace(spark, data_dir)
+    table = work.user_table()
+    ingest_readable(
+        work.messages(), SIGNUP_TOPIC, work.registry(), table, merge_schema=True
+    ).awaitTermination()
     return table.read()
 
 
-def ingest_with_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_with_dead_letters(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Ingest the main topic without all-null rows, and show where each message ended up."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    table = warehouse.table().create(_LOCATED_USERS)
-    letters = warehouse.table("dead_letters")
-    source = inputs.messages()
-    registry = inputs.registry()
-    ingest_readable(source, MAIN_TOPIC, registry, table, dead_letters=letters).awaitTermination()
-    stored = table.read().selectExpr("partition", "offset", "'table' AS destination", *USER_FIELDS)
-    set_aside = letters.read().selectExpr(
-        "partition", "offset", "'dead_letter' AS destination", "error", "hex(value) AS value_hex"
-    )
-    return stored.unionByName(set_aside, allowMissingColumns=True)
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("readable_users").ensure(LOCATED_USERS)
+    letters = work.table("dead_letters")
+    ingest_readable(
+        work.messages(), MAIN_TOPIC, work.registry(), table, dead_letters=letters
+    ).awaitTermination()
+    return destinations(table, letters)
 
 
-def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_all_topics(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Ingest every registered topic into a table of its own, and sum up each table.
 
     Topics that have messages but no schema are listed in the table ``unregistered_topics``.
     """
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    source = inputs.messages()
-    registry = inputs.registry()
-    tables = topic_tables(warehouse, registry)
-    streams = ingest_topics(source, registry, tables)
-    warehouse.table("unregistered_topics").overwrite(unregistered_topics(source.read(), registry))
+    work = Workspace(spark, data_dir, warehouse)
+    registry = work.registry()
+    tables = topic_tables(work.warehouse, registry)
+    streams = ingest_topics(work.messages(), registry, tables)
+    strays = unregistered_topics(work.messages().read(), registry)
+    work.table("unregistered_topics").overwrite(strays)
     for stream in streams:
         stream.awaitTermination()
     summaries = [
@@ -125,39 +122,50 @@ def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_then_stream(
-    spark: SparkSession, data_dir: str, handover_time: datetime = HANDOVER_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    handover_time: datetime = HANDOVER_TIME,
 ) -> DataFrame:
     """Load the main topic's history as a batch and stream the rest, with no gap or overlap."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    table = warehouse.table().create(f"{_LOCATED_USERS}, loaded_by STRING")
-    handover = warehouse.table("handover_offsets")
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("backfilled_users").ensure(f"{LOCATED_USERS}, loaded_by STRING")
+    handover = work.table("handover_offsets")
     backfill_and_follow(
-        inputs.messages(), MAIN_TOPIC, inputs.registry(), table, handover, handover_time
+        work.messages(), MAIN_TOPIC, work.registry(), table, handover, handover_time
     ).awaitTermination()
     return table.read()
 
 
-def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_ingest(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Ingest the main topic without the copies left by retries; deliberate repeats stay."""
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.scratch(spark).table()
-    ingest_sends_once(inputs.messages(), MAIN_TOPIC, inputs.registry(), table).awaitTermination()
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("distinct_sends")
+    ingest_sends_once(work.messages(), MAIN_TOPIC, work.registry(), table).awaitTermination()
     return table.read()
 
 
-def group_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the default consumer group gets when it resumes the main topic."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    handled = warehouse.table("handled").create(DELIVERED_SCHEMA)
+def group_consume(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    group: str = DEFAULT_GROUP,
+) -> DataFrame:
+    """The messages that a consumer group gets when it resumes the main topic."""
+    work = Workspace(spark, data_dir, warehouse)
+    handled = work.table(f"handled_by_{name_part(group)}").ensure(DELIVERED_SCHEMA)
     consume(
-        inputs.messages(),
+        work.messages(),
         MAIN_TOPIC,
-        inputs.registry(),
-        warehouse,
+        work.registry(),
+        work.warehouse,
         lambda batch: handled.append(batch.rows, batch.name),
-        earlier_commits=inputs.commits(),
+        group,
+        earlier_commits=work.commits(),
     ).awaitTermination()
     return handled.read()
 

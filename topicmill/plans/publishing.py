@@ -23,8 +23,8 @@ from topicmill.operators.publishing import (
     publish_requests,
     publish_rows,
 )
+from topicmill.plans.workspace import Workspace
 from topicmill.sources.inputs import Inputs
-from topicmill.sources.messages import MessageFolder
 from topicmill.sources.scratch import scratch_path
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming.publishing import archive_topics
@@ -38,11 +38,12 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Requests without a key get a random one; ``given_key_hex`` leaves those out.
     """
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    encoding = Encoding.of(inputs.registry(), MAIN_TOPIC, version=1, fields=USER_FIELDS)
-    store = MessageFolder(spark, warehouse.path("messages"), RECEIPT_SCHEMA)
-    publish_requests(inputs.requests(), encoding, store, warehouse.table("rejected_requests"))
+    work = Workspace(spark, data_dir)
+    encoding = Encoding.of(
+        work.registry(), MAIN_TOPIC, key_version=1, value_version=1, fields=USER_FIELDS
+    )
+    store = work.store("messages", RECEIPT_SCHEMA)
+    publish_requests(work.requests(), encoding, store, work.table("rejected_requests"))
     return store.read().selectExpr(
         "request_id",
         "topic",
@@ -55,43 +56,41 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored users back to the main topic, keyed by email, to fill a new consumer."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    encoding = Encoding.of(inputs.registry(), MAIN_TOPIC, fields=USER_FIELDS)
-    store = MessageFolder(spark, warehouse.path("messages"))
-    quarantine = warehouse.table("unpublished_rows")
-    publish_rows(inputs.users(), "email", MAIN_TOPIC, encoding, store, quarantine)
+    work = Workspace(spark, data_dir)
+    encoding = Encoding.of(work.registry(), MAIN_TOPIC, fields=USER_FIELDS)
+    store = work.store("messages")
+    publish_rows(work.users(), "email", MAIN_TOPIC, encoding, store, work.table("unpublished"))
     return store.read().selectExpr("topic", *_IN_HEX)
 
 
 def migrate_topic_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy every registered topic to a new store, with all its values under its newest schema."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    store = MessageFolder(spark, warehouse.path("messages"))
-    quarantine = warehouse.table("unreadable_messages")
-    migrate_messages(inputs.messages().read(), inputs.registry(), store, quarantine)
+    work = Workspace(spark, data_dir)
+    store = work.store("messages")
+    migrate_messages(work.messages().read(), work.registry(), store, work.table("unreadable"))
     return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
 
 
 def convert_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the schemaless JSON topic as framed Avro, so that the ordinary ingest can read it."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    encoding = Encoding.of(inputs.registry(), MAIN_TOPIC)
-    store = MessageFolder(spark, warehouse.path("messages"))
-    quarantine = warehouse.table("invalid")
-    convert_json_messages(inputs.messages().read(LEGACY_TOPIC), encoding, store, quarantine)
+    work = Workspace(spark, data_dir)
+    encoding = Encoding.of(work.registry(), MAIN_TOPIC)
+    store = work.store("messages")
+    legacy = work.messages().read(LEGACY_TOPIC)
+    convert_json_messages(legacy, encoding, store, work.table("invalid"))
     return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
 
 
-def archive_raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_raw_topics(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream all topics into an archive that outlives retention, and size up its folders."""
-    warehouse = Warehouse.scratch(spark)
-    archive = MessageFolder(spark, warehouse.path("archive"), "day DATE")
-    source = Inputs(spark, data_dir).messages()
-    archive_topics(source, archive, warehouse.checkpoint("archive")).awaitTermination()
-    return archive.read().groupBy("topic", "day").agg(
+    work = Workspace(spark, data_dir, warehouse)
+    archive = work.store("archive", "day DATE")
+    checkpoint = work.warehouse.checkpoint("archive")
+    archive_topics(work.messages(), archive, checkpoint).awaitTermination()
+    archived = archive.read()
+    return archived.groupBy("topic", "day").agg(
         F.count("*").alias("messages"),
         F.count_if(F.isnull("key")).alias("null_keys"),
         F.count_if(F.isnull("value")).alias("null_values"),

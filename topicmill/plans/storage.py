@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators import storage_reports
 from topicmill.operators.compaction import plan_file_groups
+from topicmill.plans.workspace import Workspace
 from topicmill.sources.inputs import Inputs
-from topicmill.sources.warehouse import Warehouse
 
 EXPIRY_CUTOFF = datetime(2024, 1, 24, tzinfo=UTC)
 WRITES_SETTLED_BEFORE = datetime(2024, 1, 26, tzinfo=UTC)
@@ -31,18 +31,17 @@ def table_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_replaced_files(
-    spark: SparkSession, data_dir: str, cutoff: datetime = EXPIRY_CUTOFF
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = EXPIRY_CUTOFF
 ) -> DataFrame:
     """Write the list of files that were replaced long enough ago to be removed. Removes none."""
-    inputs = Inputs(spark, data_dir)
-    removals = Warehouse.scratch(spark).table("removal_list")
-    expired = storage_reports.expired_files(inputs.data_files(), inputs.bucket_objects(), cutoff)
-    removals.overwrite(expired)
-    return removals.read()
+    work = Workspace(spark, data_dir)
+    table = work.table("removal_list")
+    table.overwrite(storage_reports.expired_files(work.data_files(), work.bucket_objects(), cutoff))
+    return table.read()
 
 
 def orphan_and_missing_files(
-    spark: SparkSession, data_dir: str, settled_before: datetime = WRITES_SETTLED_BEFORE
+    spark: SparkSession, data_dir: str, *, settled_before: datetime = WRITES_SETTLED_BEFORE
 ) -> DataFrame:
     """Data files that no table knows, and live files that are gone or cut."""
     inputs = Inputs(spark, data_dir)
@@ -54,6 +53,7 @@ def orphan_and_missing_files(
 def table_incremental_read(
     spark: SparkSession,
     data_dir: str,
+    *,
     start: datetime = INCREMENT_START,
     end: datetime = INCREMENT_END,
 ) -> DataFrame:

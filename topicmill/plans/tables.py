@@ -10,9 +10,8 @@ from topicmill.functions.columns import byte_count
 from topicmill.model import MAIN_TOPIC, MESSAGE_ID, USER_FIELDS
 from topicmill.operators import cleanup, compaction
 from topicmill.operators.decoding import decode_per_topic
-from topicmill.sources.inputs import Inputs
+from topicmill.plans.workspace import Workspace
 from topicmill.sources.scratch import local_rows
-from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -20,9 +19,10 @@ _log = logging.getLogger(__name__)
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the user table, confirm that it cannot be created twice, and describe it."""
-    table = Warehouse.scratch(spark).table().create()
+    work = Workspace(spark, data_dir)
+    table = work.table().create()
     rows_when_created = table.read().count()
-    table.append(Inputs(spark, data_dir).users())
+    table.append(work.users())
     try:
         table.create()
         refused = False
@@ -42,8 +42,9 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the users in two appends, querying the table by name after each; returns all rows."""
-    rows = Inputs(spark, data_dir).users_with_files()
-    table = Warehouse.scratch(spark).table().create()
+    work = Workspace(spark, data_dir)
+    rows = work.users_with_files()
+    table = work.table().create()
     in_first_half = F.xxhash64("data_file") < 0
     for half in (in_first_half, ~in_first_half):
         table.append(rows.where(half).drop("data_file"))
@@ -54,35 +55,44 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the user table with its many small files, compact it, and report on files and rows."""
-    table = Warehouse.scratch(spark).table().create()
-    compaction.append_keeping_files(table, Inputs(spark, data_dir).users_with_files(), "data_file")
+    work = Workspace(spark, data_dir)
+    table = work.table().create()
+    compaction.append_keeping_files(table, work.users_with_files(), "data_file")
     report = compaction.compact(table)
-    text_bytes = F.col("count") * sum(map(byte_count, USER_FIELDS))
-    return table.read().groupBy(*USER_FIELDS).count().agg(
+    records = table.read().groupBy(*USER_FIELDS).count()
+    return records.agg(
         *[F.lit(number).cast("bigint").alias(name) for name, number in report._asdict().items()],
         F.zeroifnull(F.sum("count")).alias("row_count"),
         F.count("*").alias("distinct_records"),
-        F.zeroifnull(F.sum(text_bytes)).alias("text_bytes"),
+        F.zeroifnull(F.sum(F.col("count") * sum(map(byte_count, USER_FIELDS)))).alias("text_bytes"),
     )
 
 
-def cluster_table_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_table_by_email(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Sort the user table by email, so that a lookup reads few files; shows each row's file."""
-    return compaction.cluster_by(_stored_users(spark, data_dir), "email", min_files=8)
+    table = Workspace(spark, data_dir, warehouse).user_table()
+    return compaction.cluster_by(table, "email", min_files=8)
 
 
-def deduplicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_table(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean the user table of all-null rows and repeats; shows how many copies of each row went."""
-    rows, all_null, repeated = cleanup.deduplicate(_stored_users(spark, data_dir))
+    table = Workspace(spark, data_dir, warehouse).user_table()
+    rows, all_null, repeated = cleanup.deduplicate(table)
     _log.info("removed %d all-null and %d repeated rows", all_null, repeated)
     return rows
 
 
-def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def erase_deleted_users(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Carry the main topic's deletions into the user table; returns the rows that remain."""
-    inputs = Inputs(spark, data_dir)
-    table = _stored_users(spark, data_dir)
-    deleted = cleanup.deleted_addresses(inputs.messages().read(MAIN_TOPIC), inputs.registry())
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.user_table()
+    deleted = cleanup.deleted_addresses(work.messages().read(MAIN_TOPIC), work.registry())
     erased_rows = cleanup.erase_addresses(table, deleted)
     _log.info("erased %d rows", erased_rows)
     return table.read()
@@ -90,16 +100,10 @@ def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_misdecoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all topics under their latest schemas, then mend the rows nulled or swapped."""
-    inputs = Inputs(spark, data_dir)
-    messages = inputs.messages().read()
-    registry = inputs.registry()
+    work = Workspace(spark, data_dir)
+    messages = work.messages().read()
+    registry = work.registry()
     loaded = decode_per_topic(messages, registry.latest_values()).select(*MESSAGE_ID, "record.*")
-    table = Warehouse.scratch(spark).table().create(loaded.schema)
+    table = work.table().create(loaded.schema)
     table.append(loaded)
     return cleanup.repair_from_messages(table, messages, registry)
-
-
-def _stored_users(spark: SparkSession, data_dir: str) -> Table:
-    table = Warehouse.scratch(spark).table().create()
-    table.append(Inputs(spark, data_dir).users())
-    return table

@@ -8,6 +8,7 @@ from topicmill.model import MAIN_TOPIC, SIGNUP_TOPIC
 from topicmill.operators import consumers, partitions, traffic
 from topicmill.operators.decoding import addressed_records
 from topicmill.operators.forecast import forecast_week
+from topicmill.plans.workspace import Workspace
 from topicmill.sources.inputs import Inputs
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming.bursts import track_bursts
@@ -35,7 +36,7 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_start_offsets(
-    spark: SparkSession, data_dir: str, time: datetime = REPLAY_TIME
+    spark: SparkSession, data_dir: str, *, time: datetime = REPLAY_TIME
 ) -> DataFrame:
     """The offsets from which to replay everything since a point in time, and that replay's size."""
     return partitions.replay_from(_messages(spark, data_dir), time)
@@ -57,7 +58,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_losses(
-    spark: SparkSession, data_dir: str, keep_from: datetime = RETENTION_START
+    spark: SparkSession, data_dir: str, *, keep_from: datetime = RETENTION_START
 ) -> DataFrame:
     """Before shortening retention: how many unread messages each group would lose."""
     commits = Inputs(spark, data_dir).commits()
@@ -92,41 +93,50 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_topic_volume(
-    spark: SparkSession, data_dir: str, start: datetime = FORECAST_START
+    spark: SparkSession, data_dir: str, *, start: datetime = FORECAST_START
 ) -> DataFrame:
     """Each topic's expected hourly counts for a week, to size the ingest and time compactions."""
     return forecast_week(_messages(spark, data_dir), start)
 
 
-def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_throughput(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Hourly message and byte counts per topic, kept up to date by a stream."""
-    table = Warehouse.scratch(spark).table("throughput")
-    track_throughput(Inputs(spark, data_dir).messages().stream(), table).awaitTermination()
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("throughput")
+    track_throughput(work.messages().stream(), table).awaitTermination()
     return table.read()
 
 
-def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_alerts(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each topic's share of unreadable values in sliding windows, which the ingest would hide."""
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.scratch(spark).table("error_rates")
-    track_error_rates(inputs.messages().stream(), inputs.registry(), table).awaitTermination()
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("error_rates")
+    track_error_rates(work.messages().stream(), work.registry(), table).awaitTermination()
     return table.read()
 
 
-def stream_key_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_key_bursts(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The bursts of sends under one key, found by a stream."""
-    table = Warehouse.scratch(spark).table("bursts")
-    track_bursts(Inputs(spark, data_dir).messages().stream(), table).awaitTermination()
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("bursts")
+    track_bursts(work.messages().stream(), table).awaitTermination()
     return table.read()
 
 
-def stream_cross_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cross_topic_match(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each signup with the message that passed it on to the main topic within an hour, if any."""
-    source = Inputs(spark, data_dir).messages()
-    warehouse = Warehouse.scratch(spark)
-    table = warehouse.table("signup_matches")
-    seen = warehouse.table("seen_messages")
-    track_forwarding(source, SIGNUP_TOPIC, MAIN_TOPIC, table, seen).awaitTermination()
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("signup_matches")
+    seen = work.table("signup_match_state")
+    track_forwarding(work.messages(), SIGNUP_TOPIC, MAIN_TOPIC, table, seen).awaitTermination()
     return table.read()
 
 

@@ -7,6 +7,7 @@ from topicmill.operators import reconciliation, user_reports
 from topicmill.operators.decoding import addressed_records
 from topicmill.operators.history import name_history
 from topicmill.operators.identities import link_identities
+from topicmill.plans.workspace import Workspace
 from topicmill.sources.inputs import Inputs
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming import current_state
@@ -47,11 +48,13 @@ def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.topic_against_table(messages, schema, inputs.users())
 
 
-def user_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_change_history(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Write a table of every name that each address has had on the main topic, and for how long."""
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.scratch(spark).table("name_history")
-    records = addressed_records(inputs.messages().read(MAIN_TOPIC), inputs.registry())
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("name_history")
+    records = addressed_records(work.messages().read(MAIN_TOPIC), work.registry())
     table.overwrite(name_history(records))
     return table.read()
 
@@ -63,30 +66,35 @@ def link_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_identities(records)
 
 
-def upsert_users_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_users_by_email(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One current row per address: the stored users, updated from the main topic's stream."""
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.scratch(spark).table("current_users")
-    current_state.seed_current_users(table, inputs.users())
-    messages = inputs.messages().stream(MAIN_TOPIC)
-    current_state.upsert_users(messages, inputs.registry(), table).awaitTermination()
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("current_users")
+    current_state.seed_current_users(table, work.users())
+    messages = work.messages().stream(MAIN_TOPIC)
+    current_state.upsert_users(messages, work.registry(), table).awaitTermination()
     return table.read()
 
 
-def latest_record_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_record_per_key(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The main topic's current state: the last record of each key that is not deleted."""
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.scratch(spark).table("current_keys")
-    messages = inputs.messages().stream(MAIN_TOPIC)
-    current_state.track_keys(messages, inputs.registry(), table).awaitTermination()
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("current_keys")
+    messages = work.messages().stream(MAIN_TOPIC)
+    current_state.track_keys(messages, work.registry(), table).awaitTermination()
     return table.read()
 
 
-def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_users(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The addresses on the main topic's stream that the stored table does not hold yet."""
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.scratch(spark).table("new_users")
-    messages = inputs.messages().stream(MAIN_TOPIC)
-    known = inputs.users()
-    current_state.track_new_users(messages, inputs.registry(), known, table).awaitTermination()
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table("new_users")
+    messages = work.messages().stream(MAIN_TOPIC)
+    current_state.track_new_users(messages, work.registry(), work.users(), table).awaitTermination()
     return table.read()

@@ -34,6 +34,10 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        return len(self._fs.globStatus(self._child(pattern)))
+
     def read(self, name: str) -> dict | None:
         """The content of a JSON file, or None if it is missing."""
         if not self.exists(name):

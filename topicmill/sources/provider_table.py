@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from topicmill.errors import TableExists, TableNotFound, TopicmillError
 from topicmill.functions.sql_text import identifier, literal, qualified
 from topicmill.model import TARGET_FILE_BYTES, USER_SCHEMA
+from topicmill.sources.catalog import new_columns, table_folder
 from topicmill.sources.files import Folder
-from topicmill.sources.table import new_columns
 
 
 class ProviderTable:
@@ -29,8 +29,7 @@ class ProviderTable:
 
     @property
     def folder(self) -> Folder:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(self.name)}").collect()
-        return Folder(self.spark, {row.col_name: row.data_type for row in details}["Location"])
+        return table_folder(self.spark, qualified(self.name))
 
     def create(self, schema: str = USER_SCHEMA) -> "ProviderTable":
         """Register the empty, unpartitioned table, or raise ``TableExists``."""

@@ -55,10 +55,6 @@ class Registry:
         """Every version of a topic's value schema, oldest first."""
         return [v for v in self._versions if v.subject == topic + _VALUE_SUFFIX]
 
-    def key_versions(self, topic: str) -> list[SchemaVersion]:
-        """Every version of a topic's key schema, oldest first."""
-        return [v for v in self._versions if v.subject == topic + _KEY_SUFFIX]
-
     def value(self, topic: str, version: int | None = None) -> SchemaVersion:
         """A version of a topic's value schema, by default the latest."""
         return self._find(topic + _VALUE_SUFFIX, version)

@@ -14,22 +14,28 @@ metastore register the table again. No file is ever changed or deleted.
 import dataclasses
 import time
 import uuid
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicmill.errors import ConcurrentChange, IncompatibleColumns, TableExists, TableNotFound
 from topicmill.functions.sql_text import identifier, is_in, literal, qualified
 from topicmill.model import USER_SCHEMA
+from topicmill.sources.catalog import new_columns, table_folder
 from topicmill.sources.files import Folder
+from topicmill.sources.scratch import local_rows
 
 LOAD = "_load"
 # Replaced loads stay in the catalog this long, for queries that were planned before the rewrite.
 READER_GRACE = timedelta(days=1)
+_NOTE = (
+    "load STRING, rewrite_load STRING, version INT, "
+    "replaced_at MAP<STRING, DOUBLE>, replaced_below_bytes MAP<STRING, BIGINT>"
+)
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,7 @@ class Table:
         self.spark = spark
         self.name = name
         self.folder = Folder(spark, location)
+        self.data_path = f"{self.folder.path}/data"
         self.checkpoint = checkpoint
         self.loads_table = qualified(f"{name}__loads")
         self._known: Definition | None = None
@@ -77,7 +84,7 @@ class Table:
         return self.definition().schema
 
     def exists(self) -> bool:
-        return self.folder.exists(_version_file(0))
+        return self._has_version(0)
 
     def create(self, schema: StructType | str = USER_SCHEMA, query: str | None = None) -> "Table":
         """Register the empty table, or raise ``TableExists`` and change nothing.
@@ -102,15 +109,16 @@ class Table:
 
     def definition(self) -> Definition:
         """The newest definition, after bringing the catalog up to date with it."""
-        while self._known is None or self.folder.exists(_version_file(self._known.version + 1)):
-            versions = self.folder.names("versions")
-            if not versions:
-                raise TableNotFound(f"table {self.name} does not exist at {self.folder.path}")
-            newest = Definition(**self.folder.read(f"versions/{versions[-1]}"))
+        while self._known is None or self._has_version(self._known.version + 1):
+            newest = self._newest()
             if not self._in_catalog():
                 self._create_loads_table(newest)
                 self.recover()
                 self.spark.sql(f"CREATE VIEW {qualified(self.name)} AS {self._view(newest)}")
+            elif table_folder(self.spark, self.loads_table).path != self.data_path:
+                raise TableExists(f"the name {self.name} belongs to a table in another folder")
+            elif newest.version and newest.rewrite_load not in self._registered():
+                self.recover()
             self._switch_to(newest)
         return self._known
 
@@ -140,7 +148,7 @@ class Table:
         return self.folder.exists(_append_file(name))
 
     def appended_as(self, name: str) -> "Snapshot":
-        """What a named append wrote, whether or not it has been rewritten since."""
+        """What a named append wrote. It stays readable for ``READER_GRACE`` after a rewrite."""
         as_written = dataclasses.replace(self.definition(), replaced_below_bytes={})
         return Snapshot(self, as_written, (self.folder.read(_append_file(name))["load"],))
 
@@ -166,10 +174,24 @@ class Table:
         return load
 
     def load_path(self, load: str) -> str:
-        return f"{self.folder.path}/data/{load}"
+        return f"{self.data_path}/{load}"
 
     def count_files(self, load: str) -> int:
-        return len(self.folder.names(f"data/{load}"))
+        return self.folder.count(f"data/{load}/part-*")
+
+    def list_files(self, loads: Sequence[str] | None = None, condition: str = "true") -> DataFrame:
+        """The files of some loads, or of all ever written; listed but not opened."""
+        paths = [self.data_path] if loads is None else list(map(self.load_path, loads))
+        if not paths:
+            columns = "load STRING, file_path STRING, file_size_bytes BIGINT, modified_at TIMESTAMP"
+            return local_rows(self.spark, [], columns)
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return listing.where(condition).selectExpr(
+            "split_part(path, '/', -2) AS load",
+            "path AS file_path",
+            "length AS file_size_bytes",
+            "modificationTime AS modified_at",
+        )
 
     def replace(
         self, old: "Snapshot", load: str, only_below_bytes: Mapping[str, int] | None = None
@@ -197,13 +219,44 @@ class Table:
         self.replace(self.snapshot(), self.write_load(rows))
 
     def recover(self) -> None:
-        """Register every committed load that is still live, in case the catalog has missed one."""
-        notes = self.spark.read.schema(
-            "load STRING, rewrite_load STRING, version INT, replaced_at MAP<STRING, DOUBLE>"
-        ).json(f"{self.folder.path}/{{appends,versions}}")
-        replaced = notes.select(F.explode(F.map_keys("replaced_at")).alias("load"))
-        written = notes.selectExpr("nvl(load, rewrite_load) AS load", "nvl(version, 0)").dropna()
-        self._register(dict(written.join(replaced, "load", "anti").collect()))
+        """Bring the catalog's list of loads in line with the notes.
+
+        The catalog misses a write if its process died before telling it, or has its own catalog.
+        """
+        registered = set(self._registered())
+        committed = self.committed_loads()
+        replaced = self.replacements().where("below_bytes IS NULL")
+        live = dict(committed.join(replaced, "load", "anti").collect())
+        self._register({load: live[load] for load in live.keys() - registered})
+        if unexpected := registered - live.keys() - self._newest().replaced_at.keys():
+            stale = replaced.where(is_in("load", unexpected)).select("load").distinct()
+            self._unregister({row.load for row in stale.collect()})
+
+    def committed_loads(self) -> DataFrame:
+        """Every ``load`` that was ever part of the table, with the first ``version`` to show it."""
+        columns = ("nvl(load, rewrite_load) AS load", "nvl(version, 0) AS version")
+        return self._notes().selectExpr(*columns).dropna()
+
+    def replacements(self) -> DataFrame:
+        """Rows that say: by ``noted_at``, a ``load`` was replaced, wholly or ``below_bytes``."""
+        limits = "map_concat(transform_values(replaced_at, (k, v) -> NULL), replaced_below_bytes)"
+        return self._notes().selectExpr(
+            f"explode({limits}) AS (load, below_bytes)",
+            "_metadata.file_modification_time AS noted_at",
+        )
+
+    def _notes(self) -> DataFrame:
+        folders = f"{self.folder.path}/{{appends,versions}}"
+        return self.spark.read.json(folders, _NOTE, mode="FAILFAST")
+
+    def _newest(self) -> Definition:
+        count = bisect_left(range(2**31), True, key=lambda n: not self._has_version(n))
+        if not count:
+            raise TableNotFound(f"table {self.name} does not exist at {self.folder.path}")
+        return Definition(**self.folder.read(_version_file(count - 1)))
+
+    def _has_version(self, version: int) -> bool:
+        return self.folder.exists(_version_file(version))
 
     def _save(self, definition: Definition) -> bool:
         content = dataclasses.asdict(definition)
@@ -244,7 +297,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.loads_table} "
             f"({definition.schema.toDDL()}, _version INT, {LOAD} STRING) USING parquet "
-            f"PARTITIONED BY (_version, {LOAD}) LOCATION {literal(self.load_path(''))}"
+            f"PARTITIONED BY (_version, {LOAD}) LOCATION {literal(self.data_path)}"
         )
 
     def _registered(self) -> dict[str, int]:
@@ -287,25 +340,8 @@ class Snapshot:
         return live.selectExpr(*map(identifier, self.definition.schema.names), *extra)
 
     def files(self) -> DataFrame:
-        """The live data files (load, file_path, file_size_bytes), listed but not opened."""
-        if not self.loads:
-            columns = "load STRING, file_path STRING, file_size_bytes BIGINT"
-            return self.table.spark.read.schema(columns).parquet()
-        paths = [self.table.load_path(load) for load in self.loads]
-        listing = self.table.spark.read.format("binaryFile").load(paths)
-        return listing.where(self.definition.live_files()).selectExpr(
-            "split_part(path, '/', -2) AS load", "path AS file_path", "length AS file_size_bytes"
-        )
-
-
-def new_columns(table: StructType, rows: StructType) -> StructType:
-    """The columns that the rows have beyond the table's. Raises if a shared one changes type."""
-    stored = {column.name.lower(): column.dataType.simpleString() for column in table}
-    for column in rows:
-        given = column.dataType.simpleString()
-        if stored.get(column.name.lower(), given) != given:
-            raise IncompatibleColumns(f"column {column.name} cannot become {given}")
-    return StructType([c for c in rows if c.name.lower() not in stored]).toNullable()
+        """The live data files."""
+        return self.table.list_files(self.loads, self.definition.live_files())
 
 
 def _partition(load: str, version: int) -> str:

@@ -76,20 +76,20 @@ def track_forwarding(
 def first_followers(arrivals: DataFrame) -> DataFrame:
     """Each original's first ``forwarded`` message of the same key within the deadline, or null.
 
-    Messages are reduced to one row per key and instant and searched an hour at a time, so the
-    clock, not the traffic, bounds what a task has to sort for a key.
+    Messages are reduced to one row per key, partition and instant and searched an hour at a time,
+    so the clock, not the traffic, bounds what a task has to sort for a key.
     """
-    forwarded = F.col("forwarded")
-    instants = arrivals.groupBy("key", "sent_us").agg(
-        F.min(F.when(forwarded, F.struct("sent_us", "partition", "offset"))).alias("candidate"),
-        F.bool_or(~forwarded).alias("has_original"),
-    )
+    instant = ["key", "sent_us", "partition"]
+    instants = arrivals.groupBy(*instant, "forwarded").agg(F.min("offset").alias("offset"))
     # A forwarded message can follow originals of its own hour and of the hour before.
-    placed = instants.selectExpr("*", "explode(sequence(0, int(candidate IS NOT NULL))) AS back")
+    placed = instants.selectExpr("*", "explode(if(forwarded, array(0, 1), array(0))) AS back")
     hour = time_slot(F.timestamp_micros("sent_us"), DEADLINE) - F.col("back")
     from_here_on = Window.partitionBy("key", hour).orderBy(F.desc("sent_us"))
-    answers = placed.withColumn("follower", F.min("candidate").over(from_here_on)).where(
-        f"has_original AND back = 0 AND follower.sent_us - sent_us <= {micros(DEADLINE)}"
+    candidate = F.when(F.col("forwarded"), F.struct("sent_us", "partition", "offset"))
+    answers = (
+        placed.withColumn("follower", F.min(candidate).over(from_here_on))
+        .where(f"NOT forwarded AND follower.sent_us - sent_us <= {micros(DEADLINE)}")
+        .select(*instant, "follower")
     )
-    answered = arrivals.where(~forwarded).join(answers, ["key", "sent_us"], "left")
+    answered = arrivals.where("NOT forwarded").join(answers, instant, "left")
     return answered.select("partition", "offset", "follower")

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from topicmill.functions.avro_schema import AvroSchema
-from topicmill.model import MESSAGE_ID, MESSAGE_SCHEMA, PARTITION
-from topicmill.operators.decoding import decode_by_id, decode_fixed
+from topicmill.model import MESSAGE_ID, PARTITION
+from topicmill.operators.dead_letters import DEAD_LETTER_SCHEMA
+from topicmill.operators.decoding import decode_by_id, decode_fixed, table_rows
 from topicmill.operators.partitions import offsets_at_time
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.provider_table import ProviderTable
@@ -20,21 +21,6 @@ from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming.runner import Batch, stream_append, stream_batches
 
-DEAD_LETTER_SCHEMA = f"{MESSAGE_SCHEMA}, error STRING"
-
-
-def table_rows(decoded: DataFrame, columns: StructType) -> DataFrame:
-    """What a table with these columns keeps of decoded messages, by name.
-
-    A column is the record's field if there is one, else the message's own column, such as its
-    offset. Columns that are neither are null.
-    """
-    fields = {name: F.col("record")[name] for name in decoded.schema["record"].dataType.names}
-    known = {name: F.col(name) for name in decoded.columns} | fields
-    return decoded.select(
-        *[known.get(c.name, F.lit(None).cast(c.dataType)).alias(c.name) for c in columns]
-    )
-
 
 def ingest_rows(messages: DataFrame, schema: AvroSchema, columns: StructType) -> DataFrame:
     """One table row per message; its fields are all null if the value does not decode."""

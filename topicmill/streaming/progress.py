@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.model import PARTITION
-from topicmill.operators.decoding import decode_fixed
+from topicmill.operators.decoding import decode_fixed, table_rows
 from topicmill.operators.joins import broadcast_if_small
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
 from topicmill.sources.scratch import cached
 from topicmill.sources.table import Table
-from topicmill.streaming.ingest import from_offsets, table_rows
+from topicmill.streaming.ingest import from_offsets
 from topicmill.streaming.runner import Batch, stream_batches
 
 # One row per batch and partition. The columns from batch_rows on describe the whole batch.
