@@ -49,6 +49,11 @@ def test_coding_and_validation_stay_in_compiled_code_without_a_shuffle(spark, aw
         assert sizes and all(0 < int(size) < COMPILED_METHOD_BYTES for size in sizes)
 
 
+def test_decoding_twice_and_aggregating_still_fits_a_compiled_method(spark, awkward_dir, plan_of):
+    plan = plan_of(JOBS["schema_version_impact"](spark, awkward_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < COMPILED_METHOD_BYTES
+
+
 def test_topic_filter_and_column_choice_reach_the_scan(spark, awkward_dir, plan_of):
     plan = plan_of(JOBS["decode_pinned_schema"](spark, awkward_dir))
     assert "EqualTo(topic,signups)" in plan

@@ -1,7 +1,6 @@
 """Avro encoding and decoding as Spark SQL expressions.
 
-Everything here compiles into Spark's generated code: it needs no extra jar and no Python worker,
-and no input bytes make it throw.
+All of it runs in the JVM. It needs no extra jar and no Python worker, and no bytes make it throw.
 
 On the wire, a string is its byte length and then its bytes, and a union is a branch number and
 then that branch's value. Both numbers are zigzag varints: the number is doubled (odd means
@@ -10,6 +9,8 @@ but the last.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,17 @@ _VARINTS_PER_METHOD = 12
 _MAX_INT = 2**31 - 1
 
 
+class _Walk(NamedTuple):
+    """SQL for reading a body: projections to apply in turn, and what can be said after them.
+
+    The body decodes if all ``checks`` hold. ``bytes_by_name`` has each field's bytes per schema.
+    """
+
+    steps: list[tuple[str, str]]
+    checks: list[str]
+    bytes_by_name: dict[str, list[str]]
+
+
 def avro_decode(
     df: DataFrame,
     column: str,
@@ -51,51 +63,24 @@ def avro_decode(
     early, or a length or branch is impossible. Trailing bytes are ignored, and ill-formed UTF-8
     becomes U+FFFD.
     """
-    data = identifier(column)
     kept = [identifier(name) for name in df.columns]
-    if fields is None:
-        fields = list(dict.fromkeys(name for schema in schemas for name in schema.names))
-    checks = []
-    texts = {name: ["NULL"] * len(schemas) for name in fields}
+    walk = _walk(identifier(column), skip, schemas)
+    checks = walk.checks
     if choice is not None:
         df = df.withColumn("_schema", choice)
-        checks.append("_schema IS NOT NULL")
-
-    # Each field starts where the one before ends. Naming those positions in a projection per
-    # varint keeps the plan linear in the number of fields; nesting them would be exponential.
-    cursor = str(skip + 1)
-    steps = []
-    for place in range(max(len(schema.fields) for schema in schemas)):
-        here = [s.fields[place] if place < len(s.fields) else None for s in schemas]
-        branch = f"_branch{place}"
-        size = f"_size{place}"
-        start = f"_start{place}"
-        if any(field and field.branches for field in here):
-            is_union = _per_schema([str(bool(field and field.branches)) for field in here])
-            steps.append(_read_varint(data, cursor, is_union, branch, f"_value{place}"))
-            checks.append(_per_schema([_branch_exists(field, branch) for field in here]))
-            cursor = f"_value{place}"
-        has_text = _per_schema([_holds_text(field, branch) for field in here])
-        steps.append(_read_varint(data, cursor, has_text, size, start))
-        checks.append(f"({size} & 1) = 0")
-
-        length = f"shiftright({size}, 1)"
-        text = f"substring({data}, {start}, {length})"
-        for index, field in enumerate(here):
-            if field and field.name in texts:
-                texts[field.name][index] = _only_if(_holds_text(field, branch), text, "NULL")
-        cursor = f"({start} + {length})"
-    checks.append(f"{cursor} <= length({data}) + 1")
-
-    for count, step in enumerate(steps):
-        if count and count % _VARINTS_PER_METHOD == 0:
-            df = new_generated_method(df)
+        checks = ["_schema IS NOT NULL", *checks]
+    for done, step in enumerate(walk.steps):
+        if done and done % _VARINTS_PER_METHOD == 0:
+            # Merges no partitions, but makes Spark generate what follows as a new method.
+            df = df.coalesce(_MAX_INT)
         df = df.selectExpr("*", *step)
-    members = ", ".join(
-        f"{literal(name)}, make_valid_utf8(string({_per_schema(texts[name])}))" for name in fields
-    )
-    record = F.expr(f"CASE WHEN {' AND '.join(checks)} THEN named_struct({members}) END")
-    return df.select(*kept, evaluated_once(record).alias(into))
+
+    members = []
+    for name in walk.bytes_by_name if fields is None else fields:
+        raw = _per_schema(walk.bytes_by_name.get(name, ["NULL"]))
+        members.append(f"{literal(name)}, make_valid_utf8(string({raw}))")
+    record = f"CASE WHEN {' AND '.join(checks)} THEN named_struct({', '.join(members)}) END"
+    return df.select(*kept, evaluated_once(F.expr(record)).alias(into))
 
 
 def avro_encode(schema: AvroSchema, columns: Mapping[str, str] | None = None) -> Column:
@@ -110,9 +95,33 @@ def avro_encode(schema: AvroSchema, columns: Mapping[str, str] | None = None) ->
     return F.expr(f"concat({', '.join(parts)})")
 
 
-def new_generated_method(df: DataFrame) -> DataFrame:
-    """The same rows in the same tasks, with later operators generated as a separate method."""
-    return df.coalesce(_MAX_INT)
+def _walk(data: str, skip: int, schemas: Sequence[AvroSchema]) -> _Walk:
+    """Go through the fields by position, for all schemas at once.
+
+    Each field starts where the one before ends. Naming those positions in a projection per varint
+    keeps the plan linear in the number of fields; nesting them would make it exponential.
+    """
+    walk = _Walk([], [], {})
+    cursor = str(skip + 1)
+    for place, fields in enumerate(zip_longest(*(schema.fields for schema in schemas))):
+        branch, size, start = (f"_{part}{place}" for part in ("branch", "size", "start"))
+        if any(map(_is_union, fields)):
+            has_branch = _per_schema([str(_is_union(field)) for field in fields])
+            walk.steps.append(_read_varint(data, cursor, has_branch, branch, f"_value{place}"))
+            walk.checks.append(_per_schema([_branch_exists(field, branch) for field in fields]))
+            cursor = f"_value{place}"
+
+        has_text = [_holds_text(field, branch) for field in fields]
+        walk.steps.append(_read_varint(data, cursor, _per_schema(has_text), size, start))
+        walk.checks.append(f"({size} & 1) = 0")
+        length = f"shiftright({size}, 1)"
+        for index, field in enumerate(fields):
+            if field:
+                raw = _only_if(has_text[index], f"substring({data}, {start}, {length})", "NULL")
+                walk.bytes_by_name.setdefault(field.name, ["NULL"] * len(schemas))[index] = raw
+        cursor = f"({start} + {length})"
+    walk.checks.append(f"{cursor} <= length({data}) + 1")
+    return walk
 
 
 def _per_schema(options: Sequence[str]) -> str:
@@ -128,14 +137,18 @@ def _only_if(condition: str, value: str, otherwise: str) -> str:
     return value if condition == "True" else f"if({condition}, {value}, {otherwise})"
 
 
+def _is_union(field: Field | None) -> bool:
+    return bool(field and field.branches)
+
+
 def _branch_exists(field: Field | None, branch: str) -> str:
-    if field is None or not field.branches:
+    if not _is_union(field):
         return "True"
     return is_in(branch, range(0, 2 * len(field.branches), 2))
 
 
 def _holds_text(field: Field | None, branch: str) -> str:
-    if field is None or not field.branches:
+    if not _is_union(field):
         return str(field is not None)
     return f"{branch} = {2 * field.branches.index('string')}"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.errors import TopicmillError
 from topicmill.functions.columns import address
 from topicmill.model import EVENT_ORDER, MESSAGE_ID, USER_FIELDS
-from topicmill.operators.decoding import addressed_records, readable_records
+from topicmill.operators.decoding import decode_by_id, readable_records
 from topicmill.operators.joins import broadcast_if_small
 from topicmill.sources.registry import Registry
 from topicmill.sources.scratch import materialize
@@ -51,15 +51,20 @@ def deduplicate(table: Table) -> Deduplication:
 def deleted_addresses(messages: DataFrame, registry: Registry) -> DataFrame:
     """The addresses ever sent under a key whose last message in the topic has a null value.
 
-    Few keys are ever deleted, so only their messages are shuffled, and fewer still are decoded.
+    Few keys ever get a null value, so only their messages are decoded and shuffled.
     """
-    keyed = messages.where("key IS NOT NULL")
-    candidates = broadcast_if_small(keyed.where("value IS NULL").select("key").distinct())
-    last = F.max(F.struct(*EVENT_ORDER, F.isnull("value").alias("deletes")))
-    outcomes = keyed.join(candidates, "key", "semi").groupBy("key").agg(last.alias("last"))
-    deleted = broadcast_if_small(outcomes.where("last.deletes").select("key"))
-    records = addressed_records(keyed.join(deleted, "key", "semi"), registry, ["email"])
-    return records.select("address").distinct()
+    place = F.struct(*EVENT_ORDER)
+    deletions = messages.where("key IS NOT NULL AND value IS NULL")
+    last_deletions = deletions.groupBy("key").agg(F.max(place).alias("deleted_at"))
+    candidates = messages.join(broadcast_if_small(last_deletions), "key")
+    sent = decode_by_id(candidates, registry, ["email"]).select(
+        "key",
+        address("record.email").alias("address"),
+        (place > F.col("deleted_at")).alias("after_deletion"),
+    )
+    sightings = materialize(sent.distinct()).df
+    revived = sightings.where("after_deletion").select("key").distinct()
+    return sightings.join(revived, "key", "anti").select("address").dropna().distinct()
 
 
 def erase_addresses(table: Table, addresses: DataFrame) -> int:

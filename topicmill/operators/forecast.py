@@ -21,7 +21,7 @@ _OUTLIER_SHARE = 0.3
 def forecast_week(messages: DataFrame, start: datetime, history_weeks: int = 8) -> DataFrame:
     """For each topic seen before ``start``, a full hour, the 168 hours from then on.
 
-    ``forecast`` uses only earlier messages. To judge it, ``actual`` is the true count and
+    ``forecast`` uses only earlier messages. To assess it, ``actual`` is the true count and
     ``baseline`` the count a week before.
     """
     history = _since_first_full_week(_hourly_grid(messages, start, history_weeks))

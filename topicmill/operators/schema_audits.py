@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.avro import avro_decode, new_generated_method
+from topicmill.functions.avro import avro_decode
 from topicmill.functions.columns import lookup, utc_day
 from topicmill.functions.frames import HEADER_BYTES, checked_header, header_schema_id
 from topicmill.functions.strict_json import explode_members
@@ -51,12 +51,7 @@ def version_impact(messages: DataFrame, registry: Registry) -> DataFrame:
         F.explode(lookup(F.col("topic"), layouts_of)).alias("layout"),
     )
     reread = avro_decode(
-        new_generated_method(trials),
-        "value",
-        layouts,
-        choice=F.col("layout"),
-        fields=USER_FIELDS,
-        skip=HEADER_BYTES,
+        trials, "value", layouts, choice=F.col("layout"), fields=USER_FIELDS, skip=HEADER_BYTES
     )
     outcomes = reread.groupBy("topic", "layout").agg(
         F.count("*").alias("readable"),

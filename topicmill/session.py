@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 

@@ -40,6 +40,8 @@ class MessageStore(ABC):
 class MessageFolder(MessageStore):
     """Messages in Parquet: one file, a folder, or an archive divided by topic and day.
 
+    A folder is written either by one stream or by one batch job at a time.
+
     ``extra_columns`` declares further stored columns. ``stream_options`` go to Spark's file
     source. By default a batch takes up to 1 TiB, which bounds the work that a failure repeats.
     """
