@@ -4,14 +4,17 @@ import re
 
 import pytest
 
+from tests.builders import bag, frame_of
 from topicmill.cli import ready_made_jobs
 from topicmill.functions.avro import avro_decode
 from topicmill.functions.avro_schema import AvroSchema, Field
+from topicmill.functions.columns import DAY, HOUR, micros
 from topicmill.model import MAIN_TOPIC
 from topicmill.operators.decoding import addressed_records
 from topicmill.operators.publishing import Encoding, prepare_requests, reencode_latest
 from topicmill.operators.validation import accepted, validate
 from topicmill.sources.inputs import Inputs
+from topicmill.streaming.spans import overlaps, time_spans
 
 JOBS = ready_made_jobs()
 # The JVM interprets larger methods instead of compiling them, which is about ten times slower.
@@ -71,3 +74,13 @@ def test_filters_do_not_repeat_the_decoding_or_parsing(spark, awkward_dir, regis
 def test_the_preview_keeps_only_its_rows_in_each_task(spark, awkward_dir, plan_of):
     plan = plan_of(JOBS["preview"](spark, awkward_dir))
     assert "TakeOrderedAndProject(limit=20" in plan and "Exchange" not in plan
+
+
+def test_stream_state_is_read_only_around_the_times_of_a_batch(spark, warehouse, plan_of):
+    day = micros(DAY)
+    state = warehouse.table().create("at BIGINT")
+    state.append(spark.range(0, 100 * day, day).toDF("at"))
+    batch = frame_of(spark, [(3 * day,), (90 * day + 1,)], "at BIGINT")
+    nearby = state.snapshot().rows().where(overlaps(time_spans(batch, "at", HOUR), "at", "at"))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(at," in plan_of(nearby)
+    assert bag(nearby) == {(3 * day,): 1, (90 * day,): 1}

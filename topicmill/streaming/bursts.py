@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from topicmill.functions.columns import byte_count, micros, time_slot
 from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
-from topicmill.streaming.runner import Batch, time_span
+from topicmill.streaming.runner import Batch
+from topicmill.streaming.spans import overlaps, time_spans
 
 MAX_PAUSE = timedelta(minutes=5)
 MIN_MESSAGES = 3
@@ -52,8 +53,8 @@ def track_bursts(messages: DataFrame, table: Table, every: str | None = None) ->
         stored = table.snapshot()
         if not stored.loads:
             return _signed(_join_up(slots), 1)
-        first, last = time_span(batch.rows, "first_us", MAX_PAUSE)
-        nearby = stored.rows().where((F.col("last_us") >= first) & (F.col("first_us") <= last))
+        spans = time_spans(batch.rows, "first_us", MAX_PAUSE)
+        nearby = stored.rows().where(overlaps(spans, "first_us", "last_us"))
         replaced = BURSTS.merge(nearby.join(slots, _SENDER, "semi")).drop("sign")
         created = _join_up(slots.unionByName(replaced))
         return _signed(created, 1).unionByName(_signed(replaced, -1))
@@ -69,16 +70,16 @@ def track_bursts(messages: DataFrame, table: Table, every: str | None = None) ->
     return stream_merge(singles, table, BURSTS, changes, every)
 
 
-def _join_up(spans: DataFrame) -> DataFrame:
-    """Merge each sender's spans that overlap or lie at most a pause apart."""
+def _join_up(pieces: DataFrame) -> DataFrame:
+    """Merge each sender's pieces of bursts that overlap or lie at most a pause apart."""
     in_order = Window.partitionBy(*_SENDER).orderBy("first_us", "last_us")
     reach = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = spans.withColumn("starts_anew", F.col("first_us") - reach > micros(MAX_PAUSE))
+    flagged = pieces.withColumn("starts_anew", F.col("first_us") - reach > micros(MAX_PAUSE))
     return _combine_parts(flagged.withColumn("part", F.count_if("starts_anew").over(in_order)))
 
 
-def _combine_parts(spans: DataFrame) -> DataFrame:
-    combined = spans.groupBy(*_SENDER, "part").agg(
+def _combine_parts(pieces: DataFrame) -> DataFrame:
+    combined = pieces.groupBy(*_SENDER, "part").agg(
         F.min("first_us").alias("first_us"),
         F.max("last_us").alias("last_us"),
         F.sum("messages").alias("messages"),

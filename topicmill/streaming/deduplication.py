@@ -9,7 +9,8 @@ from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
 from topicmill.sources.table import Table
 from topicmill.streaming.ingest import ingest_rows
-from topicmill.streaming.runner import Batch, stream_batches, time_span
+from topicmill.streaming.runner import Batch, stream_batches
+from topicmill.streaming.spans import overlaps, time_spans
 
 _STORED = f"key BINARY, sent_us BIGINT, value_digest BINARY, {USER_SCHEMA}"
 _SHOWN = (
@@ -27,7 +28,7 @@ def ingest_sends_once(
 
     Copies may arrive any time apart, so no watermark could ever release state. The table is the
     state instead. A copy has its original's timestamp, so a batch is compared only with the rows
-    of its own time span, and Parquet statistics skip the rest.
+    of its own time spans, and Parquet statistics skip the rest.
     """
     schema = registry.value(topic).schema
     table.ensure(_STORED, _SHOWN)
@@ -37,7 +38,7 @@ def ingest_sends_once(
         sends = batch.rows.distinct().withColumn("value_digest", digest)
         stored = table.snapshot()
         if stored.loads:
-            in_span = F.col("sent_us").between(*time_span(batch.rows, "sent_us"))
+            in_span = overlaps(time_spans(batch.rows, "sent_us"), "sent_us", "sent_us")
             sends = without_matches(sends, stored.rows().where(in_span), _SEND)
         table.append(ingest_rows(sends, schema, table.schema), batch.name)
 

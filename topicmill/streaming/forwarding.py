@@ -15,7 +15,8 @@ from topicmill.operators.joins import broadcast_if_small
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
-from topicmill.streaming.runner import Batch, time_span
+from topicmill.streaming.runner import Batch
+from topicmill.streaming.spans import overlaps, time_spans
 
 DEADLINE = HOUR
 
@@ -65,7 +66,7 @@ def track_forwarding(
         arrived = seen.appended_as(batch.name).rows()
         if not earlier.loads:
             return first_followers(arrived)
-        in_span = F.col("sent_us").between(*time_span(arrived, "sent_us", DEADLINE))
+        in_span = overlaps(time_spans(arrived, "sent_us", DEADLINE), "sent_us", "sent_us")
         keys = broadcast_if_small(arrived.select("key").distinct())
         nearby = earlier.rows().where(in_span).join(keys, "key", "semi")
         return first_followers(arrived.unionByName(nearby))

@@ -5,14 +5,11 @@ Given an interval such as "10 seconds", it keeps running and picks up new input.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicmill.functions.columns import micros
 from topicmill.sources.checkpoints import pair_with_folder
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.table import Table
@@ -71,17 +68,5 @@ def stream_append(
     return stream_batches(stream, table, lambda batch: table.append(batch.rows, batch.name), every)
 
 
-def time_span(
-    rows: DataFrame, column: str, margin: timedelta = timedelta()
-) -> tuple[int | None, int | None]:
-    """The least and greatest of a column of epoch microseconds, moved apart by a margin.
-
-    State tables keep times as such numbers. By default Spark writes timestamps in a Parquet type
-    without usable statistics, and a filter on the span could then skip nothing.
-    """
-    first, last = rows.agg(F.min(column) - micros(margin), F.max(column) + micros(margin)).first()
-    return first, last
-
-
 def _triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
