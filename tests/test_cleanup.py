@@ -18,6 +18,8 @@ from topicmill.operators.cleanup import (
     repair_from_messages,
 )
 
+LOCATED = f"topic STRING, partition INT, offset BIGINT, {USER_SCHEMA}"
+
 
 def test_deduplication_reports_what_went_and_a_second_run_removes_nothing(spark, warehouse):
     table = warehouse.table().create()
@@ -58,10 +60,9 @@ def test_repair_mends_rows_in_place_and_only_once(spark, warehouse, registry):
     swapped = (BO[0], BO[2], BO[1])
     values = [ANN, value_of(swapped, SWAPPED_ID), CY, b"noise"]
     messages = messages_of(spark, *[message(n, value) for n, value in enumerate(values)])
-    columns = f"topic STRING, partition INT, offset BIGINT, {USER_SCHEMA}"
     stored = [(MAIN_TOPIC, 0, n, *user) for n, user in enumerate([NOBODY, swapped, CY, NOBODY, BO])]
-    table = warehouse.table().create(columns)
-    table.append(frame_of(spark, stored, columns))
+    table = warehouse.table().create(LOCATED)
+    table.append(frame_of(spark, stored, LOCATED))
 
     repaired = repair_from_messages(table, messages, registry)
     assert bag(repaired.select("offset", "damage")) == {(0, "nulled"): 1, (1, "wrong"): 1}
@@ -69,3 +70,10 @@ def test_repair_mends_rows_in_place_and_only_once(spark, warehouse, registry):
     assert users == [ANN, BO, CY, NOBODY, BO]
     assert repair_from_messages(table, messages, registry).isEmpty()
     assert table.definition().version == 1
+
+
+def test_repair_keeps_the_row_count_where_a_message_was_loaded_twice(spark, warehouse, registry):
+    table = warehouse.table().create(LOCATED)
+    table.append(frame_of(spark, [(MAIN_TOPIC, 0, 0, *NOBODY)] * 2, LOCATED))
+    repair_from_messages(table, messages_of(spark, message(0, ANN)), registry)
+    assert bag(table.read()) == {(MAIN_TOPIC, 0, 0, *ANN): 2}

@@ -37,7 +37,7 @@ def _start(job, feed, registry, users, warehouse):
         case "latest_record_per_key":
             return current_state.track_keys(main, registry, table)
         case "stream_new_users":
-            return current_state.track_new_users(main, registry, users, table)
+            return current_state.track_new_users(main, registry, lambda: users, table)
         case "stream_dedup_ingest":
             return ingest_sends_once(feed, MAIN_TOPIC, registry, table)
         case "stream_throughput":

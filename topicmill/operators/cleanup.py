@@ -62,7 +62,7 @@ def deleted_addresses(messages: DataFrame, registry: Registry) -> DataFrame:
         address("record.email").alias("address"),
         (place > F.col("deleted_at")).alias("after_deletion"),
     )
-    sightings = materialize(sent.distinct()).df
+    sightings = materialize(sent.distinct())
     revived = sightings.where("after_deletion").select("key").distinct()
     return sightings.join(revived, "key", "anti").select("address").dropna().distinct()
 
@@ -96,10 +96,10 @@ def repair_from_messages(table: Table, messages: DataFrame, registry: Registry)
     differing = snapshot.rows(LOAD).join(truth, list(MESSAGE_ID)).where(record != F.col("truth"))
     damage = F.when(F.coalesce(*USER_FIELDS).isNull(), "nulled").otherwise("wrong")
     found = materialize(differing.select(*MESSAGE_ID, "truth.*", damage.alias("damage"), LOAD))
-    if found.rows:
-        old = snapshot.only(row[LOAD] for row in found.df.select(LOAD).distinct().collect())
-        fixes = found.df.select(*MESSAGE_ID, record.alias("truth"))
+    old = snapshot.only(row[LOAD] for row in found.select(LOAD).distinct().collect())
+    if old.loads:
+        fixes = found.select(*MESSAGE_ID, record.alias("truth")).dropDuplicates(list(MESSAGE_ID))
         fixed = {name: F.coalesce(F.col("truth")[name], name) for name in USER_FIELDS}
         merged = old.rows().join(fixes, list(MESSAGE_ID), "left").withColumns(fixed).drop("truth")
         table.replace(old, table.write_load(merged))
-    return found.df.drop(LOAD)
+    return found.drop(LOAD)

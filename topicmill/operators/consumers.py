@@ -55,7 +55,7 @@ def remaining_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
         F.bool_or(F.isnull("timestamp")).alias("marked"),
     )
     above = with_preceding(
-        materialize(points).df,
+        materialize(points),
         PARTITION,
         -offset_block(),
         [F.desc("offset")],
@@ -77,7 +77,7 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     resumes = F.col("position") <= F.col("end_offset")
     start = F.when(resumes, F.col("position")).otherwise(F.col("first_offset"))
     placed = assigned.join(latest_positions(commits), list(READER), "full")
-    starts = materialize(placed.withColumn("offset", start)).df
+    starts = materialize(placed.withColumn("offset", start))
     unread = remaining_from(messages, starts.where("offset IS NOT NULL"))
     return starts.join(unread, list(MESSAGE_ID), "left").selectExpr(
         *READER,
@@ -116,7 +116,7 @@ def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     steps_back = ordered.where("to_offset < previous.highest").selectExpr(
         *READER, "rewound_at", "previous.highest AS from_offset", "to_offset"
     )
-    back = materialize(steps_back).df
+    back = materialize(steps_back)
     # What is read again is what remains from the new position, less what remained from the old.
     ends = back.selectExpr("*", "stack(2, to_offset, 1, from_offset, -1) AS (offset, sign)")
     counted = ends.join(remaining_from(messages, ends), list(MESSAGE_ID))
@@ -132,7 +132,7 @@ def daily_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:
     passes = in_range.where("committed_offset BETWEEN 1 AND end_offset").selectExpr(
         *READER, "committed_offset - 1 AS offset", "committed_at"
     )
-    stretches = materialize(_stretches(messages, passes.drop("group_id"))).df
+    stretches = materialize(_stretches(messages, passes.drop("group_id")))
     readers = broadcast_if_small(commits.select("group_id", "topic").distinct())
     axis = stretches.join(readers, "topic").unionByName(passes, allowMissingColumns=True)
     timed = _downwards(axis, READER, handled_at=running_min("committed_at")).where("messages > 0")

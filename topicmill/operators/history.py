@@ -18,7 +18,7 @@ def name_history(records: DataFrame) -> DataFrame:
     A version starts with an address's first message and whenever its name differs from the one
     before, and lasts until the next version starts.
     """
-    runs = materialize(_runs_in_slices(records)).df
+    runs = materialize(_runs_in_slices(records))
     # The seams have one row per shuffle partition, whatever the size of the data.
     placed = runs.join(F.broadcast(_seams(runs)), "slice").selectExpr(
         "address",

@@ -18,7 +18,7 @@ def link_identities(records: DataFrame) -> DataFrame:
     The addresses of a key are each linked to the smallest of them, never to each other, so a key
     with a million addresses makes a million links. Unlinked addresses skip the graph altogether.
     """
-    sightings = materialize(records.select("key", "address")).df
+    sightings = materialize(records.select("key", "address"))
     per_key = sightings.groupBy("key").agg(
         F.min("address").alias("smallest"), F.max("address").alias("greatest")
     )
@@ -44,18 +44,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     remaining = materialize(_distinct_links(links))
-    while remaining.rows:
-        steps = materialize(_lowest_neighbours(remaining.df)).df
-        merged = materialize(_follow(steps, "component", steps)).df
+    while not remaining.isEmpty():
+        steps = materialize(_lowest_neighbours(remaining))
+        merged = materialize(_follow(steps, "component", steps))
         merges.append(merged)
-        moved = _follow(_follow(remaining.df, "a", merged), "b", merged)
+        moved = _follow(_follow(remaining, "a", merged), "b", merged)
         remaining = materialize(_distinct_links(moved))
 
     # Resolve from the last pass backwards, so that only the final join is as large as the graph.
-    components = merges.pop() if merges else remaining.df.toDF("node", "component")
+    components = merges.pop() if merges else remaining.toDF("node", "component")
     for merged in reversed(merges):
         components = _follow(merged, "component", components)
-    return materialize(components).df
+    return materialize(components)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -4,12 +4,16 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
+from topicmill.functions.columns import byte_count
 from topicmill.sources.scratch import materialize
 
+# Sizes are those in memory, not those of compressed files.
 BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_VALUE = 16
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -18,8 +22,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger one is joined by shuffle. As it is then a plain table, Spark's adaptive execution can
     split the partitions of hot keys, which it cannot do beside a fresh aggregate.
     """
-    written = materialize(lookup)
-    return F.broadcast(written.df) if written.size_bytes <= BROADCAST_BYTES else written.df
+    texts = [c.name for c in lookup.schema if isinstance(c.dataType, StringType | BinaryType)]
+    row_bytes = sum(map(byte_count, texts), F.lit(_BYTES_PER_VALUE * len(lookup.columns)))
+    measured = Observation()
+    written = materialize(lookup.observe(measured, F.sum(row_bytes).alias("bytes")))
+    return F.broadcast(written) if (measured.get["bytes"] or 0) <= BROADCAST_BYTES else written
 
 
 def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

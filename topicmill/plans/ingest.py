@@ -69,7 +69,7 @@ def send_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest(store, MAIN_TOPIC, registry, table).awaitTermination()
 
     send_and_ingest()
-    first = materialize(spark.sql(f"SELECT * FROM {table.name}")).df
+    first = materialize(spark.sql(f"SELECT * FROM {table.name}"))
     send_and_ingest()
     compact(table)
     second = spark.sql(f"SELECT * FROM {table.name}")

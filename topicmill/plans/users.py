@@ -96,5 +96,5 @@ def stream_new_users(
     work = Workspace(spark, data_dir, warehouse)
     table = work.table("new_users")
     messages = work.messages().stream(MAIN_TOPIC)
-    current_state.track_new_users(messages, work.registry(), work.users(), table).awaitTermination()
+    current_state.track_new_users(messages, work.registry(), work.users, table).awaitTermination()
     return table.read()

@@ -5,24 +5,12 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from topicmill.errors import TopicmillError
-from topicmill.functions.columns import byte_count
-
-_BYTES_PER_VALUE = 16
-
-
-class Materialized(NamedTuple):
-    """Written rows, their number, and about how much memory they take uncompressed."""
-
-    df: DataFrame
-    rows: int
-    size_bytes: int
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,20 +29,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/topicmill/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> Materialized:
-    """Compute the rows once, write them down and measure them.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute the rows once, write them down and return them as read from there.
 
     Besides cutting the lineage, this tells Spark their true size when it plans later joins.
     """
-    spark = df.sparkSession
-    seen = Observation()
-    path = scratch_path(spark, "rows")
-    texts = [c.name for c in df.schema if isinstance(c.dataType, StringType | BinaryType)]
-    row_bytes = sum(map(byte_count, texts), F.lit(_BYTES_PER_VALUE * len(df.columns)))
-    measured = df.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    measured.write.parquet(path)
-    written = spark.read.schema(df.schema).parquet(path)
-    return Materialized(written, seen.get["rows"], seen.get["bytes"] or 0)
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Tables of current users and keys, kept up to date from a topic."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,17 +93,20 @@ def track_keys(
 def track_new_users(
     messages: DataFrame,
     registry: Registry,
-    known: DataFrame,
+    read_known: Callable[[], DataFrame],
     table: Table,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the first sighting and message count of each address that no ``known`` email has."""
-    known_addresses = known.select(address().alias("address")).distinct()
+    """Keep the first sighting and message count of each address that no known user has.
+
+    ``read_known`` gives the known users anew for every batch; pass a table's ``read``.
+    """
     sightings = addressed_records(messages, registry).select(
         "address", F.struct(*_SIGHTING_COLUMNS).alias("earliest"), F.lit(1).alias("messages")
     )
 
     def unknown(batch: Batch) -> DataFrame:
-        return NEW_USERS.merge(batch.rows).join(known_addresses, "address", "anti")
+        known = read_known().select(address().alias("address")).distinct()
+        return NEW_USERS.merge(batch.rows).join(known, "address", "anti")
 
     return stream_merge(sightings, table, NEW_USERS, unknown, every)
