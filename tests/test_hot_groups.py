@@ -11,7 +11,7 @@ from tests.builders import NEW_YEAR, bag, frame_of
 from topicmill.operators import joins
 from topicmill.operators.history import name_history
 from topicmill.operators.identities import link_identities
-from topicmill.operators.ordered import running_max, running_sum, with_preceding
+from topicmill.operators.ordered import running_max, running_sum, with_next_flagged, with_preceding
 
 
 def test_running_aggregates_do_not_depend_on_the_blocks(spark):
@@ -28,6 +28,17 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark):
         assert bag(found.select("n", "s", "m")) == expected
 
 
+def test_the_next_flagged_row_is_found_across_slices_that_have_none(spark):
+    flagged = [3, 4, 700]
+    rows = frame_of(spark, [(n,) for n in range(1000)], "n INT")
+    found = with_next_flagged(rows.withColumn("flag", F.col("n").isin(flagged)), ["n"], "flag")
+    assert bag(found.select("n", "next.n")) == {
+        (n, min((later for later in flagged if later > n), default=None)): 1
+        for n in range(1000)
+        if n not in flagged
+    }
+
+
 def test_one_address_with_one_timestamp_is_split_and_mended(spark, configured):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = [name for name, count in zip("ABABCA", (1, 700, 3, 2, 290, 4)) for _ in range(count)]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.model import EVENT_ORDER
+from topicmill.operators.ordered import even_slices
 from topicmill.sources.scratch import materialize
 
 
@@ -45,14 +46,7 @@ def name_history(records: DataFrame) -> DataFrame:
 def _runs_in_slices(records: DataFrame) -> DataFrame:
     """The stretches of one name, numbered from 1 for each address within each slice."""
     named = records.select("address", *EVENT_ORDER, F.struct("firstName", "lastName").alias("name"))
-    slices = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Windows do not know that a slice already lies in one partition, and hashing would put some
-    # slices together. Placing each by its number keeps the tasks even.
-    sliced = (
-        named.repartitionByRange(slices, "address", *EVENT_ORDER)
-        .withColumn("slice", F.spark_partition_id())
-        .repartitionById(slices, "slice")
-    )
+    sliced = even_slices(named, ["address", *EVENT_ORDER])
     group = Window.partitionBy("slice", "address")
     in_order = group.orderBy(*EVENT_ORDER)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,8 +1,11 @@
-"""Running aggregates over groups that are too large for one task.
+"""Ordered work on groups that are too large for one task.
 
-A window sorts each of its groups in a single task, and one topic partition may hold a third of
-all messages. Here a group is cut into blocks along its order. Each block is scanned on its own,
-and only one summary row per block takes part in the scan over the whole group.
+A window sorts each of its groups in a single task, and one partition or key may hold a third of
+all messages. Here a group is cut into pieces along its order. Each piece is scanned on its own,
+and only one summary row per piece takes part in the scan over the whole group.
+
+The pieces are *blocks* where arithmetic on the order bounds their size, as it does for offsets,
+and otherwise *slices*, whose ends come from a sample.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.sources.scratch import materialize
+
 OFFSET_BLOCK_BITS = 16
 
 
@@ -71,3 +76,42 @@ def with_preceding(
         *df.columns,
         *[how.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, how in results.items()],
     )
+
+
+def even_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``slice``: the number of one of the equally large ranges of this order, one per task.
+
+    Each evaluation samples anew, so materialize what you compute before using it twice.
+    """
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Windows do not know that a slice already lies in one partition, and hashing would put some
+    # slices together. Placing each by its number keeps the tasks even.
+    return (
+        df.repartitionByRange(slices, *order)
+        .withColumn("slice", F.spark_partition_id())
+        .repartitionById(slices, "slice")
+    )
+
+
+def with_next_flagged(df: DataFrame, order: Sequence[str], flag: str) -> DataFrame:
+    """The rows without the flag, each with ``next``: the first later row that has it, or null.
+
+    ``next`` is a struct of the ``order`` columns. Putting a key first in the order, and comparing
+    it afterwards, makes this an as-of join that no key or tie can skew.
+    """
+    backwards = Window.partitionBy("slice").orderBy(*map(F.desc, order))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = F.when(F.col(flag), F.struct(*order))
+    searched = even_slices(df, order).withColumns(
+        {
+            "next": F.last(flagged, ignorenulls=True).over(so_far),
+            "opens_slice": F.lead("slice").over(backwards).isNull(),
+        }
+    )
+    local = materialize(searched.where(~F.col(flag) | F.col("opens_slice")))
+
+    # This has one row per shuffle partition, whatever the size of the data.
+    later_slices = Window.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = local.where("opens_slice").select("slice", F.min("next").over(later_slices))
+    joined = local.where(~F.col(flag)).join(F.broadcast(beyond.toDF("slice", "beyond")), "slice")
+    return joined.select(*df.columns, F.coalesce("next", "beyond").alias("next"))

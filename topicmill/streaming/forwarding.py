@@ -5,13 +5,14 @@ message of a hot key with every other in its hour. Here the messages seen so far
 table, and each original finds only its first follower.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicmill.functions.columns import HOUR, micros, time_slot
+from topicmill.functions.columns import HOUR, micros
 from topicmill.operators.compaction import compact
 from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.ordered import with_next_flagged
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
@@ -75,22 +76,12 @@ def track_forwarding(
 
 
 def first_followers(arrivals: DataFrame) -> DataFrame:
-    """Each original's first ``forwarded`` message of the same key within the deadline, or null.
-
-    Messages are reduced to one row per key, partition and instant and searched an hour at a time,
-    so the clock, not the traffic, bounds what a task has to sort for a key.
-    """
-    instant = ["key", "sent_us", "partition"]
-    instants = arrivals.groupBy(*instant, "forwarded").agg(F.min("offset").alias("offset"))
-    # A forwarded message can follow originals of its own hour and of the hour before.
-    placed = instants.selectExpr("*", "explode(if(forwarded, array(0, 1), array(0))) AS back")
-    hour = time_slot(F.timestamp_micros("sent_us"), DEADLINE) - F.col("back")
-    from_here_on = Window.partitionBy("key", hour).orderBy(F.desc("sent_us"))
-    candidate = F.when(F.col("forwarded"), F.struct("sent_us", "partition", "offset"))
-    answers = (
-        placed.withColumn("follower", F.min(candidate).over(from_here_on))
-        .where(f"NOT forwarded AND follower.sent_us - sent_us <= {micros(DEADLINE)}")
-        .select(*instant, "follower")
+    """Each original's first ``forwarded`` message of the same key within the deadline, or null."""
+    # Originals sort before the forwarded messages of their instant, which therefore count.
+    order = ["key", "sent_us", "forwarded", "partition", "offset"]
+    in_time = f"next.key = key AND next.sent_us - sent_us <= {micros(DEADLINE)}"
+    return with_next_flagged(arrivals, order, "forwarded").selectExpr(
+        "partition",
+        "offset",
+        f"if({in_time}, struct(next.sent_us, next.partition, next.offset), NULL) AS follower",
     )
-    answered = arrivals.where("NOT forwarded").join(answers, instant, "left")
-    return answered.select("partition", "offset", "follower")
