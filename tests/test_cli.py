@@ -6,6 +6,11 @@ from tests.builders import ANN, Feed, bag, message, write_tables
 from topicmill.cli import main
 from topicmill.model import MAIN_TOPIC, USER_FIELDS
 
+REQUESTS = [
+    (1, MAIN_TOPIC, None, json.dumps(dict(zip(USER_FIELDS, ANN)))),
+    (2, MAIN_TOPIC, None, "{"),
+]
+
 
 @pytest.fixture
 def keep_session(spark, configured):
@@ -16,8 +21,7 @@ def keep_session(spark, configured):
 
 
 def test_from_json_to_sql_by_commands(spark, tmp_path, capsys, keep_session):
-    text = json.dumps(dict(zip(USER_FIELDS, ANN)))
-    write_tables(tmp_path, send_requests=[(1, MAIN_TOPIC, None, text), (2, MAIN_TOPIC, None, "{")])
+    write_tables(tmp_path, send_requests=REQUESTS)
     lake = ["--warehouse", f"{tmp_path}/lake", "--database", "by_commands"]
     schemas = [*lake, "--schemas", f"{tmp_path}/schema_versions.parquet"]
     requests = f"{tmp_path}/send_requests.parquet"
@@ -39,6 +43,26 @@ def test_from_json_to_sql_by_commands(spark, tmp_path, capsys, keep_session):
     assert bag(spark.read.parquet(f"{tmp_path}/result")) == {ANN: 2}
 
 
+def test_the_streaming_variants_of_publish_and_ingest(spark, tmp_path, capsys, keep_session):
+    write_tables(tmp_path, send_requests=REQUESTS)
+    lake = ["--warehouse", f"{tmp_path}/lake", "--database", "variants"]
+    schemas = [*lake, "--schemas", f"{tmp_path}/schema_versions.parquet"]
+    requests = f"{tmp_path}/send_requests.parquet"
+    store = f"{tmp_path}/messages"
+    for command in (
+        *[["publish-stream", *schemas, "--requests", requests, "--store", store]] * 2,
+        *[["create-table", *lake, "--table", name] for name in ("a", "b")],
+        ["ingest-logged", *schemas, "--source", store, "--table", "a"],
+        ["ingest-readable", *schemas, "--source", store, "--table", "b"],
+        ["retry", *schemas, "--table", "b"],
+        ["removable", *lake, "--table", "b_dead_letters", "--days", "0"],
+    ):
+        assert main(command) == 0
+    assert "replaced" in capsys.readouterr().out
+    assert bag(spark.table("variants.a")) == bag(spark.table("variants.b")) == {ANN: 1}
+    assert bag(spark.table("variants.a_log").select("rows_written")) == {(1,): 1}
+
+
 def test_ready_made_jobs_are_listed_and_run(sample_dir, capsys, keep_session):
     assert main(["jobs"]) == 0 and "consumer_lag" in capsys.readouterr().out
     assert main(["run", "preview", sample_dir]) == 0 and "firstName" in capsys.readouterr().out

@@ -19,12 +19,14 @@ from topicmill.model import (
     TARGET_FILE_BYTES,
 )
 from topicmill.operators.compaction import compact
+from topicmill.operators.dead_letters import retry
 from topicmill.operators.json_files import load_json_lines
 from topicmill.operators.publishing import Encoding, publish_requests
 from topicmill.operators.storage_reports import removable_files
 from topicmill.plans import decoding, publishing, storage, tables, topics, users
 from topicmill.plans import ingest as ingest_plans
 from topicmill.session import build_session
+from topicmill.sources.files import Folder
 from topicmill.sources.messages import KafkaCluster, MessageFolder, MessageStore
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.registry import Registry
@@ -32,6 +34,8 @@ from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming.consuming import consume
 from topicmill.streaming.ingest import ingest, ingest_readable
+from topicmill.streaming.progress import ingest_with_log
+from topicmill.streaming.publishing import Outbox
 from topicmill.streaming.runner import Batch
 
 _KAFKA = "kafka://"
@@ -51,7 +55,6 @@ _OPTIONS = {
     "--requests": {"required": True, "help": "Parquet table of send requests"},
     "--schema-version": {"type": int, "help": "default: the latest"},
     "--merge-schema": {"action": "store_true", "help": "add the fields that the table lacks"},
-    "--dead-letters": {"help": "read by schema id, and keep unreadable messages in this table"},
     "--lines": {"required": True, "help": "a folder of JSON-lines files"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
     "--min-input-files": {"type": int, "default": 2},
@@ -102,17 +105,37 @@ def _publish(args: argparse.Namespace) -> None:
     publish_requests(requests, encoding, _store(args.store), quarantine)
 
 
+def _publish_stream(args: argparse.Namespace) -> None:
+    """Publish the requests that are new in a folder, each once; bad ones stay in the outbox."""
+    encoding = Encoding.of(_registry(args), args.topic, value_version=args.schema_version)
+    warehouse = _warehouse(args)
+    path = Folder(warehouse.spark, args.requests).stream_path()
+    requests = warehouse.spark.readStream.schema(REQUEST_SCHEMA).parquet(path)
+    Outbox(warehouse).publish(requests, encoding, _store(args.store), args.every)
+
+
 def _ingest(args: argparse.Namespace) -> None:
-    """Stream a topic into a table, going on from the table's checkpoint."""
+    """Stream a topic into a table under its latest schema, going on from the table's checkpoint."""
     job = (_store(args.source), args.topic, _registry(args), _any_table(args))
+    ingest(*job, merge_schema=args.merge_schema, every=args.every).awaitTermination()
+
+
+def _ingest_logged(args: argparse.Namespace) -> None:
+    """Like ingest, and describe every batch in the table <table>_log."""
+    job = (_store(args.source), args.topic, _registry(args), _table(args))
+    ingest_with_log(*job, _table(args, "_log"), args.every).awaitTermination()
+
+
+def _ingest_readable(args: argparse.Namespace) -> None:
+    """Like ingest, but read each message by its schema id; bad ones go to <table>_dead_letters."""
+    job = (_store(args.source), args.topic, _registry(args), _table(args))
     options = {"merge_schema": args.merge_schema, "every": args.every}
-    if not args.dead_letters:
-        ingest(*job, **options).awaitTermination()
-    elif args.provider:
-        raise TopicmillError("--dead-letters cannot be combined with --provider")
-    else:
-        letters = _warehouse(args).table(args.dead_letters)
-        ingest_readable(*job, dead_letters=letters, **options).awaitTermination()
+    ingest_readable(*job, dead_letters=_table(args, "_dead_letters"), **options).awaitTermination()
+
+
+def _retry(args: argparse.Namespace) -> None:
+    """Move the messages in <table>_dead_letters that decode now into the table."""
+    print(f"moved {retry(_table(args, '_dead_letters'), _registry(args), _table(args))} messages")
 
 
 def _consume(args: argparse.Namespace) -> None:
@@ -126,9 +149,8 @@ def _consume(args: argparse.Namespace) -> None:
 
 
 def _load_json(args: argparse.Namespace) -> None:
-    """Append a folder of JSON lines to a table; bad ones go to rejected_lines."""
-    warehouse = _warehouse(args)
-    load_json_lines(args.lines, warehouse.table(args.table), warehouse.table("rejected_lines"))
+    """Append a folder of JSON lines to a table; bad ones go to <table>_rejected_lines."""
+    load_json_lines(args.lines, _table(args), _table(args, "_rejected_lines"))
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -143,8 +165,7 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _removable(args: argparse.Namespace) -> None:
     """List a table's replaced and abandoned data files. Removes nothing."""
-    table = _warehouse(args).table(args.table)
-    _deliver(removable_files(table, timedelta(days=args.days)), args.output)
+    _deliver(removable_files(_table(args), timedelta(days=args.days)), args.output)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -177,17 +198,21 @@ def _jobs(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    on_table = (*_IN_WAREHOUSE, "--table", "--provider")
+    table = (*_IN_WAREHOUSE, "--table")
     from_topic = ("--source", "--schemas", "--topic", "--every")
     to_store = ("--requests", "--store", "--schemas", "--topic", "--schema-version")
     commands = {
-        "create-table": (_create_table, on_table),
+        "create-table": (_create_table, (*table, "--provider")),
         "publish": (_publish, (*_IN_WAREHOUSE, *to_store)),
-        "ingest": (_ingest, (*on_table, *from_topic, "--merge-schema", "--dead-letters")),
+        "publish-stream": (_publish_stream, (*_IN_WAREHOUSE, *to_store, "--every")),
+        "ingest": (_ingest, (*table, *from_topic, "--provider", "--merge-schema")),
+        "ingest-logged": (_ingest_logged, (*table, *from_topic)),
+        "ingest-readable": (_ingest_readable, (*table, *from_topic, "--merge-schema")),
+        "retry": (_retry, (*table, "--schemas")),
         "consume": (_consume, (*_IN_WAREHOUSE, *from_topic, "--group", "--lines")),
-        "load-json": (_load_json, (*_IN_WAREHOUSE, "--table", "--lines")),
-        "compact": (_compact, (*on_table, "--target-bytes", "--min-input-files")),
-        "removable": (_removable, (*_IN_WAREHOUSE, "--table", "--days", "--output")),
+        "load-json": (_load_json, (*table, "--lines")),
+        "compact": (_compact, (*table, "--provider", "--target-bytes", "--min-input-files")),
+        "removable": (_removable, (*table, "--days", "--output")),
         "sql": (_sql, (*_IN_WAREHOUSE, "--output", "statement")),
         "run": (_run, ("--into", *_IN_WAREHOUSE[1:], "--set", "--output", "job", "data_dir")),
         "jobs": (_jobs, ()),
@@ -206,6 +231,10 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.database, args.checkpoints)
 
 
+def _table(args: argparse.Namespace, suffix: str = "") -> Table:
+    return _warehouse(args).table(args.table + suffix)
+
+
 def _any_table(args: argparse.Namespace) -> Table | ProviderTable:
     warehouse = _warehouse(args)
     if args.provider:

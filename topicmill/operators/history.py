@@ -21,7 +21,7 @@ def name_history(records: DataFrame) -> DataFrame:
     """
     runs = materialize(_runs_in_slices(records))
     # The seams have one row per shuffle partition, whatever the size of the data.
-    placed = runs.join(F.broadcast(_seams(runs)), "slice").selectExpr(
+    placed = runs.join(F.broadcast(_seams(runs.where("cut"))), "slice").selectExpr(
         "address",
         "run + if(address = head.address, shift, 0) AS version",
         "name.*",
@@ -29,7 +29,7 @@ def name_history(records: DataFrame) -> DataFrame:
         "coalesce(valid_to, if(address = next.address, next.valid_from, NULL)) AS valid_to",
         "messages",
         "slice",
-        "(address = head.address AND run = 1) OR (address = tail.address AND run = tail.run) cut",
+        "cut",
     )
     mended = (
         placed.where("cut")
@@ -44,12 +44,17 @@ def name_history(records: DataFrame) -> DataFrame:
 
 
 def _runs_in_slices(records: DataFrame) -> DataFrame:
-    """The stretches of one name, numbered from 1 for each address within each slice."""
+    """The stretches of one name, numbered from 1 for each address within each slice.
+
+    The first and the last run of a slice may have been ``cut``.
+    """
     named = records.select("address", *EVENT_ORDER, F.struct("firstName", "lastName").alias("name"))
     sliced = even_slices(named, ["address", *EVENT_ORDER])
     group = Window.partitionBy("slice", "address")
     in_order = group.orderBy(*EVENT_ORDER)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_slice = Window.partitionBy("slice").orderBy("address", *EVENT_ORDER)
+    at_edge = F.lag("slice").over(in_slice).isNull() | F.lead("slice").over(in_slice).isNull()
     numbered = sliced.withColumns(
         {
             "changed": ~F.col("name").eqNullSafe(F.lag("name").over(in_order)),
@@ -65,6 +70,7 @@ def _runs_in_slices(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("valid_from"),
         F.lead("timestamp").over(in_order).alias("valid_to"),
         (F.coalesce(F.lead("place").over(in_order), "end") - F.col("place")).alias("messages"),
+        at_edge.alias("cut"),
     )
 
 

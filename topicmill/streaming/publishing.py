@@ -14,7 +14,7 @@ from topicmill.operators.publishing import (
 )
 from topicmill.sources.messages import MessageFolder, MessageStore
 from topicmill.sources.warehouse import Warehouse
-from topicmill.streaming.runner import start
+from topicmill.streaming.runner import await_all, start
 
 _ENTRY_COLUMNS = (
     f"{RECEIPT_SCHEMA}, record_key STRING, record_value STRING, reason STRING, state STRING"
@@ -33,6 +33,15 @@ class Outbox:
         self._entries = MessageFolder(warehouse.spark, warehouse.path(name), _ENTRY_COLUMNS)
         self._checkpoint = warehouse.checkpoint(name)
 
+    def publish(
+        self, requests: DataFrame, encoding: Encoding, store: MessageStore, every: str | None = None
+    ) -> None:
+        """Run both halves until no request is left or, with ``every``, until one fails."""
+        filling = self.fill(requests, encoding, every)
+        if every is None:
+            filling.awaitTermination()
+        await_all([filling, self.send(store, every)])
+
     def fill(
         self, requests: DataFrame, encoding: Encoding, every: str | None = None
     ) -> StreamingQuery:

@@ -4,7 +4,7 @@ Every streaming job takes ``every``. Left at None, the job handles what is avail
 Given an interval such as "10 seconds", it keeps running and picks up new input.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,6 +38,17 @@ def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     return _triggered(writer, every).start()
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have finished. If one fails, stop the others and raise its error."""
+    try:
+        running = list(streams)
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def stream_batches(
     stream: DataFrame,
     table: Table,
