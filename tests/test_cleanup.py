@@ -1,3 +1,5 @@
+import pytest
+
 from tests.builders import (
     ANN,
     BO,
@@ -10,6 +12,7 @@ from tests.builders import (
     messages_of,
     value_of,
 )
+from topicmill.errors import TopicmillError
 from topicmill.model import MAIN_TOPIC, USER_SCHEMA
 from topicmill.operators.cleanup import (
     deduplicate,
@@ -17,6 +20,7 @@ from topicmill.operators.cleanup import (
     erase_addresses,
     repair_from_messages,
 )
+from topicmill.streaming.current_state import NEW_USERS
 
 LOCATED = f"topic STRING, partition INT, offset BIGINT, {USER_SCHEMA}"
 
@@ -33,6 +37,11 @@ def test_deduplication_reports_what_went_and_a_second_run_removes_nothing(spark,
     assert table.read().inputFiles() == files
 
 
+def test_the_state_of_a_stream_is_not_deduplicated(warehouse):
+    with pytest.raises(TopicmillError, match="state"):
+        deduplicate(NEW_USERS.prepare(warehouse.table()))
+
+
 def test_only_a_keys_last_message_deletes_it(spark, registry):
     messages = messages_of(
         spark,

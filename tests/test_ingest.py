@@ -39,6 +39,7 @@ from topicmill.streaming.ingest import (
     unregistered_topics,
 )
 from topicmill.streaming.progress import ingest_with_log
+from topicmill.streaming.runner import await_all
 
 
 def _drain(feed, registry, table, topic=MAIN_TOPIC, **options):
@@ -161,6 +162,15 @@ def test_all_topics_restart_without_repeats_and_strays_are_reported(warehouse, r
     assert bag(unregistered_topics(feed.read(), registry)) == {("stray", 1): 1}
 
 
+def test_waiting_for_several_streams_ends_when_one_fails(warehouse, registry, feed):
+    tables = [warehouse.table(name).create() for name in ("healthy", "failing")]
+    feed.send(message(0, ANN))
+    with crashing(tables[1], "write_load"), pytest.raises(StreamingQueryException):
+        streams = [ingest(feed, MAIN_TOPIC, registry, table, every="1 second") for table in tables]
+        await_all(streams)
+    assert not any(stream.isActive for stream in streams)
+
+
 def test_similar_topics_get_different_tables():
     topics = ["a-b", "a_b", "a.b", "A-b", "a_2db", "é"]
     assert len({name_part(topic).lower() for topic in topics}) == len(topics)

@@ -1,4 +1,4 @@
-"""Turning records into keyed, framed Avro messages and publishing them. Nothing here shuffles."""
+"""Publishing records as keyed, framed Avro messages. Only rejected rows are ever shuffled."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from topicmill.functions.columns import byte_count, lookup
 from topicmill.functions.frames import add_header, header
 from topicmill.functions.sql_text import identifier
 from topicmill.operators.decoding import decode_by_id
-from topicmill.operators.quarantine import deliver_or_quarantine
+from topicmill.operators.quarantine import deliver_or_quarantine, set_aside
 from topicmill.operators.validation import accepted, rejected, validate
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry, SchemaVersion
@@ -108,7 +108,7 @@ def publish_rows(
         F.when(F.isnull(key_column) | (F.col(key_column) == ""), "missing_key"),
     )
     checked = rows.withColumn("reason", reason)
-    quarantine.ensure(checked.schema).append(rejected(checked))
+    set_aside(rejected(checked), quarantine)
     messages = accepted(checked).select(
         F.lit(topic).alias("topic"),
         encoding.framed_key(key_column).alias("key"),
@@ -157,8 +157,7 @@ def migrate_messages(
     """
     registered = messages.where(F.col("topic").isin(registry.topics()) & F.isnotnull("value"))
     checked = decode_by_id(registered, registry, fields=[]).withColumnRenamed("error", "reason")
-    unreadable = rejected(checked).drop("record")
-    quarantine.ensure(unreadable.schema).append(unreadable)
+    set_aside(rejected(checked).drop("record"), quarantine)
     store.append(reencode_latest(messages, registry))
 
 

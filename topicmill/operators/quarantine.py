@@ -10,6 +10,14 @@ from topicmill.sources.scratch import cached
 from topicmill.sources.table import Table
 
 
+def set_aside(rows: DataFrame, quarantine: Table, once_as: str | None = None) -> bool:
+    """Append bad rows to a table, creating it if need be. Returns what ``Table.append`` does.
+
+    They are gathered first, or every task would write a file for its handful.
+    """
+    return quarantine.ensure(rows.schema).append(rows.hint("rebalance"), once_as)
+
+
 def deliver_or_quarantine(
     checked: DataFrame,
     deliver: Callable[[DataFrame], object],
@@ -29,6 +37,5 @@ def deliver_or_quarantine(
     }
     needed = dict.fromkeys([*delivered_columns, *quarantined_columns, "reason"])
     with cached(checked.withColumns(unused).select(*needed)) as rows:
-        bad = rejected(rows).select(*quarantined_columns, "reason")
-        quarantine.ensure(bad.schema).append(bad)
+        set_aside(rejected(rows).select(*quarantined_columns, "reason"), quarantine)
         deliver(accepted(rows).select(*delivered_columns))

@@ -10,7 +10,6 @@ from topicmill.operators.joins import broadcast_if_small
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
-_RANK_ACCURACY = 10_000
 _KEY_BUCKETS = 4096
 
 
@@ -34,15 +33,22 @@ def distinct_users(records: DataFrame, trailing_days: int = 7) -> DataFrame:
 
 
 def size_percentiles(messages: DataFrame) -> DataFrame:
-    """Exact extremes and estimated percentiles (rank error 0.01%) of value sizes per topic."""
+    """The extremes and percentiles of value sizes per topic.
+
+    A quantile sketch from every task would have to be merged in one place. There are few different
+    sizes, so counting the messages of each is cheaper, and it is exact.
+    """
     sizes = messages.where("value IS NOT NULL").selectExpr("topic", "bigint(length(value)) AS size")
-    percentiles = F.percentile_approx("size", [0.5, 0.95, 0.99], _RANK_ACCURACY)
-    return sizes.groupBy("topic").agg(
-        F.count("*").alias("messages"),
+    topic = Window.partitionBy("topic")
+    share_up_to = F.sum("count").over(topic.orderBy("size")) / F.sum("count").over(topic)
+    histogram = sizes.groupBy("topic", "size").count().withColumn("share", share_up_to)
+    return histogram.groupBy("topic").agg(
+        F.sum("count").alias("messages"),
         F.min("size").alias("min_bytes"),
-        percentiles[0].alias("p50_bytes"),
-        percentiles[1].alias("p95_bytes"),
-        percentiles[2].alias("p99_bytes"),
+        *[
+            F.min(F.when(F.col("share") >= percent / 100, F.col("size"))).alias(f"p{percent}_bytes")
+            for percent in (50, 95, 99)
+        ],
         F.max("size").alias("max_bytes"),
     )
 

@@ -83,7 +83,7 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of message size per topic, to size batches and files."""
+    """Percentiles of message size per topic, to size batches and files."""
     return traffic.size_percentiles(_messages(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Streaming topics into tables. The messages are decoded and written without any shuffle."""
+"""Streaming topics into tables. Records are decoded and written without a shuffle."""
 
 import re
 from collections.abc import Mapping
@@ -14,6 +14,7 @@ from topicmill.model import MESSAGE_ID, PARTITION
 from topicmill.operators.dead_letters import DEAD_LETTER_SCHEMA
 from topicmill.operators.decoding import decode_by_id, decode_fixed, table_rows
 from topicmill.operators.partitions import offsets_at_time
+from topicmill.operators.quarantine import set_aside
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.registry import Registry
@@ -72,7 +73,7 @@ def ingest_readable(
     def route(batch: Batch) -> None:
         good = batch.rows.where("error IS NULL")
         bad = batch.rows.where("error IS NOT NULL")
-        if not dead_letters.append(bad.drop("record"), batch.name):
+        if not set_aside(bad.drop("record"), dead_letters, batch.name):
             # An earlier attempt, which may have known fewer schemas, has already decided.
             good = good.join(dead_letters.appended_as(batch.name).rows(), list(MESSAGE_ID), "anti")
         table.append(table_rows(good, table.schema), batch.name)
