@@ -82,6 +82,12 @@ def test_members_equal_those_of_a_strict_parser(spark):
     assert bag(members.drop("record_value")) == expected
 
 
+def test_a_document_with_very_many_members(spark):
+    text = json.dumps({f"name{n}": n for n in range(200_000)})[:-1] + ', "name7": "again"}'
+    members = explode_members(_numbered(spark, [text]), "record_value")
+    assert bag(members.groupBy("json_type").count()) == {("number", 199_999): 1, ("string", 1): 1}
+
+
 @pytest.mark.xfail(strict=True, reason="Spark cannot return a member nested over 1,000 levels deep")
 def test_members_of_a_very_deep_document(spark):
     assert explode_members(_numbered(spark, [VERY_DEEP]), "record_value").count() == 4

@@ -56,12 +56,19 @@ def explode_members(df: DataFrame, column: str) -> DataFrame:
     """
     parsed = df.withColumn("_json", evaluated_once(_parse_marked(column, "MAP<STRING, STRING>")))
     members = F.get("_json.objects", 0)
-    last_first = parsed.where(_is_one_object("_json")).withColumns(
-        {"_names": F.reverse(F.map_keys(members)), "_values": F.reverse(F.map_values(members))}
+    # Sorted by name and place, a member is the last of its name if the next has another name.
+    entries = F.arrays_zip(
+        F.map_keys(members).alias("name"),
+        F.sequence(F.lit(1), F.size(members)).alias("place"),
+        F.map_values(members).alias("member"),
     )
-    named = last_first.withColumn("_name", F.explode(F.array_distinct("_names")))
-    member = F.element_at("_values", F.array_position("_names", F.col("_name")).cast("int"))
-    first = F.col("_first")
+    last_of_name = (
+        parsed.where(_is_one_object("_json") & (F.size(members) > 0))
+        .withColumn("_entries", evaluated_once(F.sort_array(entries)))
+        .selectExpr("*", "posexplode(_entries) AS (_index, _entry)")
+        .where("NOT get(_entries, _index + 1).name <=> _entry.name")
+    )
+    first = F.substring("_entry.member", 1, 1)
     json_type = (
         F.when(first.isNull(), "null")
         .when(first == _MARK, "string")
@@ -70,9 +77,8 @@ def explode_members(df: DataFrame, column: str) -> DataFrame:
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    return named.withColumn("_first", F.substring(member, 1, 1)).select(
-        *df.columns, json_string(F.col("_name")).alias("field_name"), json_type.alias("json_type")
-    )
+    name = json_string(F.col("_entry.name"))
+    return last_of_name.select(*df.columns, name.alias("field_name"), json_type.alias("json_type"))
 
 
 def is_json_string(member: Column) -> Column:

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from topicmill.functions.avro_schema import AvroSchema
-from topicmill.model import MESSAGE_ID, PARTITION
+from topicmill.model import PARTITION
 from topicmill.operators.dead_letters import DEAD_LETTER_SCHEMA
 from topicmill.operators.decoding import decode_by_id, decode_fixed, table_rows
+from topicmill.operators.joins import broadcast_if_small
 from topicmill.operators.partitions import offsets_at_time
 from topicmill.operators.quarantine import set_aside
 from topicmill.sources.messages import MessageStore
@@ -75,7 +76,8 @@ def ingest_readable(
         bad = batch.rows.where("error IS NOT NULL")
         if not set_aside(bad.drop("record"), dead_letters, batch.name):
             # An earlier attempt, which may have known fewer schemas, has already decided.
-            good = good.join(dead_letters.appended_as(batch.name).rows(), list(MESSAGE_ID), "anti")
+            refused = dead_letters.appended_as(batch.name).rows().select("value").distinct()
+            good = good.join(broadcast_if_small(refused), "value", "anti")
         table.append(table_rows(good, table.schema), batch.name)
 
     return stream_batches(decoded, table, route, every)
