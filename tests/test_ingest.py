@@ -80,6 +80,16 @@ def test_table_and_checkpoint_must_belong_together(warehouse, registry, feed):
         _drain(feed, registry, other.create())
 
 
+def test_a_strict_ingest_stops_before_a_corrupt_batch_and_loses_nothing(warehouse, registry, feed):
+    table = warehouse.table().create()
+    feed.send(message(0, ANN)).send(message(1, BO), message(2, b"noise"))
+    with pytest.raises(StreamingQueryException, match="at offset 2"):
+        _drain(feed, registry, table, strict=True)
+    assert bag(table.read()) == {ANN: 1}
+    _drain(feed, registry, table)
+    assert bag(table.read()) == {ANN: 1, BO: 1, NOBODY: 1}
+
+
 def test_an_unregistered_topic_is_refused_before_anything_starts(warehouse, registry, feed):
     with pytest.raises(SchemaNotFound):
         _drain(feed, registry, warehouse.table().create(), "unknown")

@@ -55,6 +55,7 @@ _OPTIONS = {
     "--requests": {"required": True, "help": "Parquet table of send requests"},
     "--schema-version": {"type": int, "help": "default: the latest"},
     "--merge-schema": {"action": "store_true", "help": "add the fields that the table lacks"},
+    "--strict": {"action": "store_true", "help": "stop at a corrupt message"},
     "--lines": {"required": True, "help": "a folder of JSON-lines files"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
     "--min-input-files": {"type": int, "default": 2},
@@ -117,7 +118,8 @@ def _publish_stream(args: argparse.Namespace) -> None:
 def _ingest(args: argparse.Namespace) -> None:
     """Stream a topic into a table under its latest schema, going on from the table's checkpoint."""
     job = (_store(args.source), args.topic, _registry(args), _any_table(args))
-    ingest(*job, merge_schema=args.merge_schema, every=args.every).awaitTermination()
+    options = {"merge_schema": args.merge_schema, "strict": args.strict, "every": args.every}
+    ingest(*job, **options).awaitTermination()
 
 
 def _ingest_logged(args: argparse.Namespace) -> None:
@@ -205,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         "create-table": (_create_table, (*table, "--provider")),
         "publish": (_publish, (*_IN_WAREHOUSE, *to_store)),
         "publish-stream": (_publish_stream, (*_IN_WAREHOUSE, *to_store, "--every")),
-        "ingest": (_ingest, (*table, *from_topic, "--provider", "--merge-schema")),
+        "ingest": (_ingest, (*table, *from_topic, "--provider", "--merge-schema", "--strict")),
         "ingest-logged": (_ingest_logged, (*table, *from_topic)),
         "ingest-readable": (_ingest_readable, (*table, *from_topic, "--merge-schema")),
         "retry": (_retry, (*table, "--schemas")),

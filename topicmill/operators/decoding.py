@@ -44,12 +44,14 @@ def decode_fixed(
     return avro_decode(messages, "value", [schema], fields=fields, skip=HEADER_BYTES)
 
 
-def decode_strictly(messages: DataFrame, schema: AvroSchema) -> DataFrame:
+def decode_strictly(
+    messages: DataFrame, schema: AvroSchema, fields: Sequence[str] | None = None
+) -> DataFrame:
     """Like ``decode_fixed``, but a corrupt value fails the job and names its place."""
     corrupt = F.isnotnull("value") & F.isnull("record")
     failure = F.raise_error(F.format_string("corrupt value in %s-%s at offset %s", *MESSAGE_ID))
     record = F.when(corrupt, failure).otherwise(F.col("record"))
-    return decode_fixed(messages, schema).withColumn("record", record)
+    return decode_fixed(messages, schema, fields).withColumn("record", record)
 
 
 def decode_per_topic(

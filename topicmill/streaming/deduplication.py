@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.model import USER_SCHEMA
+from topicmill.operators.compaction import compact
 from topicmill.operators.joins import without_matches
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
@@ -41,6 +42,7 @@ def ingest_sends_once(
             in_span = overlaps(time_spans(batch.rows, "sent_us"), "sent_us", "sent_us")
             sends = without_matches(sends, stored.rows().where(in_span), _SEND)
         table.append(ingest_rows(sends, schema, table.schema), batch.name)
+        batch.now_and_then(lambda: compact(table))
 
     messages = source.stream(topic).selectExpr("key", "value", "unix_micros(timestamp) AS sent_us")
     return stream_batches(messages, table, append_unseen, every)

@@ -60,8 +60,7 @@ def track_forwarding(
     seen.ensure(arrivals.schema)
 
     def changes(batch: Batch) -> DataFrame:
-        if batch.tidying_due:
-            compact(seen)
+        batch.now_and_then(lambda: compact(seen))
         earlier = seen.snapshot()
         seen.append(batch.rows, batch.name)
         arrived = seen.appended_as(batch.name).rows()

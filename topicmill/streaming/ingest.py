@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from topicmill.functions.avro_schema import AvroSchema
 from topicmill.model import PARTITION
 from topicmill.operators.dead_letters import DEAD_LETTER_SCHEMA
-from topicmill.operators.decoding import decode_by_id, decode_fixed, table_rows
+from topicmill.operators.decoding import decode_by_id, decode_fixed, decode_strictly, table_rows
 from topicmill.operators.joins import broadcast_if_small
 from topicmill.operators.partitions import offsets_at_time
 from topicmill.operators.quarantine import set_aside
@@ -36,16 +36,20 @@ def ingest(
     table: Table | ProviderTable,
     *,
     merge_schema: bool = False,
+    strict: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append a topic to a table from its earliest message, under the schema that is latest now.
 
-    With ``merge_schema``, fields that the table lacks become new columns.
+    With ``merge_schema``, fields that the table lacks become new columns. With ``strict``, a
+    corrupt value stops the stream before its batch is written, instead of becoming an all-null row.
     """
     schema = registry.value(topic).schema
     if merge_schema:
         table.add_columns(schema.spark_type())
-    return stream_append(ingest_rows(source.stream(topic), schema, table.schema), table, every)
+    decode = decode_strictly if strict else decode_fixed
+    decoded = decode(source.stream(topic), schema, _stored_fields(schema, table.schema))
+    return stream_append(table_rows(decoded, table.schema), table, every)
 
 
 def ingest_readable(

@@ -8,14 +8,12 @@ together on disk, which keeps reads short.
 """
 
 from collections.abc import Callable, Mapping
-from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicmill.errors import ConcurrentChange
 from topicmill.sources.table import Table
 from topicmill.streaming.runner import Batch, stream_batches
 
@@ -84,9 +82,6 @@ def stream_merge(
 
     def apply(batch: Batch) -> None:
         table.append(changes(batch) if changes else rule.merge(batch.rows), batch.name)
-        if batch.tidying_due:
-            # Losing to another job's rewrite is no reason to stop: the next fold catches up.
-            with suppress(ConcurrentChange):
-                rule.fold(table)
+        batch.now_and_then(lambda: rule.fold(table))
 
     return stream_batches(stream, rule.prepare(table), apply, every, output_mode="update")

@@ -5,11 +5,13 @@ Given an interval such as "10 seconds", it keeps running and picks up new input.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topicmill.errors import ConcurrentChange
 from topicmill.sources.checkpoints import pair_with_folder
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.table import Table
@@ -28,10 +30,12 @@ class Batch(NamedTuple):
         """What to call an append of this batch, so that it happens once."""
         return f"batch-{self.number:010d}"
 
-    @property
-    def tidying_due(self) -> bool:
-        """Whether it is time for a job to merge the small loads of its own state."""
-        return (self.number + 1) % _BATCHES_PER_TIDYING == 0
+    def now_and_then(self, rewrite: Callable[[], object]) -> None:
+        """In every so many batches, run a rewrite that keeps the job's own state in few files."""
+        if (self.number + 1) % _BATCHES_PER_TIDYING == 0:
+            # Losing to another job's rewrite is no reason to stop: the next one catches up.
+            with suppress(ConcurrentChange):
+                rewrite()
 
 
 def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
