@@ -2,8 +2,6 @@ import json
 import random
 from collections import Counter
 
-import pytest
-
 from tests.builders import bag, frame_of
 from topicmill.functions.avro_schema import AvroSchema, Field
 from topicmill.functions.strict_json import explode_members
@@ -88,11 +86,19 @@ def test_a_document_with_very_many_members(spark):
     assert bag(members.groupBy("json_type").count()) == {("number", 199_999): 1, ("string", 1): 1}
 
 
-@pytest.mark.xfail(strict=True, reason="Spark cannot return a member nested over 1,000 levels deep")
 def test_members_of_a_very_deep_document(spark):
     assert explode_members(_numbered(spark, [VERY_DEEP]), "record_value").count() == 4
 
 
+def test_very_deep_members_keep_their_types_and_are_still_checked(spark):
+    deep = '{"a]": ' * 1100 + '["}\\"", 1]' + "}" * 1100
+    valid = f' {{"o": 1, "o": {deep}, "s[": "{{", "l": [{deep}, {{}}], "z": null}}\n'
+    texts = [valid, valid.replace(", 1]", ", 1,]"), valid + "{}"]
+    members = explode_members(_numbered(spark, texts), "record_value").drop("record_value")
+    types = {"o": "object", "s[": "string", "l": "array", "z": "null"}
+    assert bag(members) == {(0, name, json_type): 1 for name, json_type in types.items()}
+
+
 def test_optional_fields_may_be_absent_but_not_mistyped(spark):
     schema = AvroSchema((Field("email"), Field("phone", ("null", "string"))))
     texts = ['{"email":"a"}', '{"email":"b","phone":"5"}', '{"email":"c","phone":5}', None]

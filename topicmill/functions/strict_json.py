@@ -4,9 +4,6 @@
 a number into a string when asked for one. Marking the start of every string in the text cures
 both. A parsed member is then a string only if it has the mark, and an unmarked sentinel placed
 after the text, which the text cannot imitate, shows that the parser got to the end.
-
-Spark cannot return a member that is nested over 1,000 levels deep. A text in which such a member
-is asked for counts as not JSON, a limit that RFC 8259 allows.
 """
 
 from collections.abc import Sequence
@@ -22,6 +19,9 @@ JSON_SPACE = " \t\r\n"
 # A space is harmless after a closing quote, so text without escapes needs no tokenising.
 _MARK = " "
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_UP_TO_BRACKET = r'(?s)\G(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{}]'
+# Spark can skip a member of any depth, but cannot return one that is nested deeper than this.
+_RETURNED_DEPTH = 1000
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,15 +36,19 @@ def parse_members(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame
 
     ``members`` is null unless the text is exactly one object. Of a repeated name the last counts.
     Read each member with ``is_json_string`` and ``json_string``.
+
+    A text in which a named member is itself nested over 1,000 levels deep counts as not JSON, a
+    limit that RFC 8259 allows. Other members may have any depth.
     """
     declared = "".join(f"{identifier(_MARK + name)} STRING, " for name in names)
-    parsed = _parse_marked(column, f"STRUCT<{declared}end STRING>")
-    members = F.struct(*[F.get("_json.objects", 0)[_MARK + name].alias(name) for name in names])
-    is_other = F.isnull("_json.corrupt") & F.get("_json.others", 1).eqNullSafe("end")
-    return df.withColumn("_json", evaluated_once(parsed)).select(
+    parsing = _parse_marked(F.col(column), f"STRUCT<{declared}end STRING>")
+    parsed = F.col("_json")
+    members = F.struct(*[F.get(parsed["objects"], 0)[_MARK + name].alias(name) for name in names])
+    is_other = parsed["corrupt"].isNull() & F.get(parsed["others"], 1).eqNullSafe("end")
+    return df.withColumn("_json", evaluated_once(parsing)).select(
         *df.columns,
-        F.when(_is_one_object("_json"), members).alias("members"),
-        (_is_one_object("_json") | is_other).alias("is_json"),
+        F.when(_is_one_object(parsed), members).alias("members"),
+        (_is_one_object(parsed) | is_other).alias("is_json"),
     )
 
 
@@ -54,7 +58,7 @@ def explode_members(df: DataFrame, column: str) -> DataFrame:
     Adds ``field_name`` and the ``json_type`` of the last member with that name: string, number,
     boolean, null, array or object.
     """
-    parsed = df.withColumn("_json", evaluated_once(_parse_marked(column, "MAP<STRING, STRING>")))
+    parsed = _with_all_members(df, F.col(column))
     members = F.get("_json.objects", 0)
     # Sorted by name and place, a member is the last of its name if the next has another name.
     entries = F.arrays_zip(
@@ -62,9 +66,9 @@ def explode_members(df: DataFrame, column: str) -> DataFrame:
         F.sequence(F.lit(1), F.size(members)).alias("place"),
         F.map_values(members).alias("member"),
     )
+    has_members = _is_one_object(F.col("_json")) & (F.size(members) > 0)
     last_of_name = (
-        parsed.where(_is_one_object("_json") & (F.size(members) > 0))
-        .withColumn("_entries", evaluated_once(F.sort_array(entries)))
+        parsed.withColumn("_entries", evaluated_once(F.when(has_members, F.sort_array(entries))))
         .selectExpr("*", "posexplode(_entries) AS (_index, _entry)")
         .where("NOT get(_entries, _index + 1).name <=> _entry.name")
     )
@@ -91,20 +95,47 @@ def json_string(member: Column) -> Column:
     return F.substr(member.cast("binary"), F.lit(len(_MARK) + 1)).cast("string")
 
 
-def _parse_marked(column: str, object_type: str) -> Column:
+def _with_all_members(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``_json``, with objects as maps. Where members are too deep, all are emptied first."""
+    as_map = "MAP<STRING, STRING>"
+    attempt = F.col("_attempt")
+    may_be_too_deep = ~_is_one_object(attempt) & (F.octet_length(text) > 2 * _RETURNED_DEPTH)
+    is_valid = _is_one_object(_parse_marked(text, "STRUCT<end STRING>"))
+    shallow = F.when(is_valid, _parse_marked(_with_empty_containers(text), as_map))
+    attempted = df.withColumn("_attempt", _parse_marked(text, as_map))
+    return attempted.withColumn("_json", F.when(may_be_too_deep, shallow).otherwise(attempt))
+
+
+def _with_empty_containers(text: Column) -> Column:
+    """A valid object without the content of the arrays and objects among its members."""
+
+    def take(state: Column, piece: Column) -> Column:
+        bracket = F.substring(piece, -1, 1)
+        depth = state["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        kept = (
+            F.when(state["depth"] <= 1, F.concat(state["kept"], piece))
+            .when(depth == 1, F.concat(state["kept"], bracket))
+            .otherwise(state["kept"])
+        )
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0)
+    return F.aggregate(pieces, F.expr("struct(0 AS depth, '' AS kept)"), take)["kept"]
+
+
+def _parse_marked(text: Column, object_type: str) -> Column:
     """Parse the marked text and a sentinel as two ``objects``, or else as two ``others``."""
-    is_object = F.ltrim(column, F.lit(JSON_SPACE)).startswith("{")
-    has_escapes = F.col(column).contains("\\")
-    mark_opening_quotes = F.regexp_replace(column, _STRING, f'"{_MARK}$1')
-    mark_all_quotes = F.replace(column, F.lit('"'), F.lit(f'"{_MARK}'))
+    is_object = F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
+    mark_opening_quotes = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    mark_all_quotes = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
     document = F.concat(
         F.when(is_object, '{"objects":[').otherwise('{"others":['),
-        F.when(has_escapes, mark_opening_quotes).otherwise(mark_all_quotes),
+        F.when(text.contains("\\"), mark_opening_quotes).otherwise(mark_all_quotes),
         F.when(is_object, ',{"end":"end"}]}').otherwise(',"end"]}'),
     )
     schema = f"objects ARRAY<{object_type}>, others ARRAY<STRING>, corrupt STRING"
     return F.from_json(document, schema, _OPTIONS)
 
 
-def _is_one_object(parsed: str) -> Column:
-    return F.isnull(f"{parsed}.corrupt") & F.get(f"{parsed}.objects", 1)["end"].isNotNull()
+def _is_one_object(parsed: Column) -> Column:
+    return parsed["corrupt"].isNull() & F.get(parsed["objects"], 1)["end"].isNotNull()
