@@ -23,6 +23,7 @@ from topicmill.functions.avro_schema import AvroSchema, Field
 from topicmill.functions.frames import add_header, checked_header, header_schema_id, strip_header
 from topicmill.operators.decoding import decode_by_id, decode_fixed, decode_strictly, flatten_record
 from topicmill.operators.validation import USER_RECORD
+from topicmill.sources.registry import Registry, SchemaVersion
 
 WITH_PHONE = AvroSchema((*USER_RECORD.fields, Field("phone", ("null", "string"))))
 MIXED = AvroSchema((Field("a", ("string", "null")), Field("b"), Field("c", ("string",))))
@@ -109,6 +110,16 @@ def test_other_types_than_strings_are_rejected(kind):
         AvroSchema.parse(json.dumps(kind))
 
 
+def test_another_topics_unsupported_schema_stops_only_jobs_on_that_topic(spark, registry):
+    amounts = json.dumps({"type": "record", "fields": [{"name": "cents", "type": "long"}]})
+    shared = Registry([registry.value("signups", 1), SchemaVersion("sales-value", 1, 50, amounts)])
+    messages = messages_of(spark, message(0, ANN), message(1, value_of(ANN, 50)))
+    decoded = decode_by_id(messages, shared).select("record", "error").collect()
+    assert decoded == [(ANN, None), (None, "unknown_schema")]
+    with pytest.raises(UnsupportedSchema):
+        decode_fixed(messages, shared.value("sales").schema)
+
+
 def test_both_spellings_of_a_bare_string_are_one_schema():
     assert AvroSchema.parse('"string"') == AvroSchema.parse('{"type": "string"}')
 

@@ -80,6 +80,14 @@ def test_table_and_checkpoint_must_belong_together(warehouse, registry, feed):
         _drain(feed, registry, other.create())
 
 
+def test_a_checkpoint_cannot_change_its_topic(warehouse, registry, feed):
+    table = warehouse.table().create()
+    _drain(feed.send(message(0, ANN), message(0, BO, topic="signups")), registry, table)
+    with pytest.raises(CheckpointMismatch, match="follows"):
+        _drain(feed, registry, table, "signups")
+    assert _drain(feed.send(message(1, CY)), registry, table) == 1
+
+
 def test_a_strict_ingest_stops_before_a_corrupt_batch_and_loses_nothing(warehouse, registry, feed):
     table = warehouse.table().create()
     feed.send(message(0, ANN)).send(message(1, BO), message(2, b"noise"))

@@ -30,4 +30,4 @@ class ConcurrentChange(TopicmillError):
 
 
 class CheckpointMismatch(TopicmillError):
-    """A checkpoint and a destination do not belong together, so rows would be lost or repeated."""
+    """A checkpoint belongs to another destination or topic, so rows would be lost or repeated."""

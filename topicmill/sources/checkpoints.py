@@ -1,10 +1,11 @@
-"""Keeps a stream's checkpoint and its destination together.
+"""Keeps a stream's checkpoint together with its destination and its topics.
 
 A destination skips batch numbers that it has seen, and a checkpoint skips input that it has seen.
 Pair either with a stranger and rows vanish without an error, so both carry the same token.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ from topicmill.errors import CheckpointMismatch
 from topicmill.sources.files import Folder
 
 _TOKEN_FILE = "_stream_token.json"
+_TOPICS_FILE = "_topics.json"
 
 
 def pair_with_folder(spark: SparkSession, checkpoint: str, destination: Folder) -> None:
@@ -33,3 +35,16 @@ def pair_with_folder(spark: SparkSession, checkpoint: str, destination: Folder)
         raise CheckpointMismatch(
             f"{destination.path} is already streamed into from another checkpoint than {checkpoint}"
         )
+
+
+def pair_with_topics(spark: SparkSession, checkpoint: str, topics: Sequence[str]) -> None:
+    """Note the topics at first use; afterwards raise ``CheckpointMismatch`` for any others.
+
+    Progress in a folder is a list of files, whichever topics were taken from them. Another topic
+    would therefore start in the middle and never get its earlier messages.
+    """
+    progress = Folder(spark, checkpoint)
+    progress.write_once(_TOPICS_FILE, {"topics": list(topics)})
+    followed = progress.read(_TOPICS_FILE)["topics"]
+    if followed != list(topics):
+        raise CheckpointMismatch(f"checkpoint {checkpoint} follows {followed}, not {list(topics)}")

@@ -1,13 +1,16 @@
 """The registered schemas, as they were when a job started."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from topicmill.errors import SchemaNotFound
+from topicmill.errors import SchemaNotFound, UnsupportedSchema
 from topicmill.functions.avro_schema import AvroSchema
 
+_log = logging.getLogger(__name__)
 _VALUE_SUFFIX = "-value"
 _KEY_SUFFIX = "-key"
 
@@ -31,6 +34,9 @@ class Registry:
 
     Schemas decide the shape of a plan, so they are read once, before it is built. They are
     configuration: their number does not grow with the number of messages.
+
+    A shared registry also holds other teams' schemas, of any type. Those are refused when a job
+    asks for their topic; among the schemas by id they count as unknown.
     """
 
     def __init__(self, versions: Iterable[SchemaVersion]):
@@ -44,8 +50,7 @@ class Registry:
 
     def topics(self) -> list[str]:
         """The topics that have a value schema."""
-        subjects = dict.fromkeys(v.subject for v in self._versions)
-        return [s.removesuffix(_VALUE_SUFFIX) for s in subjects if s.endswith(_VALUE_SUFFIX)]
+        return self._topics_with(_VALUE_SUFFIX)
 
     def ids(self) -> list[int]:
         """The ids of all subjects' schemas."""
@@ -67,13 +72,31 @@ class Registry:
         """The latest value schema of every topic that has one."""
         return {topic: self.value(topic) for topic in self.topics()}
 
+    def latest_keys(self) -> dict[str, SchemaVersion]:
+        """The latest key schema of every topic that has one."""
+        return {topic: self.key(topic) for topic in self._topics_with(_KEY_SUFFIX)}
+
     def record_schemas(self) -> dict[int, AvroSchema]:
         """The record schemas of all subjects, by id."""
-        return {v.schema_id: v.schema for v in self._versions if v.schema.is_record}
+        return {n: schema for n, schema in self._supported.items() if schema.is_record}
 
     def string_schemas(self) -> dict[int, AvroSchema]:
         """The bare string schemas of all subjects, by id."""
-        return {v.schema_id: v.schema for v in self._versions if not v.schema.is_record}
+        return {n: schema for n, schema in self._supported.items() if not schema.is_record}
+
+    @cached_property
+    def _supported(self) -> dict[int, AvroSchema]:
+        schemas = {}
+        for version in self._versions:
+            try:
+                schemas[version.schema_id] = version.schema
+            except UnsupportedSchema as refusal:
+                _log.warning("schema %d counts as unknown: %s", version.schema_id, refusal)
+        return schemas
+
+    def _topics_with(self, suffix: str) -> list[str]:
+        subjects = dict.fromkeys(v.subject for v in self._versions)
+        return [subject.removesuffix(suffix) for subject in subjects if subject.endswith(suffix)]
 
     def _find(self, subject: str, version: int | None) -> SchemaVersion:
         for candidate in reversed(self._versions):

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from topicmill.model import COMMIT_SCHEMA, DEFAULT_GROUP, MESSAGE_ID, PARTITION, USER_SCHEMA
 from topicmill.operators.consumers import latest_positions
 from topicmill.operators.decoding import decode_by_id, decode_keys
-from topicmill.operators.partitions import end_offsets
+from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.partitions import end_offsets, from_offsets
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
 from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
-from topicmill.streaming.ingest import from_offsets, name_part
+from topicmill.streaming.ingest import name_part
 from topicmill.streaming.runner import Batch, stream_batches
 
 DELIVERED_SCHEMA = (
@@ -54,8 +55,9 @@ def consume(
 
     messages = source.stream(topic)
     if commits.has_append(_START):
-        starts = commits.appended_as(_START).rows("committed_offset AS start_offset")
-        messages = from_offsets(messages, starts.select(*PARTITION, "start_offset"))
+        saved = commits.appended_as(_START).rows()
+        starts = saved.selectExpr(*PARTITION, "committed_offset AS start_offset")
+        messages = from_offsets(messages, broadcast_if_small(starts))
 
     def handle_then_commit(batch: Batch) -> None:
         if not commits.has_append(batch.name):

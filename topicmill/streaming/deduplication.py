@@ -10,7 +10,7 @@ from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
 from topicmill.sources.table import Table
 from topicmill.streaming.ingest import ingest_rows
-from topicmill.streaming.runner import Batch, stream_batches
+from topicmill.streaming.runner import Batch, stream_batches, stream_for
 from topicmill.streaming.spans import overlaps, time_spans
 
 _STORED = f"key BINARY, sent_us BIGINT, value_digest BINARY, {USER_SCHEMA}"
@@ -44,5 +44,6 @@ def ingest_sends_once(
         table.append(ingest_rows(sends, schema, table.schema), batch.name)
         batch.now_and_then(lambda: compact(table))
 
-    messages = source.stream(topic).selectExpr("key", "value", "unix_micros(timestamp) AS sent_us")
-    return stream_batches(messages, table, append_unseen, every)
+    messages = stream_for(table, source, topic)
+    arrivals = messages.selectExpr("key", "value", "unix_micros(timestamp) AS sent_us")
+    return stream_batches(arrivals, table, append_unseen, every)

@@ -16,7 +16,7 @@ from topicmill.operators.ordered import with_next_flagged
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
-from topicmill.streaming.runner import Batch
+from topicmill.streaming.runner import Batch, stream_for
 from topicmill.streaming.spans import overlaps, time_spans
 
 DEADLINE = HOUR
@@ -49,8 +49,8 @@ def track_forwarding(
 
     A match has the same key and is up to an hour later. ``seen`` holds the job's state.
     """
-    messages = source.stream(origin, destination).where("key IS NOT NULL AND value IS NOT NULL")
-    arrivals = messages.select(
+    messages = stream_for(table, source, origin, destination)
+    arrivals = messages.where("key IS NOT NULL AND value IS NOT NULL").select(
         "key",
         F.unix_micros("timestamp").alias("sent_us"),
         "partition",

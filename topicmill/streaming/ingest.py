@@ -14,14 +14,14 @@ from topicmill.model import PARTITION
 from topicmill.operators.dead_letters import DEAD_LETTER_SCHEMA
 from topicmill.operators.decoding import decode_by_id, decode_fixed, decode_strictly, table_rows
 from topicmill.operators.joins import broadcast_if_small
-from topicmill.operators.partitions import offsets_at_time
+from topicmill.operators.partitions import from_offsets, offsets_at_time
 from topicmill.operators.quarantine import set_aside
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.registry import Registry
 from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
-from topicmill.streaming.runner import Batch, stream_append, stream_batches
+from topicmill.streaming.runner import Batch, stream_append, stream_batches, stream_for
 
 
 def ingest_rows(messages: DataFrame, schema: AvroSchema, columns: StructType) -> DataFrame:
@@ -48,7 +48,8 @@ def ingest(
     if merge_schema:
         table.add_columns(schema.spark_type())
     decode = decode_strictly if strict else decode_fixed
-    decoded = decode(source.stream(topic), schema, _stored_fields(schema, table.schema))
+    fields = _stored_fields(schema, table.schema)
+    decoded = decode(stream_for(table, source, topic), schema, fields)
     return stream_append(table_rows(decoded, table.schema), table, every)
 
 
@@ -69,7 +70,8 @@ def ingest_readable(
     schema = registry.value(topic).schema
     if merge_schema:
         table.add_columns(schema.spark_type())
-    decoded = decode_by_id(source.stream(topic), registry, _stored_fields(schema, table.schema))
+    fields = _stored_fields(schema, table.schema)
+    decoded = decode_by_id(stream_for(table, source, topic), registry, fields)
     if dead_letters is None:
         readable = decoded.where("record IS NOT NULL")
         return stream_append(table_rows(readable, table.schema), table, every)
@@ -126,24 +128,20 @@ def backfill_and_follow(
     table with a ``loaded_by`` column gets 'backfill' or 'stream' there.
     """
     schema = registry.value(topic).schema
-    starts = offsets_at_time(source.read(topic), handover_time)
-    handover.ensure(starts.schema).append(starts, once_as="handover")
+    arriving = stream_for(table, source, topic)
+    proposed = offsets_at_time(source.read(topic), handover_time)
+    handover.ensure(proposed.schema).append(proposed, once_as="handover")
+    starts = broadcast_if_small(handover.read())
 
-    placed = source.read(topic).join(handover.read(), list(PARTITION))
+    placed = source.read(topic).join(starts, list(PARTITION))
     history = placed.where("offset < start_offset").withColumn("loaded_by", F.lit("backfill"))
     table.append(ingest_rows(history, schema, table.schema), once_as="backfill")
 
-    following = from_offsets(source.stream(topic), handover.read())
+    following = from_offsets(arriving, starts)
     rest = following.withColumn("loaded_by", F.lit("stream"))
     return stream_append(ingest_rows(rest, schema, table.schema), table, every)
 
 
-def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """The messages from each partition's ``start_offset`` on; all of a partition without one."""
-    placed = messages.join(starts, list(PARTITION), "left")
-    return placed.where("start_offset IS NULL OR offset >= start_offset").select(*messages.columns)
-
-
 def name_part(text: str) -> str:
     """Any text as part of a table name. Different texts, even in case alone, stay different."""
     return re.sub("[^a-z0-9]", lambda other: f"_{other[0].encode().hex()}", text)

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from topicmill.model import PARTITION
 from topicmill.operators.decoding import decode_fixed, table_rows
 from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.partitions import from_offsets
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
 from topicmill.sources.scratch import cached
 from topicmill.sources.table import Table
-from topicmill.streaming.ingest import from_offsets
-from topicmill.streaming.runner import Batch, stream_batches
+from topicmill.streaming.runner import Batch, stream_batches, stream_for
 
 # One row per batch and partition. The columns from batch_rows on describe the whole batch.
 LOG_SCHEMA = (
@@ -58,7 +58,7 @@ def ingest_with_log(
     recount_after: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
     """Ingest a topic, logging each batch's offsets, rows, files, duration and remaining backlog."""
-    decoded = decode_fixed(source.stream(topic), registry.value(topic).schema)
+    decoded = decode_fixed(stream_for(table, source, topic), registry.value(topic).schema)
     unused = {"key", "value"} - set(table.schema.names)
     backlog = _Backlog(source, topic, log.ensure(LOG_SCHEMA), recount_after)
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicmill.errors import ConcurrentChange
-from topicmill.sources.checkpoints import pair_with_folder
+from topicmill.sources.checkpoints import pair_with_folder, pair_with_topics
+from topicmill.sources.messages import MessageStore
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.table import Table
 
@@ -38,7 +39,14 @@ class Batch(NamedTuple):
                 rewrite()
 
 
+def stream_for(table: Table | ProviderTable, source: MessageStore, *topics: str) -> DataFrame:
+    """The topics' messages as a stream, unless the table's checkpoint follows other topics."""
+    pair_with_topics(table.spark, table.checkpoint, topics)
+    return source.stream(*topics)
+
+
 def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+    """Start a stream that drains what is available or, with ``every``, keeps running."""
     return _triggered(writer, every).start()
 
 
