@@ -9,6 +9,7 @@ from tests import wire
 from tests.builders import (
     ANN,
     BO,
+    KEY_ID,
     LOCALE_ID,
     bag,
     frame_of,
@@ -21,15 +22,14 @@ from tests.comparing import run_sql
 from tests.failures import forget_last_commit
 from topicmill.errors import CheckpointMismatch, SchemaNotFound, TopicmillError
 from topicmill.model import LEGACY_TOPIC, MAIN_TOPIC, REQUEST_SCHEMA, SIGNUP_FIELDS, USER_FIELDS
+from topicmill.operators.copying import migrate_messages, reencode_latest, with_mended_headers
 from topicmill.operators.json_files import export_json_lines, load_json_lines
 from topicmill.operators.publishing import (
     RECEIPT_SCHEMA,
     Encoding,
-    migrate_messages,
     publication_totals,
     publish_requests,
     publish_rows,
-    reencode_latest,
 )
 from topicmill.plans import publishing
 from topicmill.plans.equivalent_sql import with_shared_relations
@@ -75,6 +75,64 @@ def test_bad_requests_are_quarantined_and_optional_fields_published(spark, wareh
     assert bag(quarantine.read()) == {(*rows[1], "invalid_json"): 1}
 
 
+def _plainly_published(request, registry):
+    """The value that a request's own topic should get, or None if it must be rejected."""
+    try:
+        latest = registry.value(request.topic)
+        document = json.loads(request.record_value)
+        texts = [document.get(name) for name in latest.schema.names]
+    except (SchemaNotFound, ValueError, TypeError, AttributeError):
+        return None
+    for field, text in zip(latest.schema.fields, texts):
+        if not (isinstance(text, str) or text is None and field.nullable):
+            return None
+    return wire.frame(latest.schema_id, wire.encode(latest.schema, texts))
+
+
+def test_each_topic_gets_the_bytes_of_its_own_schema(spark, warehouse, registry, awkward_dir):
+    requests = Inputs(spark, awkward_dir).requests().collect()
+    values = {request.request_id: _plainly_published(request, registry) for request in requests}
+    keys = {r.request_id: key_of(r.record_key).hex().upper() for r in requests if r.record_key}
+    published = publishing.publish_under_topic_schemas(spark, awkward_dir, warehouse=warehouse)
+    assert bag(published.select("request_id", "given_key_hex", "value_hex")) == {
+        (n, keys.get(n), value.hex().upper()): 1 for n, value in values.items() if value
+    }
+    assert published.select("topic").distinct().count() == 3
+
+    refused = warehouse.table("rejected_requests").read().collect()
+    assert sorted(row.request_id for row in refused) == sorted(n for n in values if not values[n])
+    strays = {row.topic for row in refused if row.reason == "unknown_topic"}
+    assert strays == {LEGACY_TOPIC, "My-Topic"}
+
+
+def test_only_intact_records_behind_wrong_headers_are_mended(spark, registry):
+    unknown = value_of(ANN, 99)
+    mendable = [unknown, b"\x01" + value_of(ANN)[1:], value_of(ANN, KEY_ID)]
+    # Deliberately corrupted beyond their headers, or not in need of mending.
+    others = [unknown[:-1], unknown + b"\x00", unknown[:-1] + b"\xff", b"", None, value_of(ANN)]
+    sent = messages_of(spark, *[message(n, value) for n, value in enumerate(mendable + others)])
+    mended = with_mended_headers(sent, registry, registry.value(MAIN_TOPIC))
+    assert bag(mended.select("offset", "value")) == {(n, value_of(ANN, 258)): 1 for n in range(3)}
+
+
+def test_mended_messages_are_those_that_a_plain_reader_finds(
+    spark, warehouse, registry, awkward_dir
+):
+    schema = registry.value(MAIN_TOPIC).schema
+    known = {wire.frame(schema_id, b"") for schema_id in registry.record_schemas()}
+    expected = {}
+    sent = Inputs(spark, awkward_dir).messages().read(MAIN_TOPIC)
+    for row in sent.where("value IS NOT NULL").collect():
+        head, body = row.value[:5], row.value[5:]
+        record = wire.decode(schema, body)
+        if head not in known and record and wire.encode(schema, list(record.values())) == body:
+            expected[row.partition, row.offset, wire.frame(258, body).hex().upper()] = 1
+    mended = publishing.mend_message_headers(spark, awkward_dir, warehouse=warehouse)
+    assert expected and bag(mended.select("partition", "offset", "value_hex")) == expected
+    with pytest.raises(TopicmillError, match="already holds"):
+        publishing.mend_message_headers(spark, awkward_dir, warehouse=warehouse)
+
+
 def test_publishing_needs_a_value_schema(registry):
     with pytest.raises(SchemaNotFound):
         Encoding.of(registry, LEGACY_TOPIC)

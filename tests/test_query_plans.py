@@ -10,8 +10,9 @@ from topicmill.functions.avro import avro_decode
 from topicmill.functions.avro_schema import AvroSchema, Field
 from topicmill.functions.columns import DAY, HOUR, micros
 from topicmill.model import MAIN_TOPIC
+from topicmill.operators.copying import reencode_latest
 from topicmill.operators.decoding import addressed_records
-from topicmill.operators.publishing import Encoding, prepare_requests, reencode_latest
+from topicmill.operators.publishing import Encoding, prepare_per_topic, prepare_requests
 from topicmill.operators.validation import accepted, validate
 from topicmill.sources.inputs import Inputs
 from topicmill.streaming.spans import overlaps, time_spans
@@ -39,6 +40,7 @@ def _row_by_row_work(spark, data_dir):
     return [
         *[JOBS[name](spark, data_dir) for name in names],
         prepare_requests(inputs.requests(), Encoding.of(inputs.registry(), MAIN_TOPIC)),
+        prepare_per_topic(inputs.requests(), inputs.registry()),
         reencode_latest(inputs.messages().read(), inputs.registry()),
         addressed_records(inputs.messages().read(), inputs.registry()),
         avro_decode(inputs.messages().read(), "value", [wide]),

@@ -1,6 +1,6 @@
 """Small column expressions on emails, bytes and time. None depends on the session's time zone."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Mapping
 from datetime import timedelta
 from string import ascii_lowercase, ascii_uppercase
 
@@ -57,6 +57,18 @@ def lookup(key: Column, values: Mapping[object, object]) -> Column:
     return F.coalesce(*[F.when(key == known, F.lit(v)) for known, v in values.items()], F.lit(None))
 
 
+def dispatch(key: Column, cases: Mapping[object, Hashable], build: Callable[..., Column]) -> Column:
+    """What ``build`` makes of the case that a mapping holds for the key; else null.
+
+    Keys with equal cases share one expression, so a thousand topics with two schemas need two.
+    """
+    branches = [
+        F.when(key.isin([F.lit(known) for known in cases if cases[known] == case]), build(case))
+        for case in dict.fromkeys(cases.values())
+    ]
+    return F.coalesce(*branches, F.lit(None))
+
+
 def evaluated_once(column: Column) -> Column:
     """The same value, but later filters test it instead of computing it again.
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from topicmill.functions.avro import avro_decode
 from topicmill.functions.avro_schema import BARE_FIELD, AvroSchema
-from topicmill.functions.columns import address, evaluated_once, lookup
+from topicmill.functions.columns import address, dispatch, evaluated_once, lookup
 from topicmill.functions.frames import HEADER_BYTES, frame_error, header
 from topicmill.model import MESSAGE_ID, USER_FIELDS
 from topicmill.sources.registry import Registry, SchemaVersion
@@ -75,11 +75,16 @@ def decode_by_id(
     """
     schemas = _by_header(registry.record_schemas())
     decoded = decode_selected(messages, "value", _header_of("value"), schemas, fields)
-    known = _header_of("value").isin([F.lit(prefix) for prefix in schemas])
+    known = names_record_schema("value", registry)
     error = F.coalesce(frame_error("value"), F.when(known, "bad_body").otherwise("unknown_schema"))
     return decoded.withColumn("error", F.when(F.isnull("record"), error))
 
 
+def names_record_schema(column: str, registry: Registry) -> Column:
+    """Whether the bytes start with the header of a registered record schema."""
+    return _header_of(column).isin([F.lit(header(n)) for n in registry.record_schemas()])
+
+
 def decode_keys(messages: DataFrame, registry: Registry) -> DataFrame:
     """Add ``record_key``: the text of a key framed under a string schema, else null."""
     schemas = _by_header(registry.string_schemas())
@@ -118,12 +123,9 @@ def decode_selected(
     distinct = list(dict.fromkeys(schemas.values()))
     if not distinct:
         return df.withColumn(into, F.lit(None).cast(AvroSchema.of_strings(*fields).spark_type()))
-    cases = [
-        F.when(selector.isin([F.lit(key) for key in schemas if schemas[key] == schema]), index)
-        for index, schema in enumerate(distinct)
-    ]
+    choice = dispatch(selector, schemas, lambda schema: F.lit(distinct.index(schema)))
     return avro_decode(
-        df, column, distinct, choice=F.coalesce(*cases), fields=fields, skip=HEADER_BYTES, into=into
+        df, column, distinct, choice=choice, fields=fields, skip=HEADER_BYTES, into=into
     )
 
 

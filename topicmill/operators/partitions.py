@@ -121,13 +121,8 @@ def strict_reader_halts(messages: DataFrame, versions: Mapping[str, SchemaVersio
 
     Values are decoded in a first scan; the second reads nothing but offsets.
     """
-    decoded = decode_per_topic(messages, versions, fields=[])
-    corrupt = decoded.where("value IS NOT NULL AND record IS NULL")
-    halts = corrupt.groupBy(*PARTITION).agg(
-        F.min("offset").alias("halt_offset"), F.count("*").alias("corrupt")
-    )
     offsets = messages.where(F.col("topic").isin(list(versions))).select(*MESSAGE_ID)
-    placed = offsets.join(broadcast_if_small(halts), list(PARTITION), "left")
+    placed = offsets.join(_first_corrupt(messages, versions), list(PARTITION), "left")
     blocked = F.count_if(F.col("offset") >= F.col("halt_offset"))
     return placed.groupBy(*PARTITION, "halt_offset").agg(
         (F.count("*") - blocked).alias("passed"),
@@ -136,6 +131,21 @@ def strict_reader_halts(messages: DataFrame, versions: Mapping[str, SchemaVersio
     )
 
 
+def before_first_corrupt(messages: DataFrame, versions: Mapping[str, SchemaVersion]) -> DataFrame:
+    """The messages that a strict reader gets through in each partition before it is stuck."""
+    placed = messages.join(_first_corrupt(messages, versions), list(PARTITION), "left")
+    return placed.where("halt_offset IS NULL OR offset < halt_offset").select(*messages.columns)
+
+
+def _first_corrupt(messages: DataFrame, versions: Mapping[str, SchemaVersion]) -> DataFrame:
+    decoded = decode_per_topic(messages, versions, fields=[])
+    corrupt = decoded.where("value IS NOT NULL AND record IS NULL")
+    halts = corrupt.groupBy(*PARTITION).agg(
+        F.min("offset").alias("halt_offset"), F.count("*").alias("corrupt")
+    )
+    return broadcast_if_small(halts)
+
+
 def _gaps_between(spans: DataFrame, keys: list[str]) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy("low")
     below = F.lag("high").over(order)

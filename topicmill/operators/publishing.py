@@ -1,19 +1,19 @@
 """Publishing records as keyed, framed Avro messages. Only rejected rows are ever shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.errors import SchemaNotFound
 from topicmill.functions.avro import avro_encode
 from topicmill.functions.avro_schema import BARE_FIELD, AvroSchema
-from topicmill.functions.columns import byte_count, lookup
+from topicmill.functions.columns import byte_count, dispatch
 from topicmill.functions.frames import add_header, header
 from topicmill.functions.sql_text import identifier
-from topicmill.operators.decoding import decode_by_id
 from topicmill.operators.quarantine import deliver_or_quarantine, set_aside
-from topicmill.operators.validation import accepted, rejected, validate
+from topicmill.operators.validation import accepted, rejected, validate, validate_per_topic
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry, SchemaVersion
 from topicmill.sources.table import Table
@@ -62,6 +62,18 @@ class Encoding:
         return add_header(avro_encode(self.value.schema, columns), self.value.schema_id)
 
 
+def framed_per_topic(
+    versions: Mapping[str, SchemaVersion], columns: Mapping[str, str] | None = None
+) -> Column:
+    """Each row as a frame under its ``topic``'s schema. ``columns`` is as for ``avro_encode``."""
+    headers = {topic: header(version.schema_id) for topic, version in versions.items()}
+    schemas = {topic: version.schema for topic, version in versions.items()}
+    return F.concat(
+        dispatch(F.col("topic"), headers, F.lit),
+        dispatch(F.col("topic"), schemas, lambda schema: avro_encode(schema, columns)),
+    )
+
+
 def default_key(df: DataFrame, column: str = "record_key") -> DataFrame:
     """Add ``key_text``, a random UUID where the key is null or empty, and ``key_generated``."""
     missing = F.isnull(column) | (F.col(column) == "")
@@ -72,14 +84,23 @@ def default_key(df: DataFrame, column: str = "record_key") -> DataFrame:
 def prepare_requests(requests: DataFrame, encoding: Encoding) -> DataFrame:
     """Every request with either a ``reason`` or its message's ``key`` and ``value``."""
     checked = default_key(validate(requests, "record_value", encoding.input_schema))
-    good = F.isnull("reason")
-    return checked.select(
-        *REQUEST_COLUMNS,
-        "reason",
-        "key_generated",
-        F.when(good, encoding.framed_key("key_text")).alias("key"),
-        F.when(good, encoding.framed_value()).alias("value"),
-    )
+    return _as_messages(checked, encoding.framed_key("key_text"), encoding.framed_value())
+
+
+def prepare_per_topic(requests: DataFrame, registry: Registry) -> DataFrame:
+    """Like ``prepare_requests``, but each under the latest schemas of the topic that it names.
+
+    All keys are bare strings, so a topic without a key schema of its own borrows another's.
+    """
+    values = registry.latest_values()
+    own_keys = registry.latest_keys()
+    if not values or not own_keys:
+        raise SchemaNotFound("publishing needs a key schema and a value schema")
+    schemas = {topic: version.schema for topic, version in values.items()}
+    checked = default_key(validate_per_topic(requests, "record_value", schemas))
+    keys = {topic: own_keys.get(topic, min(own_keys.values())) for topic in values}
+    key = framed_per_topic(keys, {BARE_FIELD: "key_text"})
+    return _as_messages(checked, key, framed_per_topic(values))
 
 
 def publish_requests(
@@ -90,6 +111,18 @@ def publish_requests(
     deliver_or_quarantine(prepared, store.append, PUBLISHED_COLUMNS, quarantine, REQUEST_COLUMNS)
 
 
+def publish_per_topic(
+    requests: DataFrame, registry: Registry, store: MessageStore, quarantine: Table
+) -> None:
+    """Publish each request so that its topic's latest-schema ingest reads it back unchanged.
+
+    Under one schema for all, topics with more fields would lose them or fail to decode, and a
+    mistyped topic would get messages that nobody reads. Requests for one are quarantined.
+    """
+    prepared = prepare_per_topic(requests, registry)
+    deliver_or_quarantine(prepared, store.append, PUBLISHED_COLUMNS, quarantine, REQUEST_COLUMNS)
+
+
 def publish_rows(
     rows: DataFrame,
     key_column: str,
@@ -129,54 +162,12 @@ def publication_totals(messages: DataFrame, quarantined: DataFrame) -> DataFrame
     )
 
 
-def reencode_latest(messages: DataFrame, registry: Registry) -> DataFrame:
-    """The messages of registered topics, with readable values written under the latest schema.
-
-    Fields match by name. Null values pass through, and unreadable ones are left out.
-    """
-    latest = registry.latest_values()
-    layouts = list(dict.fromkeys(version.schema for version in latest.values()))
-    fields = {name: f"record.{identifier(name)}" for layout in layouts for name in layout.names}
-    topic = F.col("topic")
-    decoded = decode_by_id(messages.where(topic.isin(list(latest))), registry, list(fields))
-
-    layout = lookup(topic, {name: layouts.index(v.schema) for name, v in latest.items()})
-    headers = {name: header(version.schema_id) for name, version in latest.items()}
-    bodies = {index: avro_encode(schema, fields) for index, schema in enumerate(layouts)}
-    framed = F.concat(lookup(topic, headers), lookup(layout, bodies))
-    kept = decoded.where("value IS NULL OR record IS NOT NULL")
-    return kept.withColumn("value", F.when(F.isnotnull("value"), framed)).select(*messages.columns)
-
-
-def migrate_messages(
-    messages: DataFrame, registry: Registry, store: MessageStore, quarantine: Table
-) -> None:
-    """Copy topics to a new store in which a latest-schema ingest loses and swaps nothing.
-
-    Finding the unreadable values builds no text, so a second scan costs less than caching would.
-    """
-    registered = messages.where(F.col("topic").isin(registry.topics()) & F.isnotnull("value"))
-    checked = decode_by_id(registered, registry, fields=[]).withColumnRenamed("error", "reason")
-    set_aside(rejected(checked).drop("record"), quarantine)
-    store.append(reencode_latest(messages, registry))
-
-
-def convert_json_messages(
-    messages: DataFrame, encoding: Encoding, store: MessageStore, quarantine: Table
-) -> None:
-    """Copy messages with plain keys and JSON values to a store as framed Avro.
-
-    Null keys and values stay null. Messages that are not valid records are quarantined as they
-    are; ``invalid_utf8`` joins the reasons of ``validate``.
-    """
-    texts = messages.selectExpr(
-        "*", "try_validate_utf8(string(key)) AS _key", "try_validate_utf8(string(value)) AS _text"
-    )
-    garbled = "(key IS NOT NULL AND _key IS NULL) OR (value IS NOT NULL AND _text IS NULL)"
-    reason = F.expr(f"if({garbled}, 'invalid_utf8', nullif(reason, 'missing_value'))")
-    checked = validate(texts, "_text", encoding.input_schema).withColumn("reason", reason)
-    framed = {"key": encoding.framed_key("_key"), "value": encoding.framed_value()}
-    converted = checked.withColumns(
-        {name: F.when(F.isnull("reason"), framed[name]).otherwise(F.col(name)) for name in framed}
+def _as_messages(checked: DataFrame, key: Column, value: Column) -> DataFrame:
+    good = F.isnull("reason")
+    return checked.select(
+        *REQUEST_COLUMNS,
+        "reason",
+        "key_generated",
+        F.when(good, key).alias("key"),
+        F.when(good, value).alias("value"),
     )
-    deliver_or_quarantine(converted, store.append, messages.columns, quarantine, messages.columns)

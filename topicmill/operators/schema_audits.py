@@ -8,10 +8,12 @@ from topicmill.functions.columns import lookup, utc_day
 from topicmill.functions.frames import HEADER_BYTES, checked_header, header_schema_id
 from topicmill.functions.strict_json import explode_members
 from topicmill.model import USER_FIELDS
-from topicmill.operators.decoding import readable_records
+from topicmill.operators.decoding import decode_keys, readable_records
 from topicmill.sources.registry import Registry
 from topicmill.sources.scratch import local_rows
 
+_UUID = r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+
 
 def daily_usage(messages: DataFrame, registry: Registry) -> DataFrame:
     """Messages per topic, day and the schema id in their header. Bodies are not examined."""
@@ -77,6 +79,29 @@ def field_drift(requests: DataFrame, registry: Registry) -> DataFrame:
     return seen.withColumn("in_schema", lookup(F.col("topic"), declared).eqNullSafe(True))
 
 
+def key_kinds(messages: DataFrame, registry: Registry) -> DataFrame:
+    """Messages, keys and deletions per topic and ``key_kind``.
+
+    A key is missing, unreadable, generated (a random UUID) or given. Only a key that its sender
+    can repeat keeps a user's messages in order and lets a later null value delete them.
+    """
+    per_key = messages.groupBy("topic", "key").agg(
+        F.count("*").alias("messages"), F.count_if(F.isnull("value")).alias("deletions")
+    )
+    kind = (
+        F.when(F.isnull("key"), "missing")
+        .when(F.isnull("record_key"), "unreadable")
+        .when(F.col("record_key").rlike(_UUID), "generated")
+        .otherwise("given")
+    )
+    per_kind = decode_keys(per_key, registry).groupBy("topic", kind.alias("key_kind"))
+    return per_kind.agg(
+        F.sum("messages").alias("messages"),
+        F.count("key").alias("distinct_keys"),
+        F.sum("deletions").alias("deletions"),
+    )
+
+
 def _version_of_id(registry: Registry, topic: str) -> Column:
     """The topic's highest version that has the row's ``schema_id``."""
     highest = {v.schema_id: v.version for v in registry.value_versions(topic)}

@@ -1,10 +1,14 @@
 """Checking JSON records against a record schema."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.avro_schema import AvroSchema
-from topicmill.functions.columns import evaluated_once
+from topicmill.functions.columns import dispatch, evaluated_once
 from topicmill.functions.strict_json import is_json_string, json_string, parse_members
 from topicmill.model import USER_FIELDS
 
@@ -27,16 +31,23 @@ def validate(
     Names match exactly, and of a repeated name the last counts. Extra fields are dropped.
     """
     parsed = parse_members(df, column, schema.names)
-    members = {field: F.col("members")[field.name] for field in schema.fields}
-    reason = (
-        F.when(F.isnull(column), "missing_value")
-        .when(~F.col("is_json"), "invalid_json")
-        .when(F.isnull("members"), "wrong_type")
-        .when(_any([m.isNull() for f, m in members.items() if not f.nullable]), "missing_field")
-        .when(_any([~is_json_string(m) for m in members.values()]), "wrong_type")
-    )
-    judged = parsed.withColumn("reason", evaluated_once(reason))
-    texts = [F.when(F.isnull("reason"), json_string(m)).alias(f.name) for f, m in members.items()]
+    judged = parsed.withColumn("reason", evaluated_once(_reason(column, schema)))
+    return judged.select(*df.columns, "reason", *[_text(name).alias(name) for name in schema.names])
+
+
+def validate_per_topic(df: DataFrame, column: str, schemas: Mapping[str, AvroSchema]) -> DataFrame:
+    """Like ``validate``, but each text against the schema of its ``topic``, all in one pass.
+
+    A topic without a schema gives the reason ``unknown_topic``. The fields of all schemas are
+    added, and are null where a row's own schema lacks them.
+    """
+    topic = F.col("topic")
+    names = list(dict.fromkeys(name for schema in schemas.values() for name in schema.names))
+    verdict = dispatch(topic, schemas, partial(_reason, column))
+    reason = F.when(topic.isin(list(schemas)), verdict).otherwise("unknown_topic")
+    judged = parse_members(df, column, names).withColumn("reason", evaluated_once(reason))
+    topics_with = {name: [t for t in schemas if name in schemas[t].names] for name in names}
+    texts = [F.when(topic.isin(topics_with[name]), _text(name)).alias(name) for name in names]
     return judged.select(*df.columns, "reason", *texts)
 
 
@@ -50,8 +61,20 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL")
 
 
+def _reason(column: str, schema: AvroSchema) -> Column:
+    members = {field: F.col("members")[field.name] for field in schema.fields}
+    return (
+        F.when(F.isnull(column), "missing_value")
+        .when(~F.col("is_json"), "invalid_json")
+        .when(F.isnull("members"), "wrong_type")
+        .when(_any([m.isNull() for f, m in members.items() if not f.nullable]), "missing_field")
+        .when(_any([~is_json_string(m) for m in members.values()]), "wrong_type")
+    )
+
+
+def _text(name: str) -> Column:
+    return F.when(F.isnull("reason"), json_string(F.col("members")[name]))
+
+
 def _any(conditions: list[Column]) -> Column:
-    result = F.lit(False)
-    for condition in conditions:
-        result = result | condition
-    return result
+    return reduce(or_, conditions, F.lit(False))

@@ -6,14 +6,22 @@ from pyspark.sql import functions as F
 from topicmill.functions.frames import checked_header, header_schema_id, strip_header
 from topicmill.model import MAIN_TOPIC, MESSAGE_ID, SIGNUP_FIELDS, SIGNUP_TOPIC, USER_FIELDS
 from topicmill.operators import partitions, schema_audits
-from topicmill.operators.decoding import decode_by_id, decode_fixed, decode_keys, decode_per_topic
+from topicmill.operators.decoding import (
+    decode_by_id,
+    decode_fixed,
+    decode_keys,
+    decode_per_topic,
+    decode_strictly,
+    flatten_record,
+)
 from topicmill.operators.validation import validate
 from topicmill.sources.inputs import Inputs
 
 
-def topic_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main topic's retained messages in hex, with each value's body apart from its header."""
-    return Inputs(spark, data_dir).messages().read(MAIN_TOPIC).select(
+def topic_batch_scan(spark: SparkSession, data_dir: str, *, topic: str = MAIN_TOPIC) -> DataFrame:
+    """A topic's retained messages in hex, with each value's body apart from its header."""
+    messages = Inputs(spark, data_dir).messages().read(topic)
+    return messages.select(
         *MESSAGE_ID,
         "timestamp",
         F.hex("key").alias("key_hex"),
@@ -28,11 +36,13 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("request_id", "topic", "reason", *USER_FIELDS)
 
 
-def decode_pinned_schema(spark: SparkSession, data_dir: str, *, version: int = 1) -> DataFrame:
-    """The signups as a reader sees them that is pinned to one schema version."""
+def decode_pinned_schema(
+    spark: SparkSession, data_dir: str, *, topic: str = SIGNUP_TOPIC, version: int = 1
+) -> DataFrame:
+    """A topic as a reader sees it that is pinned to one schema version."""
     inputs = Inputs(spark, data_dir)
-    schema = inputs.registry().value(SIGNUP_TOPIC, version).schema
-    decoded = decode_fixed(inputs.messages().read(SIGNUP_TOPIC), schema, USER_FIELDS)
+    schema = inputs.registry().value(topic, version).schema
+    decoded = decode_fixed(inputs.messages().read(topic), schema, USER_FIELDS)
     return decoded.select("partition", "offset", "record")
 
 
@@ -57,10 +67,27 @@ def strict_decode_halt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a strict reader of each topic's oldest schema gets stuck, and how much waits behind."""
     inputs = Inputs(spark, data_dir)
     registry = inputs.registry()
-    oldest = {topic: registry.value_versions(topic)[0] for topic in registry.topics()}
+    oldest = {topic: registry.oldest_value(topic) for topic in registry.topics()}
     return partitions.strict_reader_halts(inputs.messages().read(), oldest)
 
 
+def strict_decode_records(
+    spark: SparkSession, data_dir: str, *, topic: str = MAIN_TOPIC
+) -> DataFrame:
+    """The records that a strict reader of a topic's oldest schema delivers before it is stuck."""
+    inputs = Inputs(spark, data_dir)
+    oldest = inputs.registry().oldest_value(topic)
+    passed = partitions.before_first_corrupt(inputs.messages().read(topic), {topic: oldest})
+    decoded = decode_strictly(passed, oldest.schema, USER_FIELDS)
+    return flatten_record(decoded.select("partition", "offset", "record"))
+
+
+def key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each topic's messages have a given, generated, unreadable or missing key."""
+    inputs = Inputs(spark, data_dir)
+    return schema_audits.key_kinds(inputs.messages().read(), inputs.registry())
+
+
 def schema_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which schema versions senders use on each topic, day by day."""
     inputs = Inputs(spark, data_dir)

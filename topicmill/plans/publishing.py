@@ -1,6 +1,7 @@
 """Jobs that write messages or files. Each returns what it wrote, read back."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,16 @@ from topicmill.model import (
     SIGNUP_TOPIC,
     USER_FIELDS,
 )
+from topicmill.operators import copying
 from topicmill.operators.json_files import export_json_lines
 from topicmill.operators.publishing import (
     RECEIPT_SCHEMA,
     Encoding,
-    convert_json_messages,
-    migrate_messages,
+    publish_per_topic,
     publish_requests,
     publish_rows,
 )
+from topicmill.plans.topics import REPLAY_TIME
 from topicmill.plans.workspace import Workspace
 from topicmill.sources.inputs import Inputs
 from topicmill.sources.scratch import scratch_path
@@ -33,51 +35,102 @@ _log = logging.getLogger(__name__)
 _IN_HEX = ("hex(key) AS key_hex", "hex(value) AS value_hex")
 
 
-def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_records(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Validate all send requests and publish the good ones under the first user schema.
 
     Requests without a key get a random one; ``given_key_hex`` leaves those out.
     """
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, warehouse)
     encoding = Encoding.of(
         work.registry(), MAIN_TOPIC, key_version=1, value_version=1, fields=USER_FIELDS
     )
     store = work.store("messages", RECEIPT_SCHEMA)
     publish_requests(work.requests(), encoding, store, work.table("rejected_requests"))
-    return store.read().selectExpr(
-        "request_id",
-        "topic",
-        "key_generated",
-        "hex(key) AS key_hex",
-        "if(key_generated, NULL, hex(key)) AS given_key_hex",
-        "hex(value) AS value_hex",
-    )
+    return _receipts(store.read())
+
+
+def publish_under_topic_schemas(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish each request under its own topic's latest schemas; mistyped topics are rejected."""
+    work = Workspace(spark, data_dir, warehouse)
+    store = work.store("messages", RECEIPT_SCHEMA)
+    publish_per_topic(work.requests(), work.registry(), store, work.table("rejected_requests"))
+    return _receipts(store.read())
 
 
-def republish_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored users back to the main topic, keyed by email, to fill a new consumer."""
-    work = Workspace(spark, data_dir)
-    encoding = Encoding.of(work.registry(), MAIN_TOPIC, fields=USER_FIELDS)
-    store = work.store("messages")
-    publish_rows(work.users(), "email", MAIN_TOPIC, encoding, store, work.table("unpublished"))
+def republish_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    topic: str = MAIN_TOPIC,
+) -> DataFrame:
+    """Publish the stored users back to a topic, keyed by email, to fill a new consumer."""
+    work = Workspace(spark, data_dir, warehouse)
+    encoding = Encoding.of(work.registry(), topic, fields=USER_FIELDS)
+    store = work.new_store("republished_messages")
+    publish_rows(work.users(), "email", topic, encoding, store, work.table("unpublished"))
     return store.read().selectExpr("topic", *_IN_HEX)
 
 
-def migrate_topic_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_topic(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    topic: str = MAIN_TOPIC,
+    time: datetime = REPLAY_TIME,
+) -> DataFrame:
+    """Send a topic again from a point in time, to <topic>-replay, rewinding nobody else."""
+    work = Workspace(spark, data_dir, warehouse)
+    store = work.new_store("replayed_messages")
+    copying.replay(work.messages().read(topic), time, f"{topic}-replay", store)
+    return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
+
+
+def mend_message_headers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    topic: str = MAIN_TOPIC,
+) -> DataFrame:
+    """Recover the intact records behind wrong headers, framed under the topic's latest schema."""
+    work = Workspace(spark, data_dir, warehouse)
+    registry = work.registry()
+    messages = work.messages().read(topic)
+    store = work.new_store("mended_messages")
+    store.append(copying.with_mended_headers(messages, registry, registry.value(topic)))
+    return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
+
+
+def migrate_topic_schema(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Copy every registered topic to a new store, with all its values under its newest schema."""
-    work = Workspace(spark, data_dir)
-    store = work.store("messages")
-    migrate_messages(work.messages().read(), work.registry(), store, work.table("unreadable"))
+    work = Workspace(spark, data_dir, warehouse)
+    store = work.new_store("migrated_messages")
+    quarantine = work.table("unreadable")
+    copying.migrate_messages(work.messages().read(), work.registry(), store, quarantine)
     return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
 
 
-def convert_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the schemaless JSON topic as framed Avro, so that the ordinary ingest can read it."""
-    work = Workspace(spark, data_dir)
+def convert_json_topic(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    topic: str = LEGACY_TOPIC,
+) -> DataFrame:
+    """Rewrite a schemaless JSON topic as framed Avro, so that the ordinary ingest can read it."""
+    work = Workspace(spark, data_dir, warehouse)
     encoding = Encoding.of(work.registry(), MAIN_TOPIC)
-    store = work.store("messages")
-    legacy = work.messages().read(LEGACY_TOPIC)
-    convert_json_messages(legacy, encoding, store, work.table("invalid"))
+    store = work.new_store("converted_messages")
+    legacy = work.messages().read(topic)
+    copying.convert_json_messages(legacy, encoding, store, work.table("invalid"))
     return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
 
 
@@ -99,11 +152,24 @@ def archive_raw_topics(
     )
 
 
-def export_topic_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the readable signups as JSON lines, for readers that do not know Avro."""
+def export_topic_json(
+    spark: SparkSession, data_dir: str, *, topic: str = SIGNUP_TOPIC, path: str | None = None
+) -> DataFrame:
+    """Export a topic's readable messages as JSON lines, for readers that do not know Avro."""
     inputs = Inputs(spark, data_dir)
-    signups = inputs.messages().read(SIGNUP_TOPIC)
-    path = scratch_path(spark, "export")
-    export = export_json_lines(signups, inputs.registry(), SIGNUP_FIELDS, path)
+    messages = inputs.messages().read(topic)
+    path = path or scratch_path(spark, "export")
+    export = export_json_lines(messages, inputs.registry(), SIGNUP_FIELDS, path)
     _log.info("exported to %s, skipping %d unreadable messages", path, export.skipped)
     return export.lines
+
+
+def _receipts(published: DataFrame) -> DataFrame:
+    return published.selectExpr(
+        "request_id",
+        "topic",
+        "key_generated",
+        "hex(key) AS key_hex",
+        "if(key_generated, NULL, hex(key)) AS given_key_hex",
+        "hex(value) AS value_hex",
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from topicmill.errors import TopicmillError
 from topicmill.model import DEFAULT_TABLE
 from topicmill.sources.inputs import Inputs
 from topicmill.sources.messages import MessageFolder
@@ -22,6 +23,13 @@ class Workspace(Inputs):
     def store(self, name: str, extra_columns: str | None = None) -> MessageFolder:
         return MessageFolder(self.spark, self.warehouse.path(name), extra_columns)
 
+    def new_store(self, name: str) -> MessageFolder:
+        """A store for a copy of messages, which a second run must not fill a second time."""
+        store = self.store(name)
+        if store.folder.names():
+            raise TopicmillError(f"{store.folder.path} already holds messages")
+        return store
+
     def user_table(self) -> Table:
         """The user table. If nothing was ever written to it, it first gets the input users."""
         table = self.table().ensure()

@@ -64,6 +64,10 @@ class Registry:
         """A version of a topic's value schema, by default the latest."""
         return self._find(topic + _VALUE_SUFFIX, version)
 
+    def oldest_value(self, topic: str) -> SchemaVersion:
+        """The lowest version of a topic's value schema."""
+        return min([self.value(topic), *self.value_versions(topic)])
+
     def key(self, topic: str, version: int | None = None) -> SchemaVersion:
         """A version of a topic's key schema, by default the latest."""
         return self._find(topic + _KEY_SUFFIX, version)
