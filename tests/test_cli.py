@@ -63,6 +63,25 @@ def test_the_streaming_variants_of_publish_and_ingest(spark, tmp_path, capsys, k
     assert bag(spark.table("variants.a_log").select("rows_written")) == {(1,): 1}
 
 
+def test_a_downstream_job_gets_what_was_appended(spark, tmp_path, keep_session):
+    write_tables(tmp_path, send_requests=REQUESTS)
+    lake = ["--warehouse", f"{tmp_path}/lake", "--database", "downstream"]
+    schemas = [*lake, "--schemas", f"{tmp_path}/schema_versions.parquet"]
+    requests = f"{tmp_path}/send_requests.parquet"
+    store = f"{tmp_path}/messages"
+    always = ["--start", "2000-01-01", "--end", "2999-01-01"]
+    for command in (
+        ["create-table", *lake],
+        ["publish-per-topic", *schemas, "--requests", requests, "--store", store],
+        ["ingest", *schemas, "--source", store],
+        ["appended", *lake, *always, "--output", f"{tmp_path}/appended"],
+        ["files", *lake, "--output", f"{tmp_path}/files"],
+    ):
+        assert main(command) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/appended")) == {ANN: 1}
+    assert bag(spark.read.parquet(f"{tmp_path}/files").select("record_count")) == {(1,): 1}
+
+
 def test_ready_made_jobs_are_listed_and_run(sample_dir, capsys, keep_session):
     assert main(["jobs"]) == 0 and "consumer_lag" in capsys.readouterr().out
     assert main(["run", "preview", sample_dir]) == 0 and "firstName" in capsys.readouterr().out

@@ -11,7 +11,7 @@ from tests.builders import ANN, BO, CY, NEW_YEAR, NOBODY, bag, frame_of, local_p
 from tests.failures import Crash, crashing
 from topicmill.model import TARGET_FILE_BYTES
 from topicmill.operators.compaction import Compaction, cluster_by, compact, plan_file_groups
-from topicmill.operators.storage_reports import removable_files
+from topicmill.operators.table_history import removable_files
 from topicmill.plans import storage, tables
 from topicmill.sources.inputs import DATA_FILE_SCHEMA, Inputs
 
@@ -167,6 +167,14 @@ def test_the_compaction_job(spark, awkward_dir):
     assert report.text_bytes == sum(len((text or "").encode()) for r in stored for text in r[:3])
 
 
+def test_the_compaction_job_imports_nothing_into_a_table_in_use(spark, warehouse, awkward_dir):
+    table = warehouse.table().create()
+    for user in (ANN, BO):
+        table.append(frame_of(spark, [user]))
+    (report,) = tables.compact_table(spark, awkward_dir, warehouse=warehouse).collect()
+    assert (report.files_before, report.files_after, report.row_count) == (2, 1, 2)
+
+
 def test_the_clustering_job(spark, awkward_dir):
     clustered = tables.cluster_table_by_email(spark, awkward_dir)
     assert bag(clustered.drop("file_no")) == bag(Inputs(spark, awkward_dir).users())

@@ -1,0 +1,56 @@
+import time
+from datetime import UTC, datetime
+
+import pytest
+
+from tests.builders import ANN, BO, CY, NEW_YEAR, bag, frame_of, local_path
+from topicmill.errors import TopicmillError
+from topicmill.operators.compaction import compact
+from topicmill.operators.storage_reports import small_file_status
+from topicmill.operators.table_history import appended_between, file_history
+
+
+def _append(table, *users):
+    """Appends one file and returns a time that lies clearly between this write and the next."""
+    table.append(frame_of(table.spark, users).coalesce(1))
+    time.sleep(0.05)
+    return datetime.now(UTC)
+
+
+def test_adjoining_reads_give_each_row_once_despite_a_compaction(warehouse):
+    table = warehouse.table().create()
+    first = _append(table, ANN, ANN)
+    second = _append(table, BO)
+    compact(table)
+    third = _append(table, CY)
+    assert bag(appended_between(table, NEW_YEAR, first)) == {ANN: 2}
+    assert bag(appended_between(table, first, third)) == {BO: 1, CY: 1}
+    assert bag(appended_between(table, second, second)) == {}
+
+
+def test_reading_appends_whose_files_were_removed_is_refused(warehouse):
+    table = warehouse.table().create()
+    first = _append(table, ANN)
+    (replaced,) = table.read().inputFiles()
+    second = _append(table, BO)
+    compact(table)
+    local_path(replaced).unlink()
+    with pytest.raises(TopicmillError, match="removed"):
+        appended_between(table, NEW_YEAR, second)
+    assert bag(appended_between(table, first, second)) == {BO: 1}
+
+
+def test_a_tables_own_files_feed_the_storage_reports(spark, warehouse):
+    table = warehouse.table().create()
+    assert file_history(table).isEmpty()
+    _append(table, ANN, ANN)
+    _append(table, BO)
+    compact(table)
+    _append(table)
+    table.write_load(frame_of(spark, [CY]))
+
+    history = file_history(table)
+    states = history.selectExpr("record_count", "replaced_at >= added_at")
+    assert bag(states) == {(2, True): 1, (1, True): 1, (3, None): 1, (0, None): 1}
+    status = small_file_status(history).select("table_name", "live_files", "records", "empty_files")
+    assert bag(status) == {(table.name, 2, 3, 1): 1}

@@ -21,8 +21,8 @@ from topicmill.model import (
 from topicmill.operators.compaction import compact
 from topicmill.operators.dead_letters import retry
 from topicmill.operators.json_files import load_json_lines
-from topicmill.operators.publishing import Encoding, publish_requests
-from topicmill.operators.storage_reports import removable_files
+from topicmill.operators.publishing import Encoding, publish_per_topic, publish_requests
+from topicmill.operators.table_history import appended_between, file_history, removable_files
 from topicmill.plans import decoding, publishing, storage, tables, topics, users
 from topicmill.plans import ingest as ingest_plans
 from topicmill.session import build_session
@@ -63,6 +63,8 @@ _OPTIONS = {
     "--into": {"dest": "warehouse", "help": "a lasting warehouse, for jobs that take one"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a job setting"},
     "--days": {"type": float, "default": 3, "help": "how long a file must have been unused"},
+    "--start": {"required": True, "help": "an ISO time, inclusive; UTC unless it has an offset"},
+    "--end": {"required": True, "help": "an ISO time, exclusive"},
     "statement": {},
     "job": {"help": "see the jobs command"},
     "data_dir": {"help": "the folder of input tables"},
@@ -106,6 +108,13 @@ def _publish(args: argparse.Namespace) -> None:
     publish_requests(requests, encoding, _store(args.store), quarantine)
 
 
+def _publish_per_topic(args: argparse.Namespace) -> None:
+    """Like publish, but each request under the latest schemas of the topic that it names."""
+    requests = build_session().read.schema(REQUEST_SCHEMA).parquet(args.requests)
+    quarantine = _warehouse(args).table("rejected_requests")
+    publish_per_topic(requests, _registry(args), _store(args.store), quarantine)
+
+
 def _publish_stream(args: argparse.Namespace) -> None:
     """Publish the requests that are new in a folder, each once; bad ones stay in the outbox."""
     encoding = Encoding.of(_registry(args), args.topic, value_version=args.schema_version)
@@ -165,6 +174,16 @@ def _compact(args: argparse.Namespace) -> None:
         print(compact(table, *limits))
 
 
+def _appended(args: argparse.Namespace) -> None:
+    """Give the rows appended to a table between two times, whatever was compacted since."""
+    _deliver(appended_between(_table(args), _time(args.start), _time(args.end)), args.output)
+
+
+def _files(args: argparse.Namespace) -> None:
+    """List a table's data files, in the form of the storage reports' data_files table."""
+    _deliver(file_history(_table(args)), args.output)
+
+
 def _removable(args: argparse.Namespace) -> None:
     """List a table's replaced and abandoned data files. Removes nothing."""
     _deliver(removable_files(_table(args), timedelta(days=args.days)), args.output)
@@ -202,11 +221,13 @@ def _jobs(args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     table = (*_IN_WAREHOUSE, "--table")
     from_topic = ("--source", "--schemas", "--topic", "--every")
-    to_store = ("--requests", "--store", "--schemas", "--topic", "--schema-version")
+    to_store = (*_IN_WAREHOUSE, "--requests", "--store", "--schemas")
+    one_schema = ("--topic", "--schema-version")
     commands = {
         "create-table": (_create_table, (*table, "--provider")),
-        "publish": (_publish, (*_IN_WAREHOUSE, *to_store)),
-        "publish-stream": (_publish_stream, (*_IN_WAREHOUSE, *to_store, "--every")),
+        "publish": (_publish, (*to_store, *one_schema)),
+        "publish-per-topic": (_publish_per_topic, to_store),
+        "publish-stream": (_publish_stream, (*to_store, *one_schema, "--every")),
         "ingest": (_ingest, (*table, *from_topic, "--provider", "--merge-schema", "--strict")),
         "ingest-logged": (_ingest_logged, (*table, *from_topic)),
         "ingest-readable": (_ingest_readable, (*table, *from_topic, "--merge-schema")),
@@ -214,6 +235,8 @@ def _parser() -> argparse.ArgumentParser:
         "consume": (_consume, (*_IN_WAREHOUSE, *from_topic, "--group", "--lines")),
         "load-json": (_load_json, (*table, "--lines")),
         "compact": (_compact, (*table, "--provider", "--target-bytes", "--min-input-files")),
+        "appended": (_appended, (*table, "--start", "--end", "--output")),
+        "files": (_files, (*table, "--output")),
         "removable": (_removable, (*table, "--days", "--output")),
         "sql": (_sql, (*_IN_WAREHOUSE, "--output", "statement")),
         "run": (_run, ("--into", *_IN_WAREHOUSE[1:], "--set", "--output", "job", "data_dir")),
@@ -256,13 +279,18 @@ def _store(address: str) -> MessageStore:
 
 
 def _parse_like(default: object, text: str) -> object:
-    """A setting as the type of its default. Times without an offset are in UTC."""
+    """A setting as the type of its default."""
     if isinstance(default, datetime):
-        time = datetime.fromisoformat(text)
-        return time if time.tzinfo else time.replace(tzinfo=UTC)
+        return _time(text)
     return int(text) if isinstance(default, int) else text
 
 
+def _time(text: str) -> datetime:
+    """An ISO time, which is in UTC unless it has an offset."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

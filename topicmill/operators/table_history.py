@@ -1,0 +1,78 @@
+"""What was written to one of the library's own tables, and when. Nothing here changes a table."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicmill.errors import TopicmillError
+from topicmill.sources.table import Table
+
+
+def file_history(table: Table) -> DataFrame:
+    """The table's committed files that are still stored, as the storage reports take them.
+
+    Rows are counted without reading any column.
+    """
+    reader = table.spark.read.schema(table.schema)
+    stored = reader.parquet(table.data_path, recursiveFileLookup=True)
+    # Spark gives the files of every write names of their own.
+    counts = stored.groupBy(F.col("_metadata.file_name").alias("file_name")).count()
+    committed = _dated_files(table).where("added_at IS NOT NULL")
+    named = committed.withColumn("file_name", F.substring_index("file_path", "/", -1))
+    return named.join(counts, "file_name", "left").select(
+        "file_path",
+        F.lit(table.name).alias("table_name"),
+        "file_size_bytes",
+        F.zeroifnull("count").alias("record_count"),
+        "added_at",
+        "replaced_at",
+    )
+
+
+def removable_files(table: Table, older_than: timedelta = timedelta(days=3)) -> DataFrame:
+    """The data files that no reader has needed for a while, and why.
+
+    They were ``replaced`` by a rewrite, or belong to a write that was ``never_committed``. Keep
+    ``older_than`` above the longest query, the longest write and the lag of incremental readers.
+    """
+    cutoff = datetime.now(UTC) - older_than
+    reason = F.coalesce(
+        F.when(F.col("replaced_at") < cutoff, "replaced"),
+        F.when(F.isnull("added_at") & (F.col("modified_at") < cutoff), "never_committed"),
+    )
+    judged = _dated_files(table).select("file_path", "file_size_bytes", reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
+
+
+def appended_between(table: Table, start: datetime, end: datetime) -> DataFrame:
+    """The rows appended from ``start`` until just before ``end``, as they were written.
+
+    Only those appends' files are read. Rewrites are not appends, so a compaction hands no row to a
+    downstream job twice, and a later cleanup does not show either. Let ``end`` lie a little in the
+    past, as an append becomes visible just after its time is taken.
+    """
+    in_time = (F.col("noted_at") >= start) & (F.col("noted_at") < end)
+    appends = table.committed_loads().where((F.col("version") == 0) & in_time)
+    loads = [row.load for row in appends.select("load").collect()]
+    if not loads:
+        return table.snapshot().only([]).rows()
+    present = table.list_files(loads).groupBy("load").count()
+    if not appends.join(present, "load", "left").where("zeroifnull(count) < files").isEmpty():
+        raise TopicmillError(f"files appended to {table.name} since {start} have been removed")
+    return table.spark.read.schema(table.schema).parquet(*map(table.load_path, loads))
+
+
+def _dated_files(table: Table) -> DataFrame:
+    """Every stored file with ``added_at``, null if it was never committed, and ``replaced_at``."""
+    files = table.list_files()
+    added = table.committed_loads().selectExpr("load", "noted_at AS added_at")
+    # Each rewrite repeats the earlier ones' replacements, so the first mention is the true time.
+    replaced = table.replacements().groupBy("load", "below_bytes").agg(F.expr("min(noted_at) at"))
+    applies = F.isnull("below_bytes") | (F.col("file_size_bytes") < F.col("below_bytes"))
+    return (
+        files.join(added, "load", "left")
+        .join(replaced, "load", "left")
+        .groupBy(*files.columns, "added_at")
+        .agg(F.min(F.when(applies, F.col("at"))).alias("replaced_at"))
+    )

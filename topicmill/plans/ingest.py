@@ -6,7 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.model import DEFAULT_GROUP, MAIN_TOPIC, SIGNUP_TOPIC, USER_FIELDS, USER_SCHEMA
+from topicmill.model import (
+    DEFAULT_GROUP,
+    DEFAULT_TABLE,
+    MAIN_TOPIC,
+    SIGNUP_TOPIC,
+    USER_FIELDS,
+    USER_SCHEMA,
+)
 from topicmill.operators.compaction import compact
 from topicmill.operators.dead_letters import destinations
 from topicmill.operators.publishing import Encoding, publish_requests
@@ -32,12 +39,17 @@ LOCATED_USERS = f"partition INT, offset BIGINT, {USER_SCHEMA}"
 
 
 def ingest_topic(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    topic: str = MAIN_TOPIC,
+    table_name: str = DEFAULT_TABLE,
 ) -> DataFrame:
-    """The main job: one user row per message of the main topic, under its latest schema."""
+    """The main job: one user row per message of a topic, under its latest schema."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table().ensure()
-    ingest(work.messages(), MAIN_TOPIC, work.registry(), table).awaitTermination()
+    table = work.table(table_name).ensure()
+    ingest(work.messages(), topic, work.registry(), table).awaitTermination()
     return table.read()
 
 
@@ -87,14 +99,18 @@ def merge_schema_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_with_dead_letters(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    topic: str = MAIN_TOPIC,
 ) -> DataFrame:
-    """Ingest the main topic without all-null rows, and show where each message ended up."""
+    """Ingest a topic without all-null rows, and show where each message ended up."""
     work = Workspace(spark, data_dir, warehouse)
     table = work.table("readable_users").ensure(LOCATED_USERS)
     letters = work.table("dead_letters")
     ingest_readable(
-        work.messages(), MAIN_TOPIC, work.registry(), table, dead_letters=letters
+        work.messages(), topic, work.registry(), table, dead_letters=letters
     ).awaitTermination()
     return destinations(table, letters)
 
@@ -126,25 +142,30 @@ def backfill_then_stream(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
+    topic: str = MAIN_TOPIC,
     handover_time: datetime = HANDOVER_TIME,
 ) -> DataFrame:
-    """Load the main topic's history as a batch and stream the rest, with no gap or overlap."""
+    """Load a topic's history as a batch and stream the rest, with no gap or overlap."""
     work = Workspace(spark, data_dir, warehouse)
     table = work.table("backfilled_users").ensure(f"{LOCATED_USERS}, loaded_by STRING")
     handover = work.table("handover_offsets")
     backfill_and_follow(
-        work.messages(), MAIN_TOPIC, work.registry(), table, handover, handover_time
+        work.messages(), topic, work.registry(), table, handover, handover_time
     ).awaitTermination()
     return table.read()
 
 
 def stream_dedup_ingest(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    topic: str = MAIN_TOPIC,
 ) -> DataFrame:
-    """Ingest the main topic without the copies left by retries; deliberate repeats stay."""
+    """Ingest a topic without the copies left by retries; deliberate repeats stay."""
     work = Workspace(spark, data_dir, warehouse)
     table = work.table("distinct_sends")
-    ingest_sends_once(work.messages(), MAIN_TOPIC, work.registry(), table).awaitTermination()
+    ingest_sends_once(work.messages(), topic, work.registry(), table).awaitTermination()
     return table.read()
 
 
@@ -153,14 +174,16 @@ def group_consume(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
+    topic: str = MAIN_TOPIC,
     group: str = DEFAULT_GROUP,
 ) -> DataFrame:
-    """The messages that a consumer group gets when it resumes the main topic."""
+    """The messages that a consumer group gets when it resumes a topic."""
     work = Workspace(spark, data_dir, warehouse)
-    handled = work.table(f"handled_by_{name_part(group)}").ensure(DELIVERED_SCHEMA)
+    name = f"handled_by_{name_part(group)}_in_{name_part(topic)}"
+    handled = work.table(name).ensure(DELIVERED_SCHEMA)
     consume(
         work.messages(),
-        MAIN_TOPIC,
+        topic,
         work.registry(),
         work.warehouse,
         lambda batch: handled.append(batch.rows, batch.name),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmill.errors import TableExists
 from topicmill.functions.columns import byte_count
-from topicmill.model import MAIN_TOPIC, MESSAGE_ID, USER_FIELDS
+from topicmill.model import MAIN_TOPIC, MESSAGE_ID, TARGET_FILE_BYTES, USER_FIELDS
 from topicmill.operators import cleanup, compaction
 from topicmill.operators.decoding import decode_per_topic
 from topicmill.plans.workspace import Workspace
@@ -53,12 +53,23 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return committed
 
 
-def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the user table with its many small files, compact it, and report on files and rows."""
-    work = Workspace(spark, data_dir)
-    table = work.table().create()
-    compaction.append_keeping_files(table, work.users_with_files(), "data_file")
-    report = compaction.compact(table)
+def compact_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    min_input_files: int = 2,
+) -> DataFrame:
+    """Compact the user table, and report on its files and rows.
+
+    If nothing was ever written to it, it first gets the input users, in the files that they had.
+    """
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.table().ensure()
+    if not table.snapshot().loads:
+        compaction.append_keeping_files(table, work.users_with_files(), "data_file")
+    report = compaction.compact(table, target_bytes, min_input_files)
     records = table.read().groupBy(*USER_FIELDS).count()
     return records.agg(
         *[F.lit(number).cast("bigint").alias(name) for name, number in report._asdict().items()],

@@ -33,7 +33,7 @@ LOAD = "_load"
 # Replaced loads stay in the catalog this long, for queries that were planned before the rewrite.
 READER_GRACE = timedelta(days=1)
 _NOTE = (
-    "load STRING, rewrite_load STRING, version INT, "
+    "load STRING, files BIGINT, rewrite_load STRING, version INT, "
     "replaced_at MAP<STRING, DOUBLE>, replaced_below_bytes MAP<STRING, BIGINT>"
 )
 
@@ -137,7 +137,8 @@ class Table:
         name = once_as or f"append-{uuid.uuid4().hex}"
         if not self.has_append(name):
             load = self.write_load(rows)
-            if self.folder.write_once(_append_file(name), {"load": load}):
+            note = {"load": load, "files": self.count_files(load)}
+            if self.folder.write_once(_append_file(name), note):
                 self._register({load: 0})
                 return True
         # The earlier attempt may have died between noting the append and telling the catalog.
@@ -224,7 +225,7 @@ class Table:
         The catalog misses a write if its process died before telling it, or has its own catalog.
         """
         registered = set(self._registered())
-        committed = self.committed_loads()
+        committed = self.committed_loads().select("load", "version")
         replaced = self.replacements().where("below_bytes IS NULL")
         live = dict(committed.join(replaced, "load", "anti").collect())
         self._register({load: live[load] for load in live.keys() - registered})
@@ -233,21 +234,22 @@ class Table:
             self._unregister({row.load for row in stale.collect()})
 
     def committed_loads(self) -> DataFrame:
-        """Every ``load`` that was ever part of the table, with the first ``version`` to show it."""
+        """Every ``load`` that was ever part of the table, and when it was ``noted_at``.
+
+        ``version`` is the first to show it. Appends have version 0 and their number of ``files``.
+        """
         columns = ("nvl(load, rewrite_load) AS load", "nvl(version, 0) AS version")
-        return self._notes().selectExpr(*columns).dropna()
+        return self._notes().selectExpr(*columns, "files", "noted_at").where("load IS NOT NULL")
 
     def replacements(self) -> DataFrame:
         """Rows that say: by ``noted_at``, a ``load`` was replaced, wholly or ``below_bytes``."""
         limits = "map_concat(transform_values(replaced_at, (k, v) -> NULL), replaced_below_bytes)"
-        return self._notes().selectExpr(
-            f"explode({limits}) AS (load, below_bytes)",
-            "_metadata.file_modification_time AS noted_at",
-        )
+        return self._notes().selectExpr(f"explode({limits}) AS (load, below_bytes)", "noted_at")
 
     def _notes(self) -> DataFrame:
         folders = f"{self.folder.path}/{{appends,versions}}"
-        return self.spark.read.json(folders, _NOTE, mode="FAILFAST")
+        notes = self.spark.read.json(folders, _NOTE, mode="FAILFAST")
+        return notes.selectExpr("*", "_metadata.file_modification_time AS noted_at")
 
     def _newest(self) -> Definition:
         count = bisect_left(range(2**31), True, key=lambda n: not self._has_version(n))
