@@ -260,6 +260,7 @@ def test_kafka_is_read_from_the_earliest_offset_unless_told_otherwise(spark):
         "kafka.bootstrap.servers": "broker.test:9092",
         "subscribe": "a,b",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": 5_000_000,
     }
     options = KafkaCluster(spark, "broker.test:9092", {"startingOffsets": "latest"}).read_options()
     assert options["startingOffsets"] == "latest" and "subscribePattern" in options

@@ -8,10 +8,11 @@ from tests.builders import bag, frame_of
 from topicmill.cli import ready_made_jobs
 from topicmill.functions.avro import avro_decode
 from topicmill.functions.avro_schema import AvroSchema, Field
-from topicmill.functions.columns import DAY, HOUR, micros
+from topicmill.functions.columns import DAY, HOUR, address, micros
 from topicmill.model import MAIN_TOPIC
 from topicmill.operators.copying import reencode_latest
 from topicmill.operators.decoding import addressed_records
+from topicmill.operators.joins import sharing_keys
 from topicmill.operators.publishing import Encoding, prepare_per_topic, prepare_requests
 from topicmill.operators.validation import accepted, validate
 from topicmill.sources.inputs import Inputs
@@ -86,3 +87,14 @@ def test_stream_state_is_read_only_around_the_times_of_a_batch(spark, warehouse,
     nearby = state.snapshot().rows().where(overlaps(time_spans(batch, "at", HOUR), "at", "at"))
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(at," in plan_of(nearby)
     assert bag(nearby) == {(3 * day,): 1, (90 * day,): 1}
+
+
+def test_a_small_batch_narrows_the_stored_rows_before_they_are_shuffled(
+    spark, awkward_dir, plan_of
+):
+    known = Inputs(spark, awkward_dir).users().select(address().alias("address")).distinct()
+    batch = frame_of(spark, [("probe@watch.test",), ("new@x.test",)], "address STRING")
+    narrowed = sharing_keys(known, batch, ["address"])
+    plan = plan_of(narrowed)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert bag(narrowed) == {("probe@watch.test",): 1}

@@ -2,8 +2,9 @@ from unittest import mock
 
 import pytest
 
+from tests.builders import local_path
 from topicmill.errors import TopicmillError
-from topicmill.sources.scratch import materialize, shared_folder
+from topicmill.sources.scratch import materialize, shared_folder, temporary_results
 
 
 def _session(master, checkpoint_dir=None):
@@ -24,3 +25,14 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_intermediate_results_are_written_to_the_shared_folder(spark):
     files = materialize(spark.range(10)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
+
+
+def test_only_temporary_results_are_removed(spark):
+    before = materialize(spark.range(3))
+    with temporary_results(spark):
+        temporary = materialize(spark.range(4))
+        files = temporary.inputFiles()
+        assert temporary.count() == 4
+    after = materialize(spark.range(5))
+    assert files and not any(local_path(path).exists() for path in files)
+    assert (before.count(), after.count()) == (3, 5)

@@ -18,7 +18,7 @@ def link_identities(records: DataFrame) -> DataFrame:
     The addresses of a key are each linked to the smallest of them, never to each other, so a key
     with a million addresses makes a million links. Unlinked addresses skip the graph altogether.
     """
-    sightings = materialize(records.select("key", "address"))
+    sightings = materialize(records.select("key", "address").distinct())
     per_key = sightings.groupBy("key").agg(
         F.min("address").alias("smallest"), F.max("address").alias("greatest")
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -22,11 +22,25 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger one is joined by shuffle. As it is then a plain table, Spark's adaptive execution can
     split the partitions of hot keys, which it cannot do beside a fresh aggregate.
     """
-    texts = [c.name for c in lookup.schema if isinstance(c.dataType, StringType | BinaryType)]
-    row_bytes = sum(map(byte_count, texts), F.lit(_BYTES_PER_VALUE * len(lookup.columns)))
     measured = Observation()
-    written = materialize(lookup.observe(measured, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(written) if (measured.get["bytes"] or 0) <= BROADCAST_BYTES else written
+    written = materialize(lookup.observe(measured, _total_bytes(lookup).alias("bytes")))
+    return F.broadcast(written) if measured.get["bytes"] <= BROADCAST_BYTES else written
+
+
+def broadcast_stored_if_small(lookup: DataFrame) -> DataFrame:
+    """The same for a lookup that is already stored and no longer changes. It is not copied."""
+    (size,) = lookup.agg(_total_bytes(lookup)).first()
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+
+
+def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys occur in a batch.
+
+    While batches are small, this filters the stored rows as they are read, so what a batch
+    shuffles depends on its own size and not on the table's.
+    """
+    wanted = broadcast_if_small(batch.select(*keys).distinct())
+    return stored.join(wanted, list(keys), "semi")
 
 
 def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -35,3 +49,9 @@ def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Da
     right = others.alias("other")
     same = [F.col(f"kept.{name}").eqNullSafe(F.col(f"other.{name}")) for name in on]
     return left.join(right, reduce(and_, same), "anti")
+
+
+def _total_bytes(lookup: DataFrame) -> Column:
+    texts = [c.name for c in lookup.schema if isinstance(c.dataType, StringType | BinaryType)]
+    row_bytes = sum(map(byte_count, texts), F.lit(_BYTES_PER_VALUE * len(lookup.columns)))
+    return F.zeroifnull(F.sum(row_bytes))

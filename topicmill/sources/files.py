@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,15 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._child(name))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a new subfolder under a random name, which is removed again on leaving."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
+
     def names(self, name: str = "") -> list[str]:
         """The visible entries of a subfolder, sorted; none if it is missing."""
         if not self.exists(name):

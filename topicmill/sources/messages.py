@@ -15,6 +15,8 @@ from topicmill.sources.files import Folder
 # Where Spark's streaming file sink lists its files; readers then ignore all others.
 _SINK_LOG = "_spark_metadata"
 _BYTES_PER_BATCH = 2**40
+# Without a limit, the connector gives each partition one task, however much of the topic it holds.
+_KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": 5_000_000}
 
 
 class MessageStore(ABC):
@@ -94,7 +96,7 @@ class KafkaCluster(MessageStore):
     def read_options(self, *topics: str) -> dict[str, object]:
         """The connector options for reading these topics; by default all but Kafka's own."""
         wanted = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "[^_].*"}
-        return {"startingOffsets": "earliest", **wanted, **self._options}
+        return {**_KAFKA_DEFAULTS, **wanted, **self._options}
 
     def read(self, *topics: str) -> DataFrame:
         return self.spark.read.format("kafka").options(**self.read_options(*topics)).load()

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from topicmill.errors import TopicmillError
+from topicmill.sources.files import Folder
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/topicmill/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -34,11 +38,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Besides cutting the lineage, this tells Spark their true size when it plans later joins.
     """
-    path = scratch_path(df.sparkSession, "rows")
+    folder = _temporary_folder.get() or _own_folder(df.sparkSession)
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove what ``materialize`` wrote meanwhile. Nothing may read it afterwards."""
+    with Folder(spark, _own_folder(spark)).temporary_subfolder() as folder:
+        before = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(before)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few known rows, such as counts or schema numbers, without starting a Python worker."""
     structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
@@ -54,6 +70,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/topicmill"
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="topicmill-")

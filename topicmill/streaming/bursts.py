@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.functions.columns import byte_count, micros, time_slot
+from topicmill.operators.joins import sharing_keys
 from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
 from topicmill.streaming.runner import Batch
@@ -55,7 +56,7 @@ def track_bursts(messages: DataFrame, table: Table, every: str | None = None) ->
             return _signed(_join_up(slots), 1)
         spans = time_spans(batch.rows, "first_us", MAX_PAUSE)
         nearby = stored.rows().where(overlaps(spans, "first_us", "last_us"))
-        replaced = BURSTS.merge(nearby.join(slots, _SENDER, "semi")).drop("sign")
+        replaced = BURSTS.merge(sharing_keys(nearby, batch.rows, _SENDER)).drop("sign")
         created = _join_up(slots.unionByName(replaced))
         return _signed(created, 1).unionByName(_signed(replaced, -1))
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicmill.model import COMMIT_SCHEMA, DEFAULT_GROUP, MESSAGE_ID, PARTITION, USER_SCHEMA
 from topicmill.operators.consumers import latest_positions
 from topicmill.operators.decoding import decode_by_id, decode_keys
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import broadcast_stored_if_small
 from topicmill.operators.partitions import end_offsets, from_offsets
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
@@ -57,7 +57,7 @@ def consume(
     if commits.has_append(_START):
         saved = commits.appended_as(_START).rows()
         starts = saved.selectExpr(*PARTITION, "committed_offset AS start_offset")
-        messages = from_offsets(messages, broadcast_if_small(starts))
+        messages = from_offsets(messages, broadcast_stored_if_small(starts))
 
     def handle_then_commit(batch: Batch) -> None:
         if not commits.has_append(batch.name):

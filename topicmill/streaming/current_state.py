@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from topicmill.functions.columns import address
 from topicmill.model import EVENT_ORDER, USER_SCHEMA
 from topicmill.operators.decoding import addressed_records, decode_by_id
+from topicmill.operators.joins import sharing_keys
 from topicmill.sources.registry import Registry
+from topicmill.sources.scratch import materialize
 from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
 from topicmill.streaming.runner import Batch
@@ -106,7 +108,8 @@ def track_new_users(
     )
 
     def unknown(batch: Batch) -> DataFrame:
+        seen = materialize(NEW_USERS.merge(batch.rows))
         known = read_known().select(address().alias("address")).distinct()
-        return NEW_USERS.merge(batch.rows).join(known, "address", "anti")
+        return seen.join(sharing_keys(known, seen, ["address"]), "address", "anti")
 
     return stream_merge(sightings, table, NEW_USERS, unknown, every)

@@ -1,14 +1,16 @@
 """An ingest that drops the copies which producer retries leave."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.model import USER_SCHEMA
 from topicmill.operators.compaction import compact
-from topicmill.operators.joins import without_matches
+from topicmill.operators.joins import sharing_keys, without_matches
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
-from topicmill.sources.table import Table
+from topicmill.sources.scratch import temporary_results
+from topicmill.sources.table import Snapshot, Table
 from topicmill.streaming.ingest import ingest_rows
 from topicmill.streaming.runner import Batch, stream_batches, stream_for
 from topicmill.streaming.spans import overlaps, time_spans
@@ -35,15 +37,21 @@ def ingest_sends_once(
     table.ensure(_STORED, _SHOWN)
 
     def append_unseen(batch: Batch) -> None:
-        digest = F.substring(F.unhex(F.sha2("value", 256)), 1, _DIGEST_BYTES)
-        sends = batch.rows.distinct().withColumn("value_digest", digest)
-        stored = table.snapshot()
-        if stored.loads:
-            in_span = overlaps(time_spans(batch.rows, "sent_us"), "sent_us", "sent_us")
-            sends = without_matches(sends, stored.rows().where(in_span), _SEND)
-        table.append(ingest_rows(sends, schema, table.schema), batch.name)
+        with temporary_results(table.spark):
+            sends = _unseen_sends(batch.rows, table.snapshot())
+            table.append(ingest_rows(sends, schema, table.schema), batch.name)
         batch.now_and_then(lambda: compact(table))
 
     messages = stream_for(table, source, topic)
     arrivals = messages.selectExpr("key", "value", "unix_micros(timestamp) AS sent_us")
     return stream_batches(arrivals, table, append_unseen, every)
+
+
+def _unseen_sends(arrivals: DataFrame, stored: Snapshot) -> DataFrame:
+    digest = F.substring(F.unhex(F.sha2("value", 256)), 1, _DIGEST_BYTES)
+    sends = arrivals.distinct().withColumn("value_digest", digest)
+    if not stored.loads:
+        return sends
+    in_span = overlaps(time_spans(arrivals, "sent_us"), "sent_us", "sent_us")
+    same_instant = sharing_keys(stored.rows().where(in_span), arrivals, ["sent_us"])
+    return without_matches(sends, same_instant, _SEND)

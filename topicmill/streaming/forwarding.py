@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.functions.columns import HOUR, micros
 from topicmill.operators.compaction import compact
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import sharing_keys
 from topicmill.operators.ordered import with_next_flagged
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.table import Table
@@ -67,8 +67,7 @@ def track_forwarding(
         if not earlier.loads:
             return first_followers(arrived)
         in_span = overlaps(time_spans(arrived, "sent_us", DEADLINE), "sent_us", "sent_us")
-        keys = broadcast_if_small(arrived.select("key").distinct())
-        nearby = earlier.rows().where(in_span).join(keys, "key", "semi")
+        nearby = sharing_keys(earlier.rows().where(in_span), arrived, ["key"])
         return first_followers(arrived.unionByName(nearby))
 
     return stream_merge(arrivals, table, MATCHES, changes, every)

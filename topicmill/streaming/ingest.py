@@ -13,7 +13,7 @@ from topicmill.functions.avro_schema import AvroSchema
 from topicmill.model import PARTITION
 from topicmill.operators.dead_letters import DEAD_LETTER_SCHEMA
 from topicmill.operators.decoding import decode_by_id, decode_fixed, decode_strictly, table_rows
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import broadcast_if_small, broadcast_stored_if_small
 from topicmill.operators.partitions import from_offsets, offsets_at_time
 from topicmill.operators.quarantine import set_aside
 from topicmill.sources.messages import MessageStore
@@ -131,7 +131,7 @@ def backfill_and_follow(
     arriving = stream_for(table, source, topic)
     proposed = offsets_at_time(source.read(topic), handover_time)
     handover.ensure(proposed.schema).append(proposed, once_as="handover")
-    starts = broadcast_if_small(handover.read())
+    starts = broadcast_stored_if_small(handover.read())
 
     placed = source.read(topic).join(starts, list(PARTITION))
     history = placed.where("offset < start_offset").withColumn("loaded_by", F.lit("backfill"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicmill.sources.scratch import temporary_results
 from topicmill.sources.table import Table
 from topicmill.streaming.runner import Batch, stream_batches
 
@@ -76,12 +77,13 @@ def stream_merge(
 ) -> StreamingQuery:
     """Merge each batch into the table exactly once.
 
-    ``changes`` turns a batch into one stored row per key. By default the stream has the stored
-    columns, and the rule merges each batch's rows.
+    ``changes`` reduces a batch to the rows to store. By default the stream has the stored columns,
+    and the rule merges each batch's rows.
     """
 
     def apply(batch: Batch) -> None:
-        table.append(changes(batch) if changes else rule.merge(batch.rows), batch.name)
+        with temporary_results(table.spark):
+            table.append(changes(batch) if changes else rule.merge(batch.rows), batch.name)
         batch.now_and_then(lambda: rule.fold(table))
 
     return stream_batches(stream, rule.prepare(table), apply, every, output_mode="update")

@@ -1,8 +1,8 @@
 """Windowed counts per topic, kept up to date in a table.
 
-Every message counts however late it is, so there is no watermark. Spark's state holds one small
-row per topic and window, which grows with time but not with traffic, and each batch writes only
-the windows that it changed.
+Every message counts however late it is, so no watermark could ever release a window from Spark's
+state store. Counts add up, though: each batch appends its own, and the table sums them. The stream
+then has no state to grow, or to save once per shuffle partition in every batch.
 """
 
 from pyspark.sql import DataFrame
@@ -16,26 +16,25 @@ from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
 from topicmill.streaming.runner import Batch
 
-_TOTALS = ("messages", "null_values", "value_bytes", "max_value_bytes")
-
-# Running totals only ever grow, so the greatest of each is the current one.
 THROUGHPUT = MergeRule(
-    stored="topic STRING, start TIMESTAMP, messages BIGINT, null_values BIGINT, "
+    stored="topic STRING, hour_start TIMESTAMP, messages BIGINT, null_values BIGINT, "
     "value_bytes BIGINT, max_value_bytes BIGINT",
-    keys=("topic", "start"),
-    merged_by=dict.fromkeys(_TOTALS, "max"),
-    shown=("topic", "start AS hour_start", *_TOTALS),
+    keys=("topic", "hour_start"),
+    merged_by={
+        "messages": "sum",
+        "null_values": "sum",
+        "value_bytes": "sum",
+        "max_value_bytes": "max",
+    },
+    shown=("*",),
 )
 
 ERROR_RATES = MergeRule(
-    stored="topic STRING, start TIMESTAMP, messages BIGINT, unreadable BIGINT",
-    keys=("topic", "start"),
-    merged_by={"messages": "max", "unreadable": "max"},
+    stored="topic STRING, window_start TIMESTAMP, messages BIGINT, unreadable BIGINT",
+    keys=("topic", "window_start"),
+    merged_by={"messages": "sum", "unreadable": "sum"},
     shown=(
-        "topic",
-        "start AS window_start",
-        "messages",
-        "unreadable",
+        "*",
         "unreadable / messages AS error_rate",
         "unreadable >= 3 AND unreadable * 5 >= messages AS alert",
     ),
@@ -44,13 +43,18 @@ ERROR_RATES = MergeRule(
 
 def track_throughput(messages: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Count each topic's messages and bytes per clock hour."""
-    hours = messages.groupBy("topic", F.window("timestamp", "1 hour")).agg(
-        F.count("*").alias("messages"),
-        F.count_if(F.isnull("value")).alias("null_values"),
-        F.sum(byte_count("value")).alias("value_bytes"),
-        F.max(byte_count("value")).alias("max_value_bytes"),
-    )
-    return _keep_windows(hours, table, THROUGHPUT, every)
+
+    def hourly(batch: Batch) -> DataFrame:
+        hour_start = F.window("timestamp", "1 hour")["start"].alias("hour_start")
+        return batch.rows.groupBy("topic", hour_start).agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.isnull("value")).alias("null_values"),
+            F.sum(byte_count("value")).alias("value_bytes"),
+            F.max(byte_count("value")).alias("max_value_bytes"),
+        )
+
+    needed = messages.select("topic", "timestamp", "value")
+    return stream_merge(needed, table, THROUGHPUT, hourly, every)
 
 
 def track_error_rates(
@@ -60,21 +64,16 @@ def track_error_rates(
 
     A window raises an alert if at least three of its values, and at least a fifth, are unreadable.
     """
-    decoded = decode_by_id(messages.where("value IS NOT NULL"), registry, fields=[])
-    windows = decoded.groupBy("topic", F.window("timestamp", "1 hour", "15 minutes")).agg(
-        F.count("*").alias("messages"), F.count_if(F.isnull("record")).alias("unreadable")
-    )
-    return _keep_windows(windows, table, ERROR_RATES, every)
 
+    def sliding(batch: Batch) -> DataFrame:
+        # Each quarter hour's totals go into four windows, rather than each of its messages.
+        quarter = F.window("timestamp", "15 minutes")["start"].alias("quarter")
+        quarters = batch.rows.groupBy("topic", quarter).agg(
+            F.count("*").alias("messages"), F.count_if("unreadable").alias("unreadable")
+        )
+        window_start = F.window("quarter", "1 hour", "15 minutes")["start"]
+        return quarters.withColumn("window_start", window_start).drop("quarter")
 
-def _keep_windows(
-    windows: DataFrame, table: Table, rule: MergeRule, every: str | None
-) -> StreamingQuery:
-    def changed_windows(batch: Batch) -> DataFrame:
-        if table.has_append(batch.name):
-            # The table skips a repeated batch, but Spark's state only advances if it is read.
-            batch.rows.write.format("noop").mode("append").save()
-        return batch.rows
-
-    totals = windows.withColumn("start", F.col("window.start")).drop("window")
-    return stream_merge(totals, table, rule, changed_windows, every)
+    decoded = decode_by_id(messages.where("value IS NOT NULL"), registry, fields=[])
+    judged = decoded.select("topic", "timestamp", F.isnull("record").alias("unreadable"))
+    return stream_merge(judged, table, ERROR_RATES, sliding, every)
