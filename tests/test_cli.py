@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from tests.builders import ANN, Feed, bag, message, write_tables
+from tests.builders import ANN, Feed, bag, message, value_of, write_tables
 from topicmill.cli import main
 from topicmill.model import MAIN_TOPIC, USER_FIELDS
 
@@ -63,6 +63,20 @@ def test_the_streaming_variants_of_publish_and_ingest(spark, tmp_path, capsys, k
     assert bag(spark.table("variants.a_log").select("rows_written")) == {(1,): 1}
 
 
+def test_json_lines_are_published_under_generated_keys(spark, tmp_path, keep_session):
+    write_tables(tmp_path)
+    good, bad = (request[-1] for request in REQUESTS)
+    (tmp_path / "users.jsonl").write_text(f"{good}\n\n{bad}\n{good}\n")
+    lake = ["--warehouse", f"{tmp_path}/lake", "--database", "from_lines"]
+    schemas = ["--schemas", f"{tmp_path}/schema_versions.parquet"]
+    files = ["--lines", f"{tmp_path}/users.jsonl", "--store", f"{tmp_path}/messages"]
+    assert main(["publish-lines", *lake, *schemas, *files]) == 0
+    sent = spark.read.parquet(f"{tmp_path}/messages")
+    assert bag(sent.select("topic", "value")) == {(MAIN_TOPIC, value_of(ANN)): 2}
+    assert len(bag(sent.select("key"))) == 2
+    assert bag(spark.table("from_lines.rejected_requests").select("record_value")) == {(bad,): 1}
+
+
 def test_a_downstream_job_gets_what_was_appended(spark, tmp_path, keep_session):
     write_tables(tmp_path, send_requests=REQUESTS)
     lake = ["--warehouse", f"{tmp_path}/lake", "--database", "downstream"]

@@ -5,6 +5,7 @@ import pytest
 from tests.builders import write_tables
 from tests.comparing import assert_same_result, run_sql
 from topicmill.cli import ready_made_jobs
+from topicmill.operators import joins
 from topicmill.plans.equivalent_sql import equivalent_sql, stated_jobs
 
 JOBS = ready_made_jobs()
@@ -16,7 +17,10 @@ def test_on_the_sample_tables(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize("job", stated_jobs())
-def test_on_awkward_tables_planned_as_if_they_were_large(spark, awkward_dir, configured, job):
+def test_on_awkward_tables_planned_as_if_they_were_large(
+    spark, awkward_dir, configured, monkeypatch, job
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     configured(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

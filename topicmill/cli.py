@@ -20,7 +20,7 @@ from topicmill.model import (
 )
 from topicmill.operators.compaction import compact
 from topicmill.operators.dead_letters import retry
-from topicmill.operators.json_files import load_json_lines
+from topicmill.operators.json_files import lines_as_requests, load_json_lines
 from topicmill.operators.publishing import Encoding, publish_per_topic, publish_requests
 from topicmill.operators.table_history import appended_between, file_history, removable_files
 from topicmill.plans import decoding, publishing, storage, tables, topics, users
@@ -29,7 +29,7 @@ from topicmill.session import build_session
 from topicmill.sources.files import Folder
 from topicmill.sources.messages import KafkaCluster, MessageFolder, MessageStore
 from topicmill.sources.provider_table import ProviderTable
-from topicmill.sources.registry import Registry
+from topicmill.sources.registry import CHANGE_LOG_TOPIC, Registry
 from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming.consuming import consume
@@ -40,13 +40,14 @@ from topicmill.streaming.runner import Batch
 
 _KAFKA = "kafka://"
 _STORE_HELP = f"a Parquet file or folder of messages, or {_KAFKA}host:port"
+_SCHEMAS_HELP = f"a Parquet table of schema versions, or the {_KAFKA}host:port behind a registry"
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder that holds the tables"},
     "--database": {"default": "default", "help": "the catalog database that names them"},
     "--checkpoints": {"help": "where streams keep their progress (default: in the warehouse)"},
     "--table": {"default": DEFAULT_TABLE},
     "--provider": {"help": "use a table of this format, such as iceberg; give its full name"},
-    "--schemas": {"required": True, "help": "Parquet table of registered schema versions"},
+    "--schemas": {"required": True, "help": _SCHEMAS_HELP},
     "--topic": {"default": MAIN_TOPIC},
     "--group": {"default": DEFAULT_GROUP},
     "--source": {"required": True, "help": _STORE_HELP},
@@ -102,26 +103,26 @@ def _create_table(args: argparse.Namespace) -> None:
 
 def _publish(args: argparse.Namespace) -> None:
     """Publish JSON requests under the schemas of --topic; bad ones go to rejected_requests."""
-    encoding = Encoding.of(_registry(args), args.topic, value_version=args.schema_version)
-    requests = build_session().read.schema(REQUEST_SCHEMA).parquet(args.requests)
-    quarantine = _warehouse(args).table("rejected_requests")
-    publish_requests(requests, encoding, _store(args.store), quarantine)
+    publish_requests(_requests(args), _encoding(args), _store(args.store), _quarantine(args))
+
+
+def _publish_lines(args: argparse.Namespace) -> None:
+    """Like publish, but send each line of JSON-lines files to --topic under a generated key."""
+    requests = lines_as_requests(build_session(), args.lines, args.topic)
+    publish_requests(requests, _encoding(args), _store(args.store), _quarantine(args))
 
 
 def _publish_per_topic(args: argparse.Namespace) -> None:
     """Like publish, but each request under the latest schemas of the topic that it names."""
-    requests = build_session().read.schema(REQUEST_SCHEMA).parquet(args.requests)
-    quarantine = _warehouse(args).table("rejected_requests")
-    publish_per_topic(requests, _registry(args), _store(args.store), quarantine)
+    publish_per_topic(_requests(args), _registry(args), _store(args.store), _quarantine(args))
 
 
 def _publish_stream(args: argparse.Namespace) -> None:
     """Publish the requests that are new in a folder, each once; bad ones stay in the outbox."""
-    encoding = Encoding.of(_registry(args), args.topic, value_version=args.schema_version)
     warehouse = _warehouse(args)
     path = Folder(warehouse.spark, args.requests).stream_path()
     requests = warehouse.spark.readStream.schema(REQUEST_SCHEMA).parquet(path)
-    Outbox(warehouse).publish(requests, encoding, _store(args.store), args.every)
+    Outbox(warehouse).publish(requests, _encoding(args), _store(args.store), args.every)
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -221,13 +222,14 @@ def _jobs(args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     table = (*_IN_WAREHOUSE, "--table")
     from_topic = ("--source", "--schemas", "--topic", "--every")
-    to_store = (*_IN_WAREHOUSE, "--requests", "--store", "--schemas")
+    to_store = (*_IN_WAREHOUSE, "--store", "--schemas")
     one_schema = ("--topic", "--schema-version")
     commands = {
         "create-table": (_create_table, (*table, "--provider")),
-        "publish": (_publish, (*to_store, *one_schema)),
-        "publish-per-topic": (_publish_per_topic, to_store),
-        "publish-stream": (_publish_stream, (*to_store, *one_schema, "--every")),
+        "publish": (_publish, ("--requests", *to_store, *one_schema)),
+        "publish-lines": (_publish_lines, ("--lines", *to_store, *one_schema)),
+        "publish-per-topic": (_publish_per_topic, ("--requests", *to_store)),
+        "publish-stream": (_publish_stream, ("--requests", *to_store, *one_schema, "--every")),
         "ingest": (_ingest, (*table, *from_topic, "--provider", "--merge-schema", "--strict")),
         "ingest-logged": (_ingest_logged, (*table, *from_topic)),
         "ingest-readable": (_ingest_readable, (*table, *from_topic, "--merge-schema")),
@@ -269,9 +271,23 @@ def _any_table(args: argparse.Namespace) -> Table | ProviderTable:
 
 
 def _registry(args: argparse.Namespace) -> Registry:
+    if args.schemas.startswith(_KAFKA):
+        return Registry.from_change_log(_store(args.schemas).read(CHANGE_LOG_TOPIC))
     return Registry.load(build_session().read.schema(REGISTRY_SCHEMA).parquet(args.schemas))
 
 
+def _encoding(args: argparse.Namespace) -> Encoding:
+    return Encoding.of(_registry(args), args.topic, value_version=args.schema_version)
+
+
+def _requests(args: argparse.Namespace) -> DataFrame:
+    return build_session().read.schema(REQUEST_SCHEMA).parquet(args.requests)
+
+
+def _quarantine(args: argparse.Namespace) -> Table:
+    return _warehouse(args).table("rejected_requests")
+
+
 def _store(address: str) -> MessageStore:
     if address.startswith(_KAFKA):
         return KafkaCluster(build_session(), address.removeprefix(_KAFKA))

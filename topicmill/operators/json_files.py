@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.avro_schema import AvroSchema
@@ -26,12 +26,20 @@ def load_json_lines(
     path: str, table: Table, quarantine: Table, schema: AvroSchema = USER_RECORD
 ) -> None:
     """Append the good lines of a folder to a table. Blank lines are skipped, bad ones set aside."""
-    text = table.spark.read.text(path).selectExpr("value AS line", "_metadata.file_path AS file")
-    lines = text.where(F.ltrim("line", F.lit(JSON_SPACE)) != "")
-    checked = validate(lines, "line", schema)
+    checked = validate(_lines(table.spark, path), "line", schema)
     deliver_or_quarantine(checked, table.append, schema.names, quarantine, ["file", "line"])
 
 
+def lines_as_requests(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """A request to send each line that is not blank to a topic, under a generated key."""
+    return _lines(spark, path).select(
+        F.monotonically_increasing_id().alias("request_id"),
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("string").alias("record_key"),
+        F.col("line").alias("record_value"),
+    )
+
+
 def export_json_lines(
     messages: DataFrame, registry: Registry, fields: Sequence[str], path: str
 ) -> Export:
@@ -44,3 +52,8 @@ def export_json_lines(
     lines.write.json(path, ignoreNullFields=False)
     written = messages.sparkSession.read.json(path, schema=lines.schema, mode="FAILFAST")
     return Export(written, counts.get["skipped"])
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.text(path).selectExpr("value AS line", "_metadata.file_path AS file")
+    return text.where(F.ltrim("line", F.lit(JSON_SPACE)) != "")

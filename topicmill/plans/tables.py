@@ -13,6 +13,7 @@ from topicmill.operators.decoding import decode_per_topic
 from topicmill.plans.workspace import Workspace
 from topicmill.sources.scratch import local_rows
 from topicmill.sources.warehouse import Warehouse
+from topicmill.streaming.runner import stream_append
 
 _log = logging.getLogger(__name__)
 
@@ -109,12 +110,14 @@ def erase_deleted_users(
     return table.read()
 
 
-def repair_misdecoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all topics under their latest schemas, then mend the rows nulled or swapped."""
-    work = Workspace(spark, data_dir)
-    messages = work.messages().read()
+def repair_misdecoded_rows(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Ingest all topics under their latest schemas, then mend the rows nulled or swapped."""
+    work = Workspace(spark, data_dir, warehouse)
     registry = work.registry()
-    loaded = decode_per_topic(messages, registry.latest_values()).select(*MESSAGE_ID, "record.*")
-    table = work.table().create(loaded.schema)
-    table.append(loaded)
-    return cleanup.repair_from_messages(table, messages, registry)
+    decoded = decode_per_topic(work.messages().stream(), registry.latest_values())
+    rows = decoded.select(*MESSAGE_ID, "record.*")
+    table = work.table("users_of_all_topics").ensure(rows.schema)
+    stream_append(rows, table).awaitTermination()
+    return cleanup.repair_from_messages(table, work.messages().read(), registry)

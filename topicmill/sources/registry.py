@@ -6,10 +6,16 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicmill.errors import SchemaNotFound, UnsupportedSchema
 from topicmill.functions.avro_schema import AvroSchema
 
+# Where a registry service logs its changes, and the members of their JSON keys and values.
+CHANGE_LOG_TOPIC = "_schemas"
+_CHANGE_KEY = "keytype STRING, subject STRING, version INT"
+_CHANGE_VALUE = "id BIGINT, schema STRING, deleted BOOLEAN"
+
 _log = logging.getLogger(__name__)
 _VALUE_SUFFIX = "-value"
 _KEY_SUFFIX = "-key"
@@ -48,6 +54,27 @@ class Registry:
         rows = schema_versions.select("subject", "version", "schema_id", "schema_json").collect()
         return cls(SchemaVersion(*row) for row in rows)
 
+    @classmethod
+    def from_change_log(cls, messages: DataFrame) -> "Registry":
+        """Read a registry service's current schemas from the topic in which it keeps them.
+
+        That topic has one partition, so the greatest offset of a version is its last change.
+        Versions that were deleted are left out.
+        """
+        changes = messages.select(
+            F.from_json(F.col("key").cast("string"), _CHANGE_KEY).alias("key"),
+            F.from_json(F.col("value").cast("string"), _CHANGE_VALUE).alias("value"),
+            "offset",
+        )
+        current = (
+            changes.where("key.keytype = 'SCHEMA'")
+            .groupBy("key.subject", "key.version")
+            .agg(F.max_by("value", "offset").alias("value"))
+            .where("value.id IS NOT NULL AND value.deleted IS NOT TRUE")
+        )
+        columns = ("subject", "version", "value.id AS schema_id", "value.schema AS schema_json")
+        return cls.load(current.selectExpr(*columns))
+
     def topics(self) -> list[str]:
         """The topics that have a value schema."""
         return self._topics_with(_VALUE_SUFFIX)
