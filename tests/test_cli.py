@@ -72,7 +72,7 @@ def test_json_lines_are_published_under_generated_keys(spark, tmp_path, keep_ses
     files = ["--lines", f"{tmp_path}/users.jsonl", "--store", f"{tmp_path}/messages"]
     assert main(["publish-lines", *lake, *schemas, *files]) == 0
     sent = spark.read.parquet(f"{tmp_path}/messages")
-    assert bag(sent.select("topic", "value")) == {(MAIN_TOPIC, value_of(ANN)): 2}
+    assert bag(sent.select("topic", "value")) == {(MAIN_TOPIC, value_of(ANN, 258)): 2}
     assert len(bag(sent.select("key"))) == 2
     assert bag(spark.table("from_lines.rejected_requests").select("record_value")) == {(bad,): 1}
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NEW_YEAR, bag, frame_of
@@ -79,3 +80,30 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configured, monkeyp
         joined = spark.range(99).join(joins.broadcast_if_small(lookup), "id")
         joined.explain()
         assert ("Broadcast" in capsys.readouterr().out, joined.count()) == (broadcast, 50)
+
+
+@pytest.fixture
+def nothing_is_small(configured, monkeypatch):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configured({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+
+
+def _with_hot_keys(spark):
+    """Half of these rows have the key 7, a quarter have none, and the others all differ."""
+    key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN id END AS k"
+    return spark.range(0, 32_000, numPartitions=32).selectExpr(key)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, nothing_is_small, how):
+    rows = _with_hot_keys(spark)
+    lookup = frame_of(spark, zip([7, 7, 9, -1, None], "abcde"), "k INT, v STRING")
+    assert bag(joins.join_lookup(rows, lookup, ["k"], how)) == bag(rows.join(lookup, "k", how))
+
+
+def test_a_salted_join_spreads_equal_rows_over_tasks(spark, nothing_is_small, configured):
+    configured({"spark.sql.shuffle.partitions": "32"})
+    joined = joins.join_lookup(_with_hot_keys(spark), spark.range(999).toDF("k"), ["k"], "left")
+    rows_per_task = bag(joined.select(F.spark_partition_id()))
+    assert rows_per_task.total() == 32_000 and max(rows_per_task.values()) < 5000

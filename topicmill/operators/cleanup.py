@@ -9,7 +9,7 @@ from topicmill.errors import TopicmillError
 from topicmill.functions.columns import address
 from topicmill.model import EVENT_ORDER, MESSAGE_ID, USER_FIELDS
 from topicmill.operators.decoding import decode_by_id, readable_records
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import Lookup, join_lookup
 from topicmill.sources.registry import Registry
 from topicmill.sources.scratch import materialize
 from topicmill.sources.table import LOAD, Table
@@ -56,7 +56,7 @@ def deleted_addresses(messages: DataFrame, registry: Registry) -> DataFrame:
     place = F.struct(*EVENT_ORDER)
     deletions = messages.where("key IS NOT NULL AND value IS NULL")
     last_deletions = deletions.groupBy("key").agg(F.max(place).alias("deleted_at"))
-    candidates = messages.join(broadcast_if_small(last_deletions), "key")
+    candidates = join_lookup(messages, last_deletions, ["key"])
     sent = decode_by_id(candidates, registry, ["email"]).select(
         "key",
         address("record.email").alias("address"),
@@ -64,7 +64,7 @@ def deleted_addresses(messages: DataFrame, registry: Registry) -> DataFrame:
     )
     sightings = materialize(sent.distinct())
     revived = sightings.where("after_deletion").select("key").distinct()
-    return sightings.join(revived, "key", "anti").select("address").dropna().distinct()
+    return join_lookup(sightings, revived, ["key"], "anti").select("address").dropna().distinct()
 
 
 def erase_addresses(table: Table, addresses: DataFrame) -> int:
@@ -74,12 +74,13 @@ def erase_addresses(table: Table, addresses: DataFrame) -> int:
     they are removed from storage.
     """
     snapshot = table.snapshot()
-    erased = broadcast_if_small(addresses.select("address"))
-    hits = snapshot.rows(LOAD).withColumn("address", address()).join(erased, "address", "semi")
+    erased = Lookup.computed(addresses.select("address"))
+    located = snapshot.rows(LOAD).select(LOAD, address().alias("address"))
+    hits = erased.join_to(located, ["address"], "semi")
     rows_per_load = dict(hits.groupBy(LOAD).count().collect())
     if rows_per_load:
         old = snapshot.only(rows_per_load)
-        kept = old.rows().withColumn("address", address()).join(erased, "address", "anti")
+        kept = erased.join_to(old.rows().withColumn("address", address()), ["address"], "anti")
         table.replace(old, table.write_load(kept.drop("address")))
     return sum(rows_per_load.values())
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.model import TARGET_FILE_BYTES, small_file_limit
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import Lookup
 from topicmill.operators.ordered import running_sum, with_preceding
 from topicmill.sources.table import Table
 
@@ -109,10 +109,10 @@ def append_keeping_files(table: Table, rows: DataFrame, file_column: str) -> Non
     """Import rows with the file layout that they had: one file per value of ``file_column``."""
     names = rows.select(file_column).distinct()
     block = F.pmod(F.xxhash64(file_column), F.lit(_PATH_BLOCKS))
-    ranks = with_preceding(names, [], block, [file_column], _rank=running_sum(F.lit(1)))
-    ranks = broadcast_if_small(ranks)
-    placed = rows.join(ranks, file_column)
-    spread = placed.repartitionById(max(ranks.count(), 1), F.col("_rank").cast("int"))
+    ranked = with_preceding(names, [], block, [file_column], _rank=running_sum(F.lit(1)))
+    ranks = Lookup.computed(ranked)
+    placed = ranks.join_to(rows, [file_column])
+    spread = placed.repartitionById(max(ranks.rows.count(), 1), F.col("_rank").cast("int"))
     table.append(spread.drop(file_column, "_rank"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.columns import DAY, HOUR, SECOND, micros, time_slot, utc_day
 from topicmill.model import MESSAGE_ID, PARTITION
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import broadcast_if_small, join_lookup
 from topicmill.operators.ordered import (
     Running,
     offset_block,
@@ -119,7 +119,7 @@ def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     back = materialize(steps_back)
     # What is read again is what remains from the new position, less what remained from the old.
     ends = back.selectExpr("*", "stack(2, to_offset, 1, from_offset, -1) AS (offset, sign)")
-    counted = ends.join(remaining_from(messages, ends), list(MESSAGE_ID))
+    counted = join_lookup(ends, remaining_from(messages, ends), MESSAGE_ID)
     return counted.groupBy(*back.columns).agg(F.expr("sum(sign * remaining) AS redelivered"))
 
 
@@ -128,13 +128,13 @@ def daily_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     Commits beyond a partition's end are ignored. A message dated after its commit waited 0 seconds.
     """
-    in_range = commits.join(broadcast_if_small(end_offsets(messages)), list(PARTITION))
+    in_range = join_lookup(commits, end_offsets(messages), PARTITION)
     passes = in_range.where("committed_offset BETWEEN 1 AND end_offset").selectExpr(
         *READER, "committed_offset - 1 AS offset", "committed_at"
     )
     stretches = materialize(_stretches(messages, passes.drop("group_id")))
-    readers = broadcast_if_small(commits.select("group_id", "topic").distinct())
-    axis = stretches.join(readers, "topic").unionByName(passes, allowMissingColumns=True)
+    to_read = join_lookup(stretches, commits.select("group_id", "topic").distinct(), ["topic"])
+    axis = to_read.unionByName(passes, allowMissingColumns=True)
     timed = _downwards(axis, READER, handled_at=running_min("committed_at")).where("messages > 0")
 
     handled_after = F.unix_micros("handled_at") - F.unix_date("day") * F.lit(micros(DAY))

@@ -9,7 +9,7 @@ from topicmill.functions.avro import avro_encode
 from topicmill.functions.frames import add_header, strip_header
 from topicmill.functions.sql_text import identifier
 from topicmill.operators.decoding import decode_by_id, decode_fixed, names_record_schema
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import Lookup
 from topicmill.operators.partitions import from_offsets, offsets_at_time
 from topicmill.operators.publishing import Encoding, framed_per_topic
 from topicmill.operators.quarantine import deliver_or_quarantine, set_aside
@@ -25,7 +25,7 @@ def replay(messages: DataFrame, time: datetime, to_topic: str, store: MessageSto
     Each partition is copied from its first message at or after that time, older ones that follow
     it included. Keys and values are not decoded, so damaged ones are sent as they are.
     """
-    starts = broadcast_if_small(offsets_at_time(messages, time))
+    starts = Lookup.computed(offsets_at_time(messages, time))
     store.append(from_offsets(messages, starts).withColumn("topic", F.lit(to_topic)))
 
 

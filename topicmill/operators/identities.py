@@ -1,14 +1,13 @@
 """Grouping the addresses that belong to one user because they were sent under the same keys.
 
-One key, address or identity may have a third of all rows. Every join on such a value is therefore
-against a written table, which Spark broadcasts if it is small and otherwise joins with the hot
-value's partition split up.
+One key, address or identity may have a third of all rows. Every join on such a value therefore goes
+through a ``Lookup``, which is broadcast if it is small and salted otherwise.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import Lookup, join_lookup
 from topicmill.sources.scratch import materialize
 
 
@@ -23,13 +22,13 @@ def link_identities(records: DataFrame) -> DataFrame:
         F.min("address").alias("smallest"), F.max("address").alias("greatest")
     )
     shared_keys = per_key.where("key IS NOT NULL AND smallest != greatest").drop("greatest")
-    links = sightings.join(broadcast_if_small(shared_keys), "key").select("address", "smallest")
+    links = join_lookup(sightings, shared_keys, ["key"]).select("address", "smallest")
 
     members = connected_components(links.toDF("a", "b")).toDF("address", "component")
     sets = members.groupBy("component").agg(
         F.min("address").alias("identity"), F.count("*").alias("addresses")
     )
-    linked = members.join(broadcast_if_small(sets), "component")
+    linked = join_lookup(members, sets, ["component"])
     everyone = sightings.select("address").distinct().join(linked, "address", "left")
     return everyone.selectExpr(
         "address", "coalesce(identity, address) AS identity", "coalesce(addresses, 1) AS addresses"
@@ -43,19 +42,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     between the merged nodes. Ranks are hashes, so even a long chain about halves in every pass.
     """
     merges = []
-    remaining = materialize(_distinct_links(links))
-    while not remaining.isEmpty():
-        steps = materialize(_lowest_neighbours(remaining))
-        merged = materialize(_follow(steps, "component", steps))
+    remaining = Lookup.computed(_distinct_links(links))
+    while remaining.size:
+        steps = Lookup.computed(_lowest_neighbours(remaining.rows))
+        merged = Lookup.computed(_follow(steps.rows, "component", steps))
         merges.append(merged)
-        moved = _follow(_follow(remaining, "a", merged), "b", merged)
-        remaining = materialize(_distinct_links(moved))
+        moved = _follow(_follow(remaining.rows, "a", merged), "b", merged)
+        remaining = Lookup.computed(_distinct_links(moved))
 
     # Resolve from the last pass backwards, so that only the final join is as large as the graph.
-    components = merges.pop() if merges else remaining.toDF("node", "component")
+    components = merges.pop() if merges else remaining.renamed("node", "component")
     for merged in reversed(merges):
-        components = _follow(merged, "component", components)
-    return materialize(components)
+        components = Lookup.computed(_follow(merged.rows, "component", components))
+    return components.rows
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return pairs.groupBy("node").agg(F.least(own, F.min(theirs))["node"].alias("component"))
 
 
-def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
     """Replace the nodes in a column by those that they were merged into, if any."""
-    joined = rows.join(merged.toDF(column, "_target"), column, "left")
+    joined = merged.renamed(column, "_target").join_to(rows, [column], "left")
     return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)

@@ -1,36 +1,77 @@
-"""Join helpers for lookups whose size is not known in advance."""
+"""Joins with lookups whose size is not known in advance, and with keys that may be hot.
+
+A lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled, and the rows
+of hot keys are spread over several tasks. Adaptive execution cannot be left to do that: it looks
+for skew in compressed bytes, which many equal rows hardly have, and by default it splits no join
+whose partitioning a later aggregate reuses.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from topicmill.functions.columns import byte_count
+from topicmill.session import shuffle_partitions
 from topicmill.sources.scratch import materialize
 
 # Sizes are those in memory, not those of compressed files.
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
+_KEY_BUCKETS = 2**16
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup once and measure it, so that a small one spares the other side a shuffle.
+@dataclass(frozen=True)
+class Lookup:
+    """Stored rows of a known size, to be joined to a larger side."""
 
-    A larger one is joined by shuffle. As it is then a plain table, Spark's adaptive execution can
-    split the partitions of hot keys, which it cannot do beside a fresh aggregate.
-    """
-    measured = Observation()
-    written = materialize(lookup.observe(measured, _total_bytes(lookup).alias("bytes")))
-    return F.broadcast(written) if measured.get["bytes"] <= BROADCAST_BYTES else written
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def computed(cls, rows: DataFrame) -> "Lookup":
+        """Compute the rows once, measuring them as they are written down."""
+        measured = Observation()
+        written = materialize(rows.observe(measured, _total_bytes(rows).alias("bytes")))
+        return cls(written, measured.get["bytes"])
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> "Lookup":
+        """Measure rows that are already in a table and no longer change."""
+        return cls(rows, rows.agg(_total_bytes(rows)).first()[0])
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_BYTES
+
+    def renamed(self, *columns: str) -> "Lookup":
+        return Lookup(self.rows.toDF(*columns), self.size)
+
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """``rows.join(lookup, on, how)`` for an inner, left, semi or anti join."""
+        if self.is_small:
+            return rows.join(self.hinted(), list(on), how)
+        return _salted_join(rows, self.rows, on, how)
 
-def broadcast_stored_if_small(lookup: DataFrame) -> DataFrame:
-    """The same for a lookup that is already stored and no longer changes. It is not copied."""
-    (size,) = lookup.agg(_total_bytes(lookup)).first()
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a lookup of any size to rows of which any share may have the same key."""
+    return Lookup.computed(lookup).join_to(rows, on, how)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A measured lookup for a plain join, where the other side has no hot keys."""
+    return Lookup.computed(lookup).hinted()
 
 
 def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,8 +80,7 @@ def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     While batches are small, this filters the stored rows as they are read, so what a batch
     shuffles depends on its own size and not on the table's.
     """
-    wanted = broadcast_if_small(batch.select(*keys).distinct())
-    return stored.join(wanted, list(keys), "semi")
+    return join_lookup(stored, batch.select(*keys).distinct(), keys, "semi")
 
 
 def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -51,6 +91,30 @@ def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Da
     return left.join(right, reduce(and_, same), "anti")
 
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Spread each overfull hash bucket of keys over as many tasks as its share of the rows needs.
+
+    Only those buckets' part of the lookup is copied. A row's salt is the number of the task that
+    reads it, which separates equal rows and is the same when a lost task runs again.
+    """
+    # As text, equal numbers hash alike even if one side has them as int and the other as bigint.
+    hashed = F.xxhash64(*[F.col(name).cast("string") for name in on])
+    bucket = F.pmod(hashed, F.lit(_KEY_BUCKETS)).alias("_bucket")
+    # There are at most 65,536 buckets, which bounds both this window and the broadcast.
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    needed = F.ceil(share * shuffle_partitions(rows.sparkSession)).alias("_tasks")
+    buckets = rows.groupBy(bucket).count().select("_bucket", needed)
+    overfull = materialize(buckets.where("_tasks > 1"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        placed = side.select("*", bucket).join(F.broadcast(overfull), "_bucket", "left")
+        return placed.select(*side.columns, F.expr(salt).alias("_salt"))
+
+    spread = salted(rows, "spark_partition_id() % nvl(_tasks, 1)")
+    copied = salted(lookup, "explode(sequence(0, nvl(_tasks, 1) - 1))")
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
 def _total_bytes(lookup: DataFrame) -> Column:
     texts = [c.name for c in lookup.schema if isinstance(c.dataType, StringType | BinaryType)]
     row_bytes = sum(map(byte_count, texts), F.lit(_BYTES_PER_VALUE * len(lookup.columns)))

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.session import shuffle_partitions
 from topicmill.sources.scratch import materialize
 
 OFFSET_BLOCK_BITS = 16
@@ -83,7 +84,7 @@ def even_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Each evaluation samples anew, so materialize what you compute before using it twice.
     """
-    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(df.sparkSession)
     # Windows do not know that a slice already lies in one partition, and hashing would put some
     # slices together. Placing each by its number keeps the tasks even.
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.columns import DAY, HOUR, MINUTE, SECOND, byte_count, micros
 from topicmill.model import MESSAGE_ID, PARTITION
 from topicmill.operators.decoding import decode_per_topic
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import Lookup, join_lookup
 from topicmill.operators.ordered import offset_block, running_max, with_preceding
 from topicmill.sources.registry import SchemaVersion
 
@@ -98,17 +98,17 @@ def offsets_at_time(messages: DataFrame, time: datetime) -> DataFrame:
     return messages.groupBy(*PARTITION).agg(start.alias("start_offset"))
 
 
-def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
+def from_offsets(messages: DataFrame, starts: Lookup) -> DataFrame:
     """The messages from each partition's ``start_offset`` on; all of a partition without one."""
-    placed = messages.join(starts, list(PARTITION), "left")
+    placed = starts.join_to(messages, PARTITION, "left")
     return placed.where("start_offset IS NULL OR offset >= start_offset").select(*messages.columns)
 
 
 def replay_from(messages: DataFrame, time: datetime) -> DataFrame:
     """Where a replay from this time starts, what it delivers, and how much of that is older."""
-    starts = broadcast_if_small(offsets_at_time(messages, time))
+    starts = offsets_at_time(messages, time)
     replayed = F.col("offset") >= F.col("start_offset")
-    placed = messages.withColumn("size", byte_count("value")).join(starts, list(PARTITION))
+    placed = join_lookup(messages.withColumn("size", byte_count("value")), starts, PARTITION)
     return placed.groupBy(*PARTITION, "start_offset").agg(
         F.count_if(replayed).alias("messages"),
         F.sum(F.when(replayed, F.col("size")).otherwise(0)).alias("value_bytes"),
@@ -122,7 +122,7 @@ def strict_reader_halts(messages: DataFrame, versions: Mapping[str, SchemaVersio
     Values are decoded in a first scan; the second reads nothing but offsets.
     """
     offsets = messages.where(F.col("topic").isin(list(versions))).select(*MESSAGE_ID)
-    placed = offsets.join(_first_corrupt(messages, versions), list(PARTITION), "left")
+    placed = join_lookup(offsets, _first_corrupt(messages, versions), PARTITION, "left")
     blocked = F.count_if(F.col("offset") >= F.col("halt_offset"))
     return placed.groupBy(*PARTITION, "halt_offset").agg(
         (F.count("*") - blocked).alias("passed"),
@@ -133,17 +133,16 @@ def strict_reader_halts(messages: DataFrame, versions: Mapping[str, SchemaVersio
 
 def before_first_corrupt(messages: DataFrame, versions: Mapping[str, SchemaVersion]) -> DataFrame:
     """The messages that a strict reader gets through in each partition before it is stuck."""
-    placed = messages.join(_first_corrupt(messages, versions), list(PARTITION), "left")
+    placed = join_lookup(messages, _first_corrupt(messages, versions), PARTITION, "left")
     return placed.where("halt_offset IS NULL OR offset < halt_offset").select(*messages.columns)
 
 
 def _first_corrupt(messages: DataFrame, versions: Mapping[str, SchemaVersion]) -> DataFrame:
     decoded = decode_per_topic(messages, versions, fields=[])
     corrupt = decoded.where("value IS NOT NULL AND record IS NULL")
-    halts = corrupt.groupBy(*PARTITION).agg(
+    return corrupt.groupBy(*PARTITION).agg(
         F.min("offset").alias("halt_offset"), F.count("*").alias("corrupt")
     )
-    return broadcast_if_small(halts)
 
 
 def _gaps_between(spans: DataFrame, keys: list[str]) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.columns import utc_day
 from topicmill.model import TARGET_FILE_BYTES, small_file_limit
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import join_lookup
 from topicmill.operators.ordered import running_sum, with_preceding
+from topicmill.sources.scratch import materialize
 
 _DATA_OBJECT = r"\Awarehouse/([^/]+)/data/[^/]+\z"
 _SIZE_BLOCK_BITS = 20
@@ -31,7 +32,7 @@ def small_file_status(
     totals = sizes.groupBy("table_name").agg(F.sum(files).alias("live_files"))
     small = F.when(size < small_file_limit(target_bytes), files).otherwise(0)
     in_lower_half = F.col("smaller") * 2 < F.col("live_files")
-    per_table = ranked.join(broadcast_if_small(totals), "table_name").groupBy(*totals.columns)
+    per_table = join_lookup(ranked, totals, ["table_name"]).groupBy(*totals.columns)
     return per_table.agg(
         F.sum(size * files).alias("total_bytes"),
         F.sum("records").alias("records"),
@@ -62,11 +63,10 @@ def expired_files(data_files: DataFrame, objects: DataFrame, cutoff: datetime) -
     """The files replaced before the cutoff that still take up storage, and each table's total."""
     replaced = data_files.where(F.col("replaced_at") < cutoff)
     stored = _distinct_objects(objects).withColumnRenamed("path", "file_path")
-    expired = replaced.join(stored, "file_path").select(
-        "table_name", "file_path", "replaced_at", "size_bytes"
-    )
+    found = replaced.join(stored, "file_path")
+    expired = materialize(found.select("table_name", "file_path", "replaced_at", "size_bytes"))
     totals = expired.groupBy("table_name").agg(F.sum("size_bytes").alias("table_bytes"))
-    return expired.join(broadcast_if_small(totals), "table_name")
+    return join_lookup(expired, totals, ["table_name"])
 
 
 def storage_findings(
@@ -100,8 +100,8 @@ def rows_added_between(
 ) -> DataFrame:
     """The rows whose ``data_file`` was added from ``start`` until just before ``end``."""
     added = data_files.where((F.col("added_at") >= start) & (F.col("added_at") < end))
-    files = broadcast_if_small(added.selectExpr("file_path AS data_file", "added_at"))
-    return rows.join(files, "data_file").drop("data_file")
+    files = added.selectExpr("file_path AS data_file", "added_at")
+    return join_lookup(rows, files, ["data_file"]).drop("data_file")
 
 
 def _distinct_objects(objects: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.columns import HOUR, SECOND, micros, time_slot, utc_day
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import join_lookup
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -97,7 +97,7 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
         .where(is_hot)
         .drop("count")
     )
-    suspects = keyed.join(broadcast_if_small(hot_buckets), ["topic", "bucket"])
+    suspects = join_lookup(keyed, hot_buckets, ["topic", "bucket"])
     keys = suspects.groupBy("topic", "key", "topic_messages").count()
     return keys.where(is_hot).selectExpr(
         "topic", "hex(key) AS key_hex", "topic_messages", "count AS estimated_messages"

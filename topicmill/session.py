@@ -20,3 +20,8 @@ def build_session(
     """Start or reuse a session; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("topicmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

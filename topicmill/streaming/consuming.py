@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicmill.model import COMMIT_SCHEMA, DEFAULT_GROUP, MESSAGE_ID, PARTITION, USER_SCHEMA
 from topicmill.operators.consumers import latest_positions
 from topicmill.operators.decoding import decode_by_id, decode_keys
-from topicmill.operators.joins import broadcast_stored_if_small
+from topicmill.operators.joins import Lookup
 from topicmill.operators.partitions import end_offsets, from_offsets
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
@@ -53,24 +53,29 @@ def consume(
         positions = latest_positions(own).join(end_offsets(source.read(topic)), list(PARTITION))
         commits.append(_as_commits(positions.where("position <= end_offset"), group), _START)
 
-    messages = source.stream(topic)
-    if commits.has_append(_START):
-        saved = commits.appended_as(_START).rows()
-        starts = saved.selectExpr(*PARTITION, "committed_offset AS start_offset")
-        messages = from_offsets(messages, broadcast_stored_if_small(starts))
+    starts = _saved_starts(commits)
 
     def handle_then_commit(batch: Batch) -> None:
+        unseen = from_offsets(batch.rows, starts) if starts else batch.rows
         if not commits.has_append(batch.name):
-            decoded = decode_by_id(decode_keys(batch.rows, registry), registry)
+            decoded = decode_by_id(decode_keys(unseen, registry), registry)
             delivered = decoded.select(*MESSAGE_ID, "record_key", "record.*", "error")
             handler(Batch(delivered, batch.number))
-        reached = batch.rows.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("position"))
+        reached = unseen.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("position"))
         commits.append(_as_commits(reached, group), batch.name)
 
-    needed = messages.select(*MESSAGE_ID, "key", "value")
+    needed = source.stream(topic).select(*MESSAGE_ID, "key", "value")
     return stream_batches(needed, commits, handle_then_commit, every)
 
 
+def _saved_starts(commits: Table) -> Lookup | None:
+    """The offsets at which the group started, unless that was at the earliest messages."""
+    if not commits.has_append(_START):
+        return None
+    saved = commits.appended_as(_START).rows()
+    return Lookup.stored(saved.selectExpr(*PARTITION, "committed_offset AS start_offset"))
+
+
 def _as_commits(positions: DataFrame, group: str) -> DataFrame:
     return positions.select(
         F.lit(group).alias("group_id"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicmill.functions.columns import address
 from topicmill.model import EVENT_ORDER, USER_SCHEMA
 from topicmill.operators.decoding import addressed_records, decode_by_id
-from topicmill.operators.joins import sharing_keys
+from topicmill.operators.joins import Lookup
 from topicmill.sources.registry import Registry
 from topicmill.sources.scratch import materialize
 from topicmill.sources.table import Table
@@ -110,6 +110,8 @@ def track_new_users(
     def unknown(batch: Batch) -> DataFrame:
         seen = materialize(NEW_USERS.merge(batch.rows))
         known = read_known().select(address().alias("address")).distinct()
-        return seen.join(sharing_keys(known, seen, ["address"]), "address", "anti")
+        # A small batch filters the known users as they are read, so that they are not shuffled.
+        returning = known.join(Lookup.stored(seen.select("address")).hinted(), "address", "semi")
+        return seen.join(returning, "address", "anti")
 
     return stream_merge(sightings, table, NEW_USERS, unknown, every)

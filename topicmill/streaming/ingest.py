@@ -13,7 +13,7 @@ from topicmill.functions.avro_schema import AvroSchema
 from topicmill.model import PARTITION
 from topicmill.operators.dead_letters import DEAD_LETTER_SCHEMA
 from topicmill.operators.decoding import decode_by_id, decode_fixed, decode_strictly, table_rows
-from topicmill.operators.joins import broadcast_if_small, broadcast_stored_if_small
+from topicmill.operators.joins import Lookup, join_lookup
 from topicmill.operators.partitions import from_offsets, offsets_at_time
 from topicmill.operators.quarantine import set_aside
 from topicmill.sources.messages import MessageStore
@@ -83,7 +83,7 @@ def ingest_readable(
         if not set_aside(bad.drop("record"), dead_letters, batch.name):
             # An earlier attempt, which may have known fewer schemas, has already decided.
             refused = dead_letters.appended_as(batch.name).rows().select("value").distinct()
-            good = good.join(broadcast_if_small(refused), "value", "anti")
+            good = join_lookup(good, refused, ["value"], "anti")
         table.append(table_rows(good, table.schema), batch.name)
 
     return stream_batches(decoded, table, route, every)
@@ -131,15 +131,19 @@ def backfill_and_follow(
     arriving = stream_for(table, source, topic)
     proposed = offsets_at_time(source.read(topic), handover_time)
     handover.ensure(proposed.schema).append(proposed, once_as="handover")
-    starts = broadcast_stored_if_small(handover.read())
+    starts = Lookup.stored(handover.read())
 
-    placed = source.read(topic).join(starts, list(PARTITION))
-    history = placed.where("offset < start_offset").withColumn("loaded_by", F.lit("backfill"))
-    table.append(ingest_rows(history, schema, table.schema), once_as="backfill")
+    def load(messages: DataFrame, loaded_by: str, once_as: str) -> None:
+        labelled = messages.withColumn("loaded_by", F.lit(loaded_by))
+        table.append(ingest_rows(labelled, schema, table.schema), once_as)
 
-    following = from_offsets(arriving, starts)
-    rest = following.withColumn("loaded_by", F.lit("stream"))
-    return stream_append(ingest_rows(rest, schema, table.schema), table, every)
+    def follow(batch: Batch) -> None:
+        load(from_offsets(batch.rows, starts), "stream", batch.name)
+
+    history = starts.join_to(source.read(topic), PARTITION).where("offset < start_offset")
+    load(history, "backfill", once_as="backfill")
+    unused = {"key", "timestamp", "timestampType"} - set(table.schema.names)
+    return stream_batches(arriving.drop(*unused), table, follow, every)
 
 
 def name_part(text: str) -> str:

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.model import PARTITION
 from topicmill.operators.decoding import decode_fixed, table_rows
-from topicmill.operators.joins import broadcast_if_small
+from topicmill.operators.joins import Lookup
 from topicmill.operators.partitions import from_offsets
 from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry
-from topicmill.sources.scratch import cached
+from topicmill.sources.scratch import cached, temporary_results
 from topicmill.sources.table import Table
 from topicmill.streaming.runner import Batch, stream_batches, stream_for
 
@@ -41,8 +41,9 @@ class _Backlog:
     def after_batch_of(self, messages: int) -> int:
         if self._counted_at is None or time.monotonic() - self._counted_at >= self._recount_after:
             next_offset = (F.max("last_offset") + 1).alias("start_offset")
-            starts = broadcast_if_small(self._log.read().groupBy(*PARTITION).agg(next_offset))
-            self._messages = from_offsets(self._source.read(self._topic), starts).count()
+            with temporary_results(self._log.spark):
+                starts = Lookup.computed(self._log.read().groupBy(*PARTITION).agg(next_offset))
+                self._messages = from_offsets(self._source.read(self._topic), starts).count()
             self._counted_at = time.monotonic()
         self._messages = max(self._messages - messages, 0)
         return self._messages
