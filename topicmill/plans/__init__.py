@@ -4,5 +4,6 @@ Each public function takes ``(spark, data_dir)``, wires the library's operators
 that folder and returns the result as a DataFrame.
 
 Jobs that write do so in a new, empty warehouse. Those with a ``warehouse`` argument can be given a
-lasting one instead; a stream then goes on where the previous run stopped.
+lasting one instead; a stream then goes on where the previous run stopped, while publishing sends
+the requests again.
 """
