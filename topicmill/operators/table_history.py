@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.errors import TopicmillError
+from topicmill.errors import TableNotFound, TopicmillError
 from topicmill.sources.table import Table
 
 
@@ -52,6 +52,7 @@ def appended_between(table: Table, start: datetime, end: datetime) -> DataFrame:
     downstream job twice, and a later cleanup does not show either. Let ``end`` lie a little in the
     past, as an append becomes visible just after its time is taken.
     """
+    columns = table.schema
     in_time = (F.col("noted_at") >= start) & (F.col("noted_at") < end)
     appends = table.committed_loads().where((F.col("version") == 0) & in_time)
     loads = [row.load for row in appends.select("load").collect()]
@@ -60,11 +61,13 @@ def appended_between(table: Table, start: datetime, end: datetime) -> DataFrame:
     present = table.list_files(loads).groupBy("load").count()
     if not appends.join(present, "load", "left").where("zeroifnull(count) < files").isEmpty():
         raise TopicmillError(f"files appended to {table.name} since {start} have been removed")
-    return table.spark.read.schema(table.schema).parquet(*map(table.load_path, loads))
+    return table.spark.read.schema(columns).parquet(*map(table.load_path, loads))
 
 
 def _dated_files(table: Table) -> DataFrame:
     """Every stored file with ``added_at``, null if it was never committed, and ``replaced_at``."""
+    if not table.exists():
+        raise TableNotFound(f"table {table.name} does not exist at {table.folder.path}")
     files = table.list_files()
     added = table.committed_loads().selectExpr("load", "noted_at AS added_at")
     # Each rewrite repeats the earlier ones' replacements, so the first mention is the true time.

@@ -247,7 +247,8 @@ class Table:
         return self._notes().selectExpr(f"explode({limits}) AS (load, below_bytes)", "noted_at")
 
     def _notes(self) -> DataFrame:
-        folders = f"{self.folder.path}/{{appends,versions}}"
+        kinds = filter(self.folder.exists, ("appends", "versions"))
+        folders = [f"{self.folder.path}/{kind}" for kind in kinds]
         notes = self.spark.read.json(folders, _NOTE, mode="FAILFAST")
         return notes.selectExpr("*", "_metadata.file_modification_time AS noted_at")
 
