@@ -132,6 +132,13 @@ def test_a_new_schema_applies_from_the_next_start_on(warehouse, registry, feed):
     assert bag(table.read()) == {(*ANN, None, None): 1, (None,) * 5: 1, (*BO, "5", None): 1}
 
 
+def test_columns_spelt_in_another_case_are_filled(warehouse, registry, feed):
+    table = warehouse.table().create("EMAIL STRING, firstname STRING")
+    _drain(feed.send(message(0, ANN)), registry, table, merge_schema=True)
+    assert table.read().columns == ["EMAIL", "firstname", "lastName"]
+    assert bag(table.read()) == {ANN: 1}
+
+
 def test_a_schema_that_would_retype_a_column_is_refused(warehouse, registry, feed):
     table = warehouse.table().create(f"{USER_SCHEMA}, phone BIGINT")
     with pytest.raises(IncompatibleColumns):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.model import MESSAGE_SCHEMA, USER_FIELDS
-from topicmill.operators.decoding import decode_by_id, table_rows
+from topicmill.operators.decoding import decode_by_id, stored_fields, table_rows
 from topicmill.sources.registry import Registry
 from topicmill.sources.table import Table
 
@@ -39,7 +39,7 @@ def retry(dead_letters: Table, registry: Registry, table: Table) -> int:
     current = dead_letters.snapshot()
     moving = current.rows().where("moving_as IS NOT NULL")
     declared = {name for schema in registry.record_schemas().values() for name in schema.names}
-    decoded = decode_by_id(moving, registry, sorted(declared & set(table.schema.names)))
+    decoded = decode_by_id(moving, registry, stored_fields(sorted(declared), table.schema))
     letters_per_append = dict(moving.groupBy("moving_as").count().collect())
     for name in letters_per_append:
         table.append(table_rows(decoded.where(F.col("moving_as") == name), table.schema), name)

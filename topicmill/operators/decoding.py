@@ -5,7 +5,7 @@ schema per topic; it is what the ingest does, and it nulls or garbles messages o
 A reader *by schema id* applies the schema that each header names, and can say why it failed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +24,23 @@ def flatten_record(df: DataFrame, column: str = "record") -> DataFrame:
     return df.select(*[name for name in df.columns if name != column], f"{column}.*")
 
 
+def stored_fields(fields: Iterable[str], columns: StructType) -> list[str]:
+    """The fields that a table has columns for. As in the catalog, case does not matter."""
+    names = {name.lower() for name in columns.names}
+    return [name for name in fields if name.lower() in names]
+
+
 def table_rows(decoded: DataFrame, columns: StructType) -> DataFrame:
-    """What a table with these columns keeps of decoded messages, by name.
+    """What a table with these columns keeps of decoded messages, by name in any case.
 
     A column is the record's field if there is one, else the message's own column, such as its
     offset. Columns that are neither are null.
     """
-    fields = {name: F.col("record")[name] for name in decoded.schema["record"].dataType.names}
-    known = {name: F.col(name) for name in decoded.columns} | fields
+    fields = decoded.schema["record"].dataType.names
+    known = {name.lower(): F.col(name) for name in decoded.columns}
+    known |= {name.lower(): F.col("record")[name] for name in fields}
     return decoded.select(
-        *[known.get(c.name, F.lit(None).cast(c.dataType)).alias(c.name) for c in columns]
+        *[known.get(c.name.lower(), F.lit(None).cast(c.dataType)).alias(c.name) for c in columns]
     )
 
 

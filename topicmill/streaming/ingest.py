@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 from topicmill.functions.avro_schema import AvroSchema
 from topicmill.model import PARTITION
 from topicmill.operators.dead_letters import DEAD_LETTER_SCHEMA
-from topicmill.operators.decoding import decode_by_id, decode_fixed, decode_strictly, table_rows
+from topicmill.operators.decoding import (
+    decode_by_id,
+    decode_fixed,
+    decode_strictly,
+    stored_fields,
+    table_rows,
+)
 from topicmill.operators.joins import Lookup, join_lookup
 from topicmill.operators.partitions import from_offsets, offsets_at_time
 from topicmill.operators.quarantine import set_aside
@@ -26,7 +32,7 @@ from topicmill.streaming.runner import Batch, stream_append, stream_batches, str
 
 def ingest_rows(messages: DataFrame, schema: AvroSchema, columns: StructType) -> DataFrame:
     """One table row per message; its fields are all null if the value does not decode."""
-    return table_rows(decode_fixed(messages, schema, _stored_fields(schema, columns)), columns)
+    return table_rows(decode_fixed(messages, schema, stored_fields(schema.names, columns)), columns)
 
 
 def ingest(
@@ -48,7 +54,7 @@ def ingest(
     if merge_schema:
         table.add_columns(schema.spark_type())
     decode = decode_strictly if strict else decode_fixed
-    fields = _stored_fields(schema, table.schema)
+    fields = stored_fields(schema.names, table.schema)
     decoded = decode(stream_for(table, source, topic), schema, fields)
     return stream_append(table_rows(decoded, table.schema), table, every)
 
@@ -70,7 +76,7 @@ def ingest_readable(
     schema = registry.value(topic).schema
     if merge_schema:
         table.add_columns(schema.spark_type())
-    fields = _stored_fields(schema, table.schema)
+    fields = stored_fields(schema.names, table.schema)
     decoded = decode_by_id(stream_for(table, source, topic), registry, fields)
     if dead_letters is None:
         readable = decoded.where("record IS NOT NULL")
@@ -149,7 +155,3 @@ def backfill_and_follow(
 def name_part(text: str) -> str:
     """Any text as part of a table name. Different texts, even in case alone, stay different."""
     return re.sub("[^a-z0-9]", lambda other: f"_{other[0].encode().hex()}", text)
-
-
-def _stored_fields(schema: AvroSchema, columns: StructType) -> list[str]:
-    return [name for name in columns.names if name in schema.names]
