@@ -20,6 +20,8 @@ from topicmill.operators.cleanup import (
     erase_addresses,
     repair_from_messages,
 )
+from topicmill.operators.decoding import at_risk_of_misdecoding
+from topicmill.plans.tables import repair_misdecoded_rows
 from topicmill.streaming.current_state import NEW_USERS
 
 LOCATED = f"topic STRING, partition INT, offset BIGINT, {USER_SCHEMA}"
@@ -86,3 +88,19 @@ def test_repair_keeps_the_row_count_where_a_message_was_loaded_twice(spark, ware
     table.append(frame_of(spark, [(MAIN_TOPIC, 0, 0, *NOBODY)] * 2, LOCATED))
     repair_from_messages(table, messages_of(spark, message(0, ANN)), registry)
     assert bag(table.read()) == {(MAIN_TOPIC, 0, 0, *ANN): 2}
+
+
+def test_only_messages_that_some_version_reads_differently_are_at_risk(spark, registry):
+    messages = messages_of(
+        spark,
+        *[message(0, ANN), message(1, value_of(ANN, SWAPPED_ID))],
+        *[message(2, ANN, topic="signups"), message(3, ANN, topic="unregistered")],
+    )
+    assert bag(at_risk_of_misdecoding(messages, registry).select("offset")) == {(1,): 1, (2,): 1}
+
+
+def test_a_second_run_of_the_repair_job_changes_nothing(spark, warehouse, awkward_dir):
+    assert not repair_misdecoded_rows(spark, awkward_dir, warehouse=warehouse).isEmpty()
+    repaired = bag(warehouse.table("users_of_all_topics").read())
+    assert repair_misdecoded_rows(spark, awkward_dir, warehouse=warehouse).isEmpty()
+    assert bag(warehouse.table("users_of_all_topics").read()) == repaired

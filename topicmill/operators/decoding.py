@@ -92,6 +92,23 @@ def names_record_schema(column: str, registry: Registry) -> Column:
     return _header_of(column).isin([F.lit(header(n)) for n in registry.record_schemas()])
 
 
+def at_risk_of_misdecoding(messages: DataFrame, registry: Registry) -> DataFrame:
+    """The messages of registered topics that a fixed reader, of whichever version, may get wrong.
+
+    Headers alone decide: a message is safe if all its topic's versions have its own layout.
+    """
+    schemas = _by_header(registry.record_schemas())
+    safe = {}
+    for topic in registry.topics():
+        layouts = {version.schema for version in registry.value_versions(topic)}
+        safe[topic] = tuple(prefix for prefix in schemas if layouts == {schemas[prefix]})
+
+    def has_other_header(prefixes: tuple[bytes, ...]) -> Column:
+        return ~_header_of("value").isin([F.lit(prefix) for prefix in prefixes])
+
+    return messages.where(dispatch(F.col("topic"), safe, has_other_header))
+
+
 def decode_keys(messages: DataFrame, registry: Registry) -> DataFrame:
     """Add ``record_key``: the text of a key framed under a string schema, else null."""
     schemas = _by_header(registry.string_schemas())

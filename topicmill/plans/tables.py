@@ -9,7 +9,7 @@ from topicmill.errors import TableExists
 from topicmill.functions.columns import byte_count
 from topicmill.model import MAIN_TOPIC, MESSAGE_ID, TARGET_FILE_BYTES, USER_FIELDS
 from topicmill.operators import cleanup, compaction
-from topicmill.operators.decoding import decode_per_topic
+from topicmill.operators.decoding import at_risk_of_misdecoding, decode_per_topic
 from topicmill.plans.workspace import Workspace
 from topicmill.sources.scratch import local_rows
 from topicmill.sources.warehouse import Warehouse
@@ -120,4 +120,5 @@ def repair_misdecoded_rows(
     rows = decoded.select(*MESSAGE_ID, "record.*")
     table = work.table("users_of_all_topics").ensure(rows.schema)
     stream_append(rows, table).awaitTermination()
-    return cleanup.repair_from_messages(table, work.messages().read(), registry)
+    suspects = at_risk_of_misdecoding(work.messages().read(), registry)
+    return cleanup.repair_from_messages(table, suspects, registry)
