@@ -107,3 +107,11 @@ def test_a_salted_join_spreads_equal_rows_over_tasks(spark, nothing_is_small, co
     joined = joins.join_lookup(_with_hot_keys(spark), spark.range(999).toDF("k"), ["k"], "left")
     rows_per_task = bag(joined.select(F.spark_partition_id()))
     assert rows_per_task.total() == 32_000 and max(rows_per_task.values()) < 5000
+
+
+def test_identities_are_found_while_the_graph_shrinks_from_large_to_small(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    chain = [f"c{n:02}" for n in range(80)]
+    rows = [(a.encode(), member) for a, b in pairwise(chain) for member in (a, b)]
+    found = link_identities(frame_of(spark, rows, "key BINARY, address STRING"))
+    assert bag(found) == {(member, chain[0], len(chain)): 1 for member in chain}
