@@ -11,13 +11,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from topicmill.functions.columns import byte_count
 from topicmill.session import shuffle_partitions
-from topicmill.sources.scratch import materialize
+from topicmill.sources.scratch import materialize, measured
 
 # Sizes are those in memory, not those of compressed files.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -35,9 +34,8 @@ class Lookup:
     @classmethod
     def computed(cls, rows: DataFrame) -> "Lookup":
         """Compute the rows once, measuring them as they are written down."""
-        measured = Observation()
-        written = materialize(rows.observe(measured, _total_bytes(rows).alias("bytes")))
-        return cls(written, measured.get["bytes"])
+        stored, totals = measured(rows, size=_total_bytes(rows))
+        return cls(stored, totals["size"])
 
     @classmethod
     def stored(cls, rows: DataFrame) -> "Lookup":
@@ -116,6 +114,17 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def _total_bytes(lookup: DataFrame) -> Column:
-    texts = [c.name for c in lookup.schema if isinstance(c.dataType, StringType | BinaryType)]
-    row_bytes = sum(map(byte_count, texts), F.lit(_BYTES_PER_VALUE * len(lookup.columns)))
-    return F.zeroifnull(F.sum(row_bytes))
+    return F.zeroifnull(F.sum(sum(_bytes(F.col(c.name), c.dataType) for c in lookup.schema)))
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes, with everything that is nested in it."""
+    own = F.lit(_BYTES_PER_VALUE).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return own + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, own, lambda size, item: size + _bytes(item, kind.elementType))
+        return F.coalesce(total, own)
+    return own

@@ -1,6 +1,7 @@
 """Small bookkeeping files on whichever file system Spark is configured for."""
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
+    def file_size(self, name: str) -> int | None:
+        """The bytes in a file; None for a folder."""
+        status = self._fs.getFileStatus(self._child(name))
+        return status.getLen() if status.isFile() else None
+
     def stream_path(self) -> str:
         """The path for Spark's file stream, which takes folders and patterns but no single file."""
         is_file = self._fs.isFile(self._child(""))
@@ -59,18 +65,21 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file, which must not exist yet."""
+        stream = self._fs.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def write_once(self, name: str, content: dict) -> bool:
         """Create a JSON file, whole or not at all. Returns False if the name is taken."""
         if self.exists(name):
             return False
-        target = self._child(name)
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        return not self._fs.exists(target) and self._fs.rename(draft, target)
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
+        self.write_bytes(draft, json.dumps(content).encode())
+        return not self.exists(name) and self._fs.rename(self._child(draft), self._child(name))
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -7,13 +7,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from topicmill.errors import TopicmillError
 from topicmill.sources.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -39,9 +40,29 @@ def materialize(df: DataFrame) -> DataFrame:
     Besides cutting the lineage, this tells Spark their true size when it plans later joins.
     """
     folder = _temporary_folder.get() or _own_folder(df.sparkSession)
-    path = f"{folder}/rows-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, f"{folder}/rows-{uuid.uuid4().hex}")
+
+
+def measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with the values of aggregates that are computed during the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(df.observe(observation, *named)), observation.get
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as read from there.
+
+    Spark is told to free the write's shuffle files at once, not at some later garbage collection.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
