@@ -1,12 +1,12 @@
 """Severity of toxic language, by cumulative-link ordinal regression on sparse word counts.
 
-With a document's evidence ``e = sum(weight[term] * (1 + log(count)))``, the model is
+Terms are words and their first five and seven characters, which covers the forms of one stem. With
+a document's evidence ``e = sum(weight[term] * log(1 + uses per thousand words))``, the model is
 ``P(grade > k) = sigmoid(e - threshold[k])``: all grades share the weights, and the thresholds rise.
-Spark counts the words of a bounded sample and picks the telling ones. Scoring is then one pass
+Spark counts the terms of a bounded sample and picks the telling ones. Scoring is then one pass
 without a shuffle.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm.scoring.training import SampleLimits, labelled_sample, minimise, sigmoid
-from topicmill.llm.support.arrays import as_lists
+from topicmill.llm.support.arrays import as_lists, bounds_of
 from topicmill.llm.support.texts import Words
 from topicmill.llm.support.workers import map_texts
 from topicmill.sources.scratch import materialize
@@ -25,29 +25,32 @@ from topicmill.sources.scratch import materialize
 MAX_TERMS = 5_000
 # The likelihood-ratio statistic that chance exceeds for one term in a thousand.
 _MIN_ASSOCIATION = 10.83
+_STEM_LENGTHS = (5, 7)
+# Added to a text's length, so that rates in very short texts are not extreme.
+_PRIOR_WORDS = 50
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
-class _Counts(NamedTuple):
-    """A sparse matrix: how often each of the model's terms occurs in each text."""
+class _Rates(NamedTuple):
+    """A sparse matrix: the logarithm of how densely each text uses each of the model's terms."""
 
     texts: int
     rows: np.ndarray
     terms: np.ndarray
-    counts: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def of(cls, found: pa.ListArray) -> "_Counts":
-        """From each text's list of term numbers."""
+    def of(cls, uses: pa.StructArray) -> "_Rates":
+        """From what ``_term_uses`` gives."""
+        words, found = uses.flatten()
         cells = found.value_parent_indices().to_numpy() * MAX_TERMS + found.flatten().to_numpy()
         cells, counts = np.unique(cells, return_counts=True)
-        return cls(len(found), *np.divmod(cells, MAX_TERMS), counts)
+        rows, terms = np.divmod(cells, MAX_TERMS)
+        per_thousand = 1000 * counts / (words.to_numpy()[rows] + _PRIOR_WORDS)
+        return cls(len(uses), rows, terms, np.log1p(per_thousand))
 
-    def values(self) -> np.ndarray:
-        return 1 + np.log(self.counts)
-
-    def per_text(self, cells: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, cells, minlength=self.texts)
+    def evidence(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.terms], minlength=self.texts)
 
 
 @dataclass(frozen=True)
@@ -61,8 +64,8 @@ class SeverityModel:
         cls, docs: DataFrame, grades: DataFrame, limits: SampleLimits = SampleLimits()
     ) -> "SeverityModel":
         """Learn from (doc_id, grade), where 0 is harmless and higher integers are worse."""
-        terms, counts, labels = _examples(docs, grades.select("doc_id", "grade"), limits)
-        return cls(terms, *_fit(counts, len(terms), labels, labels.max(initial=1)))
+        terms, rates, labels = _examples(docs, grades.select("doc_id", "grade"), limits)
+        return cls(terms, *_fit(rates, len(terms), labels, labels.max(initial=1)))
 
     @classmethod
     def fit_flags(
@@ -70,20 +73,19 @@ class SeverityModel:
         docs: DataFrame,
         flags: DataFrame,
         limits: SampleLimits = SampleLimits(),
-        worse_from: Sequence[int] = (3, 6),
+        top_grade: int = 3,
     ) -> "SeverityModel":
         """Learn grades where people only marked (doc_id, toxic) as 0 or 1.
 
-        A word is abusive if one use of it at least triples the odds of being marked. A marked
-        document has grade 1, and one more for each number in ``worse_from`` that its abusive words
-        reach. Without any marked document, nothing is found toxic.
+        A first fit ranks the marked documents by the evidence against them, and equal shares of
+        them get the grades from 1 up. Without any marked document, nothing is found toxic.
         """
-        terms, counts, labels = _examples(docs, flags.select("doc_id", "toxic"), limits)
-        marked = np.minimum(labels, 1)
-        is_abusive = _fit(counts, len(terms), marked, 1)[0] >= np.log(3)
-        abuse = counts.per_text(counts.counts * is_abusive[counts.terms])
-        grades = marked * (1 + np.searchsorted(worse_from, abuse, "right"))
-        return cls(terms, *_fit(counts, len(terms), grades, len(worse_from) + 1))
+        terms, rates, labels = _examples(docs, flags.select("doc_id", "toxic"), limits)
+        grades = np.minimum(labels, 1)
+        marked = np.flatnonzero(grades)
+        evidence = rates.evidence(_fit(rates, len(terms), grades, 1)[0])[marked]
+        grades[marked] += np.searchsorted(np.sort(evidence), evidence) * top_grade // len(marked)
+        return cls(terms, *_fit(rates, len(terms), grades, top_grade))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: doc_id, expected_severity, the median ``grade``, toxic_probability and toxic.
@@ -94,8 +96,7 @@ class SeverityModel:
         """
 
         def exceedances(texts: pa.StringArray) -> pa.ListArray:
-            counts = _Counts.of(_term_numbers(texts, self.terms))
-            evidence = counts.per_text(counts.values() * self.weights[counts.terms])
+            evidence = _Rates.of(_term_uses(texts, self.terms)).evidence(self.weights)
             above = sigmoid(evidence[:, None] - self.thresholds)
             return as_lists(above.ravel(), np.arange(len(texts) + 1) * len(self.thresholds))
 
@@ -109,35 +110,55 @@ class SeverityModel:
         )
 
 
-def _words(texts: pa.StringArray) -> pa.ListArray:
-    """Lower-cased runs of anything but ASCII white space and punctuation."""
+def _terms(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """Some terms, a row of places among them for each word, and the bounds of each text's words.
+
+    Words are lower-cased runs of anything but ASCII white space and punctuation. A stem that a word
+    is too short for is null.
+    """
     words = Words.of(pc.utf8_lower(texts), _SEPARATORS)
-    return as_lists(words.strings(), words.bounds)
+    coded = words.strings().dictionary_encode()
+    forms = [distinct := coded.dictionary]
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, length), "*", "")
+        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(distinct), length), stems, None))
+    places = coded.indices.to_numpy()[:, None] + len(distinct) * np.arange(len(forms))
+    return pa.concat_arrays(forms), places, words.bounds
+
+
+def _term_lists(texts: pa.StringArray) -> pa.ListArray:
+    terms, places, bounds = _terms(texts)
+    used = terms.take(places.ravel())
+    found_before = bounds_of(used.is_valid().to_numpy(zero_copy_only=False))
+    return as_lists(used.drop_null(), found_before[bounds * places.shape[1]])
 
 
-def _term_numbers(texts: pa.StringArray, terms: list[str]) -> pa.ListArray:
-    words = _words(texts)
-    numbers = pc.index_in(words.values, value_set=pa.array(terms, pa.string()))
-    found = pc.indices_nonzero(numbers.is_valid()).to_numpy().astype(np.int64)
-    return as_lists(numbers.drop_null(), np.searchsorted(found, words.offsets.to_numpy()))
+def _term_uses(texts: pa.StringArray, known: list[str]) -> pa.StructArray:
+    """For each text, its number of ``words`` and the number of each known term that it uses."""
+    terms, places, bounds = _terms(texts)
+    numbers = pc.index_in(terms, value_set=pa.array(known, pa.string())).fill_null(-1).to_numpy()
+    used = numbers[places.ravel()]
+    hits = np.flatnonzero(used >= 0)
+    found = as_lists(used[hits], np.searchsorted(hits, bounds * places.shape[1]))
+    return pa.StructArray.from_arrays([np.diff(bounds), found], ["words", "found"])
 
 
 def _examples(
     docs: DataFrame, labels: DataFrame, limits: SampleLimits
-) -> tuple[list[str], _Counts, np.ndarray]:
-    """The terms worth a weight, their counts in a sample, and the sample's labels."""
+) -> tuple[list[str], _Rates, np.ndarray]:
+    """The terms worth a weight, their rates in a sample, and the sample's labels."""
     labels = labels.toDF("doc_id", "label").selectExpr("doc_id", "int(label)").where("label >= 0")
     sample = materialize(labelled_sample(docs, labels, limits))
     terms = _telling_terms(sample)
-    found = map_texts(lambda texts: _term_numbers(texts, terms), "ARRAY<INT>").alias("found")
-    table = sample.select("example", "label", found).toArrow().sort_by("example")
-    return terms, _Counts.of(table["found"].combine_chunks()), table["label"].to_numpy()
+    uses = map_texts(lambda texts: _term_uses(texts, terms), "words BIGINT, found ARRAY<INT>")
+    table = sample.select("example", "label", uses.alias("uses")).toArrow().sort_by("example")
+    return terms, _Rates.of(table["uses"].combine_chunks()), table["label"].to_numpy()
 
 
 def _telling_terms(sample: DataFrame) -> list[str]:
-    """Up to ``MAX_TERMS`` words whose documents are spread over the labels unlike all others'."""
-    words = sample.select("label", map_texts(_words, "ARRAY<STRING>").alias("words"))
-    uses = words.select("label", F.explode(F.array_distinct("words")).alias("term"))
+    """Up to ``MAX_TERMS`` terms whose documents are spread over the labels unlike all others'."""
+    lists = sample.select("label", map_texts(_term_lists, "ARRAY<STRING>").alias("terms"))
+    uses = lists.select("label", F.explode(F.array_distinct("terms")).alias("term"))
     uses = materialize(uses.groupBy("term", "label").agg(F.count("*").alias("n")))
     totals = dict(uses.groupBy("label").sum("n").collect())
     if not totals:
@@ -152,27 +173,26 @@ def _telling_terms(sample: DataFrame) -> list[str]:
 
 
 def _fit(
-    counts: _Counts, terms: int, grades: np.ndarray, top_grade: int
+    rates: _Rates, terms: int, grades: np.ndarray, top_grade: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the highest likelihood, under a penalty that favours few terms.
 
     The parameters are the weights, the first threshold, and the logarithms of the gaps to the
     following ones, which keeps the thresholds in order.
     """
-    values = counts.values()
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         return np.cumsum([point[terms], *np.exp(np.minimum(point[terms + 1 :], 30))])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = point[:terms], thresholds_of(point)
-        evidence = counts.per_text(values * weights[counts.terms])
+        evidence = rates.evidence(weights)
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         reaches, exceeds = sigmoid(evidence - edges[grades]), sigmoid(evidence - edges[grades + 1])
         likelihoods = np.maximum(reaches - exceeds, 1e-300)
         lower, upper = (p * (1 - p) / likelihoods for p in (reaches, exceeds))
 
-        by_weight = np.bincount(counts.terms, values * (upper - lower)[counts.rows], terms)
+        by_weight = np.bincount(rates.terms, rates.values * (upper - lower)[rates.rows], terms)
         by_edge = np.bincount(grades, lower, len(edges)) - np.bincount(grades + 1, upper, len(edges))
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
         # A smooth form of the L1 norm, and a faint pull on the rest for grades that never occur.
