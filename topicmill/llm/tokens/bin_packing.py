@@ -1,10 +1,14 @@
 """Packing one partition's items, and proving how few bins any packing of them could use."""
 
 from collections import defaultdict
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
-_ROUNDING_STEPS = range(1, 21)
+from topicmill.llm.support.arrays import bounds_of
+
+_MAX_STEPS = 20
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,27 +34,46 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return firsts, offsets
 
 
-def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """No packing has fewer bins than this (Fekete and Schepers, 2001).
+@dataclass(frozen=True)
+class DualFeasibleFunction:
+    """Maps lengths so that what fits into a bin still does (Fekete and Schepers, 2001).
 
-    A dual-feasible function maps lengths so that what fits into a bin still does, so the mapped
-    total over the capacity bounds the bins. The functions tried here first drop items shorter than
-    some e and give a whole bin to those that leave less than e. Then they keep the other lengths
-    or round them down to k-ths of a bin.
+    The mapped total is therefore a lower bound on the bins. This one drops items under ``shortest``
+    and gives a whole bin to those that leave less than that. It rounds the others down to a number
+    of ``steps`` of a bin, or keeps them if that is 0.
     """
-    sizes, counts = np.unique(lengths, return_counts=True)
-    shortest = np.minimum(sizes, capacity - sizes + 1)
-    shortest = np.append(0, shortest[2 * shortest <= capacity + 1])
-    first = np.searchsorted(sizes, shortest)
-    end = np.searchsorted(sizes, capacity - shortest, "right")
-    alone = counts.sum() - np.append(0, counts.cumsum())[end]
-
-    def bound(mapped: np.ndarray, per_bin: int) -> int:
-        totals = np.append(0, np.cumsum(mapped * counts))
-        return int(np.max(alone + -(-(totals[end] - totals[first]) // per_bin)))
-
-    best = bound(sizes, capacity)
-    for k in _ROUNDING_STEPS:
-        steps, rest = np.divmod(sizes * (k + 1), capacity)
-        best = max(best, bound(np.where(rest == 0, sizes * k, steps * capacity), k * capacity))
-    return best
+
+    capacity: int
+    shortest: int = 0
+    steps: int = 0
+
+    @classmethod
+    def strongest(cls, lengths: np.ndarray, counts: np.ndarray, capacity: int) -> Self:
+        """The function with the highest total for a histogram of rising lengths."""
+        limits = np.minimum(lengths, capacity - lengths + 1)
+        limits = np.append(0, limits[2 * limits <= capacity + 1])
+        first = np.searchsorted(lengths, limits)
+        end = np.searchsorted(lengths, capacity - limits, "right")
+        alone = counts.sum() - bounds_of(counts)[end]
+        totals = []
+        for steps in range(_MAX_STEPS + 1):
+            shares, per_bin = cls(capacity, 0, steps)._mapped(lengths)
+            before = bounds_of(shares * counts)
+            totals.append(alone + (before[end] - before[first]) / per_bin)
+        steps, limit = divmod(int(np.argmax(totals)), len(limits))
+        return cls(capacity, int(limits[limit]), steps)
+
+    def bound(self, lengths: np.ndarray) -> int:
+        """No packing of these items has fewer bins."""
+        shares, per_bin = self._mapped(lengths)
+        return -(-int(shares.sum()) // per_bin)
+
+    def _mapped(self, lengths: np.ndarray) -> tuple[np.ndarray, int]:
+        """The mapped lengths as integers, and what a whole bin is in their unit."""
+        kept = np.where(lengths < self.shortest, 0, lengths)
+        kept = np.where(lengths > self.capacity - self.shortest, self.capacity, kept)
+        if not self.steps:
+            return kept, self.capacity
+        whole, rest = np.divmod(kept * (self.steps + 1), self.capacity)
+        shares = np.where(rest == 0, kept * self.steps, whole * self.capacity)
+        return shares, self.steps * self.capacity

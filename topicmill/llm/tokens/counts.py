@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from topicmill.llm.support.arrays import as_lists
 from topicmill.llm.support.workers import for_workers, in_text_slices
-from topicmill.llm.tokens.prefix_bpe import PrefixCounter
+from topicmill.llm.tokens.prefix_bpe import PrefixCounter, require_plain_byte_level
 from topicmill.llm.tokens.words import SLICE_BYTES, WordMemo, shared_tokenizer
 
 
@@ -27,6 +27,7 @@ def prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     pass through. Other columns are ignored, and no rows give no rows.
     """
     definition = shared_tokenizer(docs.sparkSession, tokenizer_path)
+    require_plain_byte_level(definition.value)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_text_slices(batches, SLICE_BYTES):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topicmill.llm.support.arrays import as_lists, bounds_of, positions, row_numbers
 from topicmill.llm.support.texts import as_texts, utf8
 from topicmill.llm.support.workers import for_workers, in_text_slices, ship_library
-from topicmill.llm.tokens.bin_packing import best_fit_decreasing, lower_bound
+from topicmill.llm.tokens.bin_packing import DualFeasibleFunction, best_fit_decreasing
 from topicmill.llm.tokens.words import (
     SLICE_BYTES,
     WordMemo,
@@ -66,9 +66,11 @@ def pack(
     """The pieces, each with a ``sequence_id`` and a gapless ``offset`` there.
 
     Pieces are dealt by hash into partitions of about ``partition_pieces``, and each is packed
-    best-fit decreasing. A partition whose ``partition_sequences`` equal its ``partition_bound`` is
-    proven optimal. The others give up their unfilled sequences, which are dealt out anew and
-    packed again; a new packing counts only if it has fewer sequences. That repeats while it helps.
+    best-fit decreasing. Its ``partition_bound`` is its share of the best lower bound for all pieces.
+    Where its ``partition_sequences`` exceed that, it has a gap, and gives up its unfilled sequences.
+    All partitions add some sequences of short pieces to fill them with. These are dealt out anew and
+    packed again, and a new packing counts only if it has fewer sequences. That repeats while there
+    are gaps and it helps.
 
     Every row is placed once, also a repeated one; equal lengths are taken in the order read. A
     ``length`` that is null, negative or over the capacity is an error. Columns with the names of
@@ -86,17 +88,21 @@ def pack(
     if totals["fitting"] < totals["released"]:
         raise ValueError(f"every piece needs a length from 0 to {capacity}")
 
+    # There are at most capacity + 1 different lengths.
+    histogram = items.groupBy("length").count().toArrow().sort_by("length")
+    certificate = DualFeasibleFunction.strongest(*(c.to_numpy() for c in histogram), capacity)
     waiting = items.selectExpr("item", "length", "item AS sequence_id", "0L AS offset")
     settled = []
     for exchange in range(max_exchanges + 1):
         partitions = max(1, -(-totals["released"] // partition_pieces))
         packed, totals = measured(
-            _repack(waiting, capacity, partitions, seed=exchange),
+            _repack(waiting, certificate, partitions, seed=exchange),
             released=F.count_if("released"),
             improved=F.bool_or("improved"),
+            has_gaps=F.expr("bool_or(partition_sequences > partition_bound)"),
         )
         stalled = exchange > 0 and not totals["improved"]
-        if stalled or partitions == 1 or not totals["released"] or exchange == max_exchanges:
+        if stalled or partitions == 1 or not totals["has_gaps"] or exchange == max_exchanges:
             settled.append(packed)
             break
         settled.append(packed.where("NOT released"))
@@ -125,8 +131,11 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def _repack(items: DataFrame, capacity: int, partitions: int, seed: int) -> DataFrame:
+def _repack(
+    items: DataFrame, certificate: DualFeasibleFunction, partitions: int, seed: int
+) -> DataFrame:
     """Deal out whole sequences, pack each partition anew, and certify what it ends up with."""
+    capacity = certificate.capacity
 
     def repack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("item")
@@ -139,7 +148,8 @@ def _repack(items: DataFrame, capacity: int, partitions: int, seed: int) -> Data
             sequences, offsets = numbers[firsts], new_offsets
         bins = np.unique(sequences, return_inverse=True)[1]
         loads = np.bincount(bins, lengths)
-        bound = lower_bound(lengths, capacity)
+        bound = certificate.bound(lengths)
+        released = _fillers(bins, lengths, capacity) | ((loads < capacity) & (len(loads) > bound))
         return pa.table(
             {
                 "item": numbers,
@@ -149,7 +159,7 @@ def _repack(items: DataFrame, capacity: int, partitions: int, seed: int) -> Data
                 "partition_sequences": np.full(len(rows), len(loads)),
                 "partition_bound": np.full(len(rows), bound),
                 "improved": np.full(len(rows), improved),
-                "released": (loads[bins] < capacity) & (len(loads) > bound),
+                "released": released[bins],
             }
         )
 
@@ -159,6 +169,14 @@ def _repack(items: DataFrame, capacity: int, partitions: int, seed: int) -> Data
     return dealt.applyInArrow(repack, f"{numbers}, improved BOOLEAN, released BOOLEAN")
 
 
+def _fillers(bins: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """For each bin, whether it is among the sixth with the shortest pieces, none over half a bin."""
+    longest = np.zeros(bins.max() + 1, np.int64)
+    np.maximum.at(longest, bins, lengths)
+    ranks = np.argsort(np.argsort(longest, kind="stable"))
+    return (6 * ranks < len(longest)) & (2 * longest <= capacity)
+
+
 @lru_cache(maxsize=1)
 def _ids_memo(definition: str) -> WordMemo:
     return WordMemo(partial(encode, load_tokenizer(definition)))

@@ -32,7 +32,6 @@ class PrefixCounter:
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        _require_plain_byte_level(settings)
         self._split = load_tokenizer(definition).pre_tokenizer.pre_tokenize_str
         self._tokens = _merge_graph(settings["model"])
         special = sorted((token["content"] for token in settings["added_tokens"]), key=len)
@@ -112,7 +111,9 @@ def _merge_graph(model: dict) -> dict[str, _Token]:
     return single
 
 
-def _require_plain_byte_level(settings: dict) -> None:
+def require_plain_byte_level(definition: str) -> None:
+    """Raise ``ValueError`` for a tokenizer that ``PrefixCounter`` would count wrongly."""
+    settings = json.loads(definition)
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = [settings["normalizer"], splitter.get("add_prefix_space")]
     extras += map(model.get, ("dropout", "ignore_merges", "end_of_word_suffix"))
