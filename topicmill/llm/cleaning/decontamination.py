@@ -85,7 +85,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         F.collect_set("verbatim_item_id").alias("quoted"),
     )
     passages = passages.withColumn("refilled", F.expr("if(is_inconsistent, 0, refilled)"))
-    items = F.expr("if(verbatim > 0, quoted, array(item_id))")
+    items = F.expr("if(size(quoted) > 0, quoted, array(item_id))")
     return (
         passages.where("verbatim + refilled > 0")
         .groupBy("row_key")

@@ -33,7 +33,7 @@ class Disclosure:
     """
 
     max_share: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     context_words: int = 20
     stem_length: int = 3
 
