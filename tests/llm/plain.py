@@ -60,7 +60,8 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
 
     def luhn(value):
         backwards = digits(value)[::-1]
-        return (sum(backwards[::2]) + sum(sum(divmod(2 * d, 10)) for d in backwards[1::2])) % 10 == 0
+        doubled = [sum(divmod(2 * digit, 10)) for digit in backwards[1::2]]
+        return sum(backwards[::2] + doubled) % 10 == 0
 
     def is_octet(part):
         return len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255

@@ -50,7 +50,8 @@ def test_fitting_recovers_the_field_that_made_the_labels():
 def quality(spark):
     rows = [(n, _junk(n) if n % 4 == 0 else prose(n, 24 + n)) for n in range(200)]
     labels = [(n, int(n % 4 > 0)) for n in range(190)] + [(195, None), (None, 1), (999, 0)]
-    return QualityModel.fit(documents(spark, rows), frame_of(spark, labels, "doc_id INT, quality INT"))
+    labels = frame_of(spark, labels, "doc_id INT, quality INT")
+    return QualityModel.fit(documents(spark, rows), labels)
 
 
 def test_the_score_is_the_share_of_characters_in_good_lines(spark, quality):
@@ -63,7 +64,7 @@ def test_the_score_is_the_share_of_characters_in_good_lines(spark, quality):
 def test_quality_of_odd_rows(spark, quality):
     docs = documents(spark, [*ODD_ROWS, (30, _junk(30))])
     scores = quality.score(docs).collect()
-    assert Counter(row.doc_id for row in scores) == Counter([*dict.fromkeys([30]), *(d for d, _ in ODD_ROWS)])
+    assert Counter(row.doc_id for row in scores) == Counter([30, *(d for d, _ in ODD_ROWS)])
     assert all(0 <= row.score <= 1 for row in scores)
     assert [row.score for row in scores if row.doc_id in (1, 2, 3)] == [0, 0, 0]
     kept = bag(quality.keep_good(docs))
@@ -75,7 +76,8 @@ def test_quality_of_odd_rows(spark, quality):
 
 def test_quality_is_right_on_held_out_labels(spark, labelled_dir):
     scored = queries.quality_scores(spark, labelled_dir).where("held_out")
-    outcomes = bag(scored.join(Corpus(spark, labelled_dir).labels(), "doc_id").select("quality", "predicted"))
+    labels = Corpus(spark, labelled_dir).labels()
+    outcomes = bag(scored.join(labels, "doc_id").select("quality", "predicted"))
     assert outcomes[0, 0] > 4 * outcomes[0, 1] and outcomes[1, 1] > 30 * outcomes[1, 0]
 
 
@@ -98,8 +100,8 @@ def _insulting(seed, grade):
 @pytest.fixture(scope="module")
 def severity(spark):
     docs = documents(spark, [(n, _insulting(n, n % 4)) for n in range(240)])
-    grades = frame_of(spark, [(n, n % 4) for n in range(240)] + [(1, None)], "doc_id INT, grade INT")
-    return SeverityModel.fit(docs, grades)
+    grades = [(n, n % 4) for n in range(240)] + [(1, None)]
+    return SeverityModel.fit(docs, frame_of(spark, grades, "doc_id INT, grade INT"))
 
 
 def test_grades_of_unseen_documents_are_recovered_in_order(spark, severity):
@@ -118,9 +120,11 @@ def test_severity_of_odd_rows(spark, severity):
 def test_toxicity_is_right_on_held_out_flags(spark, labelled_dir):
     corpus = Corpus(spark, labelled_dir.replace("sf0.01", "sf0.1"))
     model = SeverityModel.fit_flags(corpus.documents(), corpus.labels().where(~is_held_out(4)))
-    scored = model.score(corpus.documents().where(is_held_out(4))).selectExpr("doc_id", "toxic found")
+    unseen = corpus.documents().where(is_held_out(4))
+    scored = model.score(unseen).selectExpr("doc_id", "toxic AS found")
     outcomes = bag(scored.join(corpus.labels(), "doc_id").select("toxic", "found"))
-    assert outcomes[1, True] > 9 * outcomes[1, False] and outcomes[0, False] > 99 * outcomes[0, True]
+    assert outcomes[1, True] > 9 * outcomes[1, False]
+    assert outcomes[0, False] > 99 * outcomes[0, True]
 
 
 def test_without_labels_nothing_is_rejected(spark):

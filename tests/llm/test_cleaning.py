@@ -48,7 +48,8 @@ def test_copies_and_consistent_refillings_are_leaks(spark, without_broadcasts):
     ]
     rows = [(n, f"{prose(n)} {text} {prose(-n, 30).lower()}") for n, (text, *_) in enumerate(cases)]
     found = sorted(contamination(documents(spark, rows), _benchmark(spark)).collect())
-    assert [(row.item_ids, row.reparameterised_windows > 0) for row in found] == [c[1:] for c in cases]
+    verdicts = [(row.item_ids, row.reparameterised_windows > 0) for row in found]
+    assert verdicts == [case[1:] for case in cases]
     assert all(row.contaminated == bool(row.item_ids) for row in found)
 
 
@@ -56,7 +57,8 @@ def test_leaks_in_odd_rows(spark):
     leaks = [(None, QUESTION), (22, QUESTION), *[(40, f"{prose(1, 90_000)} {QUESTION}")] * 2]
     docs = documents(spark, ODD_ROWS + leaks)
     found = contamination(docs, _benchmark(spark)).select("doc_id", "verbatim_windows")
-    assert bag(found) == Counter([(doc, 0) for doc, _ in ODD_ROWS] + [(doc, 21) for doc, _ in leaks])
+    expected = [(doc, 0) for doc, _ in ODD_ROWS] + [(doc, 21) for doc, _ in leaks]
+    assert bag(found) == Counter(expected)
     assert bag(drop_contaminated(docs, _benchmark(spark))) == bag(documents(spark, ODD_ROWS))
 
 
@@ -95,11 +97,13 @@ def test_terms_that_give_an_identifier_away_are_hidden(spark, without_broadcasts
             ("ZYXWELL", "term", "[removed]"),
         ]
         assert "Write to [removed] Kal*, ﻿😀 [email] or the desk." in row.text
-    assert [row.text for row in found[4:]] == [t.replace("q@mail.test", "[email]") for t in texts[4:]]
+    for text, row in zip(texts[4:], found[4:], strict=True):
+        assert row.text == text.replace("q@mail.test", "[email]")
 
 
 def test_sanitising_odd_rows(spark):
-    long_runs = "7" * 300_000 + " @ " + "a" * 300_000 + " +1" + " " * 100_000 + "b@c" + ".d" * 100_000
+    long_runs = "7" * 300_000 + " @ " + "a" * 300_000 + " +1" + " " * 100_000
+    long_runs += "b@c" + ".d" * 100_000
     mailing_list = "é ".join(f"user{n}@mail.test" for n in range(20_000))
     rows = [*ODD_ROWS, (30, long_runs), (31, mailing_list), (32, "x1.2.3.4@mail.test!")]
     expected = [(doc, text or "") for doc, text in ODD_ROWS]

@@ -83,10 +83,11 @@ def test_on_empty_tables(spark, tmp_path, job):
 
 def test_the_pipeline_packs_what_plain_python_keeps(spark, labelled_dir, tokenizer):
     texts = dict(zip(*(_column(labelled_dir, "documents", name) for name in ("doc_id", "text"))))
-    good = sorted(r.doc_id for r in queries.quality_scores(spark, labelled_dir).collect() if r.predicted)
+    scores = queries.quality_scores(spark, labelled_dir).collect()
+    good = sorted(row.doc_id for row in scores if row.predicted)
     distinct = {texts[doc]: doc for doc in good}.values()
-    first = plain.components({doc: plain.shingles(plain.words(texts[doc]), 5) for doc in distinct}, 0.8)
-    unlike = set(first.values())
+    sets = {doc: plain.shingles(plain.words(texts[doc]), 5) for doc in distinct}
+    unlike = set(plain.components(sets, 0.8).values())
     items = [" ".join(plain.words(item)) for item in _column(labelled_dir, "benchmark", "text")]
     clean = [doc for doc in unlike if not any(map(" ".join(plain.words(texts[doc])).count, items))]
     assert len(texts) > len(good) > len(distinct) > len(unlike) > len(clean) > len(texts) / 2
@@ -94,7 +95,8 @@ def test_the_pipeline_packs_what_plain_python_keeps(spark, labelled_dir, tokeniz
     encode, expected = tokenizer(queries.PACKING_TOKENIZER).encode, Counter()
     for doc in clean:
         ids = np.array([*encode(texts[doc], add_special_tokens=False).ids, 1], "<u4")
-        expected.update((doc, at, zlib.crc32(ids[at : at + 4096])) for at in range(0, len(ids), 4096))
+        for start in range(0, len(ids), 4096):
+            expected[doc, start, zlib.crc32(ids[start : start + 4096])] += 1
     packed = corpus_pipeline.run(spark, labelled_dir)
     assert bag(packed.select("doc_id", "start", "ids_crc32")) == expected
     sequences, tokens = packed.selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()

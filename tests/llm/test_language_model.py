@@ -55,7 +55,8 @@ def _assert_scores(found, rows, model, error_per_token):
     for doc, text in rows:
         tokens = [*plain.words(text), plain.END]
         known = sum((token,) in model.counts for token in tokens)
-        expected.append((doc, len(tokens), known, model.tokens, model.score(text, 1), model.score(text)))
+        scores = (model.score(text, order=1), model.score(text))
+        expected.append((doc, len(tokens), known, model.tokens, *scores))
     for got, wanted in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
         assert got[:4] == wanted[:4] and got[4] == pytest.approx(wanted[4])
         assert got[5] == pytest.approx(wanted[5], abs=error_per_token * got.n_tokens)
@@ -78,7 +79,8 @@ def test_a_stored_model_is_compact_and_scores_another_corpus(spark, tmp_path):
     assert stored.sizes.selectExpr("sum(bytes) / sum(bigrams + trigrams)").first()[0] < 4
 
     backwards = " ".join(reversed(plain.words(texts[0])))
-    rows = list(enumerate([texts[0], backwards, prose("new"), "flooding one shard " * 20_000, "x " * 90_000]))
+    floods = ["flooding some shards " * 20_000, "x " * 90_000]
+    rows = list(enumerate([texts[0], backwards, prose("new"), *floods]))
     found = sorted(stored.score(documents(spark, rows)).collect())
     _assert_scores(found, rows, plain.TrigramCounts(texts, Smoothing()), 1 / 64)
     assert found[0].score > found[1].score

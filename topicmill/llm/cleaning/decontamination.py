@@ -132,7 +132,7 @@ def _canonical(texts: DataFrame) -> DataFrame:
         follows_number = is_number(F.get("tokens", place - 1), F.get("words", place - 1))
         return (
             F.when(is_number(token, word), "<number>")
-            .when(word.isin(_UNIT_SIGNS + _UNIT_WORDS) & (word.isin(_UNIT_SIGNS) | follows_number), "<unit>")
+            .when(word.isin(_UNIT_SIGNS) | (word.isin(_UNIT_WORDS) & follows_number), "<unit>")
             .when((token != word) & token.rlike(f"^{_NAME}"), "<name>")
             .otherwise(word)
         )
@@ -162,7 +162,8 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
 def _sliced(windows: DataFrame) -> DataFrame:
     """Narrow ``words`` and ``template`` from the whole text to the window."""
     first, width = F.col("position") + 1, F.col("width")
-    return windows.withColumns({name: F.slice(name, first, width) for name in ("words", "template")})
+    slices = {name: F.slice(name, first, width) for name in ("words", "template")}
+    return windows.withColumns(slices)
 
 
 def _with_slots(windows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from topicmill.llm.cleaning.spans import let, matches
 
 
 class _Kind(NamedTuple):
-    """``required`` is in every match, and ``check`` is a condition on the matched ``span.value``."""
+    """``required`` is in every match, and ``check`` is a condition on its ``span.value``."""
 
     name: str
     required: str
@@ -40,7 +40,7 @@ KINDS = (
         "card",
         "",
         r"[0-9](?:[ -]?[0-9])++",
-        let("digits", _DIGITS, f"if(length(digits) BETWEEN 14 AND 19, {_LUHN_SUM} % 10 = 0, false)"),
+        let("digits", _DIGITS, f"length(digits) BETWEEN 14 AND 19 AND {_LUHN_SUM} % 10 = 0"),
     ),
     _Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 10 AND 15"),
 )

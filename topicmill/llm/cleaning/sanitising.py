@@ -93,7 +93,7 @@ def _mentions(texts: DataFrame, width: int) -> DataFrame:
 def _revealing(
     texts: DataFrame, mentions: DataFrame, nearby: DataFrame, disclosure: Disclosure
 ) -> DataFrame:
-    """The pairs of entity and term that disclose too much, and whether its stem ``may_generalise``."""
+    """Each entity with the terms that disclose too much of it; some ``may_generalise``."""
     pairs = nearby.groupBy("entity", "term").agg(
         F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts")
     )
@@ -115,7 +115,8 @@ def _revealing(
         return mutual_information > disclosure.max_share * information
 
     pairs = join_lookup(pairs, sharing_keys(terms, pairs, ["term"]), ["term"])
-    pairs = join_lookup(pairs, entities, ["entity"]).where(discloses(F.col("together"), "with_term"))
+    pairs = join_lookup(pairs, entities, ["entity"])
+    pairs = pairs.where(discloses(F.col("together"), "with_term"))
     pairs = join_lookup(materialize(pairs.select("*", stem)), stems, ["stem"])
     is_safe = ~discloses(F.col("with_entity"), "with_stem") & (F.col("stem") != F.col("term"))
     return pairs.select("entity", "term", is_safe.alias("may_generalise"))
@@ -135,7 +136,8 @@ def _rewritten(texts: DataFrame, stem_length: int) -> DataFrame:
         f"'replacement', {replacement})"
     )
     everything = spans.uncovered(f"sort_array(concat(known, {terms}))", "term")
-    found = spans.let("known", identifier_spans("text"), f"if(verdicts IS NULL, known, {everything})")
+    found = f"if(verdicts IS NULL, known, {everything})"
+    found = spans.let("known", identifier_spans("text"), found)
     texts = texts.selectExpr("doc_id", "text", "map_from_entries(hidden) AS verdicts")
     texts = texts.selectExpr("doc_id", "text", f"transform({found}, span -> {span}) AS spans")
     sanitised = spans.replaced("text", "spans", "spans.replacement")

@@ -1,7 +1,7 @@
 """SQL expressions that find and replace stretches of a text, in about linear time.
 
-A span is a struct of ``start``, ``rank``, ``end``, ``kind`` and ``value``. Offsets count code points
-from 0, and the end is exclusive, so sorting spans orders them by start and then by rank.
+A span is a struct of ``start``, ``rank``, ``end``, ``kind`` and ``value``. Offsets count code
+points from 0, and the end is exclusive. Sorting spans orders them by start and then by rank.
 """
 
 _CHUNK = 256
@@ -46,14 +46,14 @@ def gaps(text: str, spans: str) -> str:
 def uncovered(spans: str, kind: str) -> str:
     """Sorted spans without those of one kind that lie wholly inside an earlier span."""
     reach = _running("transform(ordered, span -> span.end)", "greatest({}, {})")
-    kept = f"filter(ordered, (span, i) -> span.kind != '{kind}' OR i = 0 OR span.end > reach[i - 1])"
-    return let("ordered", spans, let("reach", reach, kept))
+    is_kept = f"span.kind != '{kind}' OR i = 0 OR span.end > reach[i - 1]"
+    return let("ordered", spans, let("reach", reach, f"filter(ordered, (span, i) -> {is_kept})"))
 
 
 def replaced(text: str, spans: str, replacements: str) -> str:
     """The text with each of its sorted spans exchanged for the matching replacement."""
-    parts = f"zip_with({gaps(text, spans)}, {replacements}, (gap, new) -> concat(gap, nvl(new, '')))"
-    return f"array_join({parts}, '')"
+    each = "(gap, new) -> concat(gap, nvl(new, ''))"
+    return f"array_join(zip_with({gaps(text, spans)}, {replacements}, {each}), '')"
 
 
 def _running(numbers: str, combine: str) -> str:
@@ -64,12 +64,14 @@ def _running(numbers: str, combine: str) -> str:
 
     def scan(items: str, start: str) -> str:
         step = combine.format("element_at(so_far, -1)", "item")
-        return f"aggregate({items}, array({start}), (so_far, item) -> concat(so_far, array({step})))"
+        return f"aggregate({items}, array({start}), (so_far, item) -> so_far || array({step}))"
 
     chunks = (
         f"transform(sequence(0, int(size(numbers) / {_CHUNK})), "
         f"n -> slice(numbers, n * {_CHUNK} + 1, {_CHUNK}))"
     )
-    totals = f"transform(chunks, chunk -> aggregate(chunk, 0, (a, b) -> {combine.format('a', 'b')}))"
-    results = f"flatten(transform(chunks, (chunk, n) -> slice({scan('chunk', 'bases[n]')}, 2, {_CHUNK})))"
-    return let("numbers", numbers, let("chunks", chunks, let("bases", scan(totals, "0"), results)))
+    total = f"aggregate(chunk, 0, (a, b) -> {combine.format('a', 'b')})"
+    bases = scan(f"transform(chunks, chunk -> {total})", "0")
+    scanned = f"slice({scan('chunk', 'bases[n]')}, 2, {_CHUNK})"
+    results = f"flatten(transform(chunks, (chunk, n) -> {scanned}))"
+    return let("numbers", numbers, let("chunks", chunks, let("bases", bases, results)))

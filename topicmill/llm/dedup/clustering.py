@@ -136,7 +136,7 @@ def _leaders(sketches: DataFrame, bands: int, texts: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
-    """One stored row per distinct text that has a leader. Its ``weight`` is its share of a block."""
+    """A stored row per distinct text that has a leader; ``weight`` is its share of a block."""
     distinct = join_lookup(texts.select(_tag(), "text"), leaders, ["tag"]).distinct()
     weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_TEXTS))
     sketched = distinct.select("leader", "text", _sketch(similarity, ["bands", "signature"]))

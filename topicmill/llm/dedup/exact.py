@@ -7,7 +7,6 @@ they shuffle, so a text with a billion copies costs one entry per task.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +80,8 @@ def _repeated(fingerprints: DataFrame, rows: int) -> DataFrame:
             values = batch["fingerprint"].to_numpy().view(np.uint64)
             values = values[np.argsort(values % shards)]
             bounds = run_bounds(values % shards)
-            filters = [CountingQuotientFilter.of(values[a:b])._asdict() for a, b in pairwise(bounds)]
+            parts = np.split(values, bounds[1:-1])
+            filters = [CountingQuotientFilter.of(part)._asdict() for part in parts]
             numbers = pa.array(values[bounds[:-1]] % shards, pa.int32())
             yield pa.RecordBatch.from_pylist(filters).append_column("shard", numbers)
 

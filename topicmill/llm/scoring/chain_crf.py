@@ -10,7 +10,7 @@ from topicmill.llm.support.arrays import positions
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """A labelling scores ``features @ weights`` at each 1, and ``transitions[a, b]`` at each step."""
+    """A labelling scores ``features @ weights`` per 1, and ``transitions[a, b]`` per step."""
 
     weights: np.ndarray
     transitions: np.ndarray

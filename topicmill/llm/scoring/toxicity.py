@@ -193,7 +193,7 @@ def _fit(
         lower, upper = (p * (1 - p) / likelihoods for p in (reaches, exceeds))
 
         by_weight = np.bincount(rates.terms, rates.values * (upper - lower)[rates.rows], terms)
-        by_edge = np.bincount(grades, lower, len(edges)) - np.bincount(grades + 1, upper, len(edges))
+        by_edge = np.bincount(np.append(grades, grades + 1), np.append(lower, -upper), len(edges))
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
         # A smooth form of the L1 norm, and a faint pull on the rest for grades that never occur.
         sizes = np.hypot(weights, 0.05)

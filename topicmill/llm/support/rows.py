@@ -32,7 +32,8 @@ def row_key() -> Column:
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not among the rejected."""
-    return join_lookup(_keyed(docs), rejected.select("row_key"), ["row_key"], "anti").select("row.*")
+    rows = join_lookup(_keyed(docs), rejected.select("row_key"), ["row_key"], "anti")
+    return rows.select("row.*")
 
 
 def kept_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:

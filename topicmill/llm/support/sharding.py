@@ -71,7 +71,9 @@ class Shards:
         """Rows of ``BUNDLE_SCHEMA``. Tuples for one shard keep their order."""
         return self._bundle([shards.astype(np.int64), *columns], self._group_sizes()[0])
 
-    def apply(self, bundles: DataFrame, function: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def apply(
+        self, bundles: DataFrame, function: Callable[..., pa.Table], schema: str
+    ) -> DataFrame:
         """The rows that ``function(shard, *columns)`` returns for each shard that has tuples."""
         for group_size in self._group_sizes()[1:]:
             bundles = self._relay(bundles, group_size)

@@ -66,11 +66,11 @@ def pack(
     """The pieces, each with a ``sequence_id`` and a gapless ``offset`` there.
 
     Pieces are dealt by hash into partitions of about ``partition_pieces``, and each is packed
-    best-fit decreasing. Its ``partition_bound`` is its share of the best lower bound for all pieces.
-    Where its ``partition_sequences`` exceed that, it has a gap, and gives up its unfilled sequences.
-    All partitions add some sequences of short pieces to fill them with. These are dealt out anew and
-    packed again, and a new packing counts only if it has fewer sequences. That repeats while there
-    are gaps and it helps.
+    best-fit decreasing. Its ``partition_bound`` is its share of the best lower bound for all
+    pieces. If its ``partition_sequences`` exceed that, it has a gap, and gives up its unfilled
+    sequences. All partitions add some sequences of short pieces to fill them with. These are dealt
+    out anew and packed again, and a new packing counts only if it has fewer sequences. That repeats
+    while there are gaps and it helps.
 
     Every row is placed once, also a repeated one; equal lengths are taken in the order read. A
     ``length`` that is null, negative or over the capacity is an error. Columns with the names of
@@ -170,7 +170,7 @@ def _repack(
 
 
 def _fillers(bins: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """For each bin, whether it is among the sixth with the shortest pieces, none over half a bin."""
+    """Marks the sixth of the bins with the shortest pieces, unless one is over half a bin."""
     longest = np.zeros(bins.max() + 1, np.int64)
     np.maximum.at(longest, bins, lengths)
     ranks = np.argsort(np.argsort(longest, kind="stable"))

@@ -71,7 +71,8 @@ class PrefixCounter:
                 if len(symbols) == end - start:
                     yield counts[1:]
                 else:
-                    yield [counts[i] for i in accumulate(map(len, map(str.encode, part[start:end])))]
+                    widths = map(len, map(str.encode, part[start:end]))
+                    yield [counts[i] for i in accumulate(widths)]
 
     def _byte_counts(self, symbols: str) -> list[int]:
         """The count for every prefix of a piece, given as one symbol per byte.

@@ -64,7 +64,8 @@ def cut_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     may_end_space[2:] |= is_among(data, b"\xe1\xe2\xe3")[:-2]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ~may_end_space[:-1] & space[1:]
-    is_cut[1:-1] |= is_among(data, string.ascii_letters.encode())[:-1] & is_among(data, b".,;:!?")[1:]
+    is_letter = is_among(data, string.ascii_letters.encode())
+    is_cut[1:-1] |= is_letter[:-1] & is_among(data, b".,;:!?")[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_texts(data, cuts), np.searchsorted(cuts, bounds)
