@@ -99,6 +99,35 @@ def test_very_deep_members_keep_their_types_and_are_still_checked(spark):
     assert bag(members) == {(0, name, json_type): 1 for name, json_type in types.items()}
 
 
+def test_long_texts_that_the_parser_refuses_get_the_same_verdicts(spark):
+    # A name beyond the parser's limit sends each of these the second way.
+    name = json.dumps("n" * 60_000)
+    texts = [text.replace("{", f"{{{name}:0,", 1) for text in _mangled_texts()[::30]]
+    found = validate(_numbered(spark, texts)).select("n", "reason", *USER_FIELDS).collect()
+    assert len({row.reason for row in found}) == 4
+    assert [texts[n][-200:] for n, *rest in found if tuple(rest) != _expected(texts[n])] == []
+
+
+def test_no_length_or_depth_makes_a_valid_text_invalid(spark):
+    deep, long_name = "[" * 1001 + "]" * 1001, "n" * 60_000
+    rest = '"firstName": "", "lastName": ""'
+    cases = [
+        (f'{{"email": "{"e" * 21_000_000}", {rest}}}', None, 21_000_000),
+        (f'{{"{long_name}": 1, "email": "e", {rest}}}', None, 1),
+        (f'{{"email": {deep}, {rest}}}', "wrong_type", None),
+        (f'{{"email": {deep}, {rest}, "email": "e"}}', None, 1),
+        (f'{{"email": "e", {rest}, "inner": {{"{long_name}": 1}}}}', None, 1),
+        (deep, "wrong_type", None),
+        (f"{deep}, 1", "invalid_json", None),
+    ]
+    texts = _numbered(spark, [text for text, *_ in cases])
+    found = validate(texts).selectExpr("n", "reason", "length(email)")
+    assert sorted(found.collect()) == [(n, *case[1:]) for n, case in enumerate(cases)]
+    members = explode_members(texts.where("n < 2"), "record_value").drop("record_value")
+    strings = {(n, name, "string"): 1 for n in range(2) for name in USER_FIELDS}
+    assert bag(members) == strings | {(1, long_name, "number"): 1}
+
+
 def test_optional_fields_may_be_absent_but_not_mistyped(spark):
     schema = AvroSchema((Field("email"), Field("phone", ("null", "string"))))
     texts = ['{"email":"a"}', '{"email":"b","phone":"5"}', '{"email":"c","phone":5}', None]

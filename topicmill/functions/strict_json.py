@@ -4,6 +4,10 @@
 a number into a string when asked for one. Marking the start of every string in the text cures
 both. A parsed member is then a string only if it has the mark, and an unmarked sentinel placed
 after the text, which the text cannot imitate, shows that the parser got to the end.
+
+The parser has two limits that no option lifts: it refuses very long names, and cannot return a
+member that is nested very deeply. A long text that it refuses is therefore read a second way, in
+which neither occurs, so that no valid text is ever rejected.
 """
 
 from collections.abc import Sequence
@@ -20,12 +24,15 @@ JSON_SPACE = " \t\r\n"
 _MARK = " "
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _UP_TO_BRACKET = r'(?s)\G(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{}]'
-# Spark can skip a member of any depth, but cannot return one that is nested deeper than this.
-_RETURNED_DEPTH = 1000
+_UP_TO_COLON = r'(?s)\G((?:[^":]++|"(?:[^"\\]++|\\.)*+")*+):'
+_UP_TO_VALID_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# No shorter text can be nested 1,000 deep or have a name of 50,000 characters.
+_WITHIN_LIMITS_BYTES = 2000
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
     "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
@@ -36,19 +43,26 @@ def parse_members(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame
 
     ``members`` is null unless the text is exactly one object. Of a repeated name the last counts.
     Read each member with ``is_json_string`` and ``json_string``.
-
-    A text in which a named member is itself nested over 1,000 levels deep counts as not JSON, a
-    limit that RFC 8259 allows. Other members may have any depth.
     """
     declared = "".join(f"{identifier(_MARK + name)} STRING, " for name in names)
-    parsing = _parse_marked(F.col(column), f"STRUCT<{declared}end STRING>")
-    parsed = F.col("_json")
+    text, parsed = F.col(column), F.col("_json")
     members = F.struct(*[F.get(parsed["objects"], 0)[_MARK + name].alias(name) for name in names])
     is_other = parsed["corrupt"].isNull() & F.get(parsed["others"], 1).eqNullSafe("end")
-    return df.withColumn("_json", evaluated_once(parsing)).select(
-        *df.columns,
-        F.when(_is_one_object(parsed), members).alias("members"),
-        (_is_one_object(parsed) | is_other).alias("is_json"),
+    is_json = _is_one_object(parsed) | is_other
+
+    def last_member(name: str) -> Column:
+        named = F.filter("_long.entries", lambda entry: entry["name"] == _MARK + name)
+        return F.try_element_at(named, F.lit(-1))["member"].alias(name)
+
+    long_members = F.when(F.isnotnull("_long.entries"), F.struct(*map(last_member, names)))
+    return (
+        df.withColumn("_json", evaluated_once(_parse_marked(text, f"STRUCT<{declared}end STRING>")))
+        .withColumn("_long", evaluated_once(F.when(~is_json, _read_without_limits(text))))
+        .select(
+            *df.columns,
+            F.when(_is_one_object(parsed), members).otherwise(long_members).alias("members"),
+            (is_json | F.isnotnull("_long")).alias("is_json"),
+        )
     )
 
 
@@ -58,7 +72,7 @@ def explode_members(df: DataFrame, column: str) -> DataFrame:
     Adds ``field_name`` and the ``json_type`` of the last member with that name: string, number,
     boolean, null, array or object.
     """
-    parsed = _with_all_members(df, F.col(column))
+    parsed = df.withColumn("_json", _parse_marked(F.col(column), "MAP<STRING, STRING>"))
     members = F.get("_json.objects", 0)
     # Sorted by name and place, a member is the last of its name if the next has another name.
     entries = F.arrays_zip(
@@ -66,9 +80,10 @@ def explode_members(df: DataFrame, column: str) -> DataFrame:
         F.sequence(F.lit(1), F.size(members)).alias("place"),
         F.map_values(members).alias("member"),
     )
-    has_members = _is_one_object(F.col("_json")) & (F.size(members) > 0)
+    entries = F.when(_is_one_object(F.col("_json")), F.when(F.size(members) > 0, entries))
+    entries = entries.otherwise(_read_without_limits(F.col(column))["entries"])
     last_of_name = (
-        parsed.withColumn("_entries", evaluated_once(F.when(has_members, F.sort_array(entries))))
+        parsed.withColumn("_entries", evaluated_once(F.sort_array(entries)))
         .selectExpr("*", "posexplode(_entries) AS (_index, _entry)")
         .where("NOT get(_entries, _index + 1).name <=> _entry.name")
     )
@@ -95,15 +110,33 @@ def json_string(member: Column) -> Column:
     return F.substr(member.cast("binary"), F.lit(len(_MARK) + 1)).cast("string")
 
 
-def _with_all_members(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``_json``, with objects as maps. Where members are too deep, all are emptied first."""
-    as_map = "MAP<STRING, STRING>"
-    attempt = F.col("_attempt")
-    may_be_too_deep = ~_is_one_object(attempt) & (F.octet_length(text) > 2 * _RETURNED_DEPTH)
-    is_valid = _is_one_object(_parse_marked(text, "STRUCT<end STRING>"))
-    shallow = F.when(is_valid, _parse_marked(_with_empty_containers(text), as_map))
-    attempted = df.withColumn("_attempt", _parse_marked(text, as_map))
-    return attempted.withColumn("_json", F.when(may_be_too_deep, shallow).otherwise(attempt))
+def _read_without_limits(text: Column) -> Column:
+    """Null unless the text is long and valid; else a struct of its ``entries``, if it is an object.
+
+    Validity is judged with all strings blanked, by a parse that skips everything. The object is
+    then flattened into an array, in which its names are mere values.
+    """
+    blanked = F.regexp_replace(text, _UP_TO_VALID_STRING, '$1""')
+    # Only a single value is valid both as a member and as the content of an array.
+    twice = F.format_string('{"":%1$s,"":[%1$s],"end":"end"}', blanked)
+    verdict = F.from_json(twice, "end STRING, corrupt STRING", _OPTIONS)
+    is_valid = verdict == F.expr("named_struct('end', 'end', 'corrupt', string(NULL))")
+    flat = F.regexp_replace(_with_empty_containers(text), _UP_TO_COLON, "$1,")
+    array = F.regexp_replace(flat, r"(?s)\A\s*+\{(.*)\}\z", "[$1]")
+    parsed = F.from_json(F.regexp_replace(array, _STRING, f'"{_MARK}$1'), "ARRAY<STRING>", _OPTIONS)
+
+    def entries(items: Column) -> Column:
+        names = F.filter(items, lambda _, place: place % 2 == 0)
+        return F.transform(
+            names,
+            lambda name, place: F.struct(
+                name.alias("name"), place.alias("place"), items[2 * place + 1].alias("member")
+            ),
+        )
+
+    of_object = F.when(_opens_object(text), F.transform(F.array(parsed), entries)[0])
+    is_long = F.octet_length(text) > _WITHIN_LIMITS_BYTES
+    return F.when(is_long, F.when(is_valid, F.struct(of_object.alias("entries"))))
 
 
 def _with_empty_containers(text: Column) -> Column:
@@ -125,7 +158,7 @@ def _with_empty_containers(text: Column) -> Column:
 
 def _parse_marked(text: Column, object_type: str) -> Column:
     """Parse the marked text and a sentinel as two ``objects``, or else as two ``others``."""
-    is_object = F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
+    is_object = _opens_object(text)
     mark_opening_quotes = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
     mark_all_quotes = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
     document = F.concat(
@@ -137,5 +170,9 @@ def _parse_marked(text: Column, object_type: str) -> Column:
     return F.from_json(document, schema, _OPTIONS)
 
 
+def _opens_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
+
+
 def _is_one_object(parsed: Column) -> Column:
     return parsed["corrupt"].isNull() & F.get(parsed["objects"], 1)["end"].isNotNull()
