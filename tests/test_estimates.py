@@ -4,13 +4,16 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.builders import NEW_YEAR, bag, frame_of
 from tests.comparing import run_sql
 from topicmill.operators.forecast import WEEK_HOURS, forecast_week
-from topicmill.operators.traffic import distinct_users, size_percentiles
+from topicmill.operators.traffic import distinct_users, silences, size_percentiles
 from topicmill.plans import topics
 from topicmill.plans.equivalent_sql import with_shared_relations
 
@@ -131,3 +134,30 @@ def test_the_forecast_job_on_awkward_tables(spark, awkward_dir):
     for topic, hour, actual, baseline, forecast in map(dict.values, rows):
         assert (actual, baseline) == (counts[topic, hour], counts[topic, hour - timedelta(weeks=1)])
         assert 0 <= forecast < math.inf
+
+
+def test_the_forecast_learns_from_old_weeks_but_follows_the_recent_ones(spark):
+    recent = _traffic(spark, _rhythm)
+    old = _traffic(spark, lambda hour: 2 * _rhythm(hour))
+    earlier = [
+        old.withColumn("timestamp", F.col("timestamp") - timedelta(weeks=weeks))
+        for weeks in (4, 8, 12)
+    ]
+    totals = [
+        forecast_week(reduce(DataFrame.union, earlier[:n], recent), topics.FORECAST_START)
+        .agg(F.sum("forecast"), F.sum("actual"))
+        .first()
+        for n in (2, 3)
+    ]
+    assert totals[0][0] != totals[1][0]
+    assert all(forecast == pytest.approx(actual, rel=0.2) for forecast, actual in totals)
+
+
+def test_an_outage_that_has_not_ended_is_reported(spark):
+    times = {"stopped": [0, 600], "running": range(0, 54_601, 600)}
+    rows = [(topic, NEW_YEAR + timedelta(seconds=s)) for topic in times for s in times[topic]]
+    messages = frame_of(spark, rows, "topic STRING, timestamp TIMESTAMP")
+    columns = ("topic", "silent_s", "ongoing")
+    assert bag(silences(messages).select(*columns)) == {("stopped", 54_000, True): 1}
+    next_day = silences(messages, as_of=NEW_YEAR + timedelta(days=1)).select(*columns)
+    assert bag(next_day) == {("stopped", 85_800, True): 1, ("running", 31_800, True): 1}

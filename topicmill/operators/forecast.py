@@ -1,7 +1,8 @@
 """Forecasting each topic's hourly message counts a week ahead.
 
-The forecast is a weekly rhythm times a growth factor. Messages are reduced to hourly counts
-before any shuffle, and all topics are fitted side by side on a fixed number of hours each.
+The forecast is a weekly rhythm times a growth factor, fitted on every earlier week with weights
+that fall with age. Messages are reduced to hourly counts before any shuffle, and all topics are
+fitted side by side, each on 8,760 rows per year of its history.
 """
 
 from datetime import datetime
@@ -10,21 +11,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.columns import HOUR, micros, time_slot
+from topicmill.sources.scratch import materialize
 
 WEEK_HOURS = 168
 # An hour is an outage or a storm if it is further from the usual count than chance and ordinary
 # growth explain: this many standard deviations of a Poisson count, plus this share.
 _OUTLIER_DEVIATIONS = 4
 _OUTLIER_SHARE = 0.3
+# A week this much older than the last counts half; beyond that, weights fall as the fourth power.
+HALF_WEIGHT_WEEKS = 4
 
 
-def forecast_week(messages: DataFrame, start: datetime, history_weeks: int = 8) -> DataFrame:
+def forecast_week(
+    messages: DataFrame, start: datetime, half_weight_weeks: float = HALF_WEIGHT_WEEKS
+) -> DataFrame:
     """For each topic seen before ``start``, a full hour, the 168 hours from then on.
 
     ``forecast`` uses only earlier messages. To assess it, ``actual`` is the true count and
     ``baseline`` the count a week before.
     """
-    history = _since_first_full_week(_hourly_grid(messages, start, history_weeks))
+    history = _weighted(_hourly_grid(messages, start), half_weight_weeks)
     fitted = _with_rhythm(_average_week(_without_outliers(history)))
     hour_start = F.unix_micros(F.lit(start)) + F.col("slot") * F.lit(micros(HOUR))
     return fitted.select(
@@ -40,43 +46,44 @@ def _per_topic(aggregate: Column, *further_keys: Column | str) -> Column:
     return aggregate.over(Window.partitionBy("topic", *further_keys))
 
 
-def _hourly_grid(messages: DataFrame, start: datetime, weeks: int) -> DataFrame:
+def _hourly_grid(messages: DataFrame, start: datetime) -> DataFrame:
     """The count ``seen`` in each past ``week`` (-1 is the last) and ``slot``, zeros included."""
     hour = time_slot("timestamp", HOUR) - time_slot(F.lit(start), HOUR)
-    # Anything older than the history only shows that the topic exists.
-    clamped = F.greatest(hour, F.lit(-weeks * WEEK_HOURS - 1)).alias("hour")
     in_time = messages.where(F.col("timestamp") < start + WEEK_HOURS * HOUR)
-    counts = in_time.groupBy("topic", clamped).count()
-    topics = counts.groupBy("topic").agg(
-        F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"),
-        F.min("hour").alias("first_hour"),
-    )
+    counts = materialize(in_time.groupBy("topic", hour.alias("hour")).count())
+    firsts = counts.groupBy("topic").agg(F.min("hour").alias("first"))
     grid = (
-        topics.where("first_hour < 0")
+        firsts.where("first < 0")
+        .selectExpr("topic", f"explode(sequence(floor(first / {WEEK_HOURS}), 0)) AS week")
         .selectExpr("*", f"explode(sequence(0, {WEEK_HOURS - 1})) AS slot")
-        .selectExpr("*", f"explode(sequence(-{weeks}, -1)) AS week")
-    )
-    return grid.selectExpr(
-        "topic",
-        "slot",
-        "week",
-        f"coalesce(counts[week * {WEEK_HOURS} + slot], 0) AS seen",
-        "coalesce(counts[slot], 0) AS actual",
-        f"coalesce(counts[slot - {WEEK_HOURS}], 0) AS baseline",
+        .withColumn("hour", F.col("week") * WEEK_HOURS + F.col("slot"))
+        .join(counts, ["topic", "hour"], "left")
+        .selectExpr("topic", "slot", "week", "coalesce(count, 0) AS seen")
     )
+    in_week = {
+        name: _per_topic(F.max(F.when(F.col("week") == week, F.col("seen"))), "slot")
+        for name, week in (("actual", 0), ("baseline", -1))
+    }
+    return grid.repartition("topic").withColumns(in_week).where("week < 0")
 
 
-def _since_first_full_week(grid: DataFrame) -> DataFrame:
-    """Drop the weeks before a topic was in real use, when it had at most stray messages."""
+def _weighted(grid: DataFrame, half_weight_weeks: float) -> DataFrame:
+    """Add each week's ``weight``. Weeks of mere strays, before a topic was in use, count little."""
     weeks = grid.withColumn("busy_hours", _per_topic(F.count_if(F.col("seen") > 0), "week"))
-    rated = weeks.withColumn("full", F.col("busy_hours") * 2 >= _per_topic(F.max("busy_hours")))
-    first_full = _per_topic(F.min(F.when(F.col("full"), F.col("week"))))
-    return rated.withColumn("first_full", first_full).where("week >= first_full")
+    rated = weeks.withColumn("use", F.col("busy_hours") / _per_topic(F.max("busy_hours")))
+    in_use = F.col("week") >= _per_topic(F.min(F.when(F.col("use") >= 0.5, F.col("week"))))
+    recency = 1 / (1 + ((-1 - F.col("week")) / half_weight_weeks) ** 4)
+    return rated.withColumn("weight", recency * F.when(in_use, 1).otherwise(F.col("use") ** 4))
 
 
 def _without_outliers(grid: DataFrame) -> DataFrame:
-    """Replace outages and storms by the median of the same hour over the weeks."""
-    usual = _per_topic(F.median("seen"), "slot")
+    """Replace outages and storms by what is usual for that hour, at that week's own level."""
+    rising = Window.partitionBy("topic", "slot").orderBy("seen")
+    is_upper_half = 2 * F.sum("weight").over(rising) >= _per_topic(F.sum("weight"), "slot")
+    median = _per_topic(F.min(F.when(F.col("upper"), F.col("seen"))), "slot")
+    grid = grid.withColumn("upper", is_upper_half).withColumn("median", median)
+    scale = _per_topic(F.median((F.col("seen") + 1) / (F.col("median") + 1)), "week")
+    usual = scale * F.col("median")
     tolerance = _OUTLIER_DEVIATIONS * F.sqrt(usual + 1) + _OUTLIER_SHARE * usual
     seen = F.when(F.abs(F.col("seen") - usual) > tolerance, usual).otherwise(F.col("seen"))
     return grid.withColumn("seen", seen)
@@ -86,21 +93,40 @@ def _average_week(grid: DataFrame) -> DataFrame:
     """Per slot its ``mean``, the ``noise`` (variance) of that mean, and the topic's ``growth``.
 
     Growth extends a line through the weekly totals, flattened as far as chance could explain it.
+    It starts from the last week and goes no further than that week's own change, so an old step in
+    the traffic is not taken for a trend.
     """
-    levelled = grid.withColumn("level", _per_topic(F.sum("seen"), "week"))
-    level = F.avg("level")
-    slope = F.regr_slope("level", "week")
-    weeks = F.count("*")
-    slope_noise = F.try_divide(level, F.var_pop("week") * weeks)
-    trusted_slope = F.try_divide(slope**3, slope**2 + slope_noise)
-    share_noise = F.var_samp(F.try_divide("seen", "level")) / weeks
+    seen, week, level, weight = map(F.col, ("seen", "week", "level", "weight"))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def covariance(a: Column, b: Column) -> Column:
+        return mean(a * b) - mean(a) * mean(b)
+
+    weeks = F.sum(weight) ** 2 / F.sum(weight**2)
+    spread = F.when(weeks > 1.001, covariance(week, week))
+    slope = covariance(week, level) / spread
+    slope = _beyond_chance(slope, mean(level) / (spread * weeks))
+    last, before = (F.max(F.when(week == number, level)) for number in (-1, -2))
+    on_line = mean(level) + slope * (-1 - mean(week))
+    step = F.sort_array(F.array(F.lit(0.0), slope, F.zeroifnull(last - before)))[1]
+    next_level = on_line + _beyond_chance(last - on_line, mean(level)) + step
+    share = F.zeroifnull(F.try_divide(seen, level))
+    share_noise = F.when(weeks > 1.5, covariance(share, share) / (weeks - 1))
+    levelled = grid.withColumn("level", _per_topic(F.sum(seen), "week"))
     return levelled.groupBy("topic", "slot", "actual", "baseline").agg(
-        F.avg("seen").alias("mean"),
-        F.coalesce(share_noise * level**2, F.avg("seen")).alias("noise"),
-        (1 - F.zeroifnull(F.try_divide(trusted_slope * F.avg("week"), level))).alias("growth"),
+        mean(seen).alias("mean"),
+        F.coalesce(share_noise * mean(level) ** 2, mean(seen)).alias("noise"),
+        F.zeroifnull(F.try_divide(next_level, mean(level))).alias("growth"),
     )
 
 
+def _beyond_chance(estimate: Column, variance: Column) -> Column:
+    """An estimate, shrunk towards zero by the share of it that may be noise."""
+    return F.zeroifnull(F.try_divide(estimate**3, estimate**2 + variance))
+
+
 def _with_rhythm(slots: DataFrame) -> DataFrame:
     """A weekday factor times an hour factor, plus what slots differ by beyond their noise."""
     total = F.sum("mean")

@@ -1,12 +1,13 @@
 """Summaries of topic traffic whose shuffles stay small however many messages there are."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.columns import HOUR, SECOND, micros, time_slot, utc_day
 from topicmill.operators.joins import join_lookup
+from topicmill.sources.scratch import measured
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -53,29 +54,37 @@ def size_percentiles(messages: DataFrame) -> DataFrame:
     )
 
 
-def silences(messages: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
+def silences(
+    messages: DataFrame, longer_than: timedelta = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """The periods in which a topic had no message, and how many its mean rate would have brought.
 
-    No such period fits inside a time slot of its minimum length, so only each slot's first and
-    last timestamp need to be put in order.
+    A silence that has not ended is ``ongoing``, and lasts until ``as_of``, by default the newest
+    timestamp of any topic. No silence fits inside a time slot of its minimum length, so only each
+    slot's first and last timestamp need to be put in order.
     """
-    slots = messages.groupBy("topic", time_slot("timestamp", longer_than)).agg(
-        F.min("timestamp").alias("silent_until"),
-        F.max("timestamp").alias("last_at"),
+    known = messages.where(F.col("timestamp") <= as_of) if as_of else messages
+    slots = known.groupBy("topic", time_slot("timestamp", longer_than).alias("slot")).agg(
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("silent_from"),
         F.count("*").alias("messages"),
     )
+    slots, totals = measured(slots, newest=F.max(F.unix_micros("silent_from")))
+    now = F.lit(as_of) if as_of else F.timestamp_micros(F.lit(totals["newest"]).cast("bigint"))
+
     topic = Window.partitionBy("topic")
-    silent_from = F.lag("last_at").over(topic.orderBy("last_at"))
-    pause = F.unix_micros("silent_until") - F.unix_micros(silent_from)
-    first = F.min("silent_until").over(topic)
-    last = F.max("last_at").over(topic)
+    resumed_at = F.lead("first_at").over(topic.orderBy("slot"))
+    pause = F.unix_micros(F.coalesce(resumed_at, now)) - F.unix_micros("silent_from")
+    first = F.min("first_at").over(topic)
+    last = F.max("silent_from").over(topic)
     rate = F.try_divide(F.sum("messages").over(topic), F.unix_micros(last) - F.unix_micros(first))
     return slots.select(
         "topic",
-        silent_from.alias("silent_from"),
-        "silent_until",
+        "silent_from",
+        F.coalesce(resumed_at, now).alias("silent_until"),
         (pause / micros(SECOND)).alias("silent_s"),
         (pause * rate).alias("expected_messages"),
+        resumed_at.isNull().alias("ongoing"),
     ).where(F.col("silent_s") > longer_than.total_seconds())
 
 
