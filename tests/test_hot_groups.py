@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NEW_YEAR, bag, frame_of
-from topicmill.operators import joins
+from topicmill.operators import consumers, joins
 from topicmill.operators.history import name_history
 from topicmill.operators.identities import link_identities
 from topicmill.operators.ordered import running_max, running_sum, with_next_flagged, with_preceding
@@ -115,3 +115,30 @@ def test_identities_are_found_while_the_graph_shrinks_from_large_to_small(spark,
     rows = [(a.encode(), member) for a, b in pairwise(chain) for member in (a, b)]
     found = link_identities(frame_of(spark, rows, "key BINARY, address STRING"))
     assert bag(found) == {(member, chain[0], len(chain)): 1 for member in chain}
+
+
+@pytest.mark.parametrize("commit_repeats", [1, 100_000])
+def test_one_early_commit_to_the_end_leaves_the_blocks_of_the_delay_small(
+    spark, monkeypatch, commit_repeats
+):
+    largest_blocks = []
+
+    def watched(rows, keys, block, order, **results):
+        largest_blocks.append(rows.groupBy(*keys, block).count().agg(F.max("count")).first()[0])
+        return with_preceding(rows, keys, block, order, **results)
+
+    monkeypatch.setattr(consumers, "with_preceding", watched)
+    place = ("'t' AS topic", "0 AS partition")
+    messages = spark.range(400_000).selectExpr(
+        *place, "id AS offset", "timestamp_millis(id) AS timestamp"
+    )
+    commits = spark.range(commit_repeats).selectExpr(
+        *place,
+        "'g' AS group_id",
+        "400000L AS committed_offset",
+        "timestamp_millis(id + 1000) AS committed_at",
+    )
+    (row,) = consumers.daily_delay(messages, commits).collect()
+    assert (row.handled, row.pending, row.max_delay_s) == (400_000, 0, 1)
+    assert row.mean_delay_s == pytest.approx(sum(range(1001)) / 1000 / 400_000)
+    assert max(largest_blocks) <= 2**16 + 1

@@ -25,7 +25,6 @@ from topicmill.sources.scratch import materialize
 
 READER = ("group_id", *PARTITION)
 _RUN_BITS = 7
-_BEYOND_ALL_COMMITS = 2**63 - 1
 
 
 def latest_positions(commits: DataFrame) -> DataFrame:
@@ -129,10 +128,12 @@ def daily_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:
     Commits beyond a partition's end are ignored. A message dated after its commit waited 0 seconds.
     """
     in_range = join_lookup(commits, end_offsets(messages), PARTITION)
-    passes = in_range.where("committed_offset BETWEEN 1 AND end_offset").selectExpr(
-        *READER, "committed_offset - 1 AS offset", "committed_at"
-    )
-    stretches = materialize(_stretches(messages, passes.drop("group_id")))
+    valid = in_range.where("committed_offset BETWEEN 1 AND end_offset")
+    # An idle group repeats one commit without end, and only the earliest of those counts.
+    earliest = F.min("committed_at").alias("committed_at")
+    passed = (F.col("committed_offset") - 1).alias("offset")
+    passes = materialize(valid.groupBy(*READER, passed).agg(earliest))
+    stretches = materialize(_stretches(messages, passes.groupBy(*MESSAGE_ID).agg(earliest)))
     to_read = join_lookup(stretches, commits.select("group_id", "topic").distinct(), ["topic"])
     axis = to_read.unionByName(passes, allowMissingColumns=True)
     timed = _downwards(axis, READER, handled_at=running_min("committed_at")).where("messages > 0")
@@ -159,6 +160,7 @@ def _stretches(messages: DataFrame, passes: DataFrame) -> DataFrame:
     Every group handles such a stretch in one go, so the messages are read once however many groups
     there are. ``earliest`` and ``total`` are their least and summed times of day in microseconds.
     Messages dated after some commit that passes them stay apart, as their wait may be cut to 0.
+    Every row keeps the offset of one of its messages, so no block of offsets can overflow.
     """
     axis = messages.select(*MESSAGE_ID, "timestamp").unionByName(passes, allowMissingColumns=True)
     ordered = _downwards(
@@ -170,15 +172,16 @@ def _stretches(messages: DataFrame, passes: DataFrame) -> DataFrame:
     time_of_day = F.pmod(F.unix_micros("timestamp"), F.lit(micros(DAY)))
     grouped = ordered.where("timestamp IS NOT NULL").groupBy(
         *PARTITION,
-        F.coalesce("next_pass", F.lit(_BEYOND_ALL_COMMITS)).alias("offset"),
+        "next_pass",
         utc_day().alias("day"),
         F.when(F.col("timestamp") > F.col("first_passed_at"), F.col("timestamp")).alias("ahead"),
     )
     return grouped.agg(
+        F.max("offset").alias("offset"),
         F.count("*").alias("messages"),
         F.min(time_of_day).alias("earliest"),
         F.sum(time_of_day.cast("double")).alias("total"),
-    ).drop("ahead")
+    ).drop("next_pass", "ahead")
 
 
 def _downwards(axis: DataFrame, keys: tuple[str, ...], **results: Running) -> DataFrame:
