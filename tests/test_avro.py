@@ -102,8 +102,26 @@ def test_wide_records_and_odd_field_names(spark):
     assert record == dict(zip(schema.names, texts))
 
 
-@pytest.mark.parametrize("kind", ["int", ["null", "long"], {"type": "array", "items": "string"}])
-def test_other_types_than_strings_are_rejected(kind):
+def test_other_primitives_are_stepped_over_exactly_as_a_bytewise_reader_does(spark):
+    union = ("null", "long", "float", "bytes", "boolean")
+    numbers = (Field("n", kind="int"), Field("a"), Field("u", union), Field("b"))
+    schemas = [AvroSchema(numbers), AvroSchema((Field("d", kind="double"), *numbers[:2])), MIXED]
+    # Random bytes that often happen to be varints, short strings and branches.
+    pieces = [b"\x00", b"\x02", b"\x04", b"\x06", b"\x08", b"\x02a", b"\x01", b"\x00\x00"]
+    pieces += [b"\xff" * n + b"\x01" for n in (1, 4, 5, 9, 10)]
+    draw = random.Random(8)
+    bodies = [b"".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(20_000)]
+    choices = [draw.randrange(len(schemas)) for _ in bodies]
+    expected = [wire.decode(schemas[choice], body) for choice, body in zip(choices, bodies)]
+    assert 1000 < len(expected) - expected.count(None) < 15_000
+    blank = dict.fromkeys(MIXED.names)
+    assert _decoded(spark, bodies, schemas, choices) == [r and blank | r for r in expected]
+    with pytest.raises(UnsupportedSchema):
+        avro_encode(schemas[0])
+
+
+@pytest.mark.parametrize("kind", ["User", ["null", "User"], {"type": "array", "items": "string"}])
+def test_nested_and_named_types_are_rejected(kind):
     with pytest.raises(UnsupportedSchema):
         AvroSchema.parse(json.dumps({"type": "record", "fields": [{"name": "n", "type": kind}]}))
     with pytest.raises(UnsupportedSchema):
@@ -111,7 +129,7 @@ def test_other_types_than_strings_are_rejected(kind):
 
 
 def test_another_topics_unsupported_schema_stops_only_jobs_on_that_topic(spark, registry):
-    amounts = json.dumps({"type": "record", "fields": [{"name": "cents", "type": "long"}]})
+    amounts = json.dumps({"type": "record", "fields": [{"name": "price", "type": "Money"}]})
     shared = Registry([registry.value("signups", 1), SchemaVersion("sales-value", 1, 50, amounts)])
     messages = messages_of(spark, message(0, ANN), message(1, value_of(ANN, 50)))
     decoded = decode_by_id(messages, shared).select("record", "error").collect()

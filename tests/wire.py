@@ -33,20 +33,26 @@ def encode(schema: AvroSchema, texts: Sequence[str | bytes | None]) -> bytes:
 
 
 def decode(schema: AvroSchema, body: bytes) -> dict[str, str | None] | None:
-    """The fields by name, or None if the body does not decode."""
+    """The text fields by name, or None if the body does not decode."""
     record = {}
     try:
         for field in schema.fields:
-            kind = "string"
+            kind = field.kind
             if field.branches:
                 branch, body = _natural_number(body)
                 kind = field.branches[branch]
-            record[field.name] = None
-            if kind == "string":
+            if kind in ("string", "bytes"):
                 length, body = _natural_number(body)
-                if length > len(body):
-                    return None
-                record[field.name], body = body[:length].decode(errors="replace"), body[length:]
+            elif kind in ("int", "long"):
+                length = [byte < 128 for byte in body[: 5 if kind == "int" else 10]].index(True) + 1
+            else:
+                length = {"null": 0, "boolean": 1, "float": 4, "double": 8}[kind]
+            if length > len(body):
+                return None
+            if field.is_text:
+                text = body[:length].decode(errors="replace")
+                record[field.name] = text if kind == "string" else None
+            body = body[length:]
     except (ValueError, IndexError):
         return None
     return record

@@ -5,16 +5,17 @@ All of it runs in the JVM. It needs no extra jar and no Python worker, and no by
 On the wire, a string is its byte length and then its bytes, and a union is a branch number and
 then that branch's value. Both numbers are zigzag varints: the number is doubled (odd means
 negative) and written in groups of seven bits, lowest first, with the top bit set on every byte
-but the last.
+but the last. An int or long is one such varint, and the other primitives have fixed widths.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.errors import UnsupportedSchema
 from topicmill.functions.avro_schema import AvroSchema, Field
 from topicmill.functions.columns import evaluated_once
 from topicmill.functions.sql_text import identifier, is_in, literal
@@ -31,6 +32,10 @@ _IMPOSSIBLE = 2**30 + 1
 _VARINTS_PER_METHOD = 12
 _MAX_INT = 2**31 - 1
 
+_WITH_LENGTH = ("string", "bytes")
+_MAX_VARINT_BYTES = {"int": 5, "long": 10}
+_FIXED_BYTES = {"boolean": 1, "float": 4, "double": 8}
+
 
 class _Walk(NamedTuple):
     """SQL for reading a body: projections to apply in turn, and what can be said after them.
@@ -57,12 +62,14 @@ def avro_decode(
 
     With several ``schemas``, ``choice`` gives each row's index among them. The work per row
     depends on the longest schema, not on their number. ``fields`` are taken by name and are null
-    where a row's schema lacks them; the default is all fields.
+    where a row's schema lacks them; the default is all text fields. Others are stepped over.
 
     The struct is null, never partly filled, if the bytes or the choice are null, the bytes end
     early, or a length or branch is impossible. Trailing bytes are ignored, and ill-formed UTF-8
     becomes U+FFFD.
     """
+    if choice is None:
+        _require_text(field for field in schemas[0].fields if field.name in (fields or ()))
     kept = [identifier(name) for name in df.columns]
     walk = _walk(identifier(column), skip, schemas)
     checks = walk.checks
@@ -89,12 +96,22 @@ def avro_encode(schema: AvroSchema, columns: Mapping[str, str] | None = None) ->
     ``columns`` maps field names to the SQL expressions that hold them, and fields that it lacks
     are null. By default each field is the column of its name.
     """
+    _require_text(schema.fields)
     if columns is None:
         columns = {name: identifier(name) for name in schema.names}
     parts = [_write_field(f, columns.get(f.name, "string(NULL)")) for f in schema.fields]
     return F.expr(f"concat({', '.join(parts)})")
 
 
+def write_varint(number: str) -> str:
+    """SQL for the bytes of a bigint that is already zigzag coded."""
+    rest = f"shiftrightunsigned({number}, _bit)"
+    byte = f"lpad(hex({rest} & 127 | if(({rest} & -128L) = 0, 0, 128)), 2, '0')"
+    every_byte = f"transform(sequence(0, length(bin({number})) - 1, 7), _bit -> {byte})"
+    joined = f"unhex(array_join({every_byte}, ''))"
+    return f"if(({number} & -128L) = 0, binary(char({number})), {joined})"
+
+
 def _walk(data: str, skip: int, schemas: Sequence[AvroSchema]) -> _Walk:
     """Go through the fields by position, for all schemas at once.
 
@@ -111,14 +128,24 @@ def _walk(data: str, skip: int, schemas: Sequence[AvroSchema]) -> _Walk:
             walk.checks.append(_per_schema([_branch_exists(field, branch) for field in fields]))
             cursor = f"_value{place}"
 
-        has_text = [_holds_text(field, branch) for field in fields]
-        walk.steps.append(_read_varint(data, cursor, _per_schema(has_text), size, start))
+        has_length = _holding(fields, branch, _WITH_LENGTH)
+        has_varint = _holding(fields, branch, [*_WITH_LENGTH, *_MAX_VARINT_BYTES])
+        walk.steps.append(_read_varint(data, cursor, has_varint, size, start))
+        if has_varint != has_length:
+            size = _only_if(has_length, size, "0")
         walk.checks.append(f"({size} & 1) = 0")
         length = f"shiftright({size}, 1)"
         for index, field in enumerate(fields):
-            if field:
-                raw = _only_if(has_text[index], f"substring({data}, {start}, {length})", "NULL")
+            if field and field.is_text:
+                has_text = _holds(field, branch, ["string"])
+                raw = _only_if(has_text, f"substring({data}, {start}, {length})", "NULL")
                 walk.bytes_by_name.setdefault(field.name, ["NULL"] * len(schemas))[index] = raw
+        for kind, limit in _MAX_VARINT_BYTES.items():
+            if (is_kind := _holding(fields, branch, [kind])) != "False":
+                walk.checks.append(_only_if(is_kind, f"{start} - {cursor} <= {limit}", "True"))
+        for kind, width in _FIXED_BYTES.items():
+            if (is_kind := _holding(fields, branch, [kind])) != "False":
+                length += f" + {_only_if(is_kind, str(width), '0')}"
         cursor = f"({start} + {length})"
     walk.checks.append(f"{cursor} <= length({data}) + 1")
     return walk
@@ -147,10 +174,22 @@ def _branch_exists(field: Field | None, branch: str) -> str:
     return is_in(branch, range(0, 2 * len(field.branches), 2))
 
 
-def _holds_text(field: Field | None, branch: str) -> str:
+def _holding(fields: Sequence[Field | None], branch: str, kinds: Collection[str]) -> str:
+    """Whether the row's own schema, and its branch, have a value of these kinds at this place."""
+    return _per_schema([_holds(field, branch, kinds) for field in fields])
+
+
+def _holds(field: Field | None, branch: str, kinds: Collection[str]) -> str:
     if not _is_union(field):
-        return str(field is not None)
-    return f"{branch} = {2 * field.branches.index('string')}"
+        return str(field is not None and field.kind in kinds)
+    tags = [2 * index for index, kind in enumerate(field.branches) if kind in kinds]
+    return is_in(branch, tags) if tags else "False"
+
+
+def _require_text(fields: Iterable[Field]) -> None:
+    for field in fields:
+        if not field.is_text:
+            raise UnsupportedSchema(f"field {field.name} is not a string or a nullable string")
 
 
 def _read_varint(data: str, at: str, wanted: str, value: str, after: str) -> tuple[str, str]:
@@ -173,15 +212,8 @@ def _read_varint(data: str, at: str, wanted: str, value: str, after: str) -> tup
 
 
 def _write_field(field: Field, text: str) -> str:
-    encoded = f"{_write_varint(f'(bigint(octet_length({text})) * 2L)')}, binary({text})"
+    encoded = f"{write_varint(f'(bigint(octet_length({text})) * 2L)')}, binary({text})"
     if not field.branches:
         return encoded
     tags = {kind: f"X'{2 * index:02X}'" for index, kind in enumerate(field.branches)}
     return f"if({text} IS NULL, {tags.get('null', 'NULL')}, concat({tags['string']}, {encoded}))"
-
-
-def _write_varint(number: str) -> str:
-    rest = f"shiftright({number}, _bit)"
-    byte = f"lpad(hex({rest} & 127 | if({rest} > 127, 128, 0)), 2, '0')"
-    every_byte = f"transform(sequence(0, length(bin({number})) - 1, 7), _bit -> {byte})"
-    return f"if({number} < 128, binary(char({number})), unhex(array_join({every_byte}, '')))"

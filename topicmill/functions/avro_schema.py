@@ -1,4 +1,4 @@
-"""The Avro schemas that messages use: bare strings and flat records of strings."""
+"""The Avro schemas that messages use: bare strings and flat records of primitive fields."""
 
 import json
 from dataclasses import dataclass
@@ -9,19 +9,26 @@ from topicmill.errors import UnsupportedSchema
 
 # A bare string is encoded exactly like a record of one string, and is treated as one.
 BARE_FIELD = "text"
+_PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
 
 @dataclass(frozen=True)
 class Field:
-    """A string field. ``branches`` lists the types of its union in order, if it is one."""
+    """A field of one primitive ``kind``, or else a union of the kinds in ``branches``."""
 
     name: str
     branches: tuple[str, ...] = ()
+    kind: str = "string"
 
     @property
     def nullable(self) -> bool:
         return "null" in self.branches
 
+    @property
+    def is_text(self) -> bool:
+        """Only strings and nullable strings are read and written; the rest is stepped over."""
+        return set(self.branches or [self.kind]) - {"null"} == {"string"}
+
 
 @dataclass(frozen=True)
 class AvroSchema:
@@ -32,7 +39,7 @@ class AvroSchema:
 
     @classmethod
     def parse(cls, schema_json: str) -> "AvroSchema":
-        """Read a schema's JSON, raising ``UnsupportedSchema`` for any other type than strings."""
+        """Read a schema's JSON, raising ``UnsupportedSchema`` for nested or named types."""
         try:
             declared = json.loads(schema_json)
             if _type_name(declared) == "string":
@@ -50,7 +57,8 @@ class AvroSchema:
 
     @property
     def names(self) -> tuple[str, ...]:
-        return tuple(field.name for field in self.fields)
+        """The names of the text fields."""
+        return tuple(field.name for field in self.fields if field.is_text)
 
     def spark_type(self) -> StructType:
         """The columns of decoded records; all nullable, since a message may fail to decode."""
@@ -64,10 +72,8 @@ def _type_name(declared: object) -> object:
 def _field(declared: dict) -> Field:
     name = declared["name"]
     kind = _type_name(declared["type"])
-    if kind == "string":
-        return Field(name)
-    if isinstance(kind, list):
-        branches = tuple(map(_type_name, kind))
-        if branches in (("null", "string"), ("string", "null"), ("string",)):
-            return Field(name, branches)
-    raise UnsupportedSchema(f"field {name} is not a string or a nullable string: {kind}")
+    if kind in _PRIMITIVES:
+        return Field(name, kind=kind)
+    if isinstance(kind, list) and kind and all(_type_name(k) in _PRIMITIVES for k in kind):
+        return Field(name, tuple(map(_type_name, kind)))
+    raise UnsupportedSchema(f"field {name} is neither primitive nor a union of primitives: {kind}")

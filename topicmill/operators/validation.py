@@ -62,7 +62,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def _reason(column: str, schema: AvroSchema) -> Column:
-    members = {field: F.col("members")[field.name] for field in schema.fields}
+    members = {field: F.col("members")[field.name] for field in schema.fields if field.is_text}
     return (
         F.when(F.isnull(column), "missing_value")
         .when(~F.col("is_json"), "invalid_json")
