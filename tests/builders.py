@@ -156,10 +156,10 @@ class Feed(MessageFolder):
         super().__init__(spark, str(folder), stream_options={"maxFilesPerTrigger": 1})
         self._local, self._sent, self._opened = folder, 0, time.time()
 
-    def send(self, *messages: Message) -> "Feed":
+    def send(self, *messages: Message, dated_back: timedelta = timedelta()) -> "Feed":
         self._sent += 1
         draft = self._local / f"_{self._sent}"
         pq.write_table(arrow_table(messages, model.MESSAGE_SCHEMA), draft)
-        os.utime(draft, (self._opened, self._opened + self._sent))
+        os.utime(draft, (self._opened, self._opened + self._sent - dated_back.total_seconds()))
         draft.rename(self._local / f"{self._sent}.parquet")
         return self

@@ -3,7 +3,7 @@
 from pathlib import Path
 from unittest import mock
 
-from topicmill.sources.table import Table
+from topicmill.sources.warehouse import Warehouse
 
 
 class Crash(Exception):
@@ -23,7 +23,9 @@ def forget_last_commit(checkpoint: str) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def forget_in_catalog(table: Table) -> None:
-    """Leave the catalog as a new session without a lasting metastore would find it."""
-    table.spark.sql(f"DROP VIEW {table.name}")
-    table.spark.sql(f"DROP TABLE {table.loads_table}")
+def forget_catalog(warehouse: Warehouse) -> None:
+    """Leave the catalog as a new process without a metastore would find it."""
+    for table in warehouse.spark.catalog.listTables(warehouse.database):
+        if not table.isTemporary:
+            kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+            warehouse.spark.sql(f"DROP {kind} {warehouse.database}.{table.name}")

@@ -14,6 +14,7 @@ from tests.builders import (
 )
 from topicmill.errors import TopicmillError
 from topicmill.model import MAIN_TOPIC, USER_SCHEMA
+from topicmill.operators import cleanup
 from topicmill.operators.cleanup import (
     deduplicate,
     deleted_addresses,
@@ -22,11 +23,14 @@ from topicmill.operators.cleanup import (
 )
 from topicmill.operators.decoding import at_risk_of_misdecoding
 from topicmill.plans.tables import repair_misdecoded_rows
-from topicmill.streaming.current_state import NEW_USERS
 
 LOCATED = f"topic STRING, partition INT, offset BIGINT, {USER_SCHEMA}"
 
 
+def _files_read(table):
+    return set(bag(table.read().selectExpr("input_file_name()")))
+
+
 def test_deduplication_reports_what_went_and_a_second_run_removes_nothing(spark, warehouse):
     table = warehouse.table().create()
     partly_null = (None, "A", None)
@@ -40,8 +44,9 @@ def test_deduplication_reports_what_went_and_a_second_run_removes_nothing(spark,
 
 
 def test_the_state_of_a_stream_is_not_deduplicated(warehouse):
-    with pytest.raises(TopicmillError, match="state"):
-        deduplicate(NEW_USERS.prepare(warehouse.table()))
+    warehouse.batch_table().ensure()
+    with pytest.raises(TopicmillError, match="not an ordinary table"):
+        deduplicate(warehouse.table())
 
 
 def test_only_a_keys_last_message_deletes_it(spark, registry):
@@ -54,17 +59,22 @@ def test_only_a_keys_last_message_deletes_it(spark, registry):
     assert bag(deleted_addresses(messages, registry)) == {(ANN[0],): 1, (BO[0],): 1}
 
 
-def test_erasing_rewrites_only_affected_loads_and_only_once(spark, warehouse):
+@pytest.mark.parametrize("max_named_files", [0, 10])
+def test_erasing_rewrites_only_affected_files_and_only_once(
+    spark, warehouse, monkeypatch, max_named_files
+):
+    monkeypatch.setattr(cleanup, "MAX_NAMED_FILES", max_named_files)
     table = warehouse.table().create()
-    table.append(frame_of(spark, [BO]))
-    (unaffected,) = table.read().inputFiles()
-    table.append(frame_of(spark, [ANN, (" ANN@a.test", "x", "y"), NOBODY, CY]))
+    rows = [(0, *BO), (1, *ANN), (1, " ANN@a.test", "x", "y"), (1, *NOBODY), (2, *CY)]
+    table.append(frame_of(spark, rows, f"n INT, {USER_SCHEMA}").repartitionById(3, "n").drop("n"))
+    before = _files_read(table)
     addresses = frame_of(spark, [(ANN[0],)], "address STRING")
     assert erase_addresses(table, addresses) == 2
     assert bag(table.read()) == {BO: 1, NOBODY: 1, CY: 1}
-    assert unaffected in table.read().inputFiles()
+    after = _files_read(table)
+    assert len(before & after) == (2 if max_named_files else 0)
     assert erase_addresses(table, addresses) == 0
-    assert table.definition().version == 1
+    assert _files_read(table) == after
 
 
 def test_repair_mends_rows_in_place_and_only_once(spark, warehouse, registry):
@@ -73,14 +83,17 @@ def test_repair_mends_rows_in_place_and_only_once(spark, warehouse, registry):
     messages = messages_of(spark, *[message(n, value) for n, value in enumerate(values)])
     stored = [(MAIN_TOPIC, 0, n, *user) for n, user in enumerate([NOBODY, swapped, CY, NOBODY, BO])]
     table = warehouse.table().create(LOCATED)
-    table.append(frame_of(spark, stored, LOCATED))
+    table.append(frame_of(spark, stored, LOCATED).repartitionByRange(5, "offset"))
+    before = _files_read(table)
 
     repaired = repair_from_messages(table, messages, registry)
     assert bag(repaired.select("offset", "damage")) == {(0, "nulled"): 1, (1, "wrong"): 1}
     users = [row[3:] for row in table.read().orderBy("offset").collect()]
     assert users == [ANN, BO, CY, NOBODY, BO]
+    after = _files_read(table)
+    assert len(before & after) == 3
     assert repair_from_messages(table, messages, registry).isEmpty()
-    assert table.definition().version == 1
+    assert _files_read(table) == after
 
 
 def test_repair_keeps_the_row_count_where_a_message_was_loaded_twice(spark, warehouse, registry):

@@ -36,11 +36,13 @@ def test_from_json_to_sql_by_commands(spark, tmp_path, capsys, keep_session):
         ["consume", *schemas, "--source", store, "--lines", f"{tmp_path}/lines"],
         ["load-json", *lake, "--lines", f"{tmp_path}/lines"],
         ["compact", *lake],
+        ["removable", *lake, "--days", "0", "--output", f"{tmp_path}/removable"],
         ["sql", *lake, "--output", f"{tmp_path}/result", "SELECT * FROM users"],
     ):
         assert main(command) == 0
     assert "files_after=1" in capsys.readouterr().out
     assert bag(spark.read.parquet(f"{tmp_path}/result")) == {ANN: 2}
+    assert spark.read.parquet(f"{tmp_path}/removable").count() == 2
 
 
 def test_the_streaming_variants_of_publish_and_ingest(spark, tmp_path, capsys, keep_session):
@@ -51,14 +53,12 @@ def test_the_streaming_variants_of_publish_and_ingest(spark, tmp_path, capsys, k
     store = f"{tmp_path}/messages"
     for command in (
         *[["publish-stream", *schemas, "--requests", requests, "--store", store]] * 2,
-        *[["create-table", *lake, "--table", name] for name in ("a", "b")],
         ["ingest-logged", *schemas, "--source", store, "--table", "a"],
         ["ingest-readable", *schemas, "--source", store, "--table", "b"],
         ["retry", *schemas, "--table", "b"],
-        ["removable", *lake, "--table", "b_dead_letters", "--days", "0"],
     ):
         assert main(command) == 0
-    assert "replaced" in capsys.readouterr().out
+    assert "moved 0 messages" in capsys.readouterr().out
     assert bag(spark.table("variants.a")) == bag(spark.table("variants.b")) == {ANN: 1}
     assert bag(spark.table("variants.a_log").select("rows_written")) == {(1,): 1}
 
@@ -77,25 +77,6 @@ def test_json_lines_are_published_under_generated_keys(spark, tmp_path, keep_ses
     assert bag(spark.table("from_lines.rejected_requests").select("record_value")) == {(bad,): 1}
 
 
-def test_a_downstream_job_gets_what_was_appended(spark, tmp_path, keep_session):
-    write_tables(tmp_path, send_requests=REQUESTS)
-    lake = ["--warehouse", f"{tmp_path}/lake", "--database", "downstream"]
-    schemas = [*lake, "--schemas", f"{tmp_path}/schema_versions.parquet"]
-    requests = f"{tmp_path}/send_requests.parquet"
-    store = f"{tmp_path}/messages"
-    always = ["--start", "2000-01-01", "--end", "2999-01-01"]
-    for command in (
-        ["create-table", *lake],
-        ["publish-per-topic", *schemas, "--requests", requests, "--store", store],
-        ["ingest", *schemas, "--source", store],
-        ["appended", *lake, *always, "--output", f"{tmp_path}/appended"],
-        ["files", *lake, "--output", f"{tmp_path}/files"],
-    ):
-        assert main(command) == 0
-    assert bag(spark.read.parquet(f"{tmp_path}/appended")) == {ANN: 1}
-    assert bag(spark.read.parquet(f"{tmp_path}/files").select("record_count")) == {(1,): 1}
-
-
 def test_ready_made_jobs_are_listed_and_run(sample_dir, capsys, keep_session):
     assert main(["jobs"]) == 0 and "consumer_lag" in capsys.readouterr().out
     assert main(["run", "preview", sample_dir]) == 0 and "firstName" in capsys.readouterr().out

@@ -10,10 +10,10 @@ import pytest
 from tests.builders import ANN, BO, CY, NEW_YEAR, NOBODY, bag, frame_of, local_path
 from tests.failures import Crash, crashing
 from topicmill.model import TARGET_FILE_BYTES
-from topicmill.operators.compaction import Compaction, cluster_by, compact, plan_file_groups
-from topicmill.operators.table_history import removable_files
+from topicmill.operators.compaction import cluster_by, compact, plan_file_groups, unused_files
 from topicmill.plans import storage, tables
 from topicmill.sources.inputs import DATA_FILE_SCHEMA, Inputs
+from topicmill.sources.selection import FileSelection
 
 
 def _files_of_sizes(spark, *kilobytes):
@@ -39,8 +39,9 @@ def test_too_few_small_files_are_left_alone(spark, warehouse):
     table.append(frame_of(spark, [ANN]))
     assert compact(table) == (1, 0, 0, 0, 1)
     table.append(frame_of(spark, [BO]))
+    files = set(table.read().inputFiles())
     assert compact(table, min_input_files=3) == (2, 0, 0, 0, 2)
-    assert table.definition().version == 0
+    assert set(table.read().inputFiles()) == files
 
 
 def test_large_files_stay_untouched_even_beside_small_ones(spark, warehouse):
@@ -52,7 +53,7 @@ def test_large_files_stay_untouched_even_beside_small_ones(spark, warehouse):
     large = {path for path in files if local_path(path).stat().st_size >= 75_000}
 
     report = compact(table, target_bytes=100_000)
-    live = {local_path(row.file_path) for row in table.snapshot().files().collect()}
+    live = {local_path(row.file_path) for row in FileSelection.of(table).files().collect()}
     assert (report.files_before, report.rewritten_files, report.files_after) == (5, 3, 3)
     assert len(live) == 3 and set(map(local_path, large)) < live
     assert bag(table.read()) == rows
@@ -63,16 +64,16 @@ def test_large_files_stay_untouched_even_beside_small_ones(spark, warehouse):
 
 def test_exactly_the_unused_files_are_listed_as_removable(spark, warehouse):
     table = warehouse.table().create("n INT, noise BINARY")
-    assert removable_files(table).isEmpty()
+    assert unused_files(table).isEmpty()
     table.append(_files_of_sizes(spark, 90, 5))
     table.append(_files_of_sizes(spark, 7))
-    table.write_load(_files_of_sizes(spark, 1))
+    table.write_part(_files_of_sizes(spark, 1))
     rows = bag(table.read())
     compact(table, target_bytes=100_000)
 
-    assert removable_files(table).isEmpty()
-    listed = removable_files(table, older_than=timedelta()).collect()
-    assert Counter(row.reason for row in listed) == {"replaced": 2, "never_committed": 1}
+    assert unused_files(table).isEmpty()
+    listed = unused_files(table, older_than=timedelta()).collect()
+    assert len(listed) == 3
     for row in listed:
         local_path(row.file_path).unlink()
     assert bag(table.read()) == rows
@@ -82,7 +83,7 @@ def test_merged_files_come_out_near_the_target(spark, warehouse):
     table, target = warehouse.table().create("n INT, noise BINARY"), 200_000
     table.append(_files_of_sizes(spark, *[120] * 5, *[30] * 10, *[2] * 10))
     rows, report = bag(table.read()), compact(table, target)
-    sizes = [row.file_size_bytes for row in table.snapshot().files().collect()]
+    sizes = [row.file_size_bytes for row in FileSelection.of(table).files().collect()]
     assert len(sizes) == report.added_files
     assert 1 < len(sizes) <= 2 * math.ceil(report.rewritten_bytes / target) - 1
     assert max(sizes) <= 1.5 * target
@@ -93,19 +94,16 @@ def test_a_compaction_that_dies_changes_nothing(spark, warehouse):
     table = warehouse.table().create()
     table.append(frame_of(spark, [ANN, BO]))
     files = table.read().inputFiles()
-    with crashing(table, "replace"), pytest.raises(Crash):
+    with crashing(table, "switch_to"), pytest.raises(Crash):
         compact(table)
-    assert warehouse.table().read().inputFiles() == files
+    assert set(warehouse.table().read().inputFiles()) == set(files)
 
 
-def test_rows_appended_during_a_compaction_stay_visible(spark, warehouse):
+def test_a_query_that_began_before_a_compaction_still_finishes(spark, warehouse):
     table = warehouse.table().create()
-    table.append(frame_of(spark, [ANN, BO]))
-    compaction = Compaction(table)
-    warehouse.table().append(frame_of(spark, [CY]))
+    table.append(frame_of(spark, [ANN, BO, CY]))
     planned_before = table.read()
-    assert compaction.run().rewritten_files == 2
-    assert len(table.read().inputFiles()) == 2
+    assert compact(table).rewritten_files == 3
     assert bag(table.read()) == bag(planned_before) == {ANN: 1, BO: 1, CY: 1}
 
 

@@ -1,7 +1,12 @@
+import json
+import os
+import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     ANN,
@@ -11,24 +16,30 @@ from tests.builders import (
     NEW_YEAR,
     NOBODY,
     SWAPPED_ID,
+    arrow_table,
     bag,
     frame_of,
     message,
     value_of,
 )
-from tests.failures import Crash, crashing, forget_in_catalog, forget_last_commit
+from tests.failures import Crash, crashing, forget_catalog, forget_last_commit
 from topicmill.errors import (
     CheckpointMismatch,
     IncompatibleColumns,
     SchemaNotFound,
     TableExists,
     TableNotFound,
+    UnsupportedSchema,
 )
-from topicmill.model import MAIN_TOPIC, USER_SCHEMA
-from topicmill.operators.compaction import Compaction
-from topicmill.operators.dead_letters import retry
+from topicmill.functions import avro_connector
+from topicmill.model import MAIN_TOPIC, REQUEST_SCHEMA, USER_SCHEMA
+from topicmill.operators.compaction import Compaction, compact
+from topicmill.sources.inputs import Inputs
+from topicmill.sources.messages import MessageFolder
+from topicmill.sources.partitioned import PartitionedTable
 from topicmill.sources.provider_table import ProviderTable
-from topicmill.sources.registry import Registry
+from topicmill.sources.registry import Registry, SchemaVersion
+from topicmill.streaming.dead_letters import dead_letters, ingest_with_dead_letters, retry
 from topicmill.streaming.ingest import (
     backfill_and_follow,
     ingest,
@@ -39,7 +50,7 @@ from topicmill.streaming.ingest import (
     unregistered_topics,
 )
 from topicmill.streaming.progress import ingest_with_log
-from topicmill.streaming.runner import await_all
+from topicmill.streaming.runner import await_all, stream_append
 
 
 def _drain(feed, registry, table, topic=MAIN_TOPIC, **options):
@@ -51,7 +62,7 @@ def _drain(feed, registry, table, topic=MAIN_TOPIC, **options):
 def test_a_restart_reads_only_unseen_messages(warehouse, registry, feed):
     table = warehouse.table().create()
     assert _drain(feed.send(message(0, ANN), message(1, b"noise")), registry, table) == 2
-    forget_in_catalog(table)
+    forget_catalog(warehouse)
     assert _drain(feed.send(message(2, ANN)), registry, warehouse.table()) == 1
     assert _drain(feed, registry, warehouse.table()) == 0
     assert bag(table.read()) == {ANN: 2, NOBODY: 1}
@@ -59,12 +70,73 @@ def test_a_restart_reads_only_unseen_messages(warehouse, registry, feed):
 
 def test_dying_before_or_after_writing_a_batch_loses_and_repeats_nothing(warehouse, registry, feed):
     table = warehouse.table().create()
-    with crashing(table, "write_load"), pytest.raises(StreamingQueryException):
-        _drain(feed.send(message(0, ANN)), registry, table)
+    with pytest.raises(StreamingQueryException):
+        _drain(feed.send(message(0, ANN), message(9, b"noise")), registry, table, strict=True)
     _drain(feed, registry, table)
     forget_last_commit(table.checkpoint)
     _drain(feed.send(message(1, BO)), registry, table)
-    assert bag(table.read()) == {ANN: 1, BO: 1}
+    assert bag(table.read()) == {ANN: 1, BO: 1, NOBODY: 1}
+    assert table.spark.catalog.getTable(table.name).tableType == "EXTERNAL"
+
+
+@pytest.mark.parametrize("options", [None, {"maxFilesPerTrigger": 1}, {"MAXBYTESPERTRIGGER": 9}])
+def test_messages_in_backdated_files_are_read_once(spark, warehouse, registry, feed, options):
+    table = warehouse.table().create()
+    source = MessageFolder(spark, feed.folder.path, stream_options=options)
+    for offset, (user, days) in enumerate([(ANN, 0), (BO, 30), (CY, 15_000)]):
+        feed.send(message(offset, user), dated_back=timedelta(days=days))
+        _drain(source, registry, table)
+    assert bag(table.read()) == {ANN: 1, BO: 1, CY: 1}
+
+
+def test_requests_in_backdated_files_are_read_once(spark, warehouse, tmp_path):
+    table = warehouse.table().create(REQUEST_SCHEMA)
+    (inbox := tmp_path / "send_requests.parquet").mkdir()
+    for days in (0, 30):
+        pq.write_table(arrow_table([(days, "t", None, "{}")], REQUEST_SCHEMA), inbox / f"{days}")
+        os.utime(inbox / f"{days}", (0, time.time() - timedelta(days=days).total_seconds()))
+        stream_append(Inputs(spark, tmp_path).request_stream(), table).awaitTermination()
+    assert bag(table.read().select("request_id")) == {(0,): 1, (30,): 1}
+
+
+def _typed_version(**more):
+    kinds = {"age": "int", "email": "string", "id": "long", "firstName": "string"}
+    kinds |= {"active": "boolean", "lastName": "string", **more}
+    fields = [{"name": name, "type": kind} for name, kind in kinds.items()]
+    schema = json.dumps({"type": "record", "name": "User", "fields": fields})
+    return SchemaVersion(f"{MAIN_TOPIC}-value", 3, 40, schema)
+
+
+def test_a_schema_with_numbers_and_booleans_gives_its_strings(spark, warehouse, feed):
+    avro, version = spark._jvm.org.apache.avro, _typed_version()
+    schema = getattr(avro, "Schema$Parser")().parse(version.schema_json)
+    fields = dict(zip(("email", "firstName", "lastName"), ANN), age=-7, id=2**63 - 1, active=True)
+    source = avro.io.DecoderFactory.get().jsonDecoder(schema, json.dumps(fields))
+    record = avro.generic.GenericDatumReader(schema).read(None, source)
+    body = spark._jvm.java.io.ByteArrayOutputStream()
+    encoder = avro.io.EncoderFactory.get().directBinaryEncoder(body, None)
+    avro.generic.GenericDatumWriter(schema).write(record, encoder)
+    value = value_of([], version.schema_id, bytes(body.toByteArray()))
+
+    table = warehouse.table().create()
+    _drain(feed.send(message(0, value), message(1, value[:-1])), Registry([version]), table)
+    assert bag(table.read()) == {ANN: 1, NOBODY: 1}
+
+
+def test_other_types_and_kept_numbers_need_the_avro_package(warehouse, feed, monkeypatch):
+    nested = Registry([_typed_version(tags={"type": "array", "items": "string"})])
+    table = warehouse.table().create("email STRING, age INT")
+    for registry in (nested, Registry([_typed_version()])):
+        with pytest.raises(UnsupportedSchema):
+            _drain(feed, registry, table)
+
+    # A stand-in for the package, which tells how many bytes it was given.
+    monkeypatch.setattr(avro_connector, "is_loaded", lambda spark: True)
+    monkeypatch.setattr(
+        avro_connector, "from_avro", lambda body, *_: F.struct(F.length(body).alias("age"))
+    )
+    _drain(feed.send(message(0, bytes(8))), nested, table)
+    assert bag(table.read()) == {(None, 3): 1}
 
 
 def test_table_and_checkpoint_must_belong_together(warehouse, registry, feed):
@@ -122,6 +194,23 @@ def test_a_running_ingest_picks_up_messages_while_being_compacted(spark, warehou
     assert bag(table.read()) == {NOBODY: 1, ANN: 2, BO: 1, CY: 1}
 
 
+def test_repeated_compactions_of_a_stream_do_not_grow_its_definition(
+    spark, warehouse, registry, feed
+):
+    table, sizes = warehouse.table().create(), set()
+    for turn in range(3):
+        _drain(feed.send(message(turn, ANN)).send(message(turn, BO)), registry, table)
+        assert compact(table).files_after == 1
+        sizes.add(len(json.dumps(table.parts())))
+        forget_catalog(warehouse)
+    table.append(frame_of(spark, [CY]))
+    _drain(feed.send(message(9, ANN, topic="signups")), registry, table)
+    table.add_columns(registry.value("signups", 2).schema.spark_type())
+    assert len(sizes) == 1
+    assert bag(table.read()) == {(*ANN, None): 3, (*BO, None): 3, (*CY, None): 1}
+    assert len(bag(table.read().selectExpr("input_file_name()"))) == 2
+
+
 def test_a_new_schema_applies_from_the_next_start_on(warehouse, registry, feed):
     table = warehouse.table().create()
     newest = value_of(BO, LOCALE_ID, b"\x02\x025\x02")
@@ -146,52 +235,75 @@ def test_a_schema_that_would_retype_a_column_is_refused(warehouse, registry, fee
 
 
 def test_each_message_is_a_row_or_a_dead_letter_whatever_happens(warehouse, registry, feed):
-    table, letters = warehouse.table().create(), warehouse.table("letters")
+    table = warehouse.batch_table()
     sent = [message(0, ANN), message(1, value_of(BO, SWAPPED_ID)), message(2, None)]
     fewer = Registry(registry.value_versions(MAIN_TOPIC))
     feed.send(*sent)
-    with crashing(table, "append"), pytest.raises(StreamingQueryException):
-        ingest_readable(feed, MAIN_TOPIC, fewer, table, dead_letters=letters).awaitTermination()
-    ingest_readable(feed, MAIN_TOPIC, registry, table, dead_letters=letters).awaitTermination()
+    with crashing(PartitionedTable, "adopt"), pytest.raises(StreamingQueryException):
+        ingest_with_dead_letters(feed, MAIN_TOPIC, fewer, table).awaitTermination()
+    query = ingest_with_dead_letters(feed, MAIN_TOPIC, fewer, table)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(sent)
+    forget_last_commit(table.checkpoint)
+    ingest_with_dead_letters(feed, MAIN_TOPIC, registry, table).awaitTermination()
     assert bag(table.read()) == {ANN: 1}
-    assert bag(letters.read().select("key", "value", "error")) == {
+    assert bag(dead_letters(table).select("key", "value", "error")) == {
         (*sent[1][:2], "unknown_schema"): 1,
         (*sent[2][:2], "null_value"): 1,
     }
 
 
 def test_a_retry_that_dies_is_finished_without_moving_a_letter_twice(warehouse, registry, feed):
-    table = warehouse.table().create()
-    letters = warehouse.table("letters")
+    table = warehouse.batch_table()
     swapped = value_of((ANN[0], ANN[2], ANN[1]), SWAPPED_ID)
-    feed.send(message(0, swapped), message(1, swapped[:-1]), message(2, value_of(BO, 258)))
+    twice = [message(2, value_of(BO, 258))] * 2
+    feed.send(message(0, swapped), message(1, swapped[:-1]), *twice)
     oldest = Registry([registry.value(MAIN_TOPIC, 1)])
-    ingest_readable(feed, MAIN_TOPIC, oldest, table, dead_letters=letters).awaitTermination()
+    ingest_with_dead_letters(feed, MAIN_TOPIC, oldest, table).awaitTermination()
 
-    with crashing(table, "_register"), pytest.raises(Crash):
-        retry(letters, Registry(registry.value_versions(MAIN_TOPIC)), table)
-    assert retry(letters, registry, table) == 2
-    assert retry(letters, registry, table) == 0
-    assert bag(table.read()) == {ANN: 1, BO: 1}
-    assert bag(letters.read().select("offset", "error")) == {(1, "bad_body"): 1}
+    with crashing(PartitionedTable, "adopt"), pytest.raises(Crash):
+        retry(table, registry)
+    assert retry(table, Registry(registry.value_versions(MAIN_TOPIC))) == 2
+    assert retry(table, registry) == 1
+    assert retry(table, registry) == 0
+    assert bag(table.read()) == {ANN: 1, BO: 2}
+    assert bag(dead_letters(table).select("offset", "error")) == {(1, "bad_body"): 1}
+
+
+def test_a_table_with_dead_letters_can_gain_columns(warehouse, registry, feed):
+    table = warehouse.batch_table()
+    newest = value_of(BO, LOCALE_ID, b"\x02\x025\x02")
+    for merge in (False, True):
+        feed.send(message(0, newest, topic="signups"))
+        query = ingest_with_dead_letters(feed, "signups", registry, table, merge_schema=merge)
+        query.awaitTermination()
+    assert bag(table.read()) == {(*BO, None, None): 1, (*BO, "5", None): 1}
 
 
-def test_all_topics_restart_without_repeats_and_strays_are_reported(warehouse, registry, feed):
+def test_all_topics_come_from_one_scan_and_restart_without_repeats(
+    spark, warehouse, registry, feed
+):
     feed.send(message(0, ANN), message(0, ANN, topic="stray"))
+    divided = MessageFolder(spark, warehouse.path("divided"))
     for _ in range(2):
         tables = topic_tables(warehouse, registry)
-        for query in ingest_topics(feed, registry, tables):
-            query.awaitTermination()
+        streams = ingest_topics(feed, registry, tables, divided, warehouse.checkpoint("divided"))
+        await_all(streams)
+        sources = [stream.lastProgress.sources[0].description for stream in streams]
+        assert sum(feed.folder.path in source for source in sources) == 1
     counts = {topic: table.read().count() for topic, table in tables.items()}
     assert counts == dict.fromkeys(registry.topics(), 0) | {MAIN_TOPIC: 1}
-    assert bag(unregistered_topics(feed.read(), registry)) == {("stray", 1): 1}
+    assert bag(unregistered_topics(divided.read(), registry)) == {("stray", 1): 1}
 
 
 def test_waiting_for_several_streams_ends_when_one_fails(warehouse, registry, feed):
     tables = [warehouse.table(name).create() for name in ("healthy", "failing")]
-    feed.send(message(0, ANN))
-    with crashing(tables[1], "write_load"), pytest.raises(StreamingQueryException):
-        streams = [ingest(feed, MAIN_TOPIC, registry, table, every="1 second") for table in tables]
+    feed.send(message(0, b"noise"))
+    streams = [
+        ingest(feed, MAIN_TOPIC, registry, table, strict=strict, every="1 second")
+        for table, strict in zip(tables, (False, True))
+    ]
+    with pytest.raises(StreamingQueryException):
         await_all(streams)
     assert not any(stream.isActive for stream in streams)
 
@@ -213,14 +325,13 @@ def test_the_handover_holds_across_reruns(warehouse, registry, feed):
     assert bag(table.read()) == dict.fromkeys(expected, 1)
 
 
-@pytest.mark.parametrize("recount_after", [timedelta(), timedelta(days=1)])
-def test_the_log_describes_each_batch_once(warehouse, registry, feed, recount_after):
-    table, log = warehouse.table().create(), warehouse.table("log")
+def test_the_log_describes_each_batch_once(warehouse, registry, feed):
+    table, log, arrivals = map(warehouse.batch_table, ("users", "log", "arrivals"))
     feed.send(message(3, ANN), message(9, b"noise"), message(0, BO, partition=1))
     feed.send(message(0, ANN, topic="other")).send(message(10, CY))
-    ingest_with_log(feed, MAIN_TOPIC, registry, table, log, None, recount_after).awaitTermination()
+    ingest_with_log(feed, MAIN_TOPIC, registry, table, log, arrivals).awaitTermination()
     forget_last_commit(table.checkpoint)
-    ingest_with_log(feed, MAIN_TOPIC, registry, table, log).awaitTermination()
+    ingest_with_log(feed, MAIN_TOPIC, registry, table, log, arrivals).awaitTermination()
     timed = log.read().where("batch_seconds > 0")
     assert bag(timed.drop("topic", "batch_seconds", "finished_at")) == {
         (0, 0, 3, 9, 2, 1, 3, 1, 1): 1,
@@ -230,6 +341,29 @@ def test_the_log_describes_each_batch_once(warehouse, registry, feed, recount_af
     assert table.read().count() == 4
 
 
+def test_the_logged_backlog_is_exact_while_files_keep_arriving(
+    warehouse, registry, feed, monkeypatch
+):
+    table, log, arrivals = map(warehouse.batch_table, ("users", "log", "arrivals"))
+    arriving_during_batch = {0: [2, 3], 1: [4]}
+    write_batch = table.write_batch
+
+    def write_while_more_arrives(rows, number):
+        for size in arriving_during_batch.get(number, []):
+            feed.send(*[message(10 * size + n, ANN) for n in range(size)])
+        return write_batch(rows, number)
+
+    monkeypatch.setattr(table, "write_batch", write_while_more_arrives)
+    feed.send(message(0, ANN))
+    query = ingest_with_log(feed, MAIN_TOPIC, registry, table, log, arrivals, "50 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    logged = sorted(log.read().select("batch_id", "batch_rows", "backlog_messages").collect())
+    assert logged == [(0, 1, 5), (1, 2, 7), (2, 3, 4), (3, 4, 0)]
+
+
 def test_a_provider_table_is_created_once_and_resumes(spark, warehouse, registry, feed):
     name = f"{warehouse.database}.plain"
     table = ProviderTable(spark, name, "parquet", warehouse.checkpoint("plain")).create()

@@ -11,6 +11,9 @@ from tests.builders import (
     BO,
     KEY_ID,
     LOCALE_ID,
+    NOBODY,
+    PHONE_ID,
+    SWAPPED_ID,
     bag,
     frame_of,
     key_of,
@@ -108,25 +111,42 @@ def test_each_topic_gets_the_bytes_of_its_own_schema(spark, warehouse, registry,
 def test_only_intact_records_behind_wrong_headers_are_mended(spark, registry):
     unknown = value_of(ANN, 99)
     mendable = [unknown, b"\x01" + value_of(ANN)[1:], value_of(ANN, KEY_ID)]
+    mendable += [value_of(ANN, PHONE_ID)]
     # Deliberately corrupted beyond their headers, or not in need of mending.
     others = [unknown[:-1], unknown + b"\x00", unknown[:-1] + b"\xff", b"", None, value_of(ANN)]
     sent = messages_of(spark, *[message(n, value) for n, value in enumerate(mendable + others)])
-    mended = with_mended_headers(sent, registry, registry.value(MAIN_TOPIC))
-    assert bag(mended.select("offset", "value")) == {(n, value_of(ANN, 258)): 1 for n in range(3)}
-
-
-def test_mended_messages_are_those_that_a_plain_reader_finds(
+    mended = with_mended_headers(sent, registry, MAIN_TOPIC).select("offset", "value", "reason")
+    assert bag(mended) == {(n, value_of(ANN, 258), None): 1 for n in range(4)}
+
+
+def test_mending_never_swaps_names_on_a_topic_that_reordered_them(spark, registry):
+    email, first, last = ANN
+    newest, twins = value_of((email, last, first), SWAPPED_ID), (email, first, first)
+    values = [b"\x01" + value_of(ANN)[1:], b"\x01" + newest[1:]]
+    values += [value_of(ANN, 99), value_of(twins, 99)]
+    sent = messages_of(spark, *[message(n, value) for n, value in enumerate(values)])
+    mended = with_mended_headers(sent, registry, "Partner.users").orderBy("offset")
+    assert mended.select("value", "reason").collect() == [
+        (newest, None),
+        (newest, None),
+        (values[2], "ambiguous_layout"),
+        (value_of(twins, SWAPPED_ID), None),
+    ]
+
+
+def test_mended_messages_are_the_unreadable_ones_with_intact_bodies(
     spark, warehouse, registry, awkward_dir
 ):
     schema = registry.value(MAIN_TOPIC).schema
-    known = {wire.frame(schema_id, b"") for schema_id in registry.record_schemas()}
+    unreadable = with_shared_relations(
+        f"SELECT * FROM named_records WHERE topic = '{MAIN_TOPIC}' AND error <> 'null_value'"
+    )
     expected = {}
-    sent = Inputs(spark, awkward_dir).messages().read(MAIN_TOPIC)
-    for row in sent.where("value IS NOT NULL").collect():
-        head, body = row.value[:5], row.value[5:]
+    for row in run_sql(awkward_dir, unreadable).to_pylist():
+        body = row["value"][5:]
         record = wire.decode(schema, body)
-        if head not in known and record and wire.encode(schema, list(record.values())) == body:
-            expected[row.partition, row.offset, wire.frame(258, body).hex().upper()] = 1
+        if record and wire.encode(schema, list(record.values())) == body:
+            expected[row["partition"], row["offset"], wire.frame(258, body).hex().upper()] = 1
     mended = publishing.mend_message_headers(spark, awkward_dir, warehouse=warehouse)
     assert expected and bag(mended.select("partition", "offset", "value_hex")) == expected
     with pytest.raises(TopicmillError, match="already holds"):
@@ -166,8 +186,10 @@ def test_migration_loses_no_message_and_is_stable(spark, warehouse, registry, aw
     assert bag(reencode_latest(store.read(), registry)) == migrated
 
 
-def test_json_messages_convert_to_the_bytes_of_a_plain_encoder(spark, awkward_dir):
-    expected = {}
+def test_converted_json_messages_are_read_by_the_ordinary_ingest(
+    spark, warehouse, registry, awkward_dir
+):
+    expected, users = {}, Counter()
     for row in Inputs(spark, awkward_dir).messages().read(LEGACY_TOPIC).collect():
         try:
             key = None if row.key is None else key_of(row.key.decode())
@@ -176,10 +198,16 @@ def test_json_messages_convert_to_the_bytes_of_a_plain_encoder(spark, awkward_di
         except (ValueError, KeyError, TypeError):
             continue
         expected[row.offset] = (key and key.hex(), texts and value_of(texts, 258).hex())
-    converted = publishing.convert_json_topic(spark, awkward_dir)
-    found = converted.selectExpr("offset", "struct(lower(key_hex), lower(value_hex))").collect()
+        users[tuple(map(bytes.decode, texts)) if texts else NOBODY] += 1
+    converted = publishing.convert_json_topic(spark, awkward_dir, warehouse=warehouse)
+    found = converted.selectExpr("source_offset", "(lower(key_hex), lower(value_hex))").collect()
     assert dict(found) == expected and len(found) == len(expected) > 100
 
+    table = warehouse.table().create()
+    store = MessageFolder(spark, warehouse.path("converted_messages"))
+    ingest(store, MAIN_TOPIC, registry, table).awaitTermination()
+    assert bag(table.read()) == users
+
 
 def test_a_restarted_publisher_keeps_its_keys_and_repeats_nothing(spark, warehouse, registry):
     inbox = warehouse.path("in")

@@ -68,7 +68,8 @@ def test_topic_filter_and_column_choice_reach_the_scan(spark, awkward_dir, plan_
 
 def test_filters_do_not_repeat_the_decoding_or_parsing(spark, awkward_dir, registry, plan_of):
     inputs = Inputs(spark, awkward_dir)
-    assert plan_of(accepted(validate(inputs.requests()))).count("from_json") == 1
+    validation = plan_of(accepted(validate(inputs.requests())))
+    assert validation.count("from_json(StructField(objects") == 1
     records = addressed_records(inputs.messages().read(), registry).where("email > lastName")
     filters = [line for line in plan_of(records).splitlines() if "Filter" in line]
     assert filters and not any("regexp_extract" in line for line in filters)
@@ -81,10 +82,10 @@ def test_the_preview_keeps_only_its_rows_in_each_task(spark, awkward_dir, plan_o
 
 def test_stream_state_is_read_only_around_the_times_of_a_batch(spark, warehouse, plan_of):
     day = micros(DAY)
-    state = warehouse.table().create("at BIGINT")
-    state.append(spark.range(0, 100 * day, day).toDF("at"))
+    state = warehouse.batch_table().ensure("at BIGINT")
+    state.write_batch(spark.range(0, 100 * day, day).toDF("at"), 0)
     batch = frame_of(spark, [(3 * day,), (90 * day + 1,)], "at BIGINT")
-    nearby = state.snapshot().rows().where(overlaps(time_spans(batch, "at", HOUR), "at", "at"))
+    nearby = state.stored().where(overlaps(time_spans(batch, "at", HOUR), "at", "at"))
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(at," in plan_of(nearby)
     assert bag(nearby) == {(3 * day,): 1, (90 * day,): 1}
 

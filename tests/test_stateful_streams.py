@@ -8,10 +8,12 @@ from tests.comparing import assert_same_result, run_sql
 from tests.failures import forget_last_commit
 from topicmill.model import MAIN_TOPIC, SIGNUP_TOPIC
 from topicmill.plans.equivalent_sql import equivalent_sql
+from topicmill.sources import partitioned
 from topicmill.sources.inputs import Inputs
-from topicmill.streaming import current_state, runner
+from topicmill.streaming import current_state
 from topicmill.streaming.bursts import track_bursts
 from topicmill.streaming.deduplication import ingest_sends_once
+from topicmill.streaming.enrichment import enrich_from_signups
 from topicmill.streaming.forwarding import track_forwarding
 from topicmill.streaming.merging import MergeRule
 from topicmill.streaming.monitoring import track_error_rates, track_throughput
@@ -25,19 +27,20 @@ JOBS = (
     "stream_error_alerts",
     "stream_key_bursts",
     "stream_cross_topic_match",
+    "stream_enrich_users",
 )
 
 
-def _start(job, feed, registry, users, warehouse):
-    table, main = warehouse.table(), feed.stream(MAIN_TOPIC)
+def _start(job, feed, registry, inputs, warehouse):
+    table, main = warehouse.batch_table(), feed.stream(MAIN_TOPIC)
     match job:
         case "upsert_users_by_email":
-            current_state.seed_current_users(table, users)
+            current_state.seed_current_users(table, inputs.users())
             return current_state.upsert_users(main, registry, table)
         case "latest_record_per_key":
             return current_state.track_keys(main, registry, table)
         case "stream_new_users":
-            return current_state.track_new_users(main, registry, lambda: users, table)
+            return current_state.track_new_users(main, registry, inputs.users, table)
         case "stream_dedup_ingest":
             return ingest_sends_once(feed, MAIN_TOPIC, registry, table)
         case "stream_throughput":
@@ -47,30 +50,33 @@ def _start(job, feed, registry, users, warehouse):
         case "stream_key_bursts":
             return track_bursts(feed.stream(), table)
         case "stream_cross_topic_match":
-            return track_forwarding(feed, SIGNUP_TOPIC, MAIN_TOPIC, table, warehouse.table("seen"))
+            seen = warehouse.batch_table("seen")
+            return track_forwarding(feed, SIGNUP_TOPIC, MAIN_TOPIC, table, seen)
+        case "stream_enrich_users":
+            return enrich_from_signups(main, inputs.messages().read(SIGNUP_TOPIC), registry, table)
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_shuffled_batches_with_a_crash(
     spark, warehouse, registry, feed, awkward_dir, monkeypatch, job
 ):
-    monkeypatch.setattr(runner, "_BATCHES_PER_TIDYING", 3)
+    monkeypatch.setattr(partitioned, "BATCHES_PER_FOLD", 2)
     stored = pq.read_table(f"{awkward_dir}/topic_messages.parquet").to_pylist()
     messages = [Message(*row.values()) for row in stored]
-    users = Inputs(spark, awkward_dir).users()
+    inputs = Inputs(spark, awkward_dir)
     for part in range(3):
         feed.send(*messages[part::4])
-    _start(job, feed, registry, users, warehouse).awaitTermination()
-    forget_last_commit(warehouse.table().checkpoint)
-    _start(job, feed.send(*messages[3::4]), registry, users, warehouse).awaitTermination()
-    assert_same_result(warehouse.table().read(), run_sql(awkward_dir, equivalent_sql(job)))
+    _start(job, feed, registry, inputs, warehouse).awaitTermination()
+    forget_last_commit(warehouse.batch_table().checkpoint)
+    _start(job, feed.send(*messages[3::4]), registry, inputs, warehouse).awaitTermination()
+    assert_same_result(warehouse.batch_table().read(), run_sql(awkward_dir, equivalent_sql(job)))
 
 
 def test_a_late_message_bridges_two_bursts_across_a_restart(warehouse, feed):
     def bursts_after(*seconds):
         feed.send(*[message(0, ANN, second=second) for second in seconds])
-        track_bursts(feed.stream(), warehouse.table()).awaitTermination()
-        return sorted(row.messages for row in warehouse.table().read().collect())
+        track_bursts(feed.stream(), warehouse.batch_table()).awaitTermination()
+        return sorted(row.messages for row in warehouse.batch_table().read().collect())
 
     assert bursts_after(-600, -300, 0, 600, 900, 1200.000001) == [3]
     assert bursts_after(300) == [6]
@@ -80,18 +86,18 @@ def test_a_late_message_bridges_two_bursts_across_a_restart(warehouse, feed):
 def test_signups_and_matches_find_each_other_at_the_edge_of_the_hour(warehouse, feed):
     feed.send(message(0, ANN, "a", topic=SIGNUP_TOPIC), message(1, ANN, "b", second=3600))
     feed.send(message(2, ANN, "a", second=3600)).send(message(3, ANN, "b", topic=SIGNUP_TOPIC))
-    table, seen = warehouse.table(), warehouse.table("seen")
+    table, seen = warehouse.batch_table(), warehouse.batch_table("seen")
     track_forwarding(feed, SIGNUP_TOPIC, MAIN_TOPIC, table, seen).awaitTermination()
     assert bag(table.read().select("offset", "matched_offset")) == {(0, 2): 1, (3, 1): 1}
 
 
-def test_folding_merges_small_changes_and_leaves_a_large_base_alone(spark, warehouse):
+def test_folding_merges_the_changes_and_leaves_a_seed_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(partitioned, "BATCHES_PER_FOLD", 3)
     rule = MergeRule("k BIGINT, n BIGINT", ("k",), {"n": "sum"}, ("k", "n"))
-    table = rule.prepare(warehouse.table())
-    table.append(spark.range(20_000).selectExpr("id AS k", "1L AS n"))
-    (base,) = table.snapshot().loads
-    for _ in range(3):
-        table.append(frame_of(spark, [(7, 10)], rule.stored))
-    rule.fold(table)
-    assert len(table.snapshot().loads) == 2 and base in table.snapshot().loads
+    table = rule.prepare(warehouse.batch_table())
+    table.write_batch(spark.range(20_000).selectExpr("id AS k", "1L AS n"), -1)
+    for number in range(3):
+        table.write_batch(frame_of(spark, [(7, 10)], rule.stored), number)
+    table.fold(3, rule.folded)
+    assert bag(table.stored().where("k = 7")) == {(7, 1): 1, (7, 30): 1}
     assert bag(table.read().where("n > 1")) == {(7, 31): 1}

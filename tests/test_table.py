@@ -1,26 +1,27 @@
-from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
-
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.builders import ANN, BO, CY, NOBODY, bag, frame_of, local_path
-from tests.failures import Crash, crashing, forget_in_catalog
+from tests.failures import Crash, crashing, forget_catalog
 from topicmill.errors import ConcurrentChange, IncompatibleColumns, TableExists, TableNotFound
 from topicmill.operators.compaction import compact
-from topicmill.sources import table as table_module
+from topicmill.sources.selection import FileSelection
 from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
 
 
-def test_a_new_table_is_empty_nullable_and_unpartitioned(spark, warehouse):
+def test_a_new_table_is_an_ordinary_unpartitioned_one(spark, warehouse):
     table = warehouse.table().create()
     columns = spark.catalog.listColumns(table.name)
     assert [(c.name, c.dataType, c.nullable, c.isPartition) for c in columns] == [
         (name, "string", True, False) for name in ("email", "firstName", "lastName")
     ]
+    listed = [t for t in spark.catalog.listTables(warehouse.database) if not t.isTemporary]
+    assert [(t.name, t.tableType) for t in listed] == [("users", "EXTERNAL")]
     assert table.read().count() == 0
+    spark.sql(f"INSERT INTO {table.name} VALUES {ANN}")
+    assert bag(table.read()) == {ANN: 1}
 
 
 def test_creating_a_table_twice_fails_and_keeps_its_rows(spark, warehouse):
@@ -47,46 +48,40 @@ def test_another_session_sees_appends_and_rewrites_without_refreshing(spark, war
 
 def test_unfinished_and_failed_writes_stay_unseen(spark, warehouse):
     table = warehouse.table().create()
-    table.write_load(frame_of(spark, [ANN]))
-    failing = spark.range(0, 8, 1, 8).select(F.raise_error("no").cast("string").alias("email"))
+    table.write_part(frame_of(spark, [ANN]))
+    failing = F.when(F.col("id") < 7, "a").otherwise(F.raise_error("no")).alias("email")
     with pytest.raises(Exception, match="no"):
-        table.append(failing)
-    table.recover()
+        table.append(spark.range(0, 8, 1, 8).select(failing))
     assert table.read().count() == 0
 
 
-def test_a_named_append_happens_once_even_if_it_dies_halfway(spark, warehouse):
+def test_a_whole_rewrite_keeps_the_table_ordinary_and_the_old_files(spark, warehouse):
     table = warehouse.table().create()
-    with crashing(Table, "_register"), pytest.raises(Crash):
-        table.append(frame_of(spark, [ANN]), once_as="first")
-    assert not table.append(frame_of(spark, [ANN]), once_as="first")
-    assert bag(table.read()) == {ANN: 1}
-
-
-def test_appends_from_several_writers_all_arrive(spark, warehouse):
-    table, rows = warehouse.table().create(), frame_of(spark, [ANN])
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(lambda _: warehouse.table().append(rows), range(4)))
-    assert bag(table.read()) == {ANN: 4}
+    table.append(frame_of(spark, [ANN, BO]))
+    old_files = table.read().inputFiles()
+    compact(table)
+    spark.sql(f"INSERT INTO {table.name} VALUES {CY}")
+    assert bag(table.read()) == {ANN: 1, BO: 1, CY: 1}
+    assert not set(old_files) & set(table.read().inputFiles())
+    assert all(local_path(path).exists() for path in old_files)
 
 
-def test_of_two_rewrites_of_the_same_rows_only_one_wins(spark, warehouse):
+@pytest.mark.parametrize("write", [Table.append, Table.overwrite])
+def test_a_rewrite_gives_way_to_a_batch_job_that_wrote_meanwhile(spark, warehouse, write):
     table = warehouse.table().create()
-    table.append(frame_of(spark, [ANN]))
-    stale = table.snapshot()
-    warehouse.table().overwrite(frame_of(spark, [BO]))
+    stale = FileSelection.of(table)
+    write(warehouse.table(), frame_of(spark, [BO]))
     with pytest.raises(ConcurrentChange):
-        table.replace(stale, table.write_load(frame_of(spark, [CY])))
+        stale.replace_by(table.write_part(frame_of(spark, [CY])))
     assert bag(table.read()) == {BO: 1}
 
 
-def test_a_rewrite_that_dies_after_its_commit_is_completed_by_the_next_job(spark, warehouse):
+def test_a_rewrite_that_dies_leaves_the_same_rows_for_every_reader(spark, warehouse):
     table = warehouse.table().create()
     table.append(frame_of(spark, [ANN]))
-    with crashing(Table, "_view"), pytest.raises(Crash):
+    with crashing(Table, "switch_to"), pytest.raises(Crash):
         table.overwrite(frame_of(spark, [BO]))
-    assert bag(spark.table(table.name)) == {ANN: 1}
-    assert bag(warehouse.table().read()) == {BO: 1}
+    assert bag(spark.table(table.name)) == bag(warehouse.table().read()) == {ANN: 1}
 
 
 def test_columns_can_be_added_but_not_retyped_or_slipped_in(spark, warehouse):
@@ -104,31 +99,17 @@ def test_columns_can_be_added_but_not_retyped_or_slipped_in(spark, warehouse):
     assert bag(table.read()) == {(*ANN, None): 1, ("b", None, None, "5"): 1}
 
 
-def test_a_catalog_that_lost_the_table_gets_it_back_from_its_folder(spark, warehouse):
+def test_a_process_without_a_metastore_finds_the_table_again(spark, warehouse):
     table = warehouse.table().create()
     table.append(frame_of(spark, [CY]))
     table.overwrite(frame_of(spark, [ANN]))
     table.add_columns(StructType.fromDDL("phone STRING"))
     table.append(frame_of(spark, [BO]))
-    table.write_load(frame_of(spark, [NOBODY]))
-    forget_in_catalog(table)
+    table.write_part(frame_of(spark, [NOBODY]))
+    forget_catalog(warehouse)
     assert bag(warehouse.sql(f"SELECT * FROM {table.name}")) == {(*ANN, None): 1, (*BO, None): 1}
 
 
-def test_replaced_loads_leave_the_catalog_in_time_but_never_the_disk(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "READER_GRACE", timedelta())
-    table = warehouse.table().create()
-    table.append(frame_of(spark, [ANN]), once_as="first")
-    (first_file,) = table.read().inputFiles()
-    for user in (BO, CY, NOBODY):
-        table.append(frame_of(spark, [user]))
-        compact(table)
-    table.append(frame_of(spark, [ANN]), once_as="first")
-    assert bag(table.read()) == {ANN: 1, BO: 1, CY: 1, NOBODY: 1}
-    assert spark.sql(f"SHOW PARTITIONS {table.loads_table}").count() == 3
-    assert local_path(first_file).exists()
-
-
 def test_a_warehouse_is_made_where_there_is_none(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's new" / "lake"), "made_here")
     table = warehouse.table().create()
@@ -138,20 +119,9 @@ def test_a_warehouse_is_made_where_there_is_none(spark, tmp_path):
     assert bag(spark.table("made_here.users")) == {ANN: 1, BO: 1}
 
 
-def test_a_name_that_belongs_to_another_warehouse_is_refused(spark, warehouse, tmp_path):
-    elsewhere = Warehouse(spark, str(tmp_path), warehouse.database)
-    forget_in_catalog(elsewhere.table().create())
+def test_names_and_folders_of_other_warehouses_are_refused(spark, warehouse, tmp_path):
     warehouse.table().create()
     with pytest.raises(TableExists, match="another folder"):
-        elsewhere.table().read()
-
-
-def test_a_separate_catalog_catches_up_with_rewrites_made_elsewhere(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "READER_GRACE", timedelta())
-    ours = warehouse.table().create()
-    ours.append(frame_of(spark, [ANN, BO]))
-    theirs = Warehouse(spark, warehouse.folder.path, f"{warehouse.database}_too").table()
-    compact(theirs)
-    theirs.append(frame_of(spark, [NOBODY]), once_as="mistake")
-    theirs.replace(theirs.appended_as("mistake"), theirs.write_load(frame_of(spark, [CY])))
-    assert bag(ours.read()) == {ANN: 1, BO: 1, CY: 1}
+        Warehouse(spark, str(tmp_path), warehouse.database).table().read()
+    with pytest.raises(TableExists, match="holds the table"):
+        Warehouse(spark, warehouse.folder.path, f"{warehouse.database}_too").table().read()

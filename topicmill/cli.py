@@ -18,22 +18,22 @@ from topicmill.model import (
     REQUEST_SCHEMA,
     TARGET_FILE_BYTES,
 )
-from topicmill.operators.compaction import compact
-from topicmill.operators.dead_letters import retry
+from topicmill.operators.compaction import compact, unused_files
 from topicmill.operators.json_files import lines_as_requests, load_json_lines
 from topicmill.operators.publishing import Encoding, publish_per_topic, publish_requests
-from topicmill.operators.table_history import appended_between, file_history, removable_files
 from topicmill.plans import decoding, publishing, storage, tables, topics, users
 from topicmill.plans import ingest as ingest_plans
 from topicmill.session import build_session
 from topicmill.sources.files import Folder
 from topicmill.sources.messages import KafkaCluster, MessageFolder, MessageStore
+from topicmill.sources.partitioned import BatchTable
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.registry import CHANGE_LOG_TOPIC, Registry
 from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming.consuming import consume
-from topicmill.streaming.ingest import ingest, ingest_readable
+from topicmill.streaming.dead_letters import ingest_with_dead_letters, retry
+from topicmill.streaming.ingest import ingest
 from topicmill.streaming.progress import ingest_with_log
 from topicmill.streaming.publishing import Outbox
 from topicmill.streaming.runner import Batch
@@ -63,9 +63,7 @@ _OPTIONS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--into": {"dest": "warehouse", "help": "a lasting warehouse, for jobs that take one"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a job setting"},
-    "--days": {"type": float, "default": 3, "help": "how long a file must have been unused"},
-    "--start": {"required": True, "help": "an ISO time, inclusive; UTC unless it has an offset"},
-    "--end": {"required": True, "help": "an ISO time, exclusive"},
+    "--days": {"type": float, "default": 3, "help": "how old a file must be"},
     "statement": {},
     "job": {"help": "see the jobs command"},
     "data_dir": {"help": "the folder of input tables"},
@@ -120,8 +118,7 @@ def _publish_per_topic(args: argparse.Namespace) -> None:
 def _publish_stream(args: argparse.Namespace) -> None:
     """Publish the requests that are new in a folder, each once; bad ones stay in the outbox."""
     warehouse = _warehouse(args)
-    path = Folder(warehouse.spark, args.requests).stream_path()
-    requests = warehouse.spark.readStream.schema(REQUEST_SCHEMA).parquet(path)
+    requests = Folder(warehouse.spark, args.requests).stream(REQUEST_SCHEMA)
     Outbox(warehouse).publish(requests, _encoding(args), _store(args.store), args.every)
 
 
@@ -133,21 +130,22 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _ingest_logged(args: argparse.Namespace) -> None:
-    """Like ingest, and describe every batch in the table <table>_log."""
-    job = (_store(args.source), args.topic, _registry(args), _table(args))
-    ingest_with_log(*job, _table(args, "_log"), args.every).awaitTermination()
+    """Like ingest, into a table that it creates; describes every batch in <table>_log."""
+    tables = [_batch_table(args, suffix) for suffix in ("", "_log", "_arrivals")]
+    job = (_store(args.source), args.topic, _registry(args))
+    ingest_with_log(*job, *tables, args.every).awaitTermination()
 
 
 def _ingest_readable(args: argparse.Namespace) -> None:
-    """Like ingest, but read each message by its schema id; bad ones go to <table>_dead_letters."""
-    job = (_store(args.source), args.topic, _registry(args), _table(args))
+    """Read messages by schema id into a table that it creates, or into <table>_dead_letters."""
+    job = (_store(args.source), args.topic, _registry(args), _batch_table(args))
     options = {"merge_schema": args.merge_schema, "every": args.every}
-    ingest_readable(*job, dead_letters=_table(args, "_dead_letters"), **options).awaitTermination()
+    ingest_with_dead_letters(*job, **options).awaitTermination()
 
 
 def _retry(args: argparse.Namespace) -> None:
     """Move the messages in <table>_dead_letters that decode now into the table."""
-    print(f"moved {retry(_table(args, '_dead_letters'), _registry(args), _table(args))} messages")
+    print(f"moved {retry(_batch_table(args), _registry(args))} messages")
 
 
 def _consume(args: argparse.Namespace) -> None:
@@ -175,19 +173,9 @@ def _compact(args: argparse.Namespace) -> None:
         print(compact(table, *limits))
 
 
-def _appended(args: argparse.Namespace) -> None:
-    """Give the rows appended to a table between two times, whatever was compacted since."""
-    _deliver(appended_between(_table(args), _time(args.start), _time(args.end)), args.output)
-
-
-def _files(args: argparse.Namespace) -> None:
-    """List a table's data files, in the form of the storage reports' data_files table."""
-    _deliver(file_history(_table(args)), args.output)
-
-
 def _removable(args: argparse.Namespace) -> None:
     """List a table's replaced and abandoned data files. Removes nothing."""
-    _deliver(removable_files(_table(args), timedelta(days=args.days)), args.output)
+    _deliver(unused_files(_table(args), timedelta(days=args.days)), args.output)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -237,8 +225,6 @@ def _parser() -> argparse.ArgumentParser:
         "consume": (_consume, (*_IN_WAREHOUSE, *from_topic, "--group", "--lines")),
         "load-json": (_load_json, (*table, "--lines")),
         "compact": (_compact, (*table, "--provider", "--target-bytes", "--min-input-files")),
-        "appended": (_appended, (*table, "--start", "--end", "--output")),
-        "files": (_files, (*table, "--output")),
         "removable": (_removable, (*table, "--days", "--output")),
         "sql": (_sql, (*_IN_WAREHOUSE, "--output", "statement")),
         "run": (_run, ("--into", *_IN_WAREHOUSE[1:], "--set", "--output", "job", "data_dir")),
@@ -262,6 +248,10 @@ def _table(args: argparse.Namespace, suffix: str = "") -> Table:
     return _warehouse(args).table(args.table + suffix)
 
 
+def _batch_table(args: argparse.Namespace, suffix: str = "") -> BatchTable:
+    return _warehouse(args).batch_table(args.table + suffix)
+
+
 def _any_table(args: argparse.Namespace) -> Table | ProviderTable:
     warehouse = _warehouse(args)
     if args.provider:
@@ -298,7 +288,7 @@ def _parse_like(default: object, text: str) -> object:
     """A setting as the type of its default."""
     if isinstance(default, datetime):
         return _time(text)
-    return int(text) if isinstance(default, int) else text
+    return type(default)(text) if isinstance(default, int | float) else text
 
 
 def _time(text: str) -> datetime:

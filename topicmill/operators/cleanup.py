@@ -5,14 +5,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from topicmill.errors import TopicmillError
 from topicmill.functions.columns import address
-from topicmill.model import EVENT_ORDER, MESSAGE_ID, USER_FIELDS
+from topicmill.model import EVENT_ORDER, MESSAGE_ID, PARTITION, USER_FIELDS
 from topicmill.operators.decoding import decode_by_id, readable_records
-from topicmill.operators.joins import Lookup, join_lookup
+from topicmill.operators.joins import Lookup, join_lookup, sharing_keys
+from topicmill.operators.ordered import offset_block
 from topicmill.sources.registry import Registry
-from topicmill.sources.scratch import materialize
-from topicmill.sources.table import LOAD, Table
+from topicmill.sources.scratch import materialize, measured
+from topicmill.sources.selection import FileSelection
+from topicmill.sources.table import Table
+
+# Up to so many affected files are rewritten alone; beyond that, the whole table is.
+MAX_NAMED_FILES = 10_000
+_FILE = "_metadata.file_name AS _file"
 
 
 class Deduplication(NamedTuple):
@@ -25,11 +30,9 @@ class Deduplication(NamedTuple):
 
 def deduplicate(table: Table) -> Deduplication:
     """Remove the rows that are null throughout, and all but one of each set of equal rows."""
-    old = table.snapshot()
-    if old.definition.query:
-        raise TopicmillError(f"{table.name} stores a stream's state, in which equal rows all count")
+    old = FileSelection.of(table)
     counts = Observation()
-    columns = old.definition.schema.names
+    columns = old.columns.names
     all_null = F.coalesce(*[F.when(F.isnotnull(name), False) for name in columns], F.lit(True))
     distinct = old.rows().groupBy(*columns).agg((F.count("*") - 1).alias("_removed"))
     counted = distinct.observe(
@@ -38,12 +41,12 @@ def deduplicate(table: Table) -> Deduplication:
         F.sum(F.when(~all_null, F.col("_removed"))).alias("repeated"),
     )
     # The counts travel in the new files as a column that the table does not declare.
-    load = table.write_load(counted.where(~all_null))
+    part = table.write_part(counted.where(~all_null))
     all_null_rows = counts.get["all_null"] or 0
     repeated_rows = counts.get["repeated"] or 0
     if all_null_rows or repeated_rows:
-        table.replace(old, load)
-    written = table.spark.read.schema(distinct.schema).parquet(table.load_path(load))
+        old.replace_by(part)
+    written = table.spark.read.schema(distinct.schema).parquet(table.path(part))
     rows = written.withColumnRenamed("_removed", "removed_copies")
     return Deduplication(rows, all_null_rows, repeated_rows)
 
@@ -70,37 +73,48 @@ def deleted_addresses(messages: DataFrame, registry: Registry) -> DataFrame:
 def erase_addresses(table: Table, addresses: DataFrame) -> int:
     """Delete the rows with one of these addresses, and return their number.
 
-    Only loads that hold such a row are rewritten. The replaced files still contain the rows until
+    Only files that hold such a row are rewritten. The replaced files still contain the rows until
     they are removed from storage.
     """
-    snapshot = table.snapshot()
+    stored = FileSelection.of(table)
     erased = Lookup.computed(addresses.select("address"))
-    located = snapshot.rows(LOAD).select(LOAD, address().alias("address"))
-    hits = erased.join_to(located, ["address"], "semi")
-    rows_per_load = dict(hits.groupBy(LOAD).count().collect())
-    if rows_per_load:
-        old = snapshot.only(rows_per_load)
+    located = stored.rows(_FILE).select("_file", address().alias("address"))
+    per_file = erased.join_to(located, ["address"], "semi").groupBy("_file").count()
+    per_file, totals = measured(per_file, rows=F.zeroifnull(F.sum("count")))
+    if old := _affected(stored, per_file):
         kept = erased.join_to(old.rows().withColumn("address", address()), ["address"], "anti")
-        table.replace(old, table.write_load(kept.drop("address")))
-    return sum(rows_per_load.values())
+        old.replace_by(table.write_part(kept.drop("address")))
+    return totals["rows"]
 
 
 def repair_from_messages(table: Table, messages: DataFrame, registry: Registry) -> DataFrame:
     """Correct the rows that differ from what their message says under its own schema.
 
     The table must have topic, partition and offset. Returns the corrected rows with their
-    ``damage``: nulled or wrong. Only loads that hold such a row are rewritten.
+    ``damage``: nulled or wrong. Only the stored rows near the messages' offsets are compared, and
+    only files that hold a damaged row are rewritten.
     """
-    snapshot = table.snapshot()
-    record = F.struct(*USER_FIELDS)
-    truth = readable_records(messages, registry).select(*MESSAGE_ID, record.alias("truth"))
-    differing = snapshot.rows(LOAD).join(truth, list(MESSAGE_ID)).where(record != F.col("truth"))
+    stored = FileSelection.of(table)
+    record, block = F.struct(*USER_FIELDS), offset_block().alias("_block")
+    readable = readable_records(messages, registry)
+    truth = Lookup.computed(readable.select(*MESSAGE_ID, record.alias("truth")))
+    nearby = sharing_keys(
+        stored.rows(_FILE).select("*", block), truth.rows.select("*", block), [*PARTITION, "_block"]
+    )
+    differing = truth.join_to(nearby, MESSAGE_ID).where(record != F.col("truth"))
     damage = F.when(F.coalesce(*USER_FIELDS).isNull(), "nulled").otherwise("wrong")
-    found = materialize(differing.select(*MESSAGE_ID, "truth.*", damage.alias("damage"), LOAD))
-    old = snapshot.only(row[LOAD] for row in found.select(LOAD).distinct().collect())
-    if old.loads:
+    found = materialize(differing.select(*MESSAGE_ID, "truth.*", damage.alias("damage"), "_file"))
+    if old := _affected(stored, found):
         fixes = found.select(*MESSAGE_ID, record.alias("truth")).dropDuplicates(list(MESSAGE_ID))
         fixed = {name: F.coalesce(F.col("truth")[name], name) for name in USER_FIELDS}
-        merged = old.rows().join(fixes, list(MESSAGE_ID), "left").withColumns(fixed).drop("truth")
-        table.replace(old, table.write_load(merged))
-    return found.drop(LOAD)
+        merged = join_lookup(old.rows(), fixes, MESSAGE_ID, "left").withColumns(fixed)
+        old.replace_by(table.write_part(merged.drop("truth")))
+    return found.drop("_file")
+
+
+def _affected(stored: FileSelection, hits: DataFrame) -> FileSelection | None:
+    """The files to rewrite for rows that name their ``_file``; None if there are no such rows."""
+    names = [name for (name,) in hits.select("_file").distinct().take(MAX_NAMED_FILES + 1)]
+    if len(names) > MAX_NAMED_FILES:
+        return stored
+    return stored.only(names) if names else None

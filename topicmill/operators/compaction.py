@@ -1,6 +1,7 @@
 """Planning and carrying out rewrites that change a table's files but not its rows."""
 
 import math
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from topicmill.model import TARGET_FILE_BYTES, small_file_limit
 from topicmill.operators.joins import Lookup
 from topicmill.operators.ordered import running_sum, with_preceding
+from topicmill.sources.selection import FileSelection
 from topicmill.sources.table import Table
 
 _PATH_BLOCKS = 1024
@@ -27,7 +29,7 @@ class CompactionReport(NamedTuple):
 class Compaction:
     """The merging of a table's small files, chosen now and carried out by ``run``.
 
-    The table stays open for appends in between; files added after the choice are left alone.
+    A stream may go on appending in between; the files that it adds after the choice are left alone.
     """
 
     def __init__(
@@ -37,44 +39,28 @@ class Compaction:
         self._target_bytes = target_bytes
         self._min_input_files = max(min_input_files, 2)
         self._limit = small_file_limit(target_bytes)
-        self._snapshot = table.snapshot()
-        small = F.when(F.col("file_size_bytes") < self._limit, F.col("file_size_bytes"))
-        per_load = self._snapshot.files().groupBy("load")
-        self._loads = per_load.agg(
-            F.count("*").alias("files"),
-            F.count(small).alias("small_files"),
-            F.sum(small).alias("small_bytes"),
-            F.max(small).alias("largest_small"),
-        ).collect()
+        self._small = FileSelection.of(table, below_bytes=self._limit)
+        small_size = F.when(F.col("selected"), F.col("file_size_bytes"))
+        self._files = self._small.files().agg(
+            F.count("*"), F.count(small_size), F.sum(small_size), F.max(small_size)
+        ).first()
 
     def run(self) -> CompactionReport:
         """Write the merged files and switch readers to them. The replaced files are kept."""
-        before = sum(load.files for load in self._loads)
-        chosen = [load for load in self._loads if load.small_files]
-        small_files = sum(load.small_files for load in chosen)
+        before, small_files, small_bytes, largest = self._files
         if small_files < self._min_input_files:
             return CompactionReport(before, 0, 0, 0, before)
 
         # Spark packs files into tasks, largest first, and each task writes one file, so no row is
-        # shuffled. With this much room, every task but the last merges at least two files and
-        # reads enough for its output not to count as small.
-        room = max(self._target_bytes, self._limit + max(load.largest_small for load in chosen))
-        old = self._snapshot.only(load.load for load in chosen)
-        packing = _packing_session(self._table.spark, room)
-        rows = old.rows("_metadata.file_size AS _file_size", spark=packing)
-        small_rows = rows.where(F.col("_file_size") < self._limit).drop("_file_size")
-        merged = self._table.write_load(small_rows)
-
-        mixed = {load.load: self._limit for load in chosen if load.small_files < load.files}
-        self._table.replace(old, merged, only_below_bytes=mixed)
+        # shuffled. With this much room, every task but the last of a part merges at least two files
+        # and reads enough for its output not to count as small. Coalescing joins those last ones.
+        room = max(self._target_bytes, self._limit + largest)
+        rows = self._small.rows(spark=_packing_session(self._table.spark, room))
+        merged = self._table.write_part(rows.coalesce(max(small_bytes // self._limit, 1)))
+        self._small.replace_by(merged)
         added = self._table.count_files(merged)
-        return CompactionReport(
-            files_before=before,
-            rewritten_files=small_files,
-            rewritten_bytes=sum(load.small_bytes for load in chosen),
-            added_files=added,
-            files_after=before - small_files + added,
-        )
+        after = before - small_files + added
+        return CompactionReport(before, small_files, small_bytes, added, after)
 
 
 def compact(
@@ -91,7 +77,7 @@ def cluster_by(
 
     Returns the rewritten rows with ``file_no``, their file's rank from 1.
     """
-    old = table.snapshot()
+    old = FileSelection.of(table)
     stored_bytes = old.files().agg(F.sum("file_size_bytes")).first()[0] or 0
     files = max(min_files, math.ceil(stored_bytes / target_bytes))
     # A row's place in its old file breaks ties, so one very common value can span several files.
@@ -99,10 +85,23 @@ def cluster_by(
     rows = old.rows("xxhash64(_metadata.file_path, _metadata.row_index) AS _tie")
     order = F.asc_nulls_last(column)
     ranged = rows.repartitionByRange(files, order, "_tie").drop("_tie")
-    load = table.write_load(ranged.sortWithinPartitions(order))
-    table.replace(old, load)
-    task_number = "bigint(split_part(_metadata.file_name, '-', 2))"
-    return old.only([load]).rows(f"{task_number} + 1 AS file_no")
+    part = table.write_part(ranged.sortWithinPartitions(order))
+    old.replace_by(part)
+    written = table.spark.read.schema(old.columns).parquet(table.path(part))
+    return written.selectExpr("*", "bigint(split_part(_metadata.file_name, '-', 2)) + 1 AS file_no")
+
+
+def unused_files(table: Table, older_than: timedelta = timedelta(days=3)) -> DataFrame:
+    """The data files in a table's folder that are replaced or were never committed.
+
+    Keep ``older_than`` above the longest write, and let queries finish that began before the last
+    rewrite. Nothing is removed here.
+    """
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "part-*"}
+    stored = table.spark.read.load(table.folder.path, "binaryFile", **options)
+    old = stored.where(F.col("modificationTime") < datetime.now(UTC) - older_than)
+    listed = old.selectExpr("path AS file_path", "length AS file_size_bytes")
+    return listed.join(FileSelection.of(table).files().select("file_path"), "file_path", "anti")
 
 
 def append_keeping_files(table: Table, rows: DataFrame, file_column: str) -> None:

@@ -2,13 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.avro import avro_encode
-from topicmill.functions.frames import add_header, strip_header
+from topicmill.functions.columns import evaluated_once
+from topicmill.functions.frames import HEADER_BYTES, add_header, header, strip_header
 from topicmill.functions.sql_text import identifier
-from topicmill.operators.decoding import decode_by_id, decode_fixed, names_record_schema
+from topicmill.model import MESSAGE_ID
+from topicmill.operators.decoding import decode_by_id, decode_fixed
 from topicmill.operators.joins import Lookup
 from topicmill.operators.partitions import from_offsets, offsets_at_time
 from topicmill.operators.publishing import Encoding, framed_per_topic
@@ -18,6 +20,9 @@ from topicmill.sources.messages import MessageStore
 from topicmill.sources.registry import Registry, SchemaVersion
 from topicmill.sources.table import Table
 
+# Stored beside a converted message, since a broker gives it a new place in its new topic.
+ORIGIN_SCHEMA = "source_topic STRING, source_partition INT, source_offset BIGINT"
+
 
 def replay(messages: DataFrame, time: datetime, to_topic: str, store: MessageStore) -> None:
     """Send a topic's messages again, to another topic, as a reader rewound to a time gets them.
@@ -29,18 +34,47 @@ def replay(messages: DataFrame, time: datetime, to_topic: str, store: MessageSto
     store.append(from_offsets(messages, starts).withColumn("topic", F.lit(to_topic)))
 
 
-def with_mended_headers(
-    messages: DataFrame, registry: Registry, version: SchemaVersion
-) -> DataFrame:
-    """The messages that only a wrong header makes unreadable, framed under this version instead.
+def with_mended_headers(messages: DataFrame, registry: Registry, topic: str) -> DataFrame:
+    """A topic's messages that only a wrong header makes unreadable, under its latest schema.
 
-    Noise often happens to decode, so a body must be exactly what encoding its record gives.
+    Noise often happens to decode, so a body must be exactly what encoding its record gives. If its
+    id bytes name one of the topic's versions, only that one is tried, and otherwise all are. Where
+    two of them make different records of a body, as with swapped names, the message stays as it is
+    and gets the ``reason`` ambiguous_layout.
     """
-    misframed = messages.where(~names_record_schema("value", registry))
-    rewritten = avro_encode(version.schema, _record_fields(version))
-    intact = decode_fixed(misframed, version.schema).where(rewritten == strip_header("value"))
-    mended = add_header(strip_header("value"), version.schema_id)
-    return intact.withColumn("value", mended).select(*messages.columns)
+    latest, versions = registry.value(topic), registry.value_versions(topic)
+    id_bytes = F.substring("value", 2, HEADER_BYTES - 1)
+
+    def names_one_of(some: list[SchemaVersion]) -> Column:
+        return id_bytes.isin([F.lit(header(version.schema_id)[1:]) for version in some])
+
+    unreadable = decode_by_id(messages, registry, fields=[]).where("record IS NULL")
+    layouts = list(dict.fromkeys(version.schema for version in versions))
+    readings = []
+    for number, layout in enumerate(layouts):
+        own = [version for version in versions if version.schema == layout]
+        fields = _record_fields(*own)
+        is_intact = avro_encode(layout, fields) == strip_header("value")
+        fits = is_intact & (names_one_of(own) | ~names_one_of(versions))
+        reading = F.when(fits, add_header(avro_encode(latest.schema, fields), latest.schema_id))
+        decoded = decode_fixed(unreadable.drop("record"), layout)
+        readings.append(f"_reading{number}")
+        unreadable = decoded.withColumn(readings[-1], evaluated_once(reading))
+
+    distinct = F.array_distinct(F.array_compact(F.array(*readings)))
+    found = unreadable.withColumn("_readings", distinct).where("size(_readings) > 0")
+    is_clear = F.size("_readings") == 1
+    value = F.when(is_clear, F.col("_readings")[0]).otherwise(F.col("value"))
+    reason = F.when(~is_clear, "ambiguous_layout").alias("reason")
+    return found.withColumn("value", value).select(*messages.columns, reason)
+
+
+def mend_headers(
+    messages: DataFrame, registry: Registry, topic: str, store: MessageStore, quarantine: Table
+) -> None:
+    """Copy what ``with_mended_headers`` recovers to a store, and quarantine the ambiguous."""
+    mended = with_mended_headers(messages, registry, topic)
+    deliver_or_quarantine(mended, store.append, messages.columns, quarantine, messages.columns)
 
 
 def reencode_latest(messages: DataFrame, registry: Registry) -> DataFrame:
@@ -71,9 +105,9 @@ def migrate_messages(
 
 
 def convert_json_messages(
-    messages: DataFrame, encoding: Encoding, store: MessageStore, quarantine: Table
+    messages: DataFrame, to_topic: str, encoding: Encoding, store: MessageStore, quarantine: Table
 ) -> None:
-    """Copy messages with plain keys and JSON values to a store as framed Avro.
+    """Send messages with plain keys and JSON values to a registered topic as framed Avro.
 
     Null keys and values stay null. Messages that are not valid records are quarantined as they
     are; ``invalid_utf8`` joins the reasons of ``validate``.
@@ -88,7 +122,12 @@ def convert_json_messages(
     converted = checked.withColumns(
         {name: F.when(F.isnull("reason"), framed[name]).otherwise(F.col(name)) for name in framed}
     )
-    deliver_or_quarantine(converted, store.append, messages.columns, quarantine, messages.columns)
+
+    def send(rows: DataFrame) -> None:
+        moved = rows.withColumnsRenamed({name: f"source_{name}" for name in MESSAGE_ID})
+        store.append(moved.withColumn("topic", F.lit(to_topic)))
+
+    deliver_or_quarantine(converted, send, messages.columns, quarantine, messages.columns)
 
 
 def _record_fields(*versions: SchemaVersion) -> dict[str, str]:

@@ -55,7 +55,8 @@ class Lookup:
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(lookup, on, how)`` for an inner, left, semi or anti join."""
-        if self.is_small:
+        # A stream's keys cannot be counted in advance, so it cannot be salted.
+        if self.is_small or rows.isStreaming:
             return rows.join(self.hinted(), list(on), how)
         return _salted_join(rows, self.rows, on, how)
 

@@ -5,17 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.validation import accepted, rejected
-from topicmill.sources.scratch import cached
+from topicmill.sources.scratch import temporary_folder
 from topicmill.sources.table import Table
 
 
-def set_aside(rows: DataFrame, quarantine: Table, once_as: str | None = None) -> bool:
-    """Append bad rows to a table, creating it if need be. Returns what ``Table.append`` does.
+def set_aside(rows: DataFrame, quarantine: Table) -> None:
+    """Append bad rows to a table, creating it if need be.
 
     They are gathered first, or every task would write a file for its handful.
     """
-    return quarantine.ensure(rows.schema).append(rows.hint("rebalance"), once_as)
+    quarantine.ensure(rows.schema).append(rows.hint("rebalance"))
 
 
 def deliver_or_quarantine(
@@ -27,8 +26,9 @@ def deliver_or_quarantine(
 ) -> None:
     """Hand the rows without a ``reason`` to ``deliver``, and append the others to ``quarantine``.
 
-    The input is read and checked once. Each row is cached with only the columns that its own
-    destination needs. Delivery comes last, so a failure before it sends nothing.
+    The input is read and checked once, and written down divided by outcome, each row with only the
+    columns that its destination needs. So generated values are fixed before any is delivered, even
+    if executors are lost. Delivery comes last, so a failure before it sends nothing.
     """
     good = F.isnull("reason")
     unused = {
@@ -36,6 +36,10 @@ def deliver_or_quarantine(
         for name in set(delivered_columns) ^ set(quarantined_columns)
     }
     needed = dict.fromkeys([*delivered_columns, *quarantined_columns, "reason"])
-    with cached(checked.withColumns(unused).select(*needed)) as rows:
-        set_aside(rejected(rows).select(*quarantined_columns, "reason"), quarantine)
-        deliver(accepted(rows).select(*delivered_columns))
+    outcome = F.when(good, "good").otherwise("bad").alias("outcome")
+    rows = checked.withColumns(unused).select(*needed, outcome)
+    with temporary_folder(checked.sparkSession) as folder:
+        rows.write.partitionBy("outcome").parquet(folder)
+        rows = checked.sparkSession.read.schema(rows.schema).parquet(folder)
+        set_aside(rows.where("outcome = 'bad'").select(*quarantined_columns, "reason"), quarantine)
+        deliver(rows.where("outcome = 'good'").select(*delivered_columns))

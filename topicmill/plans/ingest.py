@@ -15,13 +15,13 @@ from topicmill.model import (
     USER_SCHEMA,
 )
 from topicmill.operators.compaction import compact
-from topicmill.operators.dead_letters import destinations
+from topicmill.operators.daily_loads import MAX_CORRUPT_SHARE, load_audited_days, load_report
 from topicmill.operators.publishing import Encoding, publish_requests
-from topicmill.operators.reconciliation import count_copies
 from topicmill.plans.workspace import Workspace
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.scratch import materialize
 from topicmill.sources.warehouse import Warehouse
+from topicmill.streaming import dead_letters
 from topicmill.streaming.consuming import DELIVERED_SCHEMA, consume
 from topicmill.streaming.deduplication import ingest_sends_once
 from topicmill.streaming.ingest import (
@@ -33,6 +33,7 @@ from topicmill.streaming.ingest import (
     topic_tables,
     unregistered_topics,
 )
+from topicmill.streaming.runner import Batch, await_all, in_few_files
 
 HANDOVER_TIME = datetime(2024, 1, 22, tzinfo=UTC)
 LOCATED_USERS = f"partition INT, offset BIGINT, {USER_SCHEMA}"
@@ -80,12 +81,16 @@ def send_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_requests(requests, encoding, store, quarantine)
         ingest(store, MAIN_TOPIC, registry, table).awaitTermination()
 
+    def copies(first: str, second: str) -> DataFrame:
+        counts = f"{first} AS copies_first, {second} AS copies_second"
+        return work.warehouse.sql(f"SELECT *, {counts} FROM {table.name} GROUP BY ALL")
+
     send_and_ingest()
-    first = materialize(spark.sql(f"SELECT * FROM {table.name}"))
+    before = materialize(copies("count(*)", "0L"))
     send_and_ingest()
     compact(table)
-    second = spark.sql(f"SELECT * FROM {table.name}")
-    return count_copies(USER_FIELDS, copies_first=first, copies_second=second)
+    both = before.union(copies("0L", "count(*)"))
+    return both.groupBy(*USER_FIELDS).sum().toDF(*both.columns)
 
 
 def merge_schema_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,12 +112,29 @@ def ingest_with_dead_letters(
 ) -> DataFrame:
     """Ingest a topic without all-null rows, and show where each message ended up."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table("readable_users").ensure(LOCATED_USERS)
-    letters = work.table("dead_letters")
-    ingest_readable(
-        work.messages(), topic, work.registry(), table, dead_letters=letters
+    table = work.batch_table("readable_users")
+    dead_letters.ingest_with_dead_letters(
+        work.messages(), topic, work.registry(), table, LOCATED_USERS
     ).awaitTermination()
-    return destinations(table, letters)
+    return dead_letters.destinations(table)
+
+
+def audited_daily_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    topic: str = MAIN_TOPIC,
+    table_name: str = "daily_users",
+    max_corrupt_share: float = MAX_CORRUPT_SHARE,
+) -> DataFrame:
+    """Load a topic day by day, holding back the days with too many corrupt messages."""
+    work = Workspace(spark, data_dir, warehouse)
+    table, held = map(work.warehouse.partitioned_table, (table_name, f"{table_name}_held"))
+    verdicts = work.table(f"{table_name}_verdicts")
+    schema = work.registry().value(topic).schema
+    load_audited_days(work.messages().read(topic), schema, table, held, verdicts, max_corrupt_share)
+    return load_report(table, held, verdicts)
 
 
 def ingest_all_topics(
@@ -125,11 +147,10 @@ def ingest_all_topics(
     work = Workspace(spark, data_dir, warehouse)
     registry = work.registry()
     tables = topic_tables(work.warehouse, registry)
-    streams = ingest_topics(work.messages(), registry, tables)
-    strays = unregistered_topics(work.messages().read(), registry)
-    work.table("unregistered_topics").overwrite(strays)
-    for stream in streams:
-        stream.awaitTermination()
+    divided, checkpoint = work.store("by_topic"), work.warehouse.checkpoint("by_topic")
+    streams = ingest_topics(work.messages(), registry, tables, divided, checkpoint)
+    work.table("unregistered_topics").overwrite(unregistered_topics(divided.read(), registry))
+    await_all(streams)
     summaries = [
         _table_summary(table.read(), topic, registry.value(topic).version)
         for topic, table in tables.items()
@@ -164,7 +185,7 @@ def stream_dedup_ingest(
 ) -> DataFrame:
     """Ingest a topic without the copies left by retries; deliberate repeats stay."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table("distinct_sends")
+    table = work.batch_table("distinct_sends")
     ingest_sends_once(work.messages(), topic, work.registry(), table).awaitTermination()
     return table.read()
 
@@ -180,13 +201,18 @@ def group_consume(
     """The messages that a consumer group gets when it resumes a topic."""
     work = Workspace(spark, data_dir, warehouse)
     name = f"handled_by_{name_part(group)}_in_{name_part(topic)}"
-    handled = work.table(name).ensure(DELIVERED_SCHEMA)
+    handled = work.batch_table(name).ensure(DELIVERED_SCHEMA)
+
+    def keep(batch: Batch) -> None:
+        handled.fold(batch.number, in_few_files)
+        handled.write_batch(*batch)
+
     consume(
         work.messages(),
         topic,
         work.registry(),
         work.warehouse,
-        lambda batch: handled.append(batch.rows, batch.name),
+        keep,
         group,
         earlier_commits=work.commits(),
     ).awaitTermination()

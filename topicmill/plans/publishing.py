@@ -100,10 +100,9 @@ def mend_message_headers(
 ) -> DataFrame:
     """Recover the intact records behind wrong headers, framed under the topic's latest schema."""
     work = Workspace(spark, data_dir, warehouse)
-    registry = work.registry()
-    messages = work.messages().read(topic)
     store = work.new_store("mended_messages")
-    store.append(copying.with_mended_headers(messages, registry, registry.value(topic)))
+    quarantine = work.table("ambiguous_messages")
+    copying.mend_headers(work.messages().read(topic), work.registry(), topic, store, quarantine)
     return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
 
 
@@ -124,14 +123,16 @@ def convert_json_topic(
     *,
     warehouse: Warehouse | None = None,
     topic: str = LEGACY_TOPIC,
+    to_topic: str = MAIN_TOPIC,
 ) -> DataFrame:
-    """Rewrite a schemaless JSON topic as framed Avro, so that the ordinary ingest can read it."""
+    """Send a schemaless JSON topic to a registered one as Avro, for the ordinary ingest to read."""
     work = Workspace(spark, data_dir, warehouse)
-    encoding = Encoding.of(work.registry(), MAIN_TOPIC)
-    store = work.new_store("converted_messages")
+    encoding = Encoding.of(work.registry(), to_topic)
+    store = work.new_store("converted_messages", copying.ORIGIN_SCHEMA)
     legacy = work.messages().read(topic)
-    copying.convert_json_messages(legacy, encoding, store, work.table("invalid"))
-    return store.read().selectExpr(*MESSAGE_ID, "timestamp", *_IN_HEX)
+    copying.convert_json_messages(legacy, to_topic, encoding, store, work.table("invalid"))
+    origin = [f"source_{name}" for name in MESSAGE_ID]
+    return store.read().selectExpr("topic", *origin, "timestamp", *_IN_HEX)
 
 
 def archive_raw_topics(

@@ -68,7 +68,7 @@ def compact_table(
     """
     work = Workspace(spark, data_dir, warehouse)
     table = work.table().ensure()
-    if not table.snapshot().loads:
+    if table.is_unused():
         compaction.append_keeping_files(table, work.users_with_files(), "data_file")
     report = compaction.compact(table, target_bytes, min_input_files)
     records = table.read().groupBy(*USER_FIELDS).count()

@@ -48,7 +48,7 @@ def keys_in_several_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages: the periods of over an hour without a message, and the traffic that was due."""
+    """Outages, past and ongoing: over an hour without a message, and the traffic that was due."""
     return traffic.silences(_messages(spark, data_dir))
 
 
@@ -104,7 +104,7 @@ def stream_throughput(
 ) -> DataFrame:
     """Hourly message and byte counts per topic, kept up to date by a stream."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table("throughput")
+    table = work.batch_table("throughput")
     track_throughput(work.messages().stream(), table).awaitTermination()
     return table.read()
 
@@ -114,7 +114,7 @@ def stream_error_alerts(
 ) -> DataFrame:
     """Each topic's share of unreadable values in sliding windows, which the ingest would hide."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table("error_rates")
+    table = work.batch_table("error_rates")
     track_error_rates(work.messages().stream(), work.registry(), table).awaitTermination()
     return table.read()
 
@@ -124,7 +124,7 @@ def stream_key_bursts(
 ) -> DataFrame:
     """The bursts of sends under one key, found by a stream."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table("bursts")
+    table = work.batch_table("bursts")
     track_bursts(work.messages().stream(), table).awaitTermination()
     return table.read()
 
@@ -134,8 +134,8 @@ def stream_cross_topic_match(
 ) -> DataFrame:
     """Each signup with the message that passed it on to the main topic within an hour, if any."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table("signup_matches")
-    seen = work.table("signup_match_state")
+    table = work.batch_table("signup_matches")
+    seen = work.batch_table("signup_match_state")
     track_forwarding(work.messages(), SIGNUP_TOPIC, MAIN_TOPIC, table, seen).awaitTermination()
     return table.read()
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.model import MAIN_TOPIC
+from topicmill.model import MAIN_TOPIC, SIGNUP_TOPIC
 from topicmill.operators import reconciliation, user_reports
 from topicmill.operators.decoding import addressed_records
 from topicmill.operators.history import name_history
@@ -11,6 +11,7 @@ from topicmill.plans.workspace import Workspace
 from topicmill.sources.inputs import Inputs
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming import current_state
+from topicmill.streaming.enrichment import enrich_from_signups
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def upsert_users_by_email(
 ) -> DataFrame:
     """One current row per address: the stored users, updated from the main topic's stream."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table("current_users")
+    table = work.batch_table("current_users")
     current_state.seed_current_users(table, work.users())
     messages = work.messages().stream(MAIN_TOPIC)
     current_state.upsert_users(messages, work.registry(), table).awaitTermination()
@@ -83,7 +84,7 @@ def latest_record_per_key(
 ) -> DataFrame:
     """The main topic's current state: the last record of each key that is not deleted."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table("current_keys")
+    table = work.batch_table("current_keys")
     messages = work.messages().stream(MAIN_TOPIC)
     current_state.track_keys(messages, work.registry(), table).awaitTermination()
     return table.read()
@@ -94,7 +95,18 @@ def stream_new_users(
 ) -> DataFrame:
     """The addresses on the main topic's stream that the stored table does not hold yet."""
     work = Workspace(spark, data_dir, warehouse)
-    table = work.table("new_users")
+    table = work.batch_table("new_users")
     messages = work.messages().stream(MAIN_TOPIC)
     current_state.track_new_users(messages, work.registry(), work.users, table).awaitTermination()
     return table.read()
+
+
+def stream_enrich_users(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The main topic's records, each with the phone and locale of the user's signup at the time."""
+    work = Workspace(spark, data_dir, warehouse)
+    table = work.batch_table("enriched_users")
+    arriving, signups = work.messages().stream(MAIN_TOPIC), work.messages().read(SIGNUP_TOPIC)
+    enrich_from_signups(arriving, signups, work.registry(), table).awaitTermination()
+    return table.read()

@@ -6,6 +6,7 @@ from topicmill.errors import TopicmillError
 from topicmill.model import DEFAULT_TABLE
 from topicmill.sources.inputs import Inputs
 from topicmill.sources.messages import MessageFolder
+from topicmill.sources.partitioned import BatchTable
 from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
 
@@ -20,12 +21,15 @@ class Workspace(Inputs):
     def table(self, name: str = DEFAULT_TABLE) -> Table:
         return self.warehouse.table(name)
 
+    def batch_table(self, name: str) -> BatchTable:
+        return self.warehouse.batch_table(name)
+
     def store(self, name: str, extra_columns: str | None = None) -> MessageFolder:
         return MessageFolder(self.spark, self.warehouse.path(name), extra_columns)
 
-    def new_store(self, name: str) -> MessageFolder:
+    def new_store(self, name: str, extra_columns: str | None = None) -> MessageFolder:
         """A store for a copy of messages, which a second run must not fill a second time."""
-        store = self.store(name)
+        store = self.store(name, extra_columns)
         if store.folder.names():
             raise TopicmillError(f"{store.folder.path} already holds messages")
         return store
@@ -33,6 +37,6 @@ class Workspace(Inputs):
     def user_table(self) -> Table:
         """The user table. If nothing was ever written to it, it first gets the input users."""
         table = self.table().ensure()
-        if not table.snapshot().loads:
-            table.append(self.users(), once_as="import")
+        if table.is_unused():
+            table.overwrite(self.users())
         return table

@@ -1,11 +1,73 @@
-"""Questions about catalog tables of any kind."""
+"""What the library's handles on catalog tables have in common."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from topicmill.errors import IncompatibleColumns
+from topicmill.errors import IncompatibleColumns, TableExists, TableNotFound
+from topicmill.functions.sql_text import qualified
 from topicmill.sources.files import Folder
 
+_DEFINITION_FILE = "_definition.json"
+
+
+class WarehouseTable:
+    """A handle on a table that may not exist yet, with its folder and its stream's checkpoint.
+
+    The catalog alone says what a table holds. Spark's built-in catalog ends with its process,
+    though, so without a metastore the table's DDL is kept in its folder for the next process.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str, checkpoint: str):
+        self.spark = spark
+        self.name = name
+        self.folder = Folder(spark, location)
+        self.checkpoint = checkpoint
+
+    @property
+    def schema(self) -> StructType:
+        return self.read().schema
+
+    def exists(self) -> bool:
+        """Whether the catalog has the table, or can be given it from its saved DDL."""
+        if self.spark.catalog.tableExists(qualified(self.name)):
+            if not self.folder.exists():
+                raise TableExists(f"the name {self.name} belongs to a table in another folder")
+            return True
+        saved = None if self._has_metastore() else self.folder.read(_DEFINITION_FILE)
+        if saved is None:
+            return False
+        if saved["name"] != self.name:
+            raise TableExists(f"{self.folder.path} holds the table {saved['name']}")
+        self._run(saved["statements"])
+        return True
+
+    def read(self) -> DataFrame:
+        """All rows committed so far, exactly as ``SELECT * FROM <name>`` gives them."""
+        self.refresh()
+        return self.spark.table(qualified(self.name))
+
+    def refresh(self) -> None:
+        """Make the session look for new files; raises ``TableNotFound`` if there is no table."""
+        if not self.exists():
+            raise TableNotFound(f"table {self.name} does not exist at {self.folder.path}")
+
+    def _run(self, statements: list[str]) -> None:
+        for statement in statements:
+            self.spark.sql(statement)
+
+    def _save(self, statements: list[str]) -> None:
+        """Keep the statements that give an empty catalog this table."""
+        if not self._has_metastore():
+            self.folder.write(_DEFINITION_FILE, {"name": self.name, "statements": statements})
+
+    def _has_metastore(self) -> bool:
+        return self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
+def as_columns(schema: StructType | str) -> StructType:
+    """The nullable columns of a schema or of its DDL."""
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+
 
 def new_columns(table: StructType, rows: StructType) -> StructType:
     """The columns that the rows have beyond the table's. Raises if a shared one changes type."""
@@ -17,7 +79,14 @@ def new_columns(table: StructType, rows: StructType) -> StructType:
     return StructType([c for c in rows if c.name.lower() not in stored]).toNullable()
 
 
-def table_folder(spark: SparkSession, quoted_name: str) -> Folder:
-    """Where the catalog says that a table lives."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name}").collect()
-    return Folder(spark, {row.col_name: row.data_type for row in details}["Location"])
+def fitted(rows: DataFrame, columns: StructType) -> DataFrame:
+    """The rows with exactly these columns, matched by name; those that they lack are null."""
+    if unknown := new_columns(columns, rows.schema):
+        raise IncompatibleColumns(f"the table has no column {unknown[0].name}")
+    return rows.to(columns)
+
+
+def table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says about a table, such as its Type and Location."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(name)}").collect()
+    return {row.col_name: row.data_type for row in details}

@@ -1,18 +1,26 @@
-"""Small bookkeeping files on whichever file system Spark is configured for."""
+"""Folders and small files on whichever file system Spark is configured for."""
 
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Where Spark's streaming file sink lists its files; readers then ignore all others.
+SINK_LOG = "_spark_metadata"
+# By default a stream skips, without an error, new files dated a week before the newest it has seen.
+_ANY_AGE = {"maxfileage": "3650000d"}
+# This bounds the work that a failure repeats. Spark allows it only where files are not limited.
+_LARGE_BATCHES = {"maxbytespertrigger": 2**40}
 
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,10 +35,17 @@ class Folder:
         status = self._fs.getFileStatus(self._child(name))
         return status.getLen() if status.isFile() else None
 
-    def stream_path(self) -> str:
-        """The path for Spark's file stream, which takes folders and patterns but no single file."""
+    def stream(self, schema: str, options: Mapping[str, object] | None = None) -> DataFrame:
+        """The rows of Parquet files as they arrive here, however old their dates are.
+
+        ``options`` go to Spark's file source. Unless they limit a batch, it takes up to 1 TiB.
+        """
+        given = {name.lower(): value for name, value in (options or {}).items()}
+        defaults = _ANY_AGE if "maxfilespertrigger" in given else _ANY_AGE | _LARGE_BATCHES
+        # The source takes folders and patterns, but no single file.
         is_file = self._fs.isFile(self._child(""))
-        return f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
+        path = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
+        return self._spark.readStream.schema(schema).options(**defaults | given).parquet(path)
 
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._child(name))
@@ -44,6 +59,12 @@ class Folder:
         finally:
             self._fs.delete(self._child(name), True)
 
+    def move_in(self, source: str, name: str) -> None:
+        """Rename a folder that this job has written, so that it becomes the subfolder ``name``."""
+        self.make(posixpath.dirname(name))
+        if not self._fs.rename(self._hadoop_path(source), self._child(name)):
+            raise OSError(f"could not move {source} to {self.path}/{name}")
+
     def names(self, name: str = "") -> list[str]:
         """The visible entries of a subfolder, sorted; none if it is missing."""
         if not self.exists(name):
@@ -65,20 +86,23 @@ class Folder:
         finally:
             stream.close()
 
-    def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a file, which must not exist yet."""
-        stream = self._fs.create(self._child(name), False)
+    def write_bytes(self, name: str, content: bytes, overwrite: bool = False) -> None:
+        stream = self._fs.create(self._child(name), overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def write(self, name: str, content: dict) -> None:
+        """Create a JSON file, or give it new content."""
+        self.write_bytes(name, json.dumps(content).encode(), overwrite=True)
+
     def write_once(self, name: str, content: dict) -> bool:
         """Create a JSON file, whole or not at all. Returns False if the name is taken."""
         if self.exists(name):
             return False
-        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
-        self.write_bytes(draft, json.dumps(content).encode())
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write(draft, content)
         return not self.exists(name) and self._fs.rename(self._child(draft), self._child(name))
 
     def _child(self, name: str):

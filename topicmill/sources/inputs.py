@@ -35,8 +35,7 @@ class Inputs:
 
     def request_stream(self) -> DataFrame:
         """The same requests as they arrive."""
-        path = Folder(self.spark, self._path("send_requests")).stream_path()
-        return self.spark.readStream.schema(REQUEST_SCHEMA).parquet(path)
+        return Folder(self.spark, self._path("send_requests")).stream(REQUEST_SCHEMA)
 
     def commits(self) -> DataFrame:
         """The history of consumer groups' positions."""

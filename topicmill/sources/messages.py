@@ -1,7 +1,9 @@
 """Message stores. Jobs depend only on the message columns, so stores are interchangeable."""
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicmill.errors import TopicmillError
 from topicmill.model import MESSAGE_SCHEMA
 from topicmill.sources.checkpoints import pair_with_folder
-from topicmill.sources.files import Folder
+from topicmill.sources.files import SINK_LOG, Folder
 
-# Where Spark's streaming file sink lists its files; readers then ignore all others.
-_SINK_LOG = "_spark_metadata"
-_BYTES_PER_BATCH = 2**40
+_BATCH_LIMITS = {"maxfilespertrigger", "maxbytespertrigger", "maxoffsetspertrigger"}
 # Without a limit, the connector gives each partition one task, however much of the topic it holds.
 _KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": 5_000_000}
 
@@ -22,6 +22,14 @@ _KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": 5_00
 class MessageStore(ABC):
     """Reads and writes rows shaped like those of Spark's Kafka source."""
 
+    _options: dict[str, object]
+
+    def unthrottled(self) -> Self:
+        """The same store, without the limits on the size of a batch that it was given."""
+        store = copy.copy(self)
+        store._options = {k: v for k, v in self._options.items() if k.lower() not in _BATCH_LIMITS}
+        return store
+
     @abstractmethod
     def read(self, *topics: str) -> DataFrame:
         """All retained messages of the topics, or of all topics if none is named."""
@@ -44,8 +52,7 @@ class MessageFolder(MessageStore):
 
     A folder is written either by one stream or by one batch job at a time.
 
-    ``extra_columns`` declares further stored columns. ``stream_options`` go to Spark's file
-    source. By default a batch takes up to 1 TiB, which bounds the work that a failure repeats.
+    ``extra_columns`` declares further stored columns. ``stream_options`` go to ``Folder.stream``.
     """
 
     def __init__(
@@ -58,22 +65,21 @@ class MessageFolder(MessageStore):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._schema = f"{MESSAGE_SCHEMA}, {extra_columns}" if extra_columns else MESSAGE_SCHEMA
-        self._stream_options = dict(stream_options or {"maxBytesPerTrigger": _BYTES_PER_BATCH})
+        self._options = dict(stream_options or {})
 
     def read(self, *topics: str) -> DataFrame:
         return _of_topics(self.spark.read.schema(self._schema).parquet(self.folder.path), topics)
 
     def stream(self, *topics: str) -> DataFrame:
-        reader = self.spark.readStream.schema(self._schema).options(**self._stream_options)
-        return _of_topics(reader.parquet(self.folder.stream_path()), topics)
+        return _of_topics(self.folder.stream(self._schema, self._options), topics)
 
     def append(self, messages: DataFrame) -> None:
-        if self.folder.exists(_SINK_LOG):
+        if self.folder.exists(SINK_LOG):
             raise TopicmillError(f"a stream writes {self.folder.path}; a batch would stay unseen")
         messages.write.mode("append").parquet(self.folder.path)
 
     def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
-        if not self.folder.exists(_SINK_LOG) and self.folder.names():
+        if not self.folder.exists(SINK_LOG) and self.folder.names():
             raise TopicmillError(f"batches wrote {self.folder.path}; a stream would hide them")
         pair_with_folder(self.spark, checkpoint, self.folder)
         return messages.writeStream.format("parquet").options(

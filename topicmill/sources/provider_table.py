@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from topicmill.errors import TableExists, TableNotFound, TopicmillError
 from topicmill.functions.sql_text import identifier, literal, qualified
 from topicmill.model import TARGET_FILE_BYTES, USER_SCHEMA
-from topicmill.sources.catalog import new_columns, table_folder
+from topicmill.sources.catalog import new_columns, table_details
 from topicmill.sources.files import Folder
 
 
@@ -29,7 +29,7 @@ class ProviderTable:
 
     @property
     def folder(self) -> Folder:
-        return table_folder(self.spark, qualified(self.name))
+        return Folder(self.spark, table_details(self.spark, self.name)["Location"])
 
     def create(self, schema: str = USER_SCHEMA) -> "ProviderTable":
         """Register the empty, unpartitioned table, or raise ``TableExists``."""
@@ -41,10 +41,17 @@ class ProviderTable:
 
     def read(self) -> DataFrame:
         """All rows committed so far."""
+        self.refresh()
+        return self.spark.table(qualified(self.name))
+
+    def refresh(self) -> None:
+        """Make the session look for new files; raises ``TableNotFound`` if there is no table."""
         if not self.spark.catalog.tableExists(qualified(self.name)):
             raise TableNotFound(f"table {self.name} does not exist")
         self.spark.catalog.refreshTable(qualified(self.name))
-        return self.spark.table(qualified(self.name))
+
+    def sink_table(self) -> str:
+        return self.name
 
     def add_columns(self, schema: StructType) -> list[str]:
         """Widen the table by the columns that it lacks, and return their names."""

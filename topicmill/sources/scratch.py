@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -65,10 +65,15 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new path in the shared folder, which is removed again on leaving."""
+    return Folder(spark, _own_folder(spark)).temporary_subfolder()
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove what ``materialize`` wrote meanwhile. Nothing may read it afterwards."""
-    with Folder(spark, _own_folder(spark)).temporary_subfolder() as folder:
+    with temporary_folder(spark) as folder:
         before = _temporary_folder.set(folder)
         try:
             yield
@@ -82,15 +87,6 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
     return spark.tvf.inline(structs.cast(ArrayType(StructType.fromDDL(schema))))
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. The lineage stays, so lost blocks are computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def _own_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/topicmill"
 

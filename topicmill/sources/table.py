@@ -1,359 +1,179 @@
-"""Catalog tables with atomic appends and rewrites, from plain Parquet and Spark's catalog alone.
+"""Ordinary, unpartitioned Parquet tables in Spark's catalog.
 
-Every write goes to a new folder, a *load*, which nobody reads until it is complete. The table's
-name is an unpartitioned view; behind it, ``<name>__loads`` has one partition per load. So:
+Batch jobs append with ``INSERT INTO``, a stream appends through Spark's file sink, and a rewrite
+fills a new folder and then switches to it with one ``ALTER TABLE SET LOCATION``.
 
-* an append is one ``ALTER TABLE ADD PARTITION``, and appends never conflict with anything;
-* a rewrite is one ``ALTER VIEW``, which shows its new load and hides the files it replaces.
+One folder cannot serve in two cases: the file sink hides all files but its own, and a rewrite of
+some files must leave the others where they are. The name then becomes a view over *parts*, each an
+ordinary table with a filter that skips its replaced files. No file is ever changed or deleted.
 
-Both are first noted in a small file beside the data. That makes a named append happen once however
-often it is retried, stops two rewrites from both winning, and lets a session without a lasting
-metastore register the table again. No file is ever changed or deleted.
+A table takes one stream, and beside it one batch writer or rewrite at a time.
 """
 
-import dataclasses
-import time
+import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import timedelta
+from collections.abc import Mapping
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from topicmill.errors import ConcurrentChange, IncompatibleColumns, TableExists, TableNotFound
-from topicmill.functions.sql_text import identifier, is_in, literal, qualified
+from topicmill.errors import TableExists, TopicmillError
+from topicmill.functions.sql_text import identifier, literal, qualified
 from topicmill.model import USER_SCHEMA
-from topicmill.sources.catalog import new_columns, table_folder
-from topicmill.sources.files import Folder
-from topicmill.sources.scratch import local_rows
-
-LOAD = "_load"
-# Replaced loads stay in the catalog this long, for queries that were planned before the rewrite.
-READER_GRACE = timedelta(days=1)
-_NOTE = (
-    "load STRING, files BIGINT, rewrite_load STRING, version INT, "
-    "replaced_at MAP<STRING, DOUBLE>, replaced_below_bytes MAP<STRING, BIGINT>"
+from topicmill.sources.catalog import (
+    WarehouseTable,
+    as_columns,
+    fitted,
+    new_columns,
+    table_details,
 )
+from topicmill.sources.files import SINK_LOG
 
+# For each part's subfolder, the conditions on ``_metadata`` that its replaced files meet, by name.
+Parts = Mapping[str, Mapping[str, str]]
 
-@dataclass(frozen=True)
-class Definition:
-    """What the table's view shows. Rewrites and added columns each make a new version."""
-
-    columns: dict
-    query: str | None = None
-    version: int = 0
-    rewrite_load: str | None = None
-    replaced_at: dict[str, float] = field(default_factory=dict)
-    replaced_below_bytes: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns)
-
-    def live_files(self) -> str:
-        """A filter that hides merged files of loads whose larger files are still in use.
-
-        It names only file metadata, so Spark applies it to the listing and opens no hidden file.
-        """
-        conditions = ["true"]
-        for limit in sorted(set(self.replaced_below_bytes.values())):
-            loads = [load for load, size in self.replaced_below_bytes.items() if size == limit]
-            in_loads = is_in("split_part(_metadata.file_path, '/', -2)", loads)
-            conditions.append(f"NOT (_metadata.file_size < {limit} AND {in_loads})")
-        return " AND ".join(conditions)
-
-
-class Table:
-    """A handle on a table that may or may not exist yet. Get one from ``Warehouse.table``."""
-
-    def __init__(self, spark: SparkSession, name: str, location: str, checkpoint: str):
-        self.spark = spark
-        self.name = name
-        self.folder = Folder(spark, location)
-        self.data_path = f"{self.folder.path}/data"
-        self.checkpoint = checkpoint
-        self.loads_table = qualified(f"{name}__loads")
-        self._known: Definition | None = None
-
-    @property
-    def schema(self) -> StructType:
-        """The stored columns."""
-        return self.definition().schema
-
-    def exists(self) -> bool:
-        return self._has_version(0)
-
-    def create(self, schema: StructType | str = USER_SCHEMA, query: str | None = None) -> "Table":
-        """Register the empty table, or raise ``TableExists`` and change nothing.
-
-        ``query`` is SQL over a relation named ``stored``, if readers should see something other
-        than the stored rows as they are.
-        """
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        first = Definition(schema.toNullable().jsonValue(), query)
-        taken = self._in_catalog() or self.spark.catalog.tableExists(self.loads_table)
-        if taken or not self._save(first):
+
+class Table(WarehouseTable):
+    """Get one from ``Warehouse.table``."""
+
+    provider = "parquet"
+
+    def create(self, schema: StructType | str = USER_SCHEMA) -> Self:
+        """Register the empty table, or raise ``TableExists`` and change nothing."""
+        if self.exists():
             raise TableExists(f"table {self.name} already exists")
-        self._create_loads_table(first)
-        self.spark.sql(f"CREATE VIEW {qualified(self.name)} AS {self._view(first)}")
-        self._known = first
+        part = _new_part()
+        self.folder.make(part)
+        self._create(as_columns(schema), part)
         return self
 
-    def ensure(self, schema: StructType | str = USER_SCHEMA, query: str | None = None) -> "Table":
+    def ensure(self, schema: StructType | str = USER_SCHEMA) -> Self:
         """Create the table unless it exists."""
-        return self if self.exists() else self.create(schema, query)
-
-    def definition(self) -> Definition:
-        """The newest definition, after bringing the catalog up to date with it."""
-        while self._known is None or self._has_version(self._known.version + 1):
-            newest = self._newest()
-            if not self._in_catalog():
-                self._create_loads_table(newest)
-                self.recover()
-                self.spark.sql(f"CREATE VIEW {qualified(self.name)} AS {self._view(newest)}")
-            elif table_folder(self.spark, self.loads_table).path != self.data_path:
-                raise TableExists(f"the name {self.name} belongs to a table in another folder")
-            elif newest.version and newest.rewrite_load not in self._registered():
-                self.recover()
-            self._switch_to(newest)
-        return self._known
-
-    def read(self) -> DataFrame:
-        """All committed rows, exactly as ``SELECT * FROM <name>`` gives them."""
-        self.definition()
-        return self.spark.table(qualified(self.name))
-
-    def append(self, rows: DataFrame, once_as: str | None = None) -> bool:
-        """Add rows all at once. Columns match by name, and missing ones read as null.
-
-        An append with a ``once_as`` name that was used before does nothing and returns False.
-        """
-        if unknown := new_columns(self.schema, rows.schema):
-            raise IncompatibleColumns(f"table {self.name} has no column {unknown[0].name}")
-        name = once_as or f"append-{uuid.uuid4().hex}"
-        if not self.has_append(name):
-            load = self.write_load(rows)
-            note = {"load": load, "files": self.count_files(load)}
-            if self.folder.write_once(_append_file(name), note):
-                self._register({load: 0})
-                return True
-        # The earlier attempt may have died between noting the append and telling the catalog.
-        self.recover()
-        return False
-
-    def has_append(self, name: str) -> bool:
-        return self.folder.exists(_append_file(name))
-
-    def appended_as(self, name: str) -> "Snapshot":
-        """What a named append wrote. It stays readable for ``READER_GRACE`` after a rewrite."""
-        as_written = dataclasses.replace(self.definition(), replaced_below_bytes={})
-        return Snapshot(self, as_written, (self.folder.read(_append_file(name))["load"],))
+        return self if self.exists() else self.create(schema)
 
-    def add_columns(self, schema: StructType) -> list[str]:
-        """Widen the table by the columns that it lacks, rewriting no file. Returns their names."""
-        current = self.definition()
-        added = new_columns(current.schema, schema)
-        if added:
-            wider = StructType([*current.schema, *added])
-            self._advance(current, columns=wider.jsonValue(), rewrite_load=None)
-        return added.names
+    def refresh(self) -> None:
+        super().refresh()
+        for name in self._table_names():
+            self.spark.catalog.refreshTable(qualified(name))
 
-    def snapshot(self) -> "Snapshot":
-        """The loads that make up the table now. Later appends are not part of it."""
-        current = self.definition()
-        shown = [load for load, version in self._registered().items() if version <= current.version]
-        return Snapshot(self, current, tuple(sorted(set(shown) - set(current.replaced_at))))
-
-    def write_load(self, rows: DataFrame) -> str:
-        """Write rows, one file per task, to a load that no reader sees yet. Returns its name."""
-        load = f"{time.time_ns() // 1_000_000}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("maxRecordsPerFile", 0).parquet(self.load_path(load))
-        return load
-
-    def load_path(self, load: str) -> str:
-        return f"{self.data_path}/{load}"
-
-    def count_files(self, load: str) -> int:
-        return self.folder.count(f"data/{load}/part-*")
-
-    def list_files(self, loads: Sequence[str] | None = None, condition: str = "true") -> DataFrame:
-        """The files of some loads, or of all ever written; listed but not opened."""
-        paths = [self.data_path] if loads is None else list(map(self.load_path, loads))
-        if not paths:
-            columns = "load STRING, file_path STRING, file_size_bytes BIGINT, modified_at TIMESTAMP"
-            return local_rows(self.spark, [], columns)
-        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return listing.where(condition).selectExpr(
-            "split_part(path, '/', -2) AS load",
-            "path AS file_path",
-            "length AS file_size_bytes",
-            "modificationTime AS modified_at",
-        )
+    def is_unused(self) -> bool:
+        """Whether nothing was ever written or streamed to the table."""
+        return not any(self.is_streamed(part) or self.count_files(part) for part in self.parts())
 
-    def replace(
-        self, old: "Snapshot", load: str, only_below_bytes: Mapping[str, int] | None = None
-    ) -> None:
-        """Switch readers from the loads of ``old`` to a written load, all at once.
-
-        Of the loads in ``only_below_bytes``, only files under the given size are replaced. Raises
-        ``ConcurrentChange`` if the table was rewritten or altered since ``old`` was taken.
-        """
-        base = old.definition
-        partly = dict(only_below_bytes or {})
-        now = time.time()
-        horizon = now - READER_GRACE.total_seconds()
-        expired = {name for name, at in base.replaced_at.items() if at < horizon}
-        self._unregister(expired)
-        replaced = {name: at for name, at in base.replaced_at.items() if name not in expired}
-        replaced |= {name: now for name in old.loads if name not in partly}
-        limits = base.replaced_below_bytes | partly
-        limits = {name: size for name, size in limits.items() if name not in replaced}
-        self._advance(base, rewrite_load=load, replaced_at=replaced, replaced_below_bytes=limits)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Columns match by name, and missing ones read as null."""
+        rows, parts = fitted(rows, self.schema), self.parts()
+        if self._view_parts() is None and not any(map(self.is_streamed, parts)):
+            rows.write.insertInto(qualified(self.name))
+        else:
+            self.switch_to({**parts, self.write_part(rows): {}})
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make these rows the table's content, creating the table if need be."""
-        self.ensure(rows.schema).add_columns(rows.schema)
-        self.replace(self.snapshot(), self.write_load(rows))
-
-    def recover(self) -> None:
-        """Bring the catalog's list of loads in line with the notes.
-
-        The catalog misses a write if its process died before telling it, or has its own catalog.
-        """
-        registered = set(self._registered())
-        committed = self.committed_loads().select("load", "version")
-        replaced = self.replacements().where("below_bytes IS NULL")
-        live = dict(committed.join(replaced, "load", "anti").collect())
-        self._register({load: live[load] for load in live.keys() - registered})
-        if unexpected := registered - live.keys() - self._newest().replaced_at.keys():
-            stale = replaced.where(is_in("load", unexpected)).select("load").distinct()
-            self._unregister({row.load for row in stale.collect()})
-
-    def committed_loads(self) -> DataFrame:
-        """Every ``load`` that was ever part of the table, and when it was ``noted_at``.
-
-        ``version`` is the first to show it. Appends have version 0 and their number of ``files``.
-        """
-        columns = ("nvl(load, rewrite_load) AS load", "nvl(version, 0) AS version")
-        return self._notes().selectExpr(*columns, "files", "noted_at").where("load IS NOT NULL")
-
-    def replacements(self) -> DataFrame:
-        """Rows that say: by ``noted_at``, a ``load`` was replaced, wholly or ``below_bytes``."""
-        limits = "map_concat(transform_values(replaced_at, (k, v) -> NULL), replaced_below_bytes)"
-        return self._notes().selectExpr(f"explode({limits}) AS (load, below_bytes)", "noted_at")
-
-    def _notes(self) -> DataFrame:
-        kinds = filter(self.folder.exists, ("appends", "versions"))
-        folders = [f"{self.folder.path}/{kind}" for kind in kinds]
-        notes = self.spark.read.json(folders, _NOTE, mode="FAILFAST")
-        return notes.selectExpr("*", "_metadata.file_modification_time AS noted_at")
-
-    def _newest(self) -> Definition:
-        count = bisect_left(range(2**31), True, key=lambda n: not self._has_version(n))
-        if not count:
-            raise TableNotFound(f"table {self.name} does not exist at {self.folder.path}")
-        return Definition(**self.folder.read(_version_file(count - 1)))
-
-    def _has_version(self, version: int) -> bool:
-        return self.folder.exists(_version_file(version))
-
-    def _save(self, definition: Definition) -> bool:
-        content = dataclasses.asdict(definition)
-        return self.folder.write_once(_version_file(definition.version), content)
-
-    def _advance(self, base: Definition, **changes: object) -> None:
-        following = dataclasses.replace(base, version=base.version + 1, **changes)
-        if not self._save(following):
-            raise ConcurrentChange(f"table {self.name} has changed since version {base.version}")
-        self._switch_to(following)
-        self.definition()
-
-    def _switch_to(self, definition: Definition) -> None:
-        if self._known is None or self._known.columns != definition.columns:
-            self.spark.catalog.refreshTable(self.loads_table)
-            present = self.spark.table(self.loads_table).columns
-            if missing := [column for column in definition.schema if column.name not in present]:
-                columns = StructType(missing).toDDL()
-                self.spark.sql(f"ALTER TABLE {self.loads_table} ADD COLUMNS ({columns})")
-        if definition.rewrite_load:
-            self._register({definition.rewrite_load: definition.version})
-        self.spark.sql(f"ALTER VIEW {qualified(self.name)} AS {self._view(definition)}")
-        self._known = definition
-
-    def _view(self, definition: Definition) -> str:
-        stored = (
-            f"SELECT {', '.join(map(identifier, definition.schema.names))} FROM {self.loads_table} "
-            f"WHERE _version <= {definition.version} "
-            f"AND NOT {is_in(LOAD, definition.replaced_at)} AND {definition.live_files()}"
-        )
-        return f"WITH stored AS ({stored}) {definition.query}" if definition.query else stored
+        """Make these rows the table's content all at once, creating the table if need be."""
+        if not self.exists():
+            self._create(as_columns(rows.schema), self.write_part(rows))
+            return
+        self.add_columns(rows.schema)
+        if any(map(self.is_streamed, self.parts())):
+            raise TopicmillError(f"table {self.name} belongs to a stream and cannot be overwritten")
+        self.switch_to({self.write_part(rows): {}})
 
-    def _in_catalog(self) -> bool:
-        return self.spark.catalog.tableExists(qualified(self.name))
-
-    def _create_loads_table(self, definition: Definition) -> None:
-        self.folder.make("data")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.loads_table} "
-            f"({definition.schema.toDDL()}, _version INT, {LOAD} STRING) USING parquet "
-            f"PARTITIONED BY (_version, {LOAD}) LOCATION {literal(self.data_path)}"
-        )
-
-    def _registered(self) -> dict[str, int]:
-        """The loads in the catalog, each with the first version that shows it."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.loads_table}").collect()
-        specs = [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
-        return {spec[LOAD]: int(spec["_version"]) for spec in specs}
+    def add_columns(self, schema: StructType) -> list[str]:
+        """Widen the table by the columns that it lacks, rewriting no file. Returns their names."""
+        columns = self.schema
+        if added := new_columns(columns, schema):
+            wider = StructType([*columns, *added])
+            for name in map(qualified, self._table_names()):
+                if missing := new_columns(self.spark.table(name).schema, wider):
+                    self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({missing.toDDL()})")
+            self._define(wider, self.parts())
+        return added.names
 
-    def _register(self, versions_by_load: Mapping[str, int]) -> None:
-        partitions = " ".join(
-            f"{_partition(load, version)} LOCATION {literal(self.load_path(load))}"
-            for load, version in versions_by_load.items()
+    def sink_table(self) -> str:
+        """The name of the table that Spark's file sink may write: this one, or a part of it."""
+        self.refresh()
+        if self._view_parts() is None and self.is_unused():
+            return self.name
+        if not any(map(self.is_streamed, self.parts())):
+            part = _new_part()
+            self.folder.make(f"{part}/{SINK_LOG}")
+            self.switch_to({**self.parts(), part: {}})
+        names = dict(zip(self.parts(), self._table_names()))
+        return names[next(filter(self.is_streamed, names))]
+
+    def parts(self) -> Parts:
+        """The subfolders that make up the table: one, unless it has become a view."""
+        if parts := self._view_parts():
+            return parts
+        part = table_details(self.spark, self.name).get("Location", "").rpartition("/")[2]
+        if not (part and self.folder.exists(part)):
+            raise TopicmillError(f"{self.name} is not an ordinary table in {self.folder.path}")
+        return {part: {}}
+
+    def path(self, part: str) -> str:
+        return f"{self.folder.path}/{part}"
+
+    def is_streamed(self, part: str) -> bool:
+        return self.folder.exists(f"{part}/{SINK_LOG}")
+
+    def count_files(self, part: str) -> int:
+        return self.folder.count(f"{part}/part-*")
+
+    def write_part(self, rows: DataFrame) -> str:
+        """Write rows, one file per task, to a subfolder that no reader sees yet; gives its name."""
+        part = _new_part()
+        rows.write.option("maxRecordsPerFile", 0).parquet(self.path(part))
+        return part
+
+    def switch_to(self, parts: Parts) -> None:
+        """Make these parts the table's content."""
+        self._define(self.schema, parts)
+
+    def _create(self, columns: StructType, part: str) -> None:
+        statements = [self._table_ddl(self.name, columns, part)]
+        self._run(statements)
+        self._save(statements)
+
+    def _define(self, columns: StructType, parts: Parts) -> None:
+        name, was_view = qualified(self.name), self._view_parts() is not None
+        (first, replaced), *others = parts.items()
+        if not (was_view or others or replaced):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(self.path(first))}")
+            self._save([self._table_ddl(self.name, columns, first)])
+            return
+
+        tables = [self._table_ddl(self._part_name(p), columns, p, "IF NOT EXISTS") for p in parts]
+        selected = ", ".join(map(identifier, columns.names))
+        query = " UNION ALL ".join(
+            f"SELECT {selected} FROM {qualified(self._part_name(part))} WHERE {live(replaced)}"
+            for part, replaced in parts.items()
         )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.loads_table} ADD IF NOT EXISTS {partitions}")
-
-    def _unregister(self, loads: set[str]) -> None:
-        """Forget loads in the catalog. The table is external, so their files stay."""
-        versions = self._registered() if loads else {}
-        partitions = ", ".join(_partition(load, versions[load]) for load in loads & versions.keys())
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.loads_table} DROP IF EXISTS {partitions}")
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """A fixed set of a table's loads: the input of a rewrite."""
-
-    table: Table
-    definition: Definition
-    loads: tuple[str, ...]
-
-    def only(self, loads: Iterable[str]) -> "Snapshot":
-        return dataclasses.replace(self, loads=tuple(sorted(loads)))
+        properties = f"TBLPROPERTIES (parts = {literal(json.dumps(parts))})"
+        view = f"CREATE OR REPLACE VIEW {name} {properties} AS {query}"
+        # The table is external, so dropping it only frees the name.
+        self._run([*tables, view] if was_view else [*tables, f"DROP TABLE {name}", view])
+        self._save([*tables, view])
 
-    def rows(self, *extra: str, spark: SparkSession | None = None) -> DataFrame:
-        """The stored rows, with any ``extra`` SQL expressions on ``_load`` or ``_metadata``."""
-        stored = (spark or self.table.spark).table(self.table.loads_table)
-        live = stored.where(f"{is_in(LOAD, self.loads)} AND {self.definition.live_files()}")
-        return live.selectExpr(*map(identifier, self.definition.schema.names), *extra)
+    def _table_ddl(self, name: str, columns: StructType, part: str, guard: str = "") -> str:
+        place = f"USING parquet LOCATION {literal(self.path(part))}"
+        return f"CREATE TABLE {guard} {qualified(name)} ({columns.toDDL()}) {place}"
 
-    def files(self) -> DataFrame:
-        """The live data files."""
-        return self.table.list_files(self.loads, self.definition.live_files())
+    def _view_parts(self) -> Parts | None:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified(self.name)}").collect())
+        return json.loads(properties.get("parts", "null"))
 
+    def _table_names(self) -> list[str]:
+        return list(map(self._part_name, self._view_parts() or ())) or [self.name]
 
-def _partition(load: str, version: int) -> str:
-    return f"PARTITION (_version = {version}, {LOAD} = {literal(load)})"
+    def _part_name(self, part: str) -> str:
+        return f"{self.name}__{part}"
 
 
-def _version_file(version: int) -> str:
-    return f"versions/{version:010d}.json"
+def live(replaced: Mapping[str, str]) -> str:
+    """A filter for the files of a part that still count. Spark applies it before opening any."""
+    return " AND ".join(f"NOT ({condition})" for condition in replaced.values()) or "true"
 
 
-def _append_file(name: str) -> str:
-    return f"appends/{name}.json"
+def _new_part() -> str:
+    return f"data_{uuid.uuid4().hex[:12]}"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.functions.sql_text import identifier, literal
 from topicmill.model import DEFAULT_TABLE
 from topicmill.sources.files import Folder
+from topicmill.sources.partitioned import BatchTable, PartitionedTable
 from topicmill.sources.scratch import scratch_path
 from topicmill.sources.table import Table
 
@@ -36,8 +37,15 @@ class Warehouse:
 
     def table(self, name: str = DEFAULT_TABLE) -> Table:
         """A handle on the table of this name, which has one checkpoint of its own."""
-        name = name.lower()
-        return Table(self.spark, f"{self.database}.{name}", self.path(name), self.checkpoint(name))
+        return Table(*self._handle(name))
+
+    def partitioned_table(self, name: str) -> PartitionedTable:
+        """The same for a table that grows by whole partitions."""
+        return PartitionedTable(*self._handle(name))
+
+    def batch_table(self, name: str = DEFAULT_TABLE) -> BatchTable:
+        """The same for a table of a stream's state or side output."""
+        return BatchTable(*self._handle(name))
 
     def path(self, name: str) -> str:
         return f"{self.folder.path}/{name}"
@@ -46,8 +54,12 @@ class Warehouse:
         return f"{self.checkpoints}/{name}"
 
     def sql(self, text: str) -> DataFrame:
-        """Run any SQL, after registering the tables here that the session's catalog lacks."""
+        """Run any SQL, on all that has been committed to the tables here."""
         for table in map(self.table, self.folder.names()):
-            if table.exists() and not self.spark.catalog.tableExists(table.name):
-                table.definition()
+            if table.exists():
+                table.refresh()
         return self.spark.sql(text)
+
+    def _handle(self, name: str) -> tuple[SparkSession, str, str, str]:
+        name = name.lower()
+        return self.spark, f"{self.database}.{name}", self.path(name), self.checkpoint(name)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.functions.columns import byte_count, micros, time_slot
 from topicmill.operators.joins import sharing_keys
-from topicmill.sources.table import Table
+from topicmill.sources.partitioned import BatchTable
 from topicmill.streaming.merging import MergeRule, stream_merge
 from topicmill.streaming.runner import Batch
 from topicmill.streaming.spans import overlaps, time_spans
@@ -44,18 +44,19 @@ BURSTS = MergeRule(
 _SENDER = ["key", "topic"]
 
 
-def track_bursts(messages: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+def track_bursts(
+    messages: DataFrame, table: BatchTable, every: str | None = None
+) -> StreamingQuery:
     """Keep a table of the runs of three or more messages with no pause over five minutes."""
 
     def changes(batch: Batch) -> DataFrame:
         # Messages within one pause-long slot always share a burst. Reducing to slots first leaves
         # even the hottest key at most 288 rows a day to put in order.
         slots = _combine_parts(batch.rows)
-        stored = table.snapshot()
-        if not stored.loads:
+        if batch.number == 0:
             return _signed(_join_up(slots), 1)
         spans = time_spans(batch.rows, "first_us", MAX_PAUSE)
-        nearby = stored.rows().where(overlaps(spans, "first_us", "last_us"))
+        nearby = table.stored(before=batch.number).where(overlaps(spans, "first_us", "last_us"))
         replaced = BURSTS.merge(sharing_keys(nearby, batch.rows, _SENDER)).drop("sign")
         created = _join_up(slots.unionByName(replaced))
         return _signed(created, 1).unionByName(_signed(replaced, -1))

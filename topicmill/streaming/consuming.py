@@ -12,8 +12,8 @@ from topicmill.operators.decoding import decode_by_id, decode_keys
 from topicmill.operators.joins import Lookup
 from topicmill.operators.partitions import end_offsets, from_offsets
 from topicmill.sources.messages import MessageStore
+from topicmill.sources.partitioned import BatchTable
 from topicmill.sources.registry import Registry
-from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
 from topicmill.streaming.ingest import name_part
 from topicmill.streaming.runner import Batch, stream_batches
@@ -21,13 +21,13 @@ from topicmill.streaming.runner import Batch, stream_batches
 DELIVERED_SCHEMA = (
     f"topic STRING, partition INT, offset BIGINT, record_key STRING, {USER_SCHEMA}, error STRING"
 )
-_START = "start"
+_START = -1
 
 
-def group_commits(warehouse: Warehouse, topic: str, group: str = DEFAULT_GROUP) -> Table:
+def group_commits(warehouse: Warehouse, topic: str, group: str = DEFAULT_GROUP) -> BatchTable:
     """The table of one group's commits in one topic, fit for the lag and delay reports."""
     name = f"commits_{name_part(group)}_in_{name_part(topic)}"
-    return warehouse.table(name).ensure(COMMIT_SCHEMA)
+    return warehouse.batch_table(name).ensure(COMMIT_SCHEMA)
 
 
 def consume(
@@ -48,31 +48,31 @@ def consume(
     first run. Positions past a partition's end are void.
     """
     commits = group_commits(warehouse, topic, group)
-    if earlier_commits is not None and not commits.snapshot().loads:
+    if earlier_commits is not None and not (commits.has_batch(_START) or commits.has_batch(0)):
         own = earlier_commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
         positions = latest_positions(own).join(end_offsets(source.read(topic)), list(PARTITION))
-        commits.append(_as_commits(positions.where("position <= end_offset"), group), _START)
+        commits.write_batch(_as_commits(positions.where("position <= end_offset"), group), _START)
 
     starts = _saved_starts(commits)
 
     def handle_then_commit(batch: Batch) -> None:
         unseen = from_offsets(batch.rows, starts) if starts else batch.rows
-        if not commits.has_append(batch.name):
+        if not commits.has_batch(batch.number):
             decoded = decode_by_id(decode_keys(unseen, registry), registry)
             delivered = decoded.select(*MESSAGE_ID, "record_key", "record.*", "error")
             handler(Batch(delivered, batch.number))
         reached = unseen.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("position"))
-        commits.append(_as_commits(reached, group), batch.name)
+        commits.write_batch(_as_commits(reached, group), batch.number)
 
     needed = source.stream(topic).select(*MESSAGE_ID, "key", "value")
     return stream_batches(needed, commits, handle_then_commit, every)
 
 
-def _saved_starts(commits: Table) -> Lookup | None:
+def _saved_starts(commits: BatchTable) -> Lookup | None:
     """The offsets at which the group started, unless that was at the earliest messages."""
-    if not commits.has_append(_START):
+    if not commits.has_batch(_START):
         return None
-    saved = commits.appended_as(_START).rows()
+    saved = commits.batch(_START)
     return Lookup.stored(saved.selectExpr(*PARTITION, "committed_offset AS start_offset"))
 
 

@@ -10,9 +10,9 @@ from topicmill.functions.columns import address
 from topicmill.model import EVENT_ORDER, USER_SCHEMA
 from topicmill.operators.decoding import addressed_records, decode_by_id
 from topicmill.operators.joins import Lookup
+from topicmill.sources.partitioned import BatchTable
 from topicmill.sources.registry import Registry
 from topicmill.sources.scratch import materialize
-from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
 from topicmill.streaming.runner import Batch
 
@@ -60,7 +60,7 @@ NEW_USERS = MergeRule(
 )
 
 
-def seed_current_users(table: Table, rows: DataFrame) -> None:
+def seed_current_users(table: BatchTable, rows: DataFrame) -> None:
     """Start the table, once, with the smallest name of each address in these user rows."""
     name = F.struct(F.isnull("firstName"), "firstName", F.isnull("lastName"), "lastName")
     per_address = rows.groupBy(address().alias("address")).agg(F.min(name).alias("name"))
@@ -69,11 +69,11 @@ def seed_current_users(table: Table, rows: DataFrame) -> None:
         f"CAST(struct(NULL, NULL, NULL, name.firstName, name.lastName) AS {_SIGHTING}) AS latest",
         "true AS seeded",
     )
-    CURRENT_USERS.prepare(table).append(seeds, once_as="seed")
+    CURRENT_USERS.prepare(table).write_batch(seeds, -1)
 
 
 def upsert_users(
-    messages: DataFrame, registry: Registry, table: Table, every: str | None = None
+    messages: DataFrame, registry: Registry, table: BatchTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep the newest name of each address. A late message never overwrites a newer one."""
     changes = addressed_records(messages, registry).select(
@@ -83,7 +83,7 @@ def upsert_users(
 
 
 def track_keys(
-    messages: DataFrame, registry: Registry, table: Table, every: str | None = None
+    messages: DataFrame, registry: Registry, table: BatchTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep the record at the greatest offset of each partition and key; a null value deletes it."""
     latest = F.struct("offset", F.isnull("value").alias("deleted"), "record")
@@ -96,7 +96,7 @@ def track_new_users(
     messages: DataFrame,
     registry: Registry,
     read_known: Callable[[], DataFrame],
-    table: Table,
+    table: BatchTable,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the first sighting and message count of each address that no known user has.

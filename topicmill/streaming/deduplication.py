@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.model import USER_SCHEMA
-from topicmill.operators.compaction import compact
 from topicmill.operators.joins import sharing_keys, without_matches
 from topicmill.sources.messages import MessageStore
+from topicmill.sources.partitioned import BatchTable
 from topicmill.sources.registry import Registry
-from topicmill.sources.scratch import temporary_results
-from topicmill.sources.table import Snapshot, Table
 from topicmill.streaming.ingest import ingest_rows
-from topicmill.streaming.runner import Batch, stream_batches, stream_for
+from topicmill.streaming.runner import Batch, in_order_of, stream_batches, stream_for
 from topicmill.streaming.spans import overlaps, time_spans
 
 _STORED = f"key BINARY, sent_us BIGINT, value_digest BINARY, {USER_SCHEMA}"
@@ -21,11 +19,14 @@ _SHOWN = (
     "email, firstName, lastName FROM stored"
 )
 _SEND = ("key", "sent_us", "value_digest")
-_DIGEST_BYTES = 16
 
 
 def ingest_sends_once(
-    source: MessageStore, topic: str, registry: Registry, table: Table, every: str | None = None
+    source: MessageStore,
+    topic: str,
+    registry: Registry,
+    table: BatchTable,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append one row per send: messages with equal key, value and timestamp are one.
 
@@ -34,24 +35,21 @@ def ingest_sends_once(
     of its own time spans, and Parquet statistics skip the rest.
     """
     schema = registry.value(topic).schema
-    table.ensure(_STORED, _SHOWN)
+    table.ensure(_STORED, shown=_SHOWN)
 
     def append_unseen(batch: Batch) -> None:
-        with temporary_results(table.spark):
-            sends = _unseen_sends(batch.rows, table.snapshot())
-            table.append(ingest_rows(sends, schema, table.schema), batch.name)
-        batch.now_and_then(lambda: compact(table))
+        sends = _unseen_sends(batch, table)
+        table.write_batch(ingest_rows(sends, schema, table.schema), batch.number)
 
     messages = stream_for(table, source, topic)
     arrivals = messages.selectExpr("key", "value", "unix_micros(timestamp) AS sent_us")
-    return stream_batches(arrivals, table, append_unseen, every)
+    return stream_batches(arrivals, table, append_unseen, every, in_order_of("sent_us"))
 
 
-def _unseen_sends(arrivals: DataFrame, stored: Snapshot) -> DataFrame:
-    digest = F.substring(F.unhex(F.sha2("value", 256)), 1, _DIGEST_BYTES)
-    sends = arrivals.distinct().withColumn("value_digest", digest)
-    if not stored.loads:
+def _unseen_sends(batch: Batch, table: BatchTable) -> DataFrame:
+    sends = batch.rows.distinct().withColumn("value_digest", F.unhex(F.sha2("value", 256)))
+    if batch.number == 0:
         return sends
-    in_span = overlaps(time_spans(arrivals, "sent_us"), "sent_us", "sent_us")
-    same_instant = sharing_keys(stored.rows().where(in_span), arrivals, ["sent_us"])
-    return without_matches(sends, same_instant, _SEND)
+    in_span = overlaps(time_spans(batch.rows, "sent_us"), "sent_us", "sent_us")
+    nearby = table.stored(before=batch.number).where(in_span)
+    return without_matches(sends, sharing_keys(nearby, batch.rows, ["sent_us"]), _SEND)

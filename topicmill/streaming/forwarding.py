@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.functions.columns import HOUR, micros
-from topicmill.operators.compaction import compact
 from topicmill.operators.joins import sharing_keys
 from topicmill.operators.ordered import with_next_flagged
 from topicmill.sources.messages import MessageStore
-from topicmill.sources.table import Table
+from topicmill.sources.partitioned import BatchTable
 from topicmill.streaming.merging import MergeRule, stream_merge
-from topicmill.streaming.runner import Batch, stream_for
+from topicmill.streaming.runner import Batch, in_order_of, stream_for
 from topicmill.streaming.spans import overlaps, time_spans
 
 DEADLINE = HOUR
@@ -41,8 +40,8 @@ def track_forwarding(
     source: MessageStore,
     origin: str,
     destination: str,
-    table: Table,
-    seen: Table,
+    table: BatchTable,
+    seen: BatchTable,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a row per message of ``origin`` with its first match in ``destination``, if any.
@@ -60,14 +59,13 @@ def track_forwarding(
     seen.ensure(arrivals.schema)
 
     def changes(batch: Batch) -> DataFrame:
-        batch.now_and_then(lambda: compact(seen))
-        earlier = seen.snapshot()
-        seen.append(batch.rows, batch.name)
-        arrived = seen.appended_as(batch.name).rows()
-        if not earlier.loads:
+        seen.fold(batch.number, in_order_of("sent_us"))
+        seen.write_batch(*batch)
+        arrived = seen.batch(batch.number)
+        if batch.number == 0:
             return first_followers(arrived)
         in_span = overlaps(time_spans(arrived, "sent_us", DEADLINE), "sent_us", "sent_us")
-        nearby = sharing_keys(earlier.rows().where(in_span), arrived, ["key"])
+        nearby = sharing_keys(seen.stored(before=batch.number).where(in_span), arrived, ["key"])
         return first_followers(arrived.unionByName(nearby))
 
     return stream_merge(arrivals, table, MATCHES, changes, every)

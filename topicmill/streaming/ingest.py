@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from topicmill.errors import TopicmillError
+from topicmill.functions import avro_connector as connector
 from topicmill.functions.avro_schema import AvroSchema
 from topicmill.model import PARTITION
-from topicmill.operators.dead_letters import DEAD_LETTER_SCHEMA
 from topicmill.operators.decoding import (
     decode_by_id,
     decode_fixed,
@@ -19,15 +20,15 @@ from topicmill.operators.decoding import (
     stored_fields,
     table_rows,
 )
-from topicmill.operators.joins import Lookup, join_lookup
+from topicmill.operators.joins import Lookup
 from topicmill.operators.partitions import from_offsets, offsets_at_time
-from topicmill.operators.quarantine import set_aside
-from topicmill.sources.messages import MessageStore
+from topicmill.sources.catalog import fitted
+from topicmill.sources.messages import MessageFolder, MessageStore
 from topicmill.sources.provider_table import ProviderTable
 from topicmill.sources.registry import Registry
 from topicmill.sources.table import Table
 from topicmill.sources.warehouse import Warehouse
-from topicmill.streaming.runner import Batch, stream_append, stream_batches, stream_for
+from topicmill.streaming.runner import start, stream_append, stream_for
 
 
 def ingest_rows(messages: DataFrame, schema: AvroSchema, columns: StructType) -> DataFrame:
@@ -50,13 +51,19 @@ def ingest(
     With ``merge_schema``, fields that the table lacks become new columns. With ``strict``, a
     corrupt value stops the stream before its batch is written, instead of becoming an all-null row.
     """
-    schema = registry.value(topic).schema
-    if merge_schema:
-        table.add_columns(schema.spark_type())
-    decode = decode_strictly if strict else decode_fixed
-    fields = stored_fields(schema.names, table.schema)
-    decoded = decode(stream_for(table, source, topic), schema, fields)
-    return stream_append(table_rows(decoded, table.schema), table, every)
+    latest = registry.value(topic)
+    if not strict and connector.is_needed(table.spark, latest.schema_json):
+        decoded = connector.decode(stream_for(table, source, topic), latest.schema_json)
+        if merge_schema:
+            table.add_columns(decoded.schema["record"].dataType)
+    else:
+        if merge_schema:
+            table.add_columns(latest.schema.spark_type())
+        decode = decode_strictly if strict else decode_fixed
+        fields = stored_fields([field.name for field in latest.schema.fields], table.schema)
+        decoded = decode(stream_for(table, source, topic), latest.schema, fields)
+    columns = table.schema
+    return stream_append(fitted(table_rows(decoded, columns), columns), table, every)
 
 
 def ingest_readable(
@@ -65,34 +72,17 @@ def ingest_readable(
     registry: Registry,
     table: Table,
     *,
-    dead_letters: Table | None = None,
     merge_schema: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the values that decode under the schema which their own header names.
-
-    The other messages are skipped, or kept whole with their ``error`` in ``dead_letters``.
-    """
+    """Append the values that decode under the schema which their own header names; skip others."""
     schema = registry.value(topic).schema
     if merge_schema:
         table.add_columns(schema.spark_type())
-    fields = stored_fields(schema.names, table.schema)
+    columns = table.schema
+    fields = stored_fields(schema.names, columns)
     decoded = decode_by_id(stream_for(table, source, topic), registry, fields)
-    if dead_letters is None:
-        readable = decoded.where("record IS NOT NULL")
-        return stream_append(table_rows(readable, table.schema), table, every)
-    dead_letters.ensure(DEAD_LETTER_SCHEMA)
-
-    def route(batch: Batch) -> None:
-        good = batch.rows.where("error IS NULL")
-        bad = batch.rows.where("error IS NOT NULL")
-        if not set_aside(bad.drop("record"), dead_letters, batch.name):
-            # An earlier attempt, which may have known fewer schemas, has already decided.
-            refused = dead_letters.appended_as(batch.name).rows().select("value").distinct()
-            good = join_lookup(good, refused, ["value"], "anti")
-        table.append(table_rows(good, table.schema), batch.name)
-
-    return stream_batches(decoded, table, route, every)
+    return stream_append(table_rows(decoded.where("record IS NOT NULL"), columns), table, every)
 
 
 def topic_tables(warehouse: Warehouse, registry: Registry) -> dict[str, Table]:
@@ -104,13 +94,25 @@ def topic_tables(warehouse: Warehouse, registry: Registry) -> dict[str, Table]:
 
 
 def ingest_topics(
-    source: MessageStore, registry: Registry, tables: Mapping[str, Table], every: str | None = None
+    source: MessageStore,
+    registry: Registry,
+    tables: Mapping[str, Table],
+    divided: MessageFolder,
+    checkpoint: str,
+    every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Run one ingest per topic side by side, so that one that fails holds up no other."""
-    return [
-        ingest(source, topic, registry, table, merge_schema=True, every=every)
-        for topic, table in tables.items()
-    ]
+    """Run one ingest per topic side by side, so that one that fails holds up no other.
+
+    The source is read once, however many topics share its files: a first stream writes the values
+    to ``divided`` in a folder per topic, and each ingest reads only its own. A topic that gets its
+    schema later still finds all its messages there.
+    """
+    values = source.stream().select("topic", "partition", "offset", "value")
+    dividing = start(divided.stream_writer(values, checkpoint).partitionBy("topic"), every)
+    if every is None:
+        dividing.awaitTermination()
+    options = {"merge_schema": True, "every": every}
+    return [dividing, *[ingest(divided, t, registry, tables[t], **options) for t in tables]]
 
 
 def unregistered_topics(messages: DataFrame, registry: Registry) -> DataFrame:
@@ -128,28 +130,26 @@ def backfill_and_follow(
     handover_time: datetime,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load a topic's history as one batch, then stream the rest.
+    """Load a topic's history into an unused table as one batch, then stream the rest.
 
     The offsets at which the two meet are saved in ``handover`` first, so a rerun keeps them. A
     table with a ``loaded_by`` column gets 'backfill' or 'stream' there.
     """
     schema = registry.value(topic).schema
     arriving = stream_for(table, source, topic)
-    proposed = offsets_at_time(source.read(topic), handover_time)
-    handover.ensure(proposed.schema).append(proposed, once_as="handover")
+    if not handover.exists():
+        if not table.is_unused():
+            raise TopicmillError(f"table {table.name} is in use, so it cannot be backfilled")
+        handover.overwrite(offsets_at_time(source.read(topic), handover_time))
     starts = Lookup.stored(handover.read())
 
-    def load(messages: DataFrame, loaded_by: str, once_as: str) -> None:
-        labelled = messages.withColumn("loaded_by", F.lit(loaded_by))
-        table.append(ingest_rows(labelled, schema, table.schema), once_as)
-
-    def follow(batch: Batch) -> None:
-        load(from_offsets(batch.rows, starts), "stream", batch.name)
+    def rows(messages: DataFrame, loaded_by: str) -> DataFrame:
+        return ingest_rows(messages.withColumn("loaded_by", F.lit(loaded_by)), schema, table.schema)
 
-    history = starts.join_to(source.read(topic), PARTITION).where("offset < start_offset")
-    load(history, "backfill", once_as="backfill")
-    unused = {"key", "timestamp", "timestampType"} - set(table.schema.names)
-    return stream_batches(arriving.drop(*unused), table, follow, every)
+    if table.is_unused():
+        history = starts.join_to(source.read(topic), PARTITION).where("offset < start_offset")
+        table.overwrite(rows(history, "backfill"))
+    return stream_append(rows(from_offsets(arriving, starts), "stream"), table, every)
 
 
 def name_part(text: str) -> str:

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicmill.sources.scratch import temporary_results
-from topicmill.sources.table import Table
+from topicmill.sources.partitioned import BatchTable
 from topicmill.streaming.runner import Batch, stream_batches
 
 
@@ -36,33 +35,21 @@ class MergeRule:
     kept_if: str = "true"
     sorted_by: str | None = None
 
-    def prepare(self, table: Table) -> Table:
+    def prepare(self, table: BatchTable) -> BatchTable:
         """Create the table if it is missing."""
         keys = ", ".join(self.keys)
         merged = f"SELECT {keys}, {', '.join(self._aggregates())} FROM stored GROUP BY {keys}"
         query = f"SELECT {', '.join(self.shown)} FROM ({merged}) WHERE {self.shown_if}"
-        return table.ensure(self.stored, query)
+        return table.ensure(self.stored, shown=query)
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """One row per key."""
         merged = changes.groupBy(*self.keys).agg(*map(F.expr, self._aggregates()))
         return merged.where(self.kept_if)
 
-    def fold(self, table: Table) -> None:
-        """Merge stored changes without changing what readers see.
-
-        A load that outweighs all smaller ones together is left alone, so a row is only rewritten
-        when its load at least doubles.
-        """
-        snapshot = table.snapshot()
-        sizes = dict(snapshot.files().groupBy("load").sum("file_size_bytes").collect())
-        loads = sorted(sizes, key=sizes.get)
-        while loads and sizes[loads[-1]] > sum(sizes[load] for load in loads[:-1]):
-            loads.pop()
-        if loads:
-            old = snapshot.only(loads)
-            folded = self.merge(old.rows()).sortWithinPartitions(self.sorted_by or self.keys[0])
-            table.replace(old, table.write_load(folded))
+    def folded(self, changes: DataFrame) -> DataFrame:
+        """Stored changes as they are kept for good; readers see no difference."""
+        return self.merge(changes).sortWithinPartitions(self.sorted_by or self.keys[0])
 
     def _aggregates(self) -> list[str]:
         return [f"{aggregate}({name}) AS {name}" for name, aggregate in self.merged_by.items()]
@@ -70,7 +57,7 @@ class MergeRule:
 
 def stream_merge(
     stream: DataFrame,
-    table: Table,
+    table: BatchTable,
     rule: MergeRule,
     changes: Callable[[Batch], DataFrame] | None = None,
     every: str | None = None,
@@ -82,8 +69,6 @@ def stream_merge(
     """
 
     def apply(batch: Batch) -> None:
-        with temporary_results(table.spark):
-            table.append(changes(batch) if changes else rule.merge(batch.rows), batch.name)
-        batch.now_and_then(lambda: rule.fold(table))
+        table.write_batch(changes(batch) if changes else rule.merge(batch.rows), batch.number)
 
-    return stream_batches(stream, rule.prepare(table), apply, every, output_mode="update")
+    return stream_batches(stream, rule.prepare(table), apply, every, rule.folded)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.functions.columns import byte_count
 from topicmill.operators.decoding import decode_by_id
+from topicmill.sources.partitioned import BatchTable
 from topicmill.sources.registry import Registry
-from topicmill.sources.table import Table
 from topicmill.streaming.merging import MergeRule, stream_merge
 from topicmill.streaming.runner import Batch
 
@@ -41,7 +41,9 @@ ERROR_RATES = MergeRule(
 )
 
 
-def track_throughput(messages: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+def track_throughput(
+    messages: DataFrame, table: BatchTable, every: str | None = None
+) -> StreamingQuery:
     """Count each topic's messages and bytes per clock hour."""
 
     def hourly(batch: Batch) -> DataFrame:
@@ -58,7 +60,7 @@ def track_throughput(messages: DataFrame, table: Table, every: str | None = None
 
 
 def track_error_rates(
-    messages: DataFrame, registry: Registry, table: Table, every: str | None = None
+    messages: DataFrame, registry: Registry, table: BatchTable, every: str | None = None
 ) -> StreamingQuery:
     """Count unreadable values in one-hour windows that start every quarter hour.
 

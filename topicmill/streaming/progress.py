@@ -1,20 +1,17 @@
 """An ingest that keeps a log of its batches."""
 
 import time
-from datetime import timedelta
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicmill.model import PARTITION
-from topicmill.operators.decoding import decode_fixed, table_rows
-from topicmill.operators.joins import Lookup
-from topicmill.operators.partitions import from_offsets
+from topicmill.model import MESSAGE_ID, PARTITION, USER_FIELDS, USER_SCHEMA
+from topicmill.operators.decoding import decode_fixed
 from topicmill.sources.messages import MessageStore
+from topicmill.sources.partitioned import BatchTable
 from topicmill.sources.registry import Registry
-from topicmill.sources.scratch import cached, temporary_results
-from topicmill.sources.table import Table
-from topicmill.streaming.runner import Batch, stream_batches, stream_for
+from topicmill.streaming.merging import MergeRule, stream_merge
+from topicmill.streaming.runner import Batch, in_few_files, stream_batches, stream_for
 
 # One row per batch and partition. The columns from batch_rows on describe the whole batch.
 LOG_SCHEMA = (
@@ -22,71 +19,59 @@ LOG_SCHEMA = (
     "rows_written BIGINT, all_null_rows BIGINT, batch_rows BIGINT, batch_files BIGINT, "
     "batch_seconds DOUBLE, backlog_messages BIGINT, finished_at TIMESTAMP"
 )
-
-
-class _Backlog:
-    """The number of messages that the log does not cover yet.
-
-    Counting scans the topic's offsets, so it is done now and then; in between, batches count down.
-    """
-
-    def __init__(self, source: MessageStore, topic: str, log: Table, recount_after: timedelta):
-        self._source = source
-        self._topic = topic
-        self._log = log
-        self._recount_after = recount_after.total_seconds()
-        self._counted_at: float | None = None
-        self._messages = 0
-
-    def after_batch_of(self, messages: int) -> int:
-        if self._counted_at is None or time.monotonic() - self._counted_at >= self._recount_after:
-            next_offset = (F.max("last_offset") + 1).alias("start_offset")
-            with temporary_results(self._log.spark):
-                starts = Lookup.computed(self._log.read().groupBy(*PARTITION).agg(next_offset))
-                self._messages = from_offsets(self._source.read(self._topic), starts).count()
-            self._counted_at = time.monotonic()
-        self._messages = max(self._messages - messages, 0)
-        return self._messages
+_STORED = f"topic STRING, partition INT, offset BIGINT, {USER_SCHEMA}"
+_ARRIVALS = MergeRule("topic STRING, messages BIGINT", ("topic",), {"messages": "sum"}, ("*",))
 
 
 def ingest_with_log(
     source: MessageStore,
     topic: str,
     registry: Registry,
-    table: Table,
-    log: Table,
+    table: BatchTable,
+    log: BatchTable,
+    arrivals: BatchTable,
     every: str | None = None,
-    recount_after: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
-    """Ingest a topic, logging each batch's offsets, rows, files, duration and remaining backlog."""
-    decoded = decode_fixed(stream_for(table, source, topic), registry.value(topic).schema)
-    unused = {"key", "value"} - set(table.schema.names)
-    backlog = _Backlog(source, topic, log.ensure(LOG_SCHEMA), recount_after)
+    """Ingest a topic, logging each batch's offsets, rows, files, duration and remaining backlog.
+
+    The backlog is exact. After every batch, a second stream counts what has arrived since its last
+    run into ``arrivals``, so no message is counted twice however long it waits.
+    """
+    schema = registry.value(topic).schema
+    table.ensure(_STORED, shown=f"SELECT {', '.join(USER_FIELDS)} FROM stored")
+    log.ensure(LOG_SCHEMA)
+
+    def unlogged_messages() -> int:
+        new = stream_for(arrivals, source.unthrottled(), topic)
+        counting = stream_merge(new.selectExpr("topic", "1L AS messages"), arrivals, _ARRIVALS)
+        counting.awaitTermination()
+        changes = arrivals.stored().select("messages").union(log.read().selectExpr("-rows_written"))
+        return changes.agg(F.zeroifnull(F.sum("messages"))).first()[0]
 
     def append_and_log(batch: Batch) -> None:
-        if log.has_append(batch.name):
-            log.recover()
+        log.fold(batch.number, in_few_files)
+        if log.has_batch(batch.number):
             return
         started = time.monotonic()
-        with cached(batch.rows) as rows:
-            table.append(table_rows(rows, table.schema), batch.name)
-            seconds = time.monotonic() - started
-            messages = rows.count()
-            (load,) = table.appended_as(batch.name).loads
-            entries = rows.groupBy(*PARTITION).agg(
-                F.min("offset").alias("first_offset"),
-                F.max("offset").alias("last_offset"),
-                F.count("*").alias("rows_written"),
-                F.count_if(F.isnull("record")).alias("all_null_rows"),
-            )
-            whole_batch = {
-                "batch_id": F.lit(batch.number).cast("bigint"),
-                "batch_rows": F.lit(messages).cast("bigint"),
-                "batch_files": F.lit(table.count_files(load)).cast("bigint"),
-                "batch_seconds": F.lit(seconds),
-                "backlog_messages": F.lit(backlog.after_batch_of(messages)).cast("bigint"),
-                "finished_at": F.current_timestamp(),
-            }
-            log.append(entries.withColumns(whole_batch), batch.name)
+        table.write_batch(batch.rows, batch.number)
+        seconds = time.monotonic() - started
+        written = table.batch(batch.number)
+        rows = written.count()
+        entries = written.groupBy(*PARTITION).agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count("*").alias("rows_written"),
+            F.count_if(F.coalesce(*USER_FIELDS).isNull()).alias("all_null_rows"),
+        )
+        whole_batch = {
+            "batch_id": F.lit(batch.number).cast("bigint"),
+            "batch_rows": F.lit(rows).cast("bigint"),
+            "batch_files": F.lit(table.count_files(batch.number)).cast("bigint"),
+            "batch_seconds": F.lit(seconds),
+            "backlog_messages": F.lit(unlogged_messages() - rows).cast("bigint"),
+            "finished_at": F.current_timestamp(),
+        }
+        log.write_batch(entries.withColumns(whole_batch), batch.number)
 
-    return stream_batches(decoded.drop(*unused), table, append_and_log, every)
+    decoded = decode_fixed(stream_for(table, source, topic), schema, USER_FIELDS)
+    return stream_batches(decoded.select(*MESSAGE_ID, "record.*"), table, append_and_log, every)

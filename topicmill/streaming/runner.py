@@ -5,20 +5,21 @@ Given an interval such as "10 seconds", it keeps running and picks up new input.
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicmill.errors import ConcurrentChange
+from topicmill.functions.sql_text import qualified
+from topicmill.sources.catalog import WarehouseTable
 from topicmill.sources.checkpoints import pair_with_folder, pair_with_topics
 from topicmill.sources.messages import MessageStore
+from topicmill.sources.partitioned import BatchTable
 from topicmill.sources.provider_table import ProviderTable
+from topicmill.sources.scratch import temporary_results
 from topicmill.sources.table import Table
 
-_BATCHES_PER_TIDYING = 16
-
 
 class Batch(NamedTuple):
     """One micro-batch. After a failure it comes again with the same number and rows."""
@@ -26,20 +27,10 @@ class Batch(NamedTuple):
     rows: DataFrame
     number: int
 
-    @property
-    def name(self) -> str:
-        """What to call an append of this batch, so that it happens once."""
-        return f"batch-{self.number:010d}"
-
-    def now_and_then(self, rewrite: Callable[[], object]) -> None:
-        """In every so many batches, run a rewrite that keeps the job's own state in few files."""
-        if (self.number + 1) % _BATCHES_PER_TIDYING == 0:
-            # Losing to another job's rewrite is no reason to stop: the next one catches up.
-            with suppress(ConcurrentChange):
-                rewrite()
-
 
-def stream_for(table: Table | ProviderTable, source: MessageStore, *topics: str) -> DataFrame:
+def stream_for(
+    table: WarehouseTable | ProviderTable, source: MessageStore, *topics: str
+) -> DataFrame:
     """The topics' messages as a stream, unless the table's checkpoint follows other topics."""
     pair_with_topics(table.spark, table.checkpoint, topics)
     return source.stream(*topics)
@@ -61,34 +52,47 @@ def await_all(streams: Sequence[StreamingQuery]) -> None:
             stream.stop()
 
 
+def stream_append(
+    stream: DataFrame, table: Table | ProviderTable, every: str | None = None
+) -> StreamingQuery:
+    """Append every row of a stream to a table exactly once, through Spark's own sink."""
+    table.refresh()
+    pair_with_folder(table.spark, table.checkpoint, table.folder)
+    writer = _triggered(stream.writeStream.queryName(table.name), every)
+    target = qualified(table.sink_table())
+    return writer.toTable(target, table.provider, checkpointLocation=table.checkpoint)
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
+def in_order_of(column: str) -> Callable[[DataFrame], DataFrame]:
+    """A layout in which a filter on the column can skip most files. Ties may span several."""
+    return lambda rows: rows.orderBy(column, F.xxhash64(*rows.columns))
+
+
 def stream_batches(
     stream: DataFrame,
-    table: Table,
+    table: BatchTable,
     handle: Callable[[Batch], object],
     every: str | None = None,
-    output_mode: str = "append",
+    combine: Callable[[DataFrame], DataFrame] = in_few_files,
 ) -> StreamingQuery:
-    """Hand each batch to ``handle``, keeping progress in the checkpoint of the table it writes."""
-    table.definition()
-    pair_with_folder(table.spark, table.checkpoint, table.folder)
-    writer = (
-        stream.writeStream.queryName(table.name)
-        .outputMode(output_mode)
-        .option("checkpointLocation", table.checkpoint)
-        .foreachBatch(lambda rows, number: handle(Batch(rows, number)))
-    )
-    return start(writer, every)
+    """Hand each batch to ``handle``, keeping progress in the checkpoint of the table it writes.
 
+    ``combine`` is as for ``BatchTable.fold``. A batch's intermediate results go when it ends.
+    """
 
-def stream_append(
-    stream: DataFrame, table: Table | ProviderTable, every: str | None = None
-) -> StreamingQuery:
-    """Append every row of a stream to a table exactly once."""
-    if isinstance(table, ProviderTable):
-        pair_with_folder(table.spark, table.checkpoint, table.folder)
-        writer = _triggered(stream.writeStream.queryName(table.name), every)
-        return writer.toTable(table.name, table.provider, checkpointLocation=table.checkpoint)
-    return stream_batches(stream, table, lambda batch: table.append(batch.rows, batch.name), every)
+    def fold_and_handle(rows: DataFrame, number: int) -> None:
+        table.fold(number, combine)
+        with temporary_results(table.spark):
+            handle(Batch(rows, number))
+
+    table.refresh()
+    pair_with_folder(table.spark, table.checkpoint, table.folder)
+    writer = stream.writeStream.queryName(table.name).foreachBatch(fold_and_handle)
+    return start(writer.option("checkpointLocation", table.checkpoint), every)
 
 
 def _triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
