@@ -17,22 +17,9 @@ from tests.comparing import assert_same_result
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents
 from topicmill.llm import queries
+from topicmill.llm.__main__ import main
 from topicmill.sources.scratch import materialize
 
-JOBS = [
-    queries.exact_duplicates,
-    queries.packed_sequences,
-    queries.quality_scores,
-    queries.benchmark_leaks,
-    queries.personal_data,
-    queries.deduplicated_lines,
-    queries.language_model_scores,
-    queries.toxicity_scores,
-    queries.token_counts,
-    queries.near_duplicates,
-    corpus_pipeline.run,
-]
-
 
 def _column(data_dir, table, name):
     return pq.read_table(f"{data_dir}/{table}.parquet")[name].to_pylist()
@@ -49,6 +36,15 @@ def test_exact_duplicates_against_sql(spark, sample_dir):
     assert_same_result(queries.exact_duplicates(spark, sample_dir), expected)
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path, configured, tokenizer):
+    configured({"spark.sql.session.timeZone": "UTC"})
+    main(["token_counts", sample_dir, str(tmp_path / "counts")])
+    ids, texts = (_column(sample_dir, "documents", name) for name in ("doc_id", "text"))
+    counts = map(len, tokenizer(queries.COUNTING_TOKENIZER).encode_batch_fast(texts))
+    expected = [(doc, len(text.encode()), n, n > 512) for doc, text, n in zip(ids, texts, counts)]
+    assert bag(spark.read.parquet(str(tmp_path / "counts"))) == Counter(expected)
+
+
 def test_near_duplicates_against_sql(spark, labelled_dir):
     expected = _run_sql(labelled_dir, "near_duplicates.sql")
     assert_same_result(queries.near_duplicates(spark, labelled_dir), expected)
@@ -69,7 +65,7 @@ def test_cleaning_runs_no_python_on_executors(spark, sample_dir, monkeypatch, ca
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_on_empty_tables(spark, tmp_path, job):
     tables = {
         "documents": "doc_id BIGINT, text STRING",

@@ -107,6 +107,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies(Corpus(spark, data_dir).documents(), similarity)
 
 
+JOBS = (
+    exact_duplicates,
+    near_duplicates,
+    deduplicated_lines,
+    benchmark_leaks,
+    personal_data,
+    quality_scores,
+    toxicity_scores,
+    language_model_scores,
+    token_counts,
+    packed_sequences,
+)
+
+
 def quality_model(corpus: Corpus) -> QualityModel:
     """The quality model of a corpus, learnt without its held-out labels."""
     return QualityModel.fit(corpus.documents(), corpus.labels().where(~is_held_out(QUALITY_FOLDS)))
