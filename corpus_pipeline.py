@@ -1,11 +1,15 @@
 """From raw documents to a plan of training sequences, in five stages.
 
+Run it as ``python corpus_pipeline.py <data_dir> <output>``, or through ``spark-submit``.
+
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with the labels and the
 benchmark. All but the last return the rows that they keep, unchanged and with all of their columns.
 Null, empty and blank texts go in the first stage, and repeated rows in the second. Null ids and
 very long texts pass through like any other, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.llm.cleaning.decontamination import drop_contaminated
@@ -13,6 +17,7 @@ from topicmill.llm.corpus import Corpus
 from topicmill.llm.dedup.exact import drop_exact_copies
 from topicmill.llm.dedup.near import drop_near_copies
 from topicmill.llm.queries import packing_plan, quality_model
+from topicmill.session import build_session
 from topicmill.sources.scratch import scratch_path, written
 
 
@@ -57,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the packing plan")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
