@@ -20,7 +20,7 @@ from topicmill.operators.ordered import (
     running_sum,
     with_preceding,
 )
-from topicmill.operators.partitions import end_offsets, replay_from
+from topicmill.operators.partitions import end_offsets, offset_at_time
 from topicmill.sources.scratch import materialize
 
 READER = ("group_id", *PARTITION)
@@ -71,12 +71,7 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     A group without a position, or with one past the partition's end, starts from the earliest.
     """
-    readers = commits.select("group_id", "topic").distinct()
-    assigned = readers.join(end_offsets(messages), "topic")
-    resumes = F.col("position") <= F.col("end_offset")
-    start = F.when(resumes, F.col("position")).otherwise(F.col("first_offset"))
-    placed = assigned.join(latest_positions(commits), list(READER), "full")
-    starts = materialize(placed.withColumn("offset", start))
+    starts = materialize(_resume_offsets(end_offsets(messages), commits))
     unread = remaining_from(messages, starts.where("offset IS NOT NULL"))
     return starts.join(unread, list(MESSAGE_ID), "left").selectExpr(
         *READER,
@@ -90,8 +85,13 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 def losses_to_retention(messages: DataFrame, commits: DataFrame, keep_from: datetime) -> DataFrame:
     """The unread messages that each group would lose if partitions were cut to start at a time."""
-    kept = replay_from(messages, keep_from).selectExpr(*PARTITION, "messages AS kept")
-    unread = lag(messages, commits).join(kept, list(PARTITION))
+    bounds = end_offsets(messages, offset_at_time(keep_from))
+    readers = materialize(_resume_offsets(bounds, commits).where("offset IS NOT NULL"))
+    marks = readers.selectExpr(*READER, "stack(2, offset, true, start_offset, false) (offset, own)")
+    counted = join_lookup(marks, remaining_from(messages, marks), MESSAGE_ID)
+    unread = counted.groupBy(*READER).agg(
+        F.expr("sum(if(own, remaining, 0)) AS unread"), F.expr("sum(if(own, 0, remaining)) AS kept")
+    )
     return unread.groupBy("group_id", "topic").agg(
         F.expr("sum(unread) AS unread"),
         F.expr("sum(greatest(unread - kept, 0)) AS lost"),
@@ -150,6 +150,15 @@ def daily_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _resume_offsets(bounds: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each reader with its partition's bounds, its position, and the ``offset`` it goes on from."""
+    assigned = commits.select("group_id", "topic").distinct().join(bounds, "topic")
+    resumes = F.col("position") <= F.col("end_offset")
+    start = F.when(resumes, F.col("position")).otherwise(F.col("first_offset"))
+    placed = assigned.join(latest_positions(commits), list(READER), "full")
+    return placed.withColumn("offset", start)
+
+
 def _at_least_zero(wait: Column) -> Column:
     return F.when(wait < 0, 0).otherwise(wait)
 

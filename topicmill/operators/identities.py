@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.joins import Lookup, join_lookup
-from topicmill.sources.scratch import materialize
+from topicmill.sources.scratch import materialize, scratch_path, temporary_results, written
 
 
 def link_identities(records: DataFrame) -> DataFrame:
@@ -22,9 +22,10 @@ def link_identities(records: DataFrame) -> DataFrame:
         F.min("address").alias("smallest"), F.max("address").alias("greatest")
     )
     shared_keys = per_key.where("key IS NOT NULL AND smallest != greatest").drop("greatest")
-    links = join_lookup(sightings, shared_keys, ["key"]).select("address", "smallest")
-
-    members = connected_components(links.toDF("a", "b")).toDF("address", "component")
+    with temporary_results(records.sparkSession):
+        links = join_lookup(sightings, shared_keys, ["key"]).select("address", "smallest")
+        members = connected_components(links.toDF("a", "b")).toDF("address", "component")
+        members = written(members, scratch_path(records.sparkSession, "identities"))
     sets = members.groupBy("component").agg(
         F.min("address").alias("identity"), F.count("*").alias("addresses")
     )
@@ -47,14 +48,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         steps = Lookup.computed(_lowest_neighbours(remaining.rows))
         merged = Lookup.computed(_follow(steps.rows, "component", steps))
         merges.append(merged)
-        moved = _follow(_follow(remaining.rows, "a", merged), "b", merged)
+        half_moved = _follow(remaining.rows, "a", merged)
+        # A salted join reads its left side twice, which must not repeat the join before it.
+        moved = _follow(half_moved if merged.is_small else materialize(half_moved), "b", merged)
         remaining = Lookup.computed(_distinct_links(moved))
 
     # Resolve from the last pass backwards, so that only the final join is as large as the graph.
-    components = merges.pop() if merges else remaining.renamed("node", "component")
+    components = merges.pop().rows if merges else remaining.rows.toDF("node", "component")
     for merged in reversed(merges):
-        components = Lookup.computed(_follow(merged.rows, "component", components))
-    return components.rows
+        components = _follow(merged.rows, "component", Lookup.computed(components))
+    return components
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A partition may hold a third of all messages, so none of these sorts a whole par
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.columns import DAY, HOUR, MINUTE, SECOND, byte_count, micros
@@ -54,10 +54,13 @@ def split_keys(messages: DataFrame) -> DataFrame:
     )
 
 
-def end_offsets(messages: DataFrame) -> DataFrame:
-    """Each partition's ``first_offset``, and its ``end_offset``: the greatest offset plus 1."""
+def end_offsets(messages: DataFrame, *more: Column) -> DataFrame:
+    """Each partition's ``first_offset``, and its ``end_offset``: the greatest offset plus 1.
+
+    ``more`` are further aggregates to take in the same scan.
+    """
     return messages.groupBy(*PARTITION).agg(
-        F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset")
+        F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset"), *more
     )
 
 
@@ -91,11 +94,15 @@ def lateness(messages: DataFrame) -> DataFrame:
     )
 
 
-def offsets_at_time(messages: DataFrame, time: datetime) -> DataFrame:
-    """Each partition's ``start_offset``: its first message at or after a time, else its end."""
+def offset_at_time(time: datetime) -> Column:
+    """An aggregate, ``start_offset``: the first message at or after a time, else the end."""
     first_due = F.min(F.when(F.col("timestamp") >= time, F.col("offset")))
-    start = F.coalesce(first_due, F.max("offset") + 1)
-    return messages.groupBy(*PARTITION).agg(start.alias("start_offset"))
+    return F.coalesce(first_due, F.max("offset") + 1).alias("start_offset")
+
+
+def offsets_at_time(messages: DataFrame, time: datetime) -> DataFrame:
+    """Each partition's ``start_offset`` for a reader that is rewound to a time."""
+    return messages.groupBy(*PARTITION).agg(offset_at_time(time))
 
 
 def from_offsets(messages: DataFrame, starts: Lookup) -> DataFrame:
