@@ -19,6 +19,7 @@ from tests.builders import (
     arrow_table,
     bag,
     frame_of,
+    local_path,
     message,
     value_of,
 )
@@ -33,7 +34,7 @@ from topicmill.errors import (
 )
 from topicmill.functions import avro_connector
 from topicmill.model import MAIN_TOPIC, REQUEST_SCHEMA, USER_SCHEMA
-from topicmill.operators.compaction import Compaction, compact
+from topicmill.operators.compaction import Compaction, compact, unused_files
 from topicmill.sources.inputs import Inputs
 from topicmill.sources.messages import MessageFolder
 from topicmill.sources.partitioned import PartitionedTable
@@ -202,6 +203,9 @@ def test_repeated_compactions_of_a_stream_do_not_grow_its_definition(
         _drain(feed.send(message(turn, ANN)).send(message(turn, BO)), registry, table)
         assert compact(table).files_after == 1
         sizes.add(len(json.dumps(table.parts())))
+        # Nothing may open a replaced file again, although the sink's own log still lists it.
+        for row in unused_files(table, older_than=timedelta()).collect():
+            local_path(row.file_path).unlink()
         forget_catalog(warehouse)
     table.append(frame_of(spark, [CY]))
     _drain(feed.send(message(9, ANN, topic="signups")), registry, table)

@@ -23,11 +23,12 @@ def test_a_batch_is_stored_once_wherever_its_first_attempt_died(spark, warehouse
     assert table.read().isEmpty()
     assert table.write_batch(frame_of(spark, [ANN]), 0)
     assert not table.write_batch(frame_of(spark, [BO]), 0)
+    assert bag(table.read()) == {ANN: 1}
 
-    # The folder is in place, but the catalog was never told.
+    # Only a part of the batch's folder is in place, and the catalog was never told.
     spark.sql(f"ALTER TABLE {table.partitions.name} DROP PARTITION (fold_level=0, first_batch=0)")
-    table.write_batch(frame_of(spark, [BO]), 0)
-    assert bag(table.read()) == {ANN: 1}
+    table.write_batch(frame_of(spark, [ANN, BO]), 0)
+    assert bag(table.read()) == {ANN: 1, BO: 1}
 
 
 def test_folding_keeps_every_row_once_in_few_files(spark, warehouse, monkeypatch):

@@ -84,6 +84,19 @@ def test_a_rewrite_that_dies_leaves_the_same_rows_for_every_reader(spark, wareho
     assert bag(spark.table(table.name)) == bag(warehouse.table().read()) == {ANN: 1}
 
 
+def test_dying_while_a_table_becomes_a_view_leaves_it_as_it_was(spark, warehouse, monkeypatch):
+    def all_but_the_view(statements):
+        Table._run(table, statements[:-1])
+        raise Crash
+
+    table = warehouse.table().create()
+    table.append(frame_of(spark, [ANN]))
+    monkeypatch.setattr(table, "_run", all_but_the_view)
+    with pytest.raises(Crash):
+        table.sink_table()
+    assert bag(warehouse.table().read()) == {ANN: 1}
+
+
 def test_columns_can_be_added_but_not_retyped_or_slipped_in(spark, warehouse):
     table = warehouse.table().create()
     table.append(frame_of(spark, [ANN]))

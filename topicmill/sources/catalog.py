@@ -14,7 +14,7 @@ class WarehouseTable:
     """A handle on a table that may not exist yet, with its folder and its stream's checkpoint.
 
     The catalog alone says what a table holds. Spark's built-in catalog ends with its process,
-    though, so without a metastore the table's DDL is kept in its folder for the next process.
+    though, so a table's DDL is also kept in its folder, and is run if the catalog lacks the name.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, checkpoint: str):
@@ -33,7 +33,7 @@ class WarehouseTable:
             if not self.folder.exists():
                 raise TableExists(f"the name {self.name} belongs to a table in another folder")
             return True
-        saved = None if self._has_metastore() else self.folder.read(_DEFINITION_FILE)
+        saved = self.folder.read(_DEFINITION_FILE)
         if saved is None:
             return False
         if saved["name"] != self.name:
@@ -57,11 +57,7 @@ class WarehouseTable:
 
     def _save(self, statements: list[str]) -> None:
         """Keep the statements that give an empty catalog this table."""
-        if not self._has_metastore():
-            self.folder.write(_DEFINITION_FILE, {"name": self.name, "statements": statements})
-
-    def _has_metastore(self) -> bool:
-        return self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        self.folder.write(_DEFINITION_FILE, {"name": self.name, "statements": statements})
 
 
 def as_columns(schema: StructType | str) -> StructType:

@@ -1,6 +1,7 @@
 """Tables that grow by whole partitions, which makes a repeated write harmless."""
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from typing import Self
 
@@ -11,7 +12,6 @@ from topicmill.errors import TableExists
 from topicmill.functions.sql_text import identifier, literal, qualified
 from topicmill.model import USER_SCHEMA
 from topicmill.sources.catalog import WarehouseTable, as_columns, fitted, new_columns
-from topicmill.sources.files import Folder
 
 BATCHES_PER_FOLD = 16
 _KEYS = ("fold_level", "first_batch")
@@ -62,13 +62,14 @@ class PartitionedTable(WarehouseTable):
         return True
 
     def adopt(self, written_folder: str, **key: object) -> None:
-        """Move a finished folder in as a partition, unless an earlier attempt has put one there."""
-        if not self.folder.exists(_subfolder(key)):
-            self.folder.move_in(written_folder, _subfolder(key))
-        self.spark.sql(f"ALTER TABLE {qualified(self.name)} ADD IF NOT EXISTS {_spec(key)}")
-
-    def partition_folder(self, **key: object) -> Folder:
-        return Folder(self.spark, f"{self.folder.path}/{_subfolder(key)}")
+        """Move in a folder that this job has written, as a partition that the table lacks."""
+        place = _subfolder(key)
+        # What an attempt left here before it died may be incomplete, if renaming is not atomic.
+        if self.folder.exists(place):
+            place = f"again-{uuid.uuid4().hex}"
+        self.folder.move_in(written_folder, place)
+        partition = f"{_spec(key)} LOCATION {literal(f'{self.folder.path}/{place}')}"
+        self.spark.sql(f"ALTER TABLE {qualified(self.name)} ADD IF NOT EXISTS {partition}")
 
 
 class BatchTable(WarehouseTable):
@@ -116,13 +117,10 @@ class BatchTable(WarehouseTable):
         """Store a batch once, however often it comes. Returns whether it was new."""
         return self.partitions.add(fitted(rows, self.schema), fold_level=0, first_batch=number)
 
-    def count_files(self, number: int) -> int:
-        return self.partitions.partition_folder(fold_level=0, first_batch=number).count("part-*")
-
-    def batch(self, number: int) -> DataFrame:
-        """The rows of one batch, as they were stored."""
+    def batch(self, number: int, *extra: str) -> DataFrame:
+        """The rows of one batch as they were stored, with any ``extra`` SQL on ``_metadata``."""
         rows = self.partitions.read().where(f"fold_level = 0 AND first_batch = {number}")
-        return rows.drop(*_KEYS)
+        return rows.selectExpr("*", *extra).drop(*_KEYS)
 
     def stored(self, before: int | None = None) -> DataFrame:
         """The stored rows, or those from before the batch that is running."""

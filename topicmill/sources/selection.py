@@ -38,8 +38,8 @@ class FileSelection:
         columns, parts = table.schema, table.parts()
         kind = "true" if below_bytes is None else f"_metadata.file_size < {below_bytes}"
         conditions = {
-            part: f"{kind} AND {_streamed_so_far(table, part)}" if table.is_streamed(part) else kind
-            for part in parts
+            part: _streamed_so_far(table, part, replaced, kind) if table.is_streamed(part) else kind
+            for part, replaced in parts.items()
         }
         return cls(table, columns, parts, conditions, kind, _batch_files(table, parts))
 
@@ -100,11 +100,17 @@ def _batch_files(table: Table, parts: Parts) -> dict[str, int]:
     return {part: table.count_files(part) for part in parts if not table.is_streamed(part)}
 
 
-def _streamed_so_far(table: Table, part: str) -> str:
-    """A condition that the committed files meet and no later file will.
+def _streamed_so_far(table: Table, part: str, replaced: Mapping[str, str], kind: str) -> str:
+    """A condition that the committed files of a kind meet, and no later file will.
 
     A stream writes one batch after the other, so only files of the newest instant need naming.
     """
-    instants = _listing(table, part).groupBy(F.expr(_WRITTEN).alias("at"))
+    instants = _listing(table, part).where(live(replaced)).groupBy(F.expr(_WRITTEN).alias("at"))
     newest = instants.agg(F.collect_list(_NAME).alias("names")).orderBy(F.desc("at")).first()
-    return f"({_WRITTEN} < {newest.at} OR {is_in(_NAME, newest.names)})" if newest else "false"
+    if newest is None:
+        return "false"
+    older = f"{kind} AND ({_WRITTEN} < {newest.at} OR "
+    # Under a coarse clock, an earlier selection may have named other files of that same instant.
+    earlier = replaced.get(kind, "")
+    also = f" OR {earlier}" if earlier.startswith(older) else ""
+    return f"{older}{is_in(_NAME, newest.names)}{also})"

@@ -55,8 +55,8 @@ def ingest_with_log(
         started = time.monotonic()
         table.write_batch(batch.rows, batch.number)
         seconds = time.monotonic() - started
-        written = table.batch(batch.number)
-        rows = written.count()
+        written = table.batch(batch.number, "_metadata.file_name")
+        rows, files = written.selectExpr("count(*)", "count(DISTINCT file_name)").first()
         entries = written.groupBy(*PARTITION).agg(
             F.min("offset").alias("first_offset"),
             F.max("offset").alias("last_offset"),
@@ -66,7 +66,7 @@ def ingest_with_log(
         whole_batch = {
             "batch_id": F.lit(batch.number).cast("bigint"),
             "batch_rows": F.lit(rows).cast("bigint"),
-            "batch_files": F.lit(table.count_files(batch.number)).cast("bigint"),
+            "batch_files": F.lit(files).cast("bigint"),
             "batch_seconds": F.lit(seconds),
             "backlog_messages": F.lit(unlogged_messages() - rows).cast("bigint"),
             "finished_at": F.current_timestamp(),
