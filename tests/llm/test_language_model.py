@@ -13,6 +13,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 from topicmill.llm.scoring.elias_fano import EliasFano, Trie
 from topicmill.llm.scoring.language_model import TrigramModel, train_and_score
 from topicmill.llm.scoring.trigram_shards import Smoothing
+from topicmill.llm.support import sharding
 from topicmill.llm.support.sharding import BUNDLE_SCHEMA, Shards
 from topicmill.llm.support.workers import ship_library
 
@@ -72,12 +73,13 @@ def test_scores_of_odd_rows_and_a_heavy_pair_follow_the_definition(spark, tmp_pa
     assert not spark.read.parquet(f"{tmp_path}/heavy").isEmpty()
 
 
-def test_a_stored_model_is_compact_and_scores_another_corpus(spark, tmp_path):
+def test_a_stored_model_is_compact_and_scores_a_larger_corpus(spark, tmp_path, monkeypatch):
     texts = [prose(n, 600) for n in range(40)]
     TrigramModel.train(documents(spark, enumerate(texts)), str(tmp_path))
     stored = TrigramModel.open(spark, str(tmp_path))
     assert stored.sizes.selectExpr("sum(bytes) / sum(bigrams + trigrams)").first()[0] < 4
 
+    monkeypatch.setattr(sharding, "ROWS_PER_SHARD", 8000)
     backwards = " ".join(reversed(plain.words(texts[0])))
     floods = ["flooding some shards " * 20_000, "x " * 90_000]
     rows = list(enumerate([texts[0], backwards, prose("new"), *floods]))

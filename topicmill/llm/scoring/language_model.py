@@ -13,6 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,9 +101,7 @@ def _train(
         blocks = split_into_blocks(docs, trains)
         vocabulary = written(rank_words(blocks), f"{store.path}/vocabulary")
         blocks = written(renumber(blocks, vocabulary), scratch_path(spark, "numbered"))
-    tokens, documents = blocks.selectExpr(
-        "nvl(sum(size + size(lengths)), 0)", "nvl(sum(size(filter(trains, t -> t))), 0)"
-    ).first()
+    tokens, documents = _tokens_and_training_documents(blocks)
     shards = Shards(shard_count(spark, tokens))
     words = WordCounts.of(vocabulary, documents)
     heavy_share = 1 / min(4 * shards.count, MAX_HEAVY_PAIRS)
@@ -128,6 +127,11 @@ def _train(
     return TrigramModel(vocabulary, sizes, layout), blocks
 
 
+def _tokens_and_training_documents(blocks: DataFrame) -> tuple[int, int]:
+    totals = ("size + size(lengths)", "size(filter(trains, trains -> trains))")
+    return blocks.selectExpr(*[f"nvl(sum({total}), 0)" for total in totals]).first()
+
+
 def _layout(
     store: Folder, shards: int, smoothing: Smoothing, words: WordCounts, heavy: DataFrame
 ) -> Layout:
@@ -154,41 +158,64 @@ def _heavy_pairs(blocks: DataFrame, words: WordCounts, share: float) -> DataFram
 
 
 def _score(model: TrigramModel, blocks: DataFrame) -> DataFrame:
-    spark, shards = blocks.sparkSession, Shards(model.layout.shards)
-    is_built = np.zeros(shards.count, bool)
-    is_built[model.sizes.select("shard").toArrow()["shard"].to_numpy()] = True
-    shared = spark.sparkContext.broadcast(model.layout)
+    layout = blocks.sparkSession.sparkContext.broadcast(model.layout)
+    costs = materialize(_trigram_costs(blocks, layout, model.sizes))
+    scored = _unigram_scores(blocks, layout).join(costs, "row")
+    return scored.select(
+        *("doc_id", "trained_on", "n_tokens", "n_known"),
+        F.lit(model.layout.words.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        (-F.col("cost_sum") / model.layout.smoothing.steps_per_decade).alias("score"),
+    )
+
+
+def _trigram_costs(blocks: DataFrame, layout: Broadcast, sizes: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``cost_sum``: minus the sum of its tokens' quantised logarithms.
+
+    Any task can map any trie. So a shard has several readers if the corpus is larger than the
+    model, and a block that would flood one shard takes a detour to some other reader.
+    """
+    spark, shards = blocks.sparkSession, layout.value.shards
+    tokens, _ = _tokens_and_training_documents(blocks)
+    readers = Shards(shards * -(-shard_count(spark, tokens) // shards))
+    # Only a model of next to nothing has shards without a trie.
+    empty = {shard for (shard,) in spark.range(shards).subtract(sizes.select("shard")).collect()}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in Block.each(batches):
             trigrams, rows = block.trigrams(), block.per_token(block.rows)
-            homes = shared.value.shard_of(*trigrams)
-            # Any task can map any trie, so a shard that this block would flood is read elsewhere.
-            loads = np.bincount(homes, minlength=shards.count)
-            detour = int(hash_columns(rows[:1])[0] % np.uint64(shards.count))
-            detours = np.where(loads > 4 * loads.mean() + 4096, detour, 0)[homes]
-            yield shards.bundle((homes + detours) % shards.count, [detours, rows, *trigrams])
-
-    def answer(shard: int, detours: np.ndarray, rows: np.ndarray, *trigrams) -> pa.Table:
+            homes = layout.value.shard_of(*trigrams)
+            loads = np.bincount(homes, minlength=shards)
+            anywhere = int(hash_columns(rows[:1])[0] % np.uint64(readers.count))
+            is_flooded = loads > 4 * loads.mean() + 4096
+            detours = np.where(is_flooded, anywhere, anywhere - anywhere % shards)[homes]
+            yield readers.bundle((homes + detours) % readers.count, [detours, rows, *trigrams])
+
+    def answer(reader: int, detours: np.ndarray, rows: np.ndarray, *trigrams) -> pa.Table:
         values = np.empty(len(rows), np.int64)
-        order = np.argsort(detours, kind="stable")
-        for first, end in pairwise(run_bounds(detours[order])):
-            asked = order[first:end]
-            home = int(shard - detours[asked[0]]) % shards.count
+        homes = (reader - detours) % shards
+        order = np.argsort(homes, kind="stable")
+        for first, end in pairwise(run_bounds(homes[order])):
+            asked, home = order[first:end], int(homes[order[first]])
             columns = [column[asked] for column in trigrams]
-            values[asked] = shared.value.look_up(home if is_built[home] else None, columns)
+            values[asked] = layout.value.look_up(None if home in empty else home, columns)
         documents = run_bounds(rows)
         rows = rows[documents[:-1]]
         # Neighbouring rows are summed by the same task, which keeps their bundles compact.
-        targets = hash_columns(rows >> 10) % np.uint64(shards.count)
-        return pa.table(shards.bundle(targets, [rows, -row_sums(values, documents)]))
+        targets = hash_columns(rows >> 10) % np.uint64(readers.count)
+        return pa.table(readers.bundle(targets, [rows, -row_sums(values, documents)]))
 
     def add_up(_: int, rows: np.ndarray, costs: np.ndarray) -> pa.Table:
         parts = pa.table({"row": rows, "cost": costs})
         return parts.group_by("row", use_threads=False).aggregate([("cost", "sum")])
 
-    def unigram_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value.words
+    answers = readers.apply(blocks.mapInArrow(ask, BUNDLE_SCHEMA), answer, BUNDLE_SCHEMA)
+    return readers.apply(answers, add_up, "row BIGINT, cost_sum BIGINT")
+
+
+def _unigram_scores(blocks: DataFrame, layout: Broadcast) -> DataFrame:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = layout.value.words
         for block in Block.each(batches):
             counts = words[block.tokens]
             yield pa.record_batch(
@@ -202,16 +229,5 @@ def _score(model: TrigramModel, blocks: DataFrame) -> DataFrame:
                 }
             )
 
-    answers = shards.apply(blocks.mapInArrow(ask, BUNDLE_SCHEMA), answer, BUNDLE_SCHEMA)
-    costs = materialize(shards.apply(answers, add_up, "row BIGINT, cost_sum BIGINT"))
-    documents = blocks.mapInArrow(
-        unigram_scores,
-        "row BIGINT, doc_id BIGINT, trained_on BOOLEAN, n_tokens BIGINT, n_known BIGINT, "
-        "base_score DOUBLE",
-    )
-    return documents.join(costs, "row").select(
-        *("doc_id", "trained_on", "n_tokens", "n_known"),
-        F.lit(model.layout.words.tokens).cast("bigint").alias("train_tokens"),
-        "base_score",
-        (-F.col("cost_sum") / model.layout.smoothing.steps_per_decade).alias("score"),
-    )
+    counts = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE"
+    return blocks.mapInArrow(score, f"row BIGINT, doc_id BIGINT, trained_on BOOLEAN, {counts}")
