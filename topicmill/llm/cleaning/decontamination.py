@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from topicmill.llm.support.rows import row_key, text_or_empty, without_rows
 from topicmill.operators.joins import Lookup, join_lookup
-from topicmill.sources.scratch import measured
+from topicmill.sources.scratch import materialize, measured
 
 WINDOW = 10
 # An item shorter than the window is matched whole, unless it is too short to be recognisable.
 MIN_TOKENS = 5
+# So many words of 64 bits pass about one window in seventy, for a benchmark of ten million.
+_BLOOM_WORDS = 2**21
 
 _NAME = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _TOKEN = rf"{_NAME}(?: {_NAME}){{0,3}}|[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
@@ -68,6 +70,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     templates, fillings, widths = _index(benchmark, window)
     texts = docs.select(row_key(), "text")
     hashes = _windows(_canonical(texts), widths).select("row_key", "template_hash")
+    if not templates.is_small:
+        hashes = materialize(_passing_bloom_filter(hashes, templates.rows))
     matched = templates.join_to(hashes, ["template_hash"], "semi").select("row_key").distinct()
     suspects = join_lookup(texts, matched, ["row_key"], "semi").distinct()
 
@@ -97,6 +101,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _passing_bloom_filter(windows: DataFrame, templates: DataFrame) -> DataFrame:
+    """The windows that may be among templates too many to broadcast, so that few are shuffled.
+
+    A template sets three bits in one word of the filter, whose fixed size bounds the broadcast.
+    """
+    word = F.expr(f"pmod(template_hash, {_BLOOM_WORDS})").alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(template_hash >> {n}))" for n in (40, 46, 52)))
+    words = templates.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    probed = windows.select("*", word).join(F.broadcast(words), "word")
+    return probed.where(bits.bitwiseAND(F.col("bits")) == bits).select(*windows.columns)
+
+
 def _index(benchmark: DataFrame, window: int) -> tuple[Lookup, Lookup, list[int]]:
     """The benchmark's windows by template and by exact filling, and the widths that they have."""
     # Names are known by their capitals, so a copy in one case has the lower-cased item's template.
