@@ -1,13 +1,15 @@
 """All questions, people, addresses and card numbers here are made up for the tests."""
 
+import math
 import random
+import re
 from collections import Counter
 
 from tests.builders import bag, frame_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from topicmill.llm.cleaning.decontamination import contamination, drop_contaminated
-from topicmill.llm.cleaning.sanitising import sanitise
+from topicmill.llm.cleaning.sanitising import Disclosure, sanitise
 
 QUESTION = (
     "Ann gives Bob 3 kg of the apples, and Bob then sells them at $2.50 for each of the bags "
@@ -88,7 +90,7 @@ def test_terms_that_give_an_identifier_away_are_hidden(spark, without_broadcasts
     others = [f"{prose(n)} Write to or the desk." for n in range(5, 300)]
     once = f"Quibble is at q@mail.test. {prose(0)}"
     texts = [*letters, once, once, "Quibble", *others]
-    found = sorted(sanitise(documents(spark, enumerate(texts))).collect())
+    found = sorted(sanitise(documents(spark, enumerate(texts)), Disclosure(min_texts=2)).collect())
     for text, row in zip(letters, found):
         assert [(text[s.start : s.end], s.kind, s.replacement) for s in row.spans] == [
             ("Zyxwell", "term", "[removed]"),
@@ -101,6 +103,29 @@ def test_terms_that_give_an_identifier_away_are_hidden(spark, without_broadcasts
         assert row.text == text.replace("q@mail.test", "[email]")
 
 
+def test_hidden_terms_are_those_that_plain_counting_finds(spark):
+    texts = [prose(n, 60) for n in range(150)]
+    texts += [f"{prose(n, 36)} u{n % 25}@mail.test {prose(-n, 36)}" for n in range(150, 190)]
+    terms = [re.findall(r"\w+", text.lower()) for text in texts]
+    with_term = Counter(term for own in terms for term in set(own))
+    # An address is three terms, with 36 before it and 36 after it.
+    mentions = [(own[36], {*own[16:36], *own[39:59]}) for own in terms[150:]]
+    with_entity = Counter(entity for entity, _ in mentions)
+    together = Counter((entity, term) for entity, context in mentions for term in context)
+
+    def discloses(entity, term):
+        prior = with_entity[entity] / len(texts)
+        return math.log(together[entity, term] / with_term[term] / prior) > -0.9 * math.log(prior)
+
+    expected = [{term for term in near if discloses(entity, term)} for entity, near in mentions]
+    found = sorted(sanitise(documents(spark, enumerate(texts))).collect())
+    hidden = [
+        {text[span.start : span.end].lower() for span in row.spans if span.kind == "term"}
+        for text, row in zip(texts, found)
+    ]
+    assert all(expected) and hidden == [set()] * 150 + expected
+
+
 def test_sanitising_odd_rows(spark):
     long_runs = "7" * 300_000 + " @ " + "a" * 300_000 + " +1" + " " * 100_000
     long_runs += "b@c" + ".d" * 100_000
@@ -109,4 +134,7 @@ def test_sanitising_odd_rows(spark):
     expected = [(doc, text or "") for doc, text in ODD_ROWS]
     expected += [(30, long_runs[: -200_003] + "[email]"), (31, "é ".join(["[email]"] * 20_000))]
     expected += [(32, "[email][ip]!")]
-    assert bag(sanitise(documents(spark, rows)).drop("spans")) == Counter(expected)
+    found = sanitise(documents(spark, rows), Disclosure(min_texts=2))
+    assert bag(found.drop("spans")) == Counter(expected)
+    (listed,) = sanitise(documents(spark, rows)).where("doc_id = 31").collect()
+    assert listed.text == "[removed] ".join(["[email]"] * 20_000)

@@ -27,13 +27,14 @@ class Disclosure:
     """When a term is hidden.
 
     It must disclose more than ``max_share`` of an entity's information, and have stood within
-    ``context_words`` of it in ``min_texts`` different texts, since one meeting proves nothing. It
-    is generalised to its first ``stem_length`` characters if those disclose little enough, and is
+    ``context_words`` of it in ``min_texts`` different texts. Most identifiers occur only once, so
+    by default one is enough, at the price of hiding some words that are merely rare. A term is
+    generalised to its first ``stem_length`` characters if those disclose little enough, and is
     removed otherwise.
     """
 
     max_share: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     context_words: int = 20
     stem_length: int = 3
 
@@ -114,17 +115,19 @@ def _revealing(
         mutual_information = information + F.log(F.least(together / F.col(with_term), F.lit(1)))
         return mutual_information > disclosure.max_share * information
 
-    pairs = join_lookup(pairs, sharing_keys(terms, pairs, ["term"]), ["term"])
+    # A term that only ever touches an identifier has no count, and then discloses everything.
+    pairs = join_lookup(pairs, sharing_keys(terms, pairs, ["term"]), ["term"], "left")
     pairs = join_lookup(pairs, entities, ["entity"])
     pairs = pairs.where(discloses(F.col("together"), "with_term"))
-    pairs = join_lookup(materialize(pairs.select("*", stem)), stems, ["stem"])
+    pairs = join_lookup(materialize(pairs.select("*", stem)), stems, ["stem"], "left")
     is_safe = ~discloses(F.col("with_entity"), "with_stem") & (F.col("stem") != F.col("term"))
     return pairs.select("entity", "term", is_safe.alias("may_generalise"))
 
 
 def _rewritten(texts: DataFrame, stem_length: int) -> DataFrame:
     """Replace identifiers, and the terms that a row's list ``hidden`` names."""
-    words = spans.matches("text", f"r'{_LETTER}++'", "term", len(KINDS))
+    words = spans.matches("rest", f"r'{_LETTER}++'", "term", len(KINDS))
+    words = spans.let("rest", spans.blanked("text", "known"), words)
     terms = f"filter({words}, span -> map_contains_key(verdicts, lower(span.value)))"
     replacement = (
         "CASE WHEN span.kind != 'term' THEN concat('[', span.kind, ']') "
@@ -135,8 +138,7 @@ def _rewritten(texts: DataFrame, stem_length: int) -> DataFrame:
         "named_struct('kind', span.kind, 'start', span.start, 'end', span.end, "
         f"'replacement', {replacement})"
     )
-    everything = spans.uncovered(f"sort_array(concat(known, {terms}))", "term")
-    found = f"if(verdicts IS NULL, known, {everything})"
+    found = f"if(verdicts IS NULL, known, sort_array(concat(known, {terms})))"
     found = spans.let("known", identifier_spans("text"), found)
     texts = texts.selectExpr("doc_id", "text", "map_from_entries(hidden) AS verdicts")
     texts = texts.selectExpr("doc_id", "text", f"transform({found}, span -> {span}) AS spans")

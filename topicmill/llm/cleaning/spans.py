@@ -33,8 +33,7 @@ def gaps(text: str, spans: str) -> str:
     Cutting UTF-8 at a code point means scanning up to it, so the cuts are made in UTF-32. Its
     decoder swallows one leading byte order mark, so each cut is given one.
     """
-    covered = _running(f"transform({spans}, span -> span.end)", "greatest({}, {})")
-    starts = f"concat(array(0), {covered})"
+    starts = f"concat(array(0), {_covered(spans)})"
     stops = f"concat(transform({spans}, span -> span.start), array(length({text})))"
     cut = "substring(wide, 4 * first + 1, 4 * greatest(stop - first, 0))"
     piece = f"decode(concat(X'0000FEFF', {cut}), 'UTF-32')"
@@ -43,11 +42,11 @@ def gaps(text: str, spans: str) -> str:
     return f"if(size({spans}) = 0, array({text}), {cut_up})"
 
 
-def uncovered(spans: str, kind: str) -> str:
-    """Sorted spans without those of one kind that lie wholly inside an earlier span."""
-    reach = _running("transform(ordered, span -> span.end)", "greatest({}, {})")
-    is_kept = f"span.kind != '{kind}' OR i = 0 OR span.end > reach[i - 1]"
-    return let("ordered", spans, let("reach", reach, f"filter(ordered, (span, i) -> {is_kept})"))
+def blanked(text: str, spans: str) -> str:
+    """The text with spaces in place of its sorted spans, so that all offsets stay the same."""
+    reach = f"concat(array(0), {_covered(spans)}, array(length({text})))"
+    padded = f"transform({gaps(text, spans)}, (gap, i) -> rpad(gap, reach[i + 1] - reach[i]))"
+    return let("reach", reach, f"array_join({padded}, '')")
 
 
 def replaced(text: str, spans: str, replacements: str) -> str:
@@ -56,6 +55,11 @@ def replaced(text: str, spans: str, replacements: str) -> str:
     return f"array_join(zip_with({gaps(text, spans)}, {replacements}, {each}), '')"
 
 
+def _covered(spans: str) -> str:
+    """After each of the sorted spans, up to where the text is covered."""
+    return _running(f"transform({spans}, span -> span.end)", "greatest({}, {})")
+
+
 def _running(numbers: str, combine: str) -> str:
     """The running sums or maxima of non-negative numbers.
 
