@@ -30,7 +30,8 @@ def forecast_week(
     ``forecast`` uses only earlier messages. To assess it, ``actual`` is the true count and
     ``baseline`` the count a week before.
     """
-    history = _weighted(_hourly_grid(messages, start), half_weight_weeks)
+    counts = materialize(_hourly_counts(messages, start))
+    history = _hourly_grid(counts, _weighted_weeks(counts, half_weight_weeks))
     fitted = _with_rhythm(_average_week(_without_outliers(history)))
     hour_start = F.unix_micros(F.lit(start)) + F.col("slot") * F.lit(micros(HOUR))
     return fitted.select(
@@ -46,20 +47,35 @@ def _per_topic(aggregate: Column, *further_keys: Column | str) -> Column:
     return aggregate.over(Window.partitionBy("topic", *further_keys))
 
 
-def _hourly_grid(messages: DataFrame, start: datetime) -> DataFrame:
-    """The count ``seen`` in each past ``week`` (-1 is the last) and ``slot``, zeros included."""
+def _hourly_counts(messages: DataFrame, start: datetime) -> DataFrame:
+    """The messages ``seen`` per ``week`` (0 is the one to forecast) and hourly ``slot`` in it."""
     hour = time_slot("timestamp", HOUR) - time_slot(F.lit(start), HOUR)
+    week, slot = F.floor(hour / WEEK_HOURS).alias("week"), F.pmod(hour, WEEK_HOURS).alias("slot")
     in_time = messages.where(F.col("timestamp") < start + WEEK_HOURS * HOUR)
-    counts = materialize(in_time.groupBy("topic", hour.alias("hour")).count())
-    firsts = counts.groupBy("topic").agg(F.min("hour").alias("first"))
-    grid = (
-        firsts.where("first < 0")
-        .selectExpr("topic", f"explode(sequence(floor(first / {WEEK_HOURS}), 0)) AS week")
-        .selectExpr("*", f"explode(sequence(0, {WEEK_HOURS - 1})) AS slot")
-        .withColumn("hour", F.col("week") * WEEK_HOURS + F.col("slot"))
-        .join(counts, ["topic", "hour"], "left")
-        .selectExpr("topic", "slot", "week", "coalesce(count, 0) AS seen")
+    return in_time.groupBy("topic", week, slot).agg(F.count("*").alias("seen"))
+
+
+def _weighted_weeks(counts: DataFrame, half_weight_weeks: float) -> DataFrame:
+    """Each topic's weeks with a ``weight``, which is small for strays before it was in use.
+
+    Empty weeks of that early time would have none, so one message from 1970 adds only its own.
+    """
+    weeks = counts.where("week < 0").groupBy("topic", "week").count()
+    rated = weeks.withColumn("use", F.col("count") / _per_topic(F.max("count")))
+    rated = rated.withColumn("since", _per_topic(F.min(F.when(F.col("use") >= 0.5, F.col("week")))))
+    spread = rated.where("week <= since").selectExpr(
+        "topic",
+        "explode(sequence(week, if(week = since, 0, week))) AS each",
+        "if(week = since, 1, pow(use, 4)) AS share",
     )
+    recency = 1 / (1 + ((-1 - F.col("each")) / half_weight_weeks) ** 4)
+    return spread.select("topic", "each", F.col("share") * recency).toDF("topic", "week", "weight")
+
+
+def _hourly_grid(counts: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Every slot of the past weeks, zeros included, with that slot's actual and baseline count."""
+    slots = weeks.selectExpr("*", f"explode(sequence(0, {WEEK_HOURS - 1})) AS slot")
+    grid = slots.join(counts, ["topic", "week", "slot"], "left").fillna(0, "seen")
     in_week = {
         name: _per_topic(F.max(F.when(F.col("week") == week, F.col("seen"))), "slot")
         for name, week in (("actual", 0), ("baseline", -1))
@@ -67,15 +83,6 @@ def _hourly_grid(messages: DataFrame, start: datetime) -> DataFrame:
     return grid.repartition("topic").withColumns(in_week).where("week < 0")
 
 
-def _weighted(grid: DataFrame, half_weight_weeks: float) -> DataFrame:
-    """Add each week's ``weight``. Weeks of mere strays, before a topic was in use, count little."""
-    weeks = grid.withColumn("busy_hours", _per_topic(F.count_if(F.col("seen") > 0), "week"))
-    rated = weeks.withColumn("use", F.col("busy_hours") / _per_topic(F.max("busy_hours")))
-    in_use = F.col("week") >= _per_topic(F.min(F.when(F.col("use") >= 0.5, F.col("week"))))
-    recency = 1 / (1 + ((-1 - F.col("week")) / half_weight_weeks) ** 4)
-    return rated.withColumn("weight", recency * F.when(in_use, 1).otherwise(F.col("use") ** 4))
-
-
 def _without_outliers(grid: DataFrame) -> DataFrame:
     """Replace outages and storms by what is usual for that hour, at that week's own level."""
     rising = Window.partitionBy("topic", "slot").orderBy("seen")
