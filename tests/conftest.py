@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,11 @@ from topicmill.session import build_session
 from topicmill.sources.registry import Registry, SchemaVersion
 from topicmill.sources.warehouse import Warehouse
 
+# The tests run thousands of tiny jobs, whose time goes into compiling and Hadoop's chmod calls.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    _JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +22,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -153,6 +153,16 @@ def test_the_forecast_learns_from_old_weeks_but_follows_the_recent_ones(spark):
     assert all(forecast == pytest.approx(actual, rel=0.2) for forecast, actual in totals)
 
 
+def test_a_stray_message_from_long_ago_hardly_moves_the_forecast(spark):
+    traffic = _traffic(spark, _rhythm).select("topic", "timestamp")
+    stray = frame_of(spark, [("t", NEW_YEAR.replace(year=1901))], "topic STRING, at TIMESTAMP")
+    totals = [
+        forecast_week(messages, topics.FORECAST_START).agg(F.sum("forecast")).first()[0]
+        for messages in (traffic, traffic.union(stray))
+    ]
+    assert totals[1] == pytest.approx(totals[0])
+
+
 def test_an_outage_that_has_not_ended_is_reported(spark):
     times = {"stopped": [0, 600], "running": range(0, 54_601, 600)}
     rows = [(topic, NEW_YEAR + timedelta(seconds=s)) for topic in times for s in times[topic]]
