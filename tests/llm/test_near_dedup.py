@@ -15,6 +15,7 @@ from topicmill.llm.dedup import clustering
 from topicmill.llm.dedup.components import connected_components
 from topicmill.llm.dedup.lines import SIMILAR_LINE, drop_repeated_lines
 from topicmill.llm.dedup.near import NEAR_COPY, drop_near_copies, near_copies
+from topicmill.llm.dedup.neighbourhoods import neighbourhoods
 from topicmill.llm.dedup.tiles import link_tiles
 
 
@@ -67,7 +68,44 @@ def test_a_huge_group_around_the_threshold_is_split_and_loses_no_link(
     expected = _expected(texts)
     assert 100 < sum(kept for *_, kept in expected) < 250
     assert bag(near_copies(documents(spark, texts.items(), 8))) == expected
-    assert len(tile_sizes) == 3 and max(tile_sizes) < 50
+    assert len(tile_sizes) == 4 and max(tile_sizes) < 50
+
+
+@pytest.mark.parametrize("similarity", [replace(NEAR_COPY, threshold=0.85), SIMILAR_LINE])
+def test_neighbourhoods_never_part_similar_texts(spark, similarity):
+    draw = random.Random(5)
+    texts = [
+        f"{prose('form', draw.randrange(60))} {edited(prose(n % 40, 20 + n % 23), n % 2, n)}"
+        for n in range(600)
+    ]
+    texts += [" ".join(f"w{n}" for n in range(length)) for length in (104, 89, 5, 1)]
+    texts += ["abcdefghijklmnopq", "abcdefghijklmno", "", None]
+    items = plain.words if similarity is not SIMILAR_LINE else lambda text: text or ""
+    sets = {n: plain.shingles(items(t), similarity.shingles.width) for n, t in enumerate(texts)}
+    linked = {n: m for n, m in plain.components(sets, similarity.threshold).items() if n != m}
+    nodes = frame_of(spark, enumerate(texts), "node BIGINT, text STRING")
+    found = dict(neighbourhoods(nodes, similarity).select("node", "neighbourhood").collect())
+    assert len(linked) > 5 and len(found) < len(texts)
+    assert all(found[node] == found[first] for node, first in linked.items())
+
+
+def test_a_shared_passage_and_variants_of_one_text_pair_few_blocks(spark, monkeypatch):
+    copies, without_crowds = [], clustering._Linker._without_crowds
+
+    def watched(linker, members):
+        copies.append(clustering._outsiders_against_all(linker._with_components(members)).count())
+        split = without_crowds(linker, members)
+        copies.append(clustering._outsiders_against_all(linker._with_components(split)).count())
+        return split
+
+    monkeypatch.setattr(clustering, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(clustering._Linker, "_without_crowds", watched)
+    texts = {n: f"{prose('passage', 120)} {prose(n, 24)}" for n in range(400)}
+    texts |= {n: edited(prose("original"), 2 + n % 2, n) for n in range(400, 800)}
+    texts |= {800: prose("original"), 801: edited(texts[0], 1, 0)}
+    assert bag(near_copies(documents(spark, texts.items()))) == _expected(texts)
+    unsplit, split = copies
+    assert split < 2 * len(texts) and split < unsplit / 50
 
 
 def test_signatures_agree_as_often_as_sets_overlap():

@@ -5,10 +5,13 @@
 2. Each candidate goes to one tile, with those that have the same leader among their bucket mates.
    That connects nearly all copies and moves each text once.
 3. A bucket stays *open* while it has texts of several components that have not met. A light open
-   bucket is one tile. A heavy one first compares one delegate per component, which joins the parts
-   of a huge group at a linear cost.
-4. In heavy buckets that are still open, every text outside the largest component meets all others,
-   block by block. So no candidate pair is left out, and no task holds a whole bucket.
+   bucket is one tile. A heavy one first compares one delegate per component, if they fit a tile,
+   which cheaply joins the parts of a large group.
+4. A bucket is *crowded* if over a block of it is outside its largest component, as with pages of
+   one template. It is split into ``neighbourhoods``, between which no link is possible. Each meets
+   its most typical text, which joins variants that are like their original but not like each other.
+5. In heavy buckets that are still open, every text outside the largest component meets all others,
+   block by block. So no similar candidates are left apart, and no task holds a whole bucket.
 """
 
 from collections.abc import Iterator
@@ -20,12 +23,13 @@ from pyspark.sql import functions as F
 
 from topicmill.llm.dedup.components import connected_components
 from topicmill.llm.dedup.minhash import Similarity
+from topicmill.llm.dedup.neighbourhoods import neighbourhoods
 from topicmill.llm.dedup.tiles import ANY_BAND, link_tiles
 from topicmill.llm.support.arrays import as_lists, positions, row_numbers, run_bounds
 from topicmill.llm.support.rows import text_digest, text_or_empty
 from topicmill.llm.support.sharding import BUNDLE_SCHEMA, ROWS_PER_SHARD, Shards, shard_count
 from topicmill.llm.support.workers import in_larger_batches, map_texts
-from topicmill.operators.joins import Lookup, join_lookup
+from topicmill.operators.joins import Lookup, join_lookup, sharing_keys
 from topicmill.sources.scratch import materialize, measured
 
 # A block holds about so many texts, or fewer long ones. A tile is one or two blocks.
@@ -151,10 +155,11 @@ def _candidates(texts: DataFrame, leaders: DataFrame, similarity: Similarity) ->
 
 
 class _Linker:
-    """Steps 2 to 4. Each step verifies some tiles and brings the components up to date."""
+    """Steps 2 to 5. Each step verifies some tiles and brings the components up to date."""
 
     def __init__(self, candidates: DataFrame, similarity: Similarity):
         self._similarity = similarity
+        self._stored = candidates
         weights = candidates.groupBy("leader").agg(_blocks(F.sum("weight")).alias("blocks"))
         tile = F.xxhash64("leader", _block(F.coalesce("blocks", F.lit(1)), "leader"))
         placed = join_lookup(candidates, weights.where("blocks > 1"), ["leader"], "left")
@@ -175,10 +180,27 @@ class _Linker:
                 self._verify_placed(tiles)
             else:
                 self._verify_placed(tiles.unionByName(_delegates(heavy)))
-                heavy = self._with_components(heavy.drop("component"))
-                self._verify_placed(_outsiders_against_all(heavy))
+                heavy = self._without_crowds(heavy.select("node", "weight", "band", "bucket"))
+                self._verify_placed(_outsiders_against_all(self._with_components(heavy)))
         return self._components.join_to(self._candidates, ["node"]).select("digest", "component")
 
+    def _without_crowds(self, members: DataFrame) -> DataFrame:
+        """Step 4. Once any bucket is crowded, all the open ones are split by neighbourhood."""
+        layouts = _layouts(self._with_components(members)).where("outer_blocks > 0")
+        layouts, totals = measured(layouts, crowded=F.count_if(F.col("outer_blocks") > 1))
+        if not totals["crowded"]:
+            return members
+        crowd = sharing_keys(members, layouts, ["bucket"])
+        texts = sharing_keys(self._stored, crowd, ["node"])
+        nearby = Lookup.computed(neighbourhoods(texts, self._similarity))
+        weighed = nearby.join_to(self._stored.select("node", "weight"), ["node"])
+        self._verify_placed(_centres_against_all(weighed))
+        whole = weighed.withColumns({"band": F.lit(ANY_BAND), "bucket": F.lit(0)})
+        ways = nearby.join_to(crowd, ["node"]).unionByName(whole)
+        ways = ways.withColumn("bucket", F.xxhash64("band", "bucket", "neighbourhood"))
+        split = _cheaper_way(materialize(self._with_components(ways)))
+        return materialize(split.select(*members.columns))
+
     def _labelled(self) -> DataFrame:
         return self._with_components(self._candidates)
 
@@ -219,32 +241,60 @@ def _whole_buckets(members: DataFrame) -> DataFrame:
 
 
 def _delegates(members: DataFrame) -> DataFrame:
-    """Tiles of one node per bucket and component, chosen and mixed anew in every bucket."""
+    """A tile of one node per component, chosen anew, for each bucket where they fit a block."""
     chosen = F.min_by(F.struct("node", "weight"), F.xxhash64("node", "bucket"))
     delegates = members.groupBy("bucket", "component").agg(chosen.alias("chosen"))
     delegates = materialize(delegates.select("bucket", "chosen.*"))
     sizes = delegates.groupBy("bucket").agg(_blocks(F.sum("weight")).alias("blocks"))
-    return join_lookup(delegates, sizes, ["bucket"]).select(
+    return join_lookup(delegates, sizes.where("blocks = 1"), ["bucket"]).selectExpr(
+        "node", "bucket AS tile", "false AS is_target", f"{ANY_BAND} AS band"
+    )
+
+
+def _centres_against_all(nodes: DataFrame) -> DataFrame:
+    """A tile for each block of a neighbourhood, in which it meets the commonest text of all."""
+    centres = nodes.groupBy("neighbourhood").agg(
+        F.max_by("node", "commonness").alias("centre"), _blocks(F.sum("weight")).alias("blocks")
+    )
+    blocks, is_target = F.col("blocks"), F.col("node") != F.col("centre")
+    own = F.array(_block(blocks, "neighbourhood"))
+    visited = F.when(is_target, own).otherwise(F.sequence(F.lit(0), blocks - 1))
+    placed = join_lookup(nodes, centres, ["neighbourhood"]).withColumn("block", F.explode(visited))
+    return placed.select(
         "node",
-        F.xxhash64("bucket", _block(F.col("blocks"), "bucket")).alias("tile"),
-        F.lit(False).alias("is_target"),
+        F.xxhash64("neighbourhood", "block").alias("tile"),
+        is_target.alias("is_target"),
         F.lit(ANY_BAND).alias("band"),
     )
 
 
-def _outsiders_against_all(members: DataFrame) -> DataFrame:
-    """A tile for each pair of a bucket's blocks, unless both are of its largest component."""
-    shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    layouts = shares.groupBy("bucket").agg(
+def _cheaper_way(ways: DataFrame) -> DataFrame:
+    """Each neighbourhood as one bucket or as its part of each band's, whichever copies less."""
+    ways = ways.withColumn("is_whole", F.col("band") == ANY_BAND)
+    keys = ["neighbourhood", "is_whole"]
+    copies = F.expr("sum(outer_blocks * (outer_blocks + 2 * inner_blocks)) AS copies")
+    costs = _layouts(ways, *keys).groupBy(keys).agg(copies)
+    chosen = costs.groupBy("neighbourhood").agg(F.min_by("is_whole", "copies").alias("is_whole"))
+    return join_lookup(ways, chosen, keys, "semi")
+
+
+def _layouts(members: DataFrame, *carried: str) -> DataFrame:
+    """Per bucket its ``largest`` component, and the numbers of blocks inside and outside it."""
+    shares = members.groupBy("bucket", *carried, "component").agg(F.sum("weight").alias("weight"))
+    return shares.groupBy("bucket", *carried).agg(
         F.max_by("component", "weight").alias("largest"),
         _blocks(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
         _blocks(F.max("weight")).alias("inner_blocks"),
     )
+
+
+def _outsiders_against_all(members: DataFrame) -> DataFrame:
+    """A tile for each pair of a bucket's blocks, unless both are of its largest component."""
     outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
     is_outsider = F.col("component") != F.col("largest")
     own = F.when(is_outsider, _block(outer, "bucket")).otherwise(outer + _block(inner, "bucket"))
     partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
-    placed = join_lookup(members, layouts.where(outer > 0), ["bucket"]).select(
+    placed = join_lookup(members, _layouts(members).where(outer > 0), ["bucket"]).select(
         "node", "bucket", "band", own.alias("own"), F.explode(partners).alias("other")
     )
     return placed.selectExpr(

@@ -102,7 +102,7 @@ class Similarity:
         is_shared = shingles.take(shingles.searchsorted(theirs), mode="clip") == theirs
         shared = np.add.reduceat(is_shared, sizes.cumsum() - sizes, dtype=np.int64)
         union = len(shingles) + sizes - shared
-        return shared * self._ratio.denominator >= union * self._ratio.numerator
+        return shared * self.ratio.denominator >= union * self.ratio.numerator
 
     @cached_property
     def pruning_schedule(self) -> list[tuple[slice, int]]:
@@ -127,5 +127,6 @@ class Similarity:
         return np.cumsum(masses)[:-1]
 
     @cached_property
-    def _ratio(self) -> Fraction:
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, so that sizes are compared without rounding."""
         return Fraction(self.threshold).limit_denominator(10**6)
