@@ -18,7 +18,7 @@ from topicmill.llm.dedup.exact import drop_exact_copies
 from topicmill.llm.dedup.near import drop_near_copies
 from topicmill.llm.queries import packing_plan, quality_model
 from topicmill.session import build_session
-from topicmill.sources.scratch import scratch_path, written
+from topicmill.sources.scratch import scratch_path, temporary_results, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
+    """Apply the stages to the folder's documents, writing each result to the shared folder.
+
+    A stage's own intermediate results, such as sketches, are removed once its result is written.
+    """
     folder = scratch_path(spark, "corpus")
     docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with temporary_results(spark):
+            docs = written(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 

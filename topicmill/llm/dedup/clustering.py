@@ -28,6 +28,7 @@ from topicmill.llm.dedup.tiles import ANY_BAND, link_tiles
 from topicmill.llm.support.arrays import as_lists, positions, row_numbers, run_bounds
 from topicmill.llm.support.rows import text_digest, text_or_empty
 from topicmill.llm.support.sharding import BUNDLE_SCHEMA, ROWS_PER_SHARD, Shards, shard_count
+from topicmill.llm.support.texts import as_texts, utf8
 from topicmill.llm.support.workers import in_larger_batches, map_texts
 from topicmill.operators.joins import Lookup, join_lookup, sharing_keys
 from topicmill.sources.scratch import materialize, measured
@@ -46,14 +47,15 @@ def first_similar(
     size of each text's set as ``n_shingles``.
     """
     carried = [name for name in texts.columns if name != "text"]
-    fields = ["bands", "n_shingles"] if count_shingles else ["bands"]
+    fields = ["packed_bands", "n_shingles"] if count_shingles else ["packed_bands"]
     sketched = texts.select(
         *carried, _tag(), text_digest().alias("digest"), _sketch(similarity, fields)
     )
-    rows, totals = measured(
-        sketched.select(*carried, "tag", "digest", "sketch.*"), rows=F.count("*")
-    )
-    has_shingles = F.size("bands") > 0
+    sketched = sketched.select(*carried, "tag", "digest", "sketch.*")
+    # With this flag stored, the last pass need not read the band keys, which are most of the bytes.
+    sketched = sketched.withColumn("has_shingles", F.length("packed_bands") > 0)
+    rows, totals = measured(sketched, rows=F.count("*"))
+    has_shingles = F.col("has_shingles")
     leaders = _leaders(rows.where(has_shingles), similarity.bands, totals["rows"])
     linked = _Linker(_candidates(texts, leaders, similarity), similarity).linked_texts()
 
@@ -73,14 +75,21 @@ def _tag() -> Column:
 
 
 def _sketch(similarity: Similarity, fields: list[str]) -> Column:
-    """A struct of the text's ``bands`` and, if asked for, its ``n_shingles`` or ``signature``."""
+    """A struct with some of a text's ``bands``, ``packed_bands``, ``n_shingles`` and ``signature``.
+
+    Packed keys are one binary value, which costs Spark far less to store and read than a list.
+    """
 
     def sketch(texts: pa.StringArray) -> pa.StructArray:
         hashes, bounds = similarity.shingles(texts)
         signatures = similarity.signatures(hashes, bounds)
         filled = np.diff(bounds) > 0
         keys = similarity.band_keys(signatures[filled]).ravel()
-        columns = {"bands": as_lists(keys, np.append(0, filled.cumsum()) * similarity.bands)}
+        key_bounds = np.append(0, filled.cumsum()) * similarity.bands
+        columns = {
+            "bands": as_lists(keys, key_bounds),
+            "packed_bands": as_texts(keys.astype("<i8"), key_bounds * 8).view(pa.binary()),
+        }
         if "n_shingles" in fields:
             columns["n_shingles"] = pa.array(_distinct_counts(hashes, bounds))
         if "signature" in fields:
@@ -88,8 +97,8 @@ def _sketch(similarity: Similarity, fields: list[str]) -> Column:
             columns["signature"] = pa.array([row.tobytes() for row in signatures.astype("<u2")])
         return pa.StructArray.from_arrays([columns[name] for name in fields], fields)
 
-    types = {"bands": "ARRAY<BIGINT>", "n_shingles": "BIGINT", "signature": "BINARY"}
-    schema = ", ".join(f"{name} {types[name]}" for name in fields)
+    types = {"bands": "ARRAY<BIGINT>", "n_shingles": "BIGINT"}
+    schema = ", ".join(f"{name} {types.get(name, 'BINARY')}" for name in fields)
     return map_texts(sketch, schema, similarity.shingles.slice_bytes).alias("sketch")
 
 
@@ -110,7 +119,8 @@ def _leaders(sketches: DataFrame, bands: int, texts: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_larger_batches(batches, ROWS_PER_SHARD // bands):
             tags, rows = np.unique(batch["tag"].to_numpy(), return_index=True)
-            keys = batch["bands"].flatten().to_numpy().reshape(-1, bands)[rows].ravel()
+            keys = np.frombuffer(utf8(batch["packed_bands"])[0], "<i8")
+            keys = keys.reshape(-1, bands)[rows].ravel()
             order = np.argsort(keys, kind="stable")
             keys, tags = keys[order], tags[order // bands]
             places = positions(run_bounds(keys))
@@ -134,7 +144,7 @@ def _leaders(sketches: DataFrame, bands: int, texts: int) -> DataFrame:
         }
         return pa.table(found).group_by("tag", use_threads=False).aggregate([("leader", "min")])
 
-    bundles = sketches.select("tag", "bands").mapInArrow(send, BUNDLE_SCHEMA)
+    bundles = sketches.select("tag", "packed_bands").mapInArrow(send, BUNDLE_SCHEMA)
     found = shards.apply(bundles, screen, "tag BIGINT, leader_min BIGINT")
     return found.groupBy("tag").agg(F.min("leader_min").alias("leader"))
 
