@@ -162,3 +162,14 @@ def test_lines_of_odd_rows(spark):
     emptied = [(7, prose("twin")), (None, prose("shared"))]
     expected = [(doc, "" if (doc, text) in emptied else text or "") for doc, text in ODD_ROWS]
     assert bag(found) == Counter([*expected, (11, "again\n")])
+
+
+def test_lines_are_compared_without_outer_blanks_and_with_bad_bytes_replaced(spark):
+    # The ill-formed bytes are made up for the test.
+    texts = [b"ok\n \t\r", b" ok\nok \n\tok\nok\t\n\rok\nok\r\no k\n \t\r"]
+    texts += [b"a\xff", b"a\xfe \nb"]
+    docs = frame_of(spark, enumerate(texts), "doc_id BIGINT, text BINARY")
+    found = drop_repeated_lines(docs.selectExpr("doc_id", "string(text) AS text"))
+    expected = [(0, "ok\n \t\r", 2, 0), (1, "o k\n \t\r", 8, 6)]
+    expected += [(2, "a\ufffd", 1, 0), (3, "b", 2, 1)]
+    assert bag(found) == Counter(expected)

@@ -4,6 +4,9 @@ Lines are banded by MinHash signatures of their character shingles, verified by
 similarity, and united into components (``clustering``). One line of each component stays.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from topicmill.llm.support.rows import row_key, text_or_empty
 from topicmill.operators.joins import join_lookup
 
 SIMILAR_LINE = Similarity(CharacterShingles(8), threshold=0.8, miss_probability=1e-3, band_rows=5)
+_BLANKS = " \t\r"
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: Similarity = SIMILAR_LINE) -> DataFrame:
@@ -40,7 +44,7 @@ def repeated_lines(docs: DataFrame, similarity: Similarity = SIMILAR_LINE) -> Da
     """The lines that go: row_key, line_number (from 0), kept_doc_id and kept_line_number."""
     lines = docs.select(row_key(), _lines().alias("lines"))
     lines = lines.select("row_key", F.posexplode_outer("lines").alias("line_number", "line"))
-    lines = lines.withColumn("text", F.make_valid_utf8(F.btrim("line", F.lit(" \t\r"))))
+    lines = lines.withColumn("text", _trimmed(F.col("line")))
     order = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key", "line_number")
     placed = first_similar(lines.drop("line"), similarity, order)
     return placed.where(order != F.col("first")).selectExpr(
@@ -53,3 +57,9 @@ def repeated_lines(docs: DataFrame, similarity: Similarity = SIMILAR_LINE) -> Da
 
 def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
+
+
+def _trimmed(line: Column) -> Column:
+    """Spark walks through a whole line to trim it, so only lines with a blank end are trimmed."""
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
