@@ -92,12 +92,16 @@ def test_terms_that_give_an_identifier_away_are_hidden(spark, without_broadcasts
     texts = [*letters, once, once, "Quibble", *others]
     found = sorted(sanitise(documents(spark, enumerate(texts)), Disclosure(min_texts=2)).collect())
     for text, row in zip(letters, found):
-        assert [(text[s.start : s.end], s.kind, s.replacement) for s in row.spans] == [
+        expected = [
             ("Zyxwell", "term", "[removed]"),
             ("Kalomiqq", "term", "Kal*"),
             ("zw@mail.test", "email", "[email]"),
             ("ZYXWELL", "term", "[removed]"),
+            # Two letters have this word far from the address, and no other text has it.
+            *[(word, "term", f"{word[:3]}*") for word in re.findall(r"(?i)\bsatikapa\b", text)],
         ]
+        expected.sort(key=lambda span: text.index(span[0]))
+        assert [(text[s.start : s.end], s.kind, s.replacement) for s in row.spans] == expected
         assert "Write to [removed] Kal*, ﻿😀 [email] or the desk." in row.text
     for text, row in zip(texts[4:], found[4:], strict=True):
         assert row.text == text.replace("q@mail.test", "[email]")
@@ -109,7 +113,7 @@ def test_hidden_terms_are_those_that_plain_counting_finds(spark):
     terms = [re.findall(r"\w+", text.lower()) for text in texts]
     with_term = Counter(term for own in terms for term in set(own))
     # An address is three terms, with 36 before it and 36 after it.
-    mentions = [(own[36], {*own[16:36], *own[39:59]}) for own in terms[150:]]
+    mentions = [(own[36], {*own[:36], *own[39:]}) for own in terms[150:]]
     with_entity = Counter(entity for entity, _ in mentions)
     together = Counter((entity, term) for entity, context in mentions for term in context)
 
@@ -126,6 +130,28 @@ def test_hidden_terms_are_those_that_plain_counting_finds(spark):
     assert all(expected) and hidden == [set()] * 150 + expected
 
 
+def _sanitised(spark, texts):
+    return [row.text for row in sorted(sanitise(documents(spark, enumerate(texts))).collect())]
+
+
+def test_revealing_terms_are_hidden_at_any_distance(spark):
+    filler = "and so on " * 30
+    texts = [f"Zyxwell {filler}zw@mail.test"]
+    texts += [f"Quibble q@mail.test {filler}"] * 16 + [f"Quibble {filler}q@mail.test"] * 4
+    texts += [f"Wombly w@mail.test {filler}"] * 9 + [f"w@mail.test {filler}Wombly"]
+    texts += [f"jorvik@mail.test {filler}"] * 3 + [f"Jorvik {filler}jorvik@mail.test"]
+    expected = [re.sub(r"[A-Z]\w+", "[removed]", re.sub(r"\S+@\S+", "[email]", t)) for t in texts]
+    others = [filler] * 24 + [f"Quibble {filler}"]
+    assert _sanitised(spark, texts + others) == expected + others
+
+
+def test_every_name_of_a_long_directory_is_hidden(spark):
+    names = [f"n{n:x}" for n in range(20_000)]
+    directory = " ".join(names + [f"user{n}@mail.test" for n in range(20_000)])
+    words = _sanitised(spark, [directory, "other", "texts"])[0].split()
+    assert Counter(words) == {"[removed]": 20_000, "[email]": 20_000}
+
+
 def test_sanitising_odd_rows(spark):
     long_runs = "7" * 300_000 + " @ " + "a" * 300_000 + " +1" + " " * 100_000
     long_runs += "b@c" + ".d" * 100_000

@@ -3,8 +3,8 @@
 Blanking an email address helps little if its owner's rare name stays next to it. Following
 C-sanitisation (Sánchez and Batet, 2016), each identifier is a protected entity c with the
 information content IC(c) = -log P(c), and a term t discloses PMI(c; t) = log(P(c | t) / P(c)) of
-it. Probabilities are shares of all documents. A term co-occurs with an entity if it stands within
-some words of it, which keeps the counting linear even for long lists of addresses.
+it. Probabilities are shares of all documents. A document's terms are its words outside identifiers,
+and each of them co-occurs with each of its entities, however far apart they stand.
 """
 
 from dataclasses import dataclass
@@ -26,16 +26,14 @@ _LETTER = r"[\p{L}\p{M}\p{N}]"
 class Disclosure:
     """When a term is hidden.
 
-    It must disclose more than ``max_share`` of an entity's information, and have stood within
-    ``context_words`` of it in ``min_texts`` different texts. Most identifiers occur only once, so
-    by default one is enough, at the price of hiding some words that are merely rare. A term is
-    generalised to its first ``stem_length`` characters if those disclose little enough, and is
-    removed otherwise.
+    It must disclose more than ``max_share`` of an entity's information, and occur with it in
+    ``min_texts`` different texts. Most identifiers occur only once, so by default one is enough, at
+    the price of hiding the words of their documents that are merely rare. A term is generalised to
+    its first ``stem_length`` characters if those disclose little enough, and is removed otherwise.
     """
 
     max_share: float = 0.9
     min_texts: int = 1
-    context_words: int = 20
     stem_length: int = 3
 
 
@@ -43,104 +41,117 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     """Per row: doc_id, the sanitised ``text``, and its ``spans`` in the original text.
 
     A span has a kind (email, ip, card, phone or term), start, end and replacement. Spans are in
-    order of start and then of kind, and count code points. A term that gives away an entity beside
-    it is hidden throughout that document, so documents without an identifier never change.
+    order of start and then of kind, and count code points. A term that gives away an entity is
+    hidden in every document that has the entity, so documents without an identifier never change.
 
     A null text becomes empty. Equal texts get equal results, whatever their ids, null or repeated;
     each row counts in the statistics. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", valid_text().alias("text"))
     texts = texts.selectExpr("*", "xxhash64(text) AS text_hash")
-    mentions = materialize(_mentions(texts, disclosure.context_words))
-    nearby = mentions.select("text_hash", "entity", F.explode("context").alias("term"))
     hidden = (
-        join_lookup(nearby, _revealing(texts, mentions, nearby, disclosure), ["entity", "term"])
+        _revealing(_contents(texts), texts.count(), disclosure)
         .groupBy("text_hash", "term")
         .agg(F.bool_and("may_generalise").alias("may_generalise"))
         .groupBy("text_hash")
-        .agg(F.collect_list(F.struct("term", "may_generalise")).alias("hidden"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "may_generalise"))).alias("hidden"))
     )
     return _rewritten(join_lookup(texts, hidden, ["text_hash"], "left"), disclosure.stem_length)
 
 
-def _terms(text: str) -> str:
-    return f"regexp_extract_all(lower({text}), r'{_LETTER}++', 0)"
+def _contents(texts: DataFrame) -> DataFrame:
+    """Per row: text_hash, and its distinct ``entities`` and ``terms``."""
+    entities = "transform(known, span -> concat(span.kind, ':', lower(span.value)))"
+    rest = f"array_join({spans.gaps('text', 'known')}, ' ')"
+    terms = f"regexp_extract_all(lower({rest}), r'{_LETTER}++', 0)"
+    both = f"named_struct('entities', array_distinct({entities}), 'terms', array_distinct({terms}))"
+    both = spans.let("known", identifier_spans("text"), both)
+    return texts.selectExpr("text_hash", f"inline(array({both}))")
 
 
-def _mentions(texts: DataFrame, width: int) -> DataFrame:
-    """One row per document and ``entity``, with the distinct terms around it as its ``context``."""
-    before = f"slice(around[i], greatest(size(around[i]) - {width}, 0) + 1, {width})"
-    mention = (
-        "named_struct('entity', concat(span.kind, ':', lower(span.value)), "
-        f"'context', concat({before}, slice(around[i + 1], 1, {width})))"
-    )
-    around = f"transform({spans.gaps('text', 'known')}, gap -> {_terms('gap')})"
-    found = spans.let("around", around, f"transform(known, (span, i) -> {mention})")
-    found = spans.let("known", identifier_spans("text"), f"if(size(known) = 0, array(), {found})")
-    # Sorting puts an entity's mentions side by side, so they are merged without a shuffle.
-    edges = (
-        "filter(sequence(0, size(sorted)), "
-        "i -> NOT (get(sorted, i - 1).entity <=> get(sorted, i).entity))"
-    )
-    merged = (
-        "transform(slice(edges, 2, size(edges)), (stop, i) -> named_struct("
-        "'entity', sorted[edges[i]].entity, "
-        "'context', array_distinct(flatten(slice(sorted, edges[i] + 1, stop - edges[i]).context))))"
+def _mentions(contents: DataFrame, min_texts: int) -> DataFrame:
+    """One row per text and ``entity_set``, with the number of rows that have it, ``with_entity``.
+
+    Entities that occur in the very same texts are given away by the same terms. They are tested as
+    one set, so that a long list of addresses costs no more than a single one.
+    """
+    mentions = contents.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.bit_xor("text_hash").alias("entity_set"),
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("texts"),
     )
-    merged = spans.let("sorted", f"sort_array({found})", spans.let("edges", edges, merged))
-    return texts.selectExpr("text_hash", f"inline({merged})")
+    entities = entities.where(F.col("texts") >= min_texts)
+    sets = entities.groupBy("entity_set", "with_entity").agg(F.min("entity").alias("entity"))
+    return join_lookup(mentions, sets, ["entity"]).select("text_hash", "entity_set", "with_entity")
 
 
-def _revealing(
-    texts: DataFrame, mentions: DataFrame, nearby: DataFrame, disclosure: Disclosure
-) -> DataFrame:
-    """Each entity with the terms that disclose too much of it; some ``may_generalise``."""
-    pairs = nearby.groupBy("entity", "term").agg(
-        F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts")
-    )
-    pairs = materialize(pairs.where(F.col("texts") >= disclosure.min_texts))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    entities = entities.where(F.col("with_entity") >= disclosure.min_texts)
+def _revealing(contents: DataFrame, documents: int, disclosure: Disclosure) -> DataFrame:
+    """Each text with the terms that disclose too much of its entities; some ``may_generalise``."""
+
+    def discloses(together: str, with_term: str) -> Column:
+        information = F.log(documents / F.col("with_entity"))
+        certainty = F.least(F.col(together) / F.col(with_term), F.lit(1))
+        return information + F.log(certainty) > disclosure.max_share * information
 
+    term = F.explode("terms").alias("term")
+    terms = contents.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = materialize(terms)
     stem = F.left("term", F.lit(disclosure.stem_length)).alias("stem")
-    uses = texts.selectExpr(f"explode(array_distinct({_terms('text')})) AS term")
-    terms = materialize(uses.groupBy("term").agg(F.count("*").alias("with_term")))
     # A stem is in at least as many documents as its commonest term, so this errs towards removal.
     stems = terms.groupBy(stem).agg(F.max("with_term").alias("with_stem"))
 
-    documents = texts.count()
+    personal = contents.where("size(entities) > 0").groupBy("text_hash")
+    lists = [F.first(name).alias(name) for name in ("entities", "terms")]
+    personal = materialize(personal.agg(F.count("*").alias("copies"), *lists))
+    uses = personal.select("text_hash", "copies", term)
+    uses = join_lookup(uses, sharing_keys(terms, uses, ["term"]), ["term"])
+    candidates = join_lookup(uses, _mentions(personal, disclosure.min_texts), ["text_hash"])
+    # Most terms are so common that they would not pass even if all rows with the entity had them.
+    candidates = materialize(candidates.where(discloses("with_entity", "with_term")))
+
+    pairs = candidates.groupBy("entity_set", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("together"), F.count("*").alias("texts")
+    )
+    pairs = pairs.where(F.col("texts") >= disclosure.min_texts)
+    pairs = pairs.where(discloses("together", "with_term"))
+    pairs = join_lookup(materialize(pairs.select("*", stem)), stems, ["stem"])
+    is_safe = ~discloses("with_entity", "with_stem") & (F.col("stem") != F.col("term"))
+    pairs = pairs.select("entity_set", "term", is_safe.alias("may_generalise"))
+    return join_lookup(candidates, pairs, ["entity_set", "term"])
 
-    def discloses(together: Column, with_term: str) -> Column:
-        information = F.log(documents / F.col("with_entity"))
-        mutual_information = information + F.log(F.least(together / F.col(with_term), F.lit(1)))
-        return mutual_information > disclosure.max_share * information
 
-    # A term that only ever touches an identifier has no count, and then discloses everything.
-    pairs = join_lookup(pairs, sharing_keys(terms, pairs, ["term"]), ["term"], "left")
-    pairs = join_lookup(pairs, entities, ["entity"])
-    pairs = pairs.where(discloses(F.col("together"), "with_term"))
-    pairs = join_lookup(materialize(pairs.select("*", stem)), stems, ["stem"], "left")
-    is_safe = ~discloses(F.col("with_entity"), "with_stem") & (F.col("stem") != F.col("term"))
-    return pairs.select("entity", "term", is_safe.alias("may_generalise"))
+def _verdict(word: str) -> str:
+    """Whether the sorted list ``hidden`` lets a word be generalised, or null if it lacks the word.
+
+    Spark searches a map entry by entry, which is too slow for long texts, so this bisects.
+    """
+    further = "low + shiftleft(1, power)"
+    place = (
+        "aggregate(sequence(int(log2(size(hidden))), 0), 0, "
+        f"(low, power) -> if(get(hidden, {further}).term <= word, {further}, low))"
+    )
+    verdict = "if(entry.term = word, entry.may_generalise, NULL)"
+    return spans.let("word", word, spans.let("entry", f"hidden[{place}]", verdict))
 
 
 def _rewritten(texts: DataFrame, stem_length: int) -> DataFrame:
     """Replace identifiers, and the terms that a row's list ``hidden`` names."""
     words = spans.matches("rest", f"r'{_LETTER}++'", "term", len(KINDS))
     words = spans.let("rest", spans.blanked("text", "known"), words)
-    terms = f"filter({words}, span -> map_contains_key(verdicts, lower(span.value)))"
+    verdict = _verdict("lower(span.value)")
+    terms = f"filter({words}, span -> {verdict} IS NOT NULL)"
     replacement = (
         "CASE WHEN span.kind != 'term' THEN concat('[', span.kind, ']') "
-        f"WHEN verdicts[lower(span.value)] THEN concat(substr(span.value, 1, {stem_length}), '*') "
+        f"WHEN {verdict} THEN concat(substr(span.value, 1, {stem_length}), '*') "
         f"ELSE '{REMOVED}' END"
     )
     span = (
         "named_struct('kind', span.kind, 'start', span.start, 'end', span.end, "
         f"'replacement', {replacement})"
     )
-    found = f"if(verdicts IS NULL, known, sort_array(concat(known, {terms})))"
+    found = f"if(hidden IS NULL, known, sort_array(concat(known, {terms})))"
     found = spans.let("known", identifier_spans("text"), found)
-    texts = texts.selectExpr("doc_id", "text", "map_from_entries(hidden) AS verdicts")
     texts = texts.selectExpr("doc_id", "text", f"transform({found}, span -> {span}) AS spans")
     sanitised = spans.replaced("text", "spans", "spans.replacement")
     return texts.selectExpr("doc_id", f"{sanitised} AS text", "spans")
