@@ -34,14 +34,14 @@ def _refilled(*values):
 
 def test_copies_and_consistent_refillings_are_leaks(spark, without_broadcasts):
     cases = [
-        (QUESTION, [1], False),
-        (QUESTION.upper(), [1], False),
-        (QUESTION.lower().replace(",", " -\n"), [1], False),
-        (_refilled("Eve Li", "Tom", "twelve pounds", "Tom", "€1,200"), [1], True),
+        (QUESTION, [1, 7], False),
+        (QUESTION.upper(), [1, 7], False),
+        (QUESTION.lower().replace(",", " -\n"), [1, 7], False),
+        (_refilled("Eve Li", "Tom", "twelve pounds", "Tom", "€1,200"), [1, 7], True),
         (SHORT_QUESTION, [2], False),
         (LIST_OF_SLOTS, [3], False),
         (prose("item without an id", 20), [None], False),
-        ("Eve gives Tom 7 lb of the apples, and Tom then sells them at", [1], True),
+        ("Eve gives Tom 7 lb of the apples, and Tom then sells them at", [1, 7], True),
         ("Eve gives Tom 7 lb of the apples, and Eve then sells them at", [], False),
         ("Eve gives Tom 7 lb of the apples, and Joe then sells them at", [], False),
         ("Eve gives Tom 7 of the pears, and Tom then sells them at", [], False),
@@ -55,6 +55,18 @@ def test_copies_and_consistent_refillings_are_leaks(spark, without_broadcasts):
     assert all(row.contaminated == bool(row.item_ids) for row in found)
 
 
+def _leaks(spark, texts, items):
+    found = contamination(documents(spark, enumerate(texts)), _benchmark(spark, items))
+    return [tuple(row)[2:] for row in sorted(found.collect())]
+
+
+def test_items_that_share_windows_are_all_listed_and_windows_count_once(spark):
+    refilled = _refilled("Eve", "Tom", "7 lb", "Tom", "$4")
+    ending = "for each of the bags that he can fill. How much does he earn?"
+    items = [(1, QUESTION), (2, QUESTION), (3, ending), (4, refilled), (5, SHORT_QUESTION)]
+    assert _leaks(spark, [QUESTION], items) == [(21, 0, [1, 2, 3, 4])]
+
+
 def test_leaks_in_odd_rows(spark):
     leaks = [(None, QUESTION), (22, QUESTION), *[(40, f"{prose(1, 90_000)} {QUESTION}")] * 2]
     docs = documents(spark, ODD_ROWS + leaks)

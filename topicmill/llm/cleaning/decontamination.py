@@ -7,7 +7,8 @@ is the same in the item is the same in the document, and what differs, differs.
 kg and Bob ..." matches "Eve gives Tom 7 lb and Tom ...", but not "Eve gives Tom 7 lb and Eve ...".
 
 The pass over all documents carries only a hash per window. Slots are looked at in a second pass
-over the documents that had a match. Both indexes have one row per key, so no join multiplies rows.
+over the documents that had a match. There a window meets every item that has it, and items
+that read alike are one *entry*, so repeating an item adds no work.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,8 +47,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     """Per row: doc_id, contaminated, verbatim_windows, reparameterised_windows and item_ids.
 
     The benchmark is (item_id, text). Punctuation and spacing are ignored, and so is a change of a
-    whole passage to lower or upper case. A window that several items share is credited to the
-    smallest id. Null and empty texts, and items under ``MIN_TOKENS``, match nothing. Null ids and
+    whole passage to lower or upper case. Every leaked item is listed, whatever it shares with other
+    items. Null and empty texts, and items under ``MIN_TOKENS``, match nothing. Null ids and
     repeated rows are judged by their text. Other columns are ignored, and no rows give no rows.
     """
     rows = join_lookup(docs.select(row_key()), _leaks(docs, benchmark, window), ["row_key"], "left")
@@ -67,7 +68,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """One row for each contaminated ``row_key``."""
-    templates, fillings, widths = _index(benchmark, window)
+    entries, widths = _entries(benchmark, window)
+    places = Lookup.computed(_places(entries, widths))
+    templates = Lookup.computed(places.rows.select("template_hash").distinct())
     texts = docs.select(row_key(), "text")
     hashes = _windows(_canonical(texts), widths).select("row_key", "template_hash")
     if not templates.is_small:
@@ -76,29 +79,38 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     suspects = join_lookup(texts, matched, ["row_key"], "semi").distinct()
 
     windows = _sliced(_windows(_canonical(suspects), widths))
-    hits = _with_slots(templates.join_to(windows, ["template_hash"]))
-    hits = fillings.join_to(hits, ["filling"], "left")
-    is_verbatim = F.col("is_known").isNotNull()
-    is_consistent = F.array_contains("patterns", F.col("pattern"))
-    # Windows at the same distance from their places in an item are one passage. A single
-    # inconsistent window shows that the passage is not that item with other values.
-    passages = hits.groupBy("row_key", "item_id", F.col("position") - F.col("item_position")).agg(
-        F.count_if(is_verbatim).alias("verbatim"),
-        F.count_if(~is_verbatim & is_consistent).alias("refilled"),
-        F.bool_or(F.col("pattern").isNotNull() & ~is_consistent).alias("is_inconsistent"),
-        F.collect_set("verbatim_item_id").alias("quoted"),
+    hits = _with_slots(templates.join_to(windows, ["template_hash"], "semi"))
+    hits = hits.withColumn("key", F.explode(F.array("template_hash", "filling")))
+    passages = _passages(places.join_to(materialize(hits), ["template_hash", "key"]))
+    passages = join_lookup(passages, entries.select("entry", "items"), ["entry"])
+
+    def united(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(name)))
+
+    verbatim = united("verbatim")
+    refilled = F.array_except(united("refilled"), verbatim)
+    return passages.groupBy("row_key").agg(
+        F.size(verbatim).cast("bigint").alias("verbatim_windows"),
+        F.size(refilled).cast("bigint").alias("reparameterised_windows"),
+        F.sort_array(united("items")["item_id"]).alias("item_ids"),
     )
-    passages = passages.withColumn("refilled", F.expr("if(is_inconsistent, 0, refilled)"))
-    items = F.expr("if(size(quoted) > 0, quoted, array(item_id))")
-    return (
-        passages.where("verbatim + refilled > 0")
-        .groupBy("row_key")
-        .agg(
-            F.sum("verbatim").alias("verbatim_windows"),
-            F.sum("refilled").alias("reparameterised_windows"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set(items)))).alias("item_ids"),
-        )
+
+
+def _passages(hits: DataFrame) -> DataFrame:
+    """The passages that leak an ``entry``, with their ``verbatim`` and ``refilled`` windows.
+
+    Windows at the same distance from their places in an item are one passage. A single
+    inconsistent window shows that the passage is not that item with other values.
+    """
+    window = F.xxhash64("position", "template_hash")
+    is_verbatim = F.col("filling") == F.col("item_filling")
+    is_refilled = F.bool_and(F.col("pattern") == F.col("item_pattern"))
+    passages = hits.groupBy("row_key", "entry", F.col("position") - F.col("item_position")).agg(
+        F.collect_list(F.when(is_verbatim, window)).alias("verbatim"),
+        F.when(is_refilled, F.collect_list(window)).otherwise(F.array()).alias("refilled"),
     )
+    passages = passages.select("row_key", "entry", "verbatim", "refilled")
+    return passages.where("size(verbatim) + size(refilled) > 0")
 
 
 def _passing_bloom_filter(windows: DataFrame, templates: DataFrame) -> DataFrame:
@@ -113,28 +125,35 @@ def _passing_bloom_filter(windows: DataFrame, templates: DataFrame) -> DataFrame
     return probed.where(bits.bitwiseAND(F.col("bits")) == bits).select(*windows.columns)
 
 
-def _index(benchmark: DataFrame, window: int) -> tuple[Lookup, Lookup, list[int]]:
-    """The benchmark's windows by template and by exact filling, and the widths that they have."""
+def _entries(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
+    """Each distinct ``entry`` with the ``items`` that read so, and the widths of their windows."""
     # Names are known by their capitals, so a copy in one case has the lower-cased item's template.
     variants = F.explode(F.array("text", F.lower("text"))).alias("text")
     items = _canonical(benchmark.select("item_id", variants))
-    items = items.withColumn("item_width", F.least(F.size("template"), F.lit(window)))
-    items, found = measured(
-        items.where(F.col("item_width") >= min(MIN_TOKENS, window)),
-        widths=F.collect_set("item_width"),
-    )
-    widths = sorted(found["widths"]) or [window]
-    windows = _with_slots(_sliced(_windows(items, widths).where("width = item_width")))
-    first = F.min(F.struct("item_id", F.col("position").alias("item_position")))
-    # A window has few slots, so there are only few ways for them to be equal to each other.
-    templates = windows.groupBy("template_hash").agg(
-        first.alias("first"), F.collect_set("pattern").alias("patterns")
-    )
-    fillings = windows.groupBy("filling").agg(
-        F.min("item_id").alias("verbatim_item_id"), F.lit(True).alias("is_known")
+    items = items.where(F.size("template") >= min(MIN_TOKENS, window))
+    # Inside a struct, a null id is collected like any other.
+    ids = F.collect_set(F.struct("item_id")).alias("items")
+    reading = ["words", "template"]
+    entries = items.groupBy(*reading).agg(ids).withColumn("entry", F.xxhash64(*reading))
+    entries = entries.withColumn("item_width", F.least(F.size("template"), F.lit(window)))
+    entries, found = measured(entries, widths=F.collect_set("item_width"))
+    return entries, sorted(found["widths"]) or [window]
+
+
+def _places(entries: DataFrame, widths: list[int]) -> DataFrame:
+    """Every window of every entry, under the ``key`` that a document's window must have.
+
+    A window that is mostly slots would fit too much other text, so it can only match verbatim.
+    """
+    windows = _windows(entries.drop("items"), widths).where("width = item_width")
+    windows = _with_slots(_sliced(windows))
+    is_telling = 2 * F.col("literals") >= F.col("width")
+    return windows.select(
+        "template_hash",
+        F.when(is_telling, F.col("template_hash")).otherwise(F.col("filling")).alias("key"),
+        "entry",
+        *[F.col(name).alias(f"item_{name}") for name in ("position", "filling", "pattern")],
     )
-    templates = templates.select("template_hash", "first.*", "patterns")
-    return Lookup.computed(templates), Lookup.computed(fillings), widths
 
 
 def _canonical(texts: DataFrame) -> DataFrame:
@@ -185,14 +204,14 @@ def _sliced(windows: DataFrame) -> DataFrame:
 def _with_slots(windows: DataFrame) -> DataFrame:
     """Hashes of a window's exact ``filling``, and of the ``pattern`` of which slots are equal.
 
-    A window that is mostly slots would fit too much other text, so it gets no pattern and can only
-    match verbatim.
+    ``literals`` counts its tokens that are no slots.
     """
     slots = "filter(zip_with(template, words, (t, w) -> concat(t, w)), s -> startswith(s, '<'))"
     pattern = "xxhash64(transform(slots, slot -> array_position(slots, slot)))"
-    hashes = {
-        "filling": F.xxhash64("words"),
-        "pattern": F.expr(f"if(2 * size(slots) <= width, {pattern}, NULL)"),
+    described = {
+        "filling": F.xxhash64("template_hash", "words"),
+        "pattern": F.expr(pattern),
+        "literals": F.col("width") - F.size("slots"),
     }
-    windows = windows.withColumn("slots", F.expr(slots)).withColumns(hashes)
+    windows = windows.withColumn("slots", F.expr(slots)).withColumns(described)
     return windows.drop("slots", "words", "template")
