@@ -67,6 +67,23 @@ def test_items_that_share_windows_are_all_listed_and_windows_count_once(spark):
     assert _leaks(spark, [QUESTION], items) == [(21, 0, [1, 2, 3, 4])]
 
 
+def test_items_that_are_mostly_slots_match_on_their_whole_template(spark):
+    items = [
+        (1, "Tom drives 60 miles in 2 hours. Find his speed."),
+        (2, "What is 15% of 80 dollars?"),
+        (3, "Add 1 kg, 2 kg, 3 kg and 4 kg to 5 kg, 6 kg or 7 kg."),
+    ]
+    cases = {
+        "so: Eve drives 90 km in 3 hours. Find his speed. now": (0, 1, [1]),
+        "What is 20% of 50 euros?": (0, 1, [2]),
+        "What is 20% of 20 euros?": (0, 0, []),
+        "What is 20% off 50 euros?": (0, 0, []),
+        "Add 11 g, 12 g, 13 g and 14 g to 15 g, 16 g or 17 g.": (0, 9, [3]),
+        "Add 11 g, 12 g, 13 g and 14 g to 15 g of flour.": (0, 0, []),
+    }
+    assert _leaks(spark, cases, items) == list(cases.values())
+
+
 def test_leaks_in_odd_rows(spark):
     leaks = [(None, QUESTION), (22, QUESTION), *[(40, f"{prose(1, 90_000)} {QUESTION}")] * 2]
     docs = documents(spark, ODD_ROWS + leaks)

@@ -11,7 +11,7 @@ over the documents that had a match. There a window meets every item that has it
 that read alike are one *entry*, so repeating an item adds no work.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.llm.support.rows import row_key, text_or_empty, without_rows
@@ -104,7 +104,8 @@ def _passages(hits: DataFrame) -> DataFrame:
     """
     window = F.xxhash64("position", "template_hash")
     is_verbatim = F.col("filling") == F.col("item_filling")
-    is_refilled = F.bool_and(F.col("pattern") == F.col("item_pattern"))
+    is_consistent = F.bool_and(F.col("pattern") == F.col("item_pattern"))
+    is_refilled = is_consistent & (F.count("*") >= F.max("windows_needed"))
     passages = hits.groupBy("row_key", "entry", F.col("position") - F.col("item_position")).agg(
         F.collect_list(F.when(is_verbatim, window)).alias("verbatim"),
         F.when(is_refilled, F.collect_list(window)).otherwise(F.array()).alias("refilled"),
@@ -143,14 +144,20 @@ def _entries(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
 def _places(entries: DataFrame, widths: list[int]) -> DataFrame:
     """Every window of every entry, under the ``key`` that a document's window must have.
 
-    A window that is mostly slots would fit too much other text, so it can only match verbatim.
+    A window that is mostly slots would fit too much other text, so alone it can only match
+    verbatim. An item that has no other windows is matched on its whole template: all its windows
+    must fit in a row. Without any literal word, only its values tell an item from any other list.
     """
     windows = _windows(entries.drop("items"), widths).where("width = item_width")
     windows = _with_slots(_sliced(windows))
     is_telling = 2 * F.col("literals") >= F.col("width")
+    item = Window.partitionBy("entry")
+    is_whole = ~F.bool_or(is_telling).over(item) & (F.max("literals").over(item) > 0)
+    key = F.when(is_telling | is_whole, F.col("template_hash")).otherwise(F.col("filling"))
     return windows.select(
         "template_hash",
-        F.when(is_telling, F.col("template_hash")).otherwise(F.col("filling")).alias("key"),
+        key.alias("key"),
+        F.when(is_whole, F.count("*").over(item)).otherwise(1).alias("windows_needed"),
         "entry",
         *[F.col(name).alias(f"item_{name}") for name in ("position", "filling", "pattern")],
     )
