@@ -84,6 +84,20 @@ def test_items_that_are_mostly_slots_match_on_their_whole_template(spark):
     assert _leaks(spark, cases, items) == list(cases.values())
 
 
+def test_each_word_of_a_name_counts_towards_the_shortest_item(spark):
+    title = "Who wrote The Old Man And The Sea?"
+    cases = {
+        title: (1, 0, [1]),
+        title.lower(): (1, 0, [1]),
+        "Pub Quiz Who wrote The Old Man\nAnd The Sea Answer Below": (1, 0, [1]),
+        f"{title} {QUESTION}": (22, 0, [1, 3]),
+        "Who wrote The Lord Of The Rings?": (0, 0, []),
+        "Who wrote Moby Dick?": (0, 0, []),
+    }
+    items = [(1, title), (2, "Who wrote Moby Dick?"), (3, QUESTION)]
+    assert _leaks(spark, cases, items) == list(cases.values())
+
+
 def test_leaks_in_odd_rows(spark):
     leaks = [(None, QUESTION), (22, QUESTION), *[(40, f"{prose(1, 90_000)} {QUESTION}")] * 2]
     docs = documents(spark, ODD_ROWS + leaks)

@@ -20,6 +20,7 @@ from topicmill.sources.scratch import materialize, measured
 
 WINDOW = 10
 # An item shorter than the window is matched whole, unless it is too short to be recognisable.
+# Towards this minimum, each word of a name counts.
 MIN_TOKENS = 5
 # So many words of 64 bits pass about one window in seventy, for a benchmark of ten million.
 _BLOOM_WORDS = 2**21
@@ -68,17 +69,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """One row for each contaminated ``row_key``."""
-    entries, widths = _entries(benchmark, window)
+    entries, widths, cases = _entries(benchmark, window)
     places = Lookup.computed(_places(entries, widths))
     templates = Lookup.computed(places.rows.select("template_hash").distinct())
     texts = docs.select(row_key(), "text")
-    hashes = _windows(_canonical(texts), widths).select("row_key", "template_hash")
+    hashes = _windows(_readings(texts, cases), widths).select("row_key", "template_hash")
     if not templates.is_small:
         hashes = materialize(_passing_bloom_filter(hashes, templates.rows))
     matched = templates.join_to(hashes, ["template_hash"], "semi").select("row_key").distinct()
     suspects = join_lookup(texts, matched, ["row_key"], "semi").distinct()
 
-    windows = _sliced(_windows(_canonical(suspects), widths))
+    windows = _sliced(_windows(_readings(suspects, cases), widths))
     hits = _with_slots(templates.join_to(windows, ["template_hash"], "semi"))
     hits = hits.withColumn("key", F.explode(F.array("template_hash", "filling")))
     passages = _passages(places.join_to(materialize(hits), ["template_hash", "key"]))
@@ -126,19 +127,27 @@ def _passing_bloom_filter(windows: DataFrame, templates: DataFrame) -> DataFrame
     return probed.where(bits.bitwiseAND(F.col("bits")) == bits).select(*windows.columns)
 
 
-def _entries(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
-    """Each distinct ``entry`` with the ``items`` that read so, and the widths of their windows."""
+def _entries(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int], list[bool]]:
+    """Each distinct ``entry`` with the ``items`` that read so, and the widths and cases in use.
+
+    An item with too few tokens once its names are merged is ``caseless``: it is compared word by
+    word with the lower-cased documents.
+    """
+    is_short = F.size("template") < min(MIN_TOKENS, window)
+    items = _canonical(benchmark.select("item_id", "text", F.col("text").alias("given")))
     # Names are known by their capitals, so a copy in one case has the lower-cased item's template.
-    variants = F.explode(F.array("text", F.lower("text"))).alias("text")
-    items = _canonical(benchmark.select("item_id", variants))
-    items = items.where(F.size("template") >= min(MIN_TOKENS, window))
+    variants = F.explode(F.array("given", F.lower("given"))).alias("text")
+    items = _canonical(items.select("item_id", is_short.alias("caseless"), variants))
+    items = items.where(~is_short)
     # Inside a struct, a null id is collected like any other.
     ids = F.collect_set(F.struct("item_id")).alias("items")
-    reading = ["words", "template"]
+    reading = ["caseless", "words", "template"]
     entries = items.groupBy(*reading).agg(ids).withColumn("entry", F.xxhash64(*reading))
     entries = entries.withColumn("item_width", F.least(F.size("template"), F.lit(window)))
-    entries, found = measured(entries, widths=F.collect_set("item_width"))
-    return entries, sorted(found["widths"]) or [window]
+    entries, found = measured(
+        entries, widths=F.collect_set("item_width"), cases=F.collect_set("caseless")
+    )
+    return entries, sorted(found["widths"]) or [window], sorted(found["cases"]) or [False]
 
 
 def _places(entries: DataFrame, widths: list[int]) -> DataFrame:
@@ -163,6 +172,12 @@ def _places(entries: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _readings(texts: DataFrame, cases: list[bool]) -> DataFrame:
+    """Each text in canonical form: as it is, lower-cased for ``caseless`` entries, or both."""
+    texts = texts.withColumn("caseless", F.explode(F.lit(cases)))
+    return _canonical(texts.withColumn("text", F.expr("if(caseless, lower(text), text)")))
+
+
 def _canonical(texts: DataFrame) -> DataFrame:
     """In place of ``text``, its ``tokens`` and the ``template`` that has one entry for each."""
 
@@ -193,7 +208,10 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     places = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position")
     entries = [F.get("template", F.col("position") + step) for step in range(max(widths))]
     hashed = [
-        F.struct(F.lit(width).alias("width"), F.xxhash64(*entries[:width]).alias("template_hash"))
+        F.struct(
+            F.lit(width).alias("width"),
+            F.xxhash64("caseless", *entries[:width]).alias("template_hash"),
+        )
         for width in widths
     ]
     each = hashed[0] if len(hashed) == 1 else F.explode(F.array(*hashed))
