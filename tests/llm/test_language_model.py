@@ -1,4 +1,5 @@
 from bisect import bisect_left
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from topicmill.llm.scoring import language_model
 from topicmill.llm.scoring.elias_fano import EliasFano, Trie
 from topicmill.llm.scoring.language_model import TrigramModel, train_and_score
 from topicmill.llm.scoring.trigram_shards import Smoothing
@@ -103,3 +105,56 @@ def test_tuples_reach_their_shards_through_several_relays(spark):
     bundles = spark.range(-500, 500, numPartitions=7).mapInArrow(send, BUNDLE_SCHEMA)
     found = shards.apply(bundles, receive, "shard BIGINT, id BIGINT")
     assert bag(found) == {(n % shards.count, n): 1 for n in range(-500, 500)}
+
+
+def _bundles_of_one_task(spark, shards, shard_of):
+    """The numbers below 6,000, sent 200 at a time."""
+
+    def send(batches):
+        for _ in batches:
+            for values in np.arange(6000).reshape(-1, 200):
+                yield shards.bundle(shard_of(values), [values])
+
+    ship_library(spark)
+    return spark.range(1, numPartitions=1).mapInArrow(send, BUNDLE_SCHEMA)
+
+
+def test_a_relay_never_holds_all_that_a_large_task_has_sent(spark, monkeypatch):
+    class ShardsWithLittleMemory(Shards):
+        @staticmethod
+        def _bundle(columns, group_size):
+            if len(columns[0]) > 800:
+                raise MemoryError(f"{len(columns[0])} tuples at once")
+            return Shards._bundle(columns, group_size)
+
+    def receive(shard, values):
+        return pa.table({"shard": np.full(len(values), shard), "id": values})
+
+    monkeypatch.setattr(sharding, "ROWS_PER_SHARD", 800)
+    shards = ShardsWithLittleMemory(count=9, fan_out=8)
+    bundles = _bundles_of_one_task(spark, shards, lambda values: values % 9)
+    found = shards.apply(bundles, receive, "shard BIGINT, id BIGINT")
+    assert bag(found) == {(n % 9, n): 1 for n in range(6000)}
+
+
+def test_a_crowded_shard_is_worked_off_in_full_portions(spark, monkeypatch, configured):
+    def receive(shard, values):
+        return pa.record_batch({"shard": [shard], "ids": [values]})
+
+    monkeypatch.setattr(sharding, "ROWS_PER_SHARD", 800)
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    shards = Shards(count=4)
+    bundles = _bundles_of_one_task(spark, shards, lambda values: np.full(len(values), 2))
+    found = shards.apply_in_portions(bundles, receive, "shard BIGINT, ids ARRAY<BIGINT>").collect()
+    assert [(row.shard, len(row.ids)) for row in found] == [(2, 800)] * 7 + [(2, 400)]
+    assert sorted(n for row in found for n in row.ids) == list(range(6000))
+
+
+def test_relays_and_portions_change_no_score(spark, monkeypatch):
+    docs = documents(spark, [*ODD_ROWS, *[(n, prose(n)) for n in range(100, 160)]])
+    trains = F.col("doc_id") % 7 != 0
+    direct = bag(train_and_score(docs, trains))
+    monkeypatch.setattr(sharding, "ROWS_PER_SHARD", 300)
+    monkeypatch.setattr(language_model, "shard_count", lambda *_: 8)
+    monkeypatch.setattr(language_model, "Shards", partial(Shards, fan_out=3))
+    assert bag(train_and_score(docs, trains)) == direct

@@ -9,6 +9,7 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and then o
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -159,7 +160,7 @@ def _heavy_pairs(blocks: DataFrame, words: WordCounts, share: float) -> DataFram
 
 def _score(model: TrigramModel, blocks: DataFrame) -> DataFrame:
     layout = blocks.sparkSession.sparkContext.broadcast(model.layout)
-    costs = materialize(_trigram_costs(blocks, layout, model.sizes))
+    costs = _trigram_costs(blocks, layout, model.sizes)
     scored = _unigram_scores(blocks, layout).join(costs, "row")
     return scored.select(
         *("doc_id", "trained_on", "n_tokens", "n_known"),
@@ -191,7 +192,7 @@ def _trigram_costs(blocks: DataFrame, layout: Broadcast, sizes: DataFrame) -> Da
             detours = np.where(is_flooded, anywhere, anywhere - anywhere % shards)[homes]
             yield readers.bundle((homes + detours) % readers.count, [detours, rows, *trigrams])
 
-    def answer(reader: int, detours: np.ndarray, rows: np.ndarray, *trigrams) -> pa.Table:
+    def answer(reader: int, detours: np.ndarray, rows: np.ndarray, *trigrams) -> pa.RecordBatch:
         values = np.empty(len(rows), np.int64)
         homes = (reader - detours) % shards
         order = np.argsort(homes, kind="stable")
@@ -203,14 +204,21 @@ def _trigram_costs(blocks: DataFrame, layout: Broadcast, sizes: DataFrame) -> Da
         rows = rows[documents[:-1]]
         # Neighbouring rows are summed by the same task, which keeps their bundles compact.
         targets = hash_columns(rows >> 10) % np.uint64(readers.count)
-        return pa.table(readers.bundle(targets, [rows, -row_sums(values, documents)]))
+        return readers.bundle(targets, [rows, -row_sums(values, documents)])
 
     def add_up(_: int, rows: np.ndarray, costs: np.ndarray) -> pa.Table:
         parts = pa.table({"row": rows, "cost": costs})
         return parts.group_by("row", use_threads=False).aggregate([("cost", "sum")])
 
-    answers = readers.apply(blocks.mapInArrow(ask, BUNDLE_SCHEMA), answer, BUNDLE_SCHEMA)
-    return readers.apply(answers, add_up, "row BIGINT, cost_sum BIGINT")
+    def costs_of(some_blocks: DataFrame) -> DataFrame:
+        questions = some_blocks.mapInArrow(ask, BUNDLE_SCHEMA)
+        answers = readers.apply_in_portions(questions, answer, BUNDLE_SCHEMA)
+        return materialize(readers.apply(answers, add_up, "row BIGINT, cost_sum BIGINT"))
+
+    # Every hop leaves a copy of the trigrams on disk until the costs are written. Scoring the
+    # blocks in as many turns as there are hops keeps that at one copy of the corpus.
+    turn = F.pmod(F.xxhash64("first_row"), F.lit(readers.hops))
+    return reduce(DataFrame.union, [costs_of(blocks.where(turn == n)) for n in range(readers.hops)])
 
 
 def _unigram_scores(blocks: DataFrame, layout: Broadcast) -> DataFrame:

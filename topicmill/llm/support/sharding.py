@@ -5,7 +5,7 @@ So a task bundles its tuples for each shard into one row of compressed columns,
 the bundles.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -61,12 +61,20 @@ class Shards:
     """Tasks ``bundle`` their tuples, and ``apply`` runs a function on all tuples of each shard.
 
     With more shards than ``fan_out``, bundles would be too small to pay. They then first go to
-    some member of their shard's group, which pools what it gets and divides it further.
+    some member of their shard's group, which divides them further, a bounded portion at a time.
     """
 
     count: int
     fan_out: int = 1024
 
+    @property
+    def hops(self) -> int:
+        """How often a tuple is shuffled on the way to its shard."""
+        hops = 1
+        while self.fan_out**hops < self.count:
+            hops += 1
+        return hops
+
     def bundle(self, shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
         """Rows of ``BUNDLE_SCHEMA``. Tuples for one shard keep their order."""
         return self._bundle([shards.astype(np.int64), *columns], self._group_sizes()[0])
@@ -75,25 +83,41 @@ class Shards:
         self, bundles: DataFrame, function: Callable[..., pa.Table], schema: str
     ) -> DataFrame:
         """The rows that ``function(shard, *columns)`` returns for each shard that has tuples."""
-        for group_size in self._group_sizes()[1:]:
-            bundles = self._relay(bundles, group_size)
 
         def on_shard(rows: pa.Table) -> pa.Table:
             return function(rows["shard"][0].as_py(), *decompress(rows)[1:])
 
-        return by_shard(bundles).applyInArrow(on_shard, schema)
+        return by_shard(self._delivered(bundles)).applyInArrow(on_shard, schema)
+
+    def apply_in_portions(
+        self, bundles: DataFrame, function: Callable[..., pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Like ``apply``, for a function that need not see all tuples of a shard in one call.
+
+        A worker's memory then does not depend on how many tuples a shard gets.
+        """
+
+        def on_portion(rows: pa.Table) -> pa.RecordBatch:
+            return function(rows["shard"][0].as_py(), *decompress(rows)[1:])
+
+        return _map_portions(self._delivered(bundles), on_portion, schema)
 
     def _group_sizes(self) -> list[int]:
-        sizes = [1]
-        while sizes[0] * self.fan_out < self.count:
-            sizes.insert(0, sizes[0] * self.fan_out)
-        return sizes
+        """Every hop divides equally many ways, which keeps bundles large and relays evenly used."""
+        hops = self.hops
+        ways = next(ways for ways in range(1, self.fan_out + 1) if ways**hops >= self.count)
+        return [ways**later_hops for later_hops in reversed(range(hops))]
+
+    def _delivered(self, bundles: DataFrame) -> DataFrame:
+        for group_size in self._group_sizes()[1:]:
+            bundles = self._relay(bundles, group_size)
+        return bundles
 
     def _relay(self, bundles: DataFrame, group_size: int) -> DataFrame:
-        def divide(rows: pa.Table) -> pa.Table:
-            return pa.table(self._bundle(decompress(rows), group_size))
+        def divide(rows: pa.Table) -> pa.RecordBatch:
+            return self._bundle(decompress(rows), group_size)
 
-        return by_shard(bundles).applyInArrow(divide, BUNDLE_SCHEMA)
+        return _map_portions(bundles, divide, BUNDLE_SCHEMA)
 
     @staticmethod
     def _bundle(columns: Sequence[np.ndarray], group_size: int) -> pa.RecordBatch:
@@ -109,3 +133,30 @@ class Shards:
                 "planes": pa.array(planes, pa.list_(pa.binary())),
             }
         )
+
+
+def _map_portions(
+    bundles: DataFrame, function: Callable[[pa.Table], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Stream each shard's bundles through a function, without ever holding all of them."""
+    limit = ROWS_PER_SHARD
+
+    def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(function, _portions(batches, limit))
+
+    return by_shard(bundles).applyInArrow(on_shard, schema)
+
+
+def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Consecutive bundles with at most ``limit`` tuples together; a larger bundle comes alone."""
+    waiting, tuples = [], 0
+    for batch in batches:
+        first = 0
+        for place, size in enumerate(batch["size"].to_pylist()):
+            if tuples and tuples + size > limit:
+                yield pa.Table.from_batches([*waiting, batch[first:place]])
+                waiting, tuples, first = [], 0, place
+            tuples += size
+        waiting.append(batch[first:])
+    if tuples:
+        yield pa.Table.from_batches(waiting)
