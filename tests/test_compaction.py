@@ -16,9 +16,9 @@ from topicmill.sources.inputs import DATA_FILE_SCHEMA, Inputs
 from topicmill.sources.selection import FileSelection
 
 
-def _files_of_sizes(spark, *kilobytes):
+def _files_of_sizes(spark, *kilobytes, seed=0):
     """Rows that make one incompressible file of about each size."""
-    draw = random.Random(sum(kilobytes))
+    draw = random.Random(sum(kilobytes) + seed)
     rows = [(n, draw.randbytes(1000)) for n, size in enumerate(kilobytes) for _ in range(size)]
     return frame_of(spark, rows, "n INT, noise BINARY").repartitionById(len(kilobytes), "n")
 
@@ -90,6 +90,23 @@ def test_merged_files_come_out_near_the_target(spark, warehouse):
     assert bag(table.read()) == rows
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [[[45] * 16, *[[1]] * 9], [*[[45] * 4] * 2, *[[1]] * 4], [[40] * 4, [1], [1]]],
+    ids=["one large part", "two full parts", "one file in all"],
+)
+def test_tiny_parts_do_not_push_the_other_files_into_one_task(spark, warehouse, parts):
+    table, target = warehouse.table().create("n INT, noise BINARY"), 200_000
+    loads = [_files_of_sizes(spark, *sizes, seed=n) for n, sizes in enumerate(parts)]
+    table.switch_to({table.write_part(load): {} for load in loads})
+    rows, report = bag(table.read()), compact(table, target)
+    sizes = [row.file_size_bytes for row in FileSelection.of(table).files().collect()]
+    assert report.rewritten_files == sum(map(len, parts))
+    assert len(sizes) == report.added_files <= 2 * math.ceil(report.rewritten_bytes / target) - 1
+    assert max(sizes) <= target
+    assert bag(table.read()) == rows
+
+
 def test_a_compaction_that_dies_changes_nothing(spark, warehouse):
     table = warehouse.table().create()
     table.append(frame_of(spark, [ANN, BO]))

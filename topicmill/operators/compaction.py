@@ -1,7 +1,9 @@
 """Planning and carrying out rewrites that change a table's files but not its rows."""
 
 import math
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,26 +43,37 @@ class Compaction:
         self._limit = small_file_limit(target_bytes)
         self._small = FileSelection.of(table, below_bytes=self._limit)
         small_size = F.when(F.col("selected"), F.col("file_size_bytes"))
-        self._files = self._small.files().agg(
-            F.count("*"), F.count(small_size), F.sum(small_size), F.max(small_size)
-        ).first()
+        self._parts = self._small.files().groupBy("part").agg(
+            F.count("*").alias("files"),
+            F.count(small_size).alias("small_files"),
+            F.sum(small_size).alias("small_bytes"),
+            F.max(small_size).alias("largest"),
+        ).collect()
 
     def run(self) -> CompactionReport:
         """Write the merged files and switch readers to them. The replaced files are kept."""
-        before, small_files, small_bytes, largest = self._files
+        before = sum(row.files for row in self._parts)
+        chosen = [row for row in self._parts if row.small_files]
+        small_files = sum(row.small_files for row in chosen)
         if small_files < self._min_input_files:
             return CompactionReport(before, 0, 0, 0, before)
 
         # Spark packs files into tasks, largest first, and each task writes one file, so no row is
         # shuffled. With this much room, every task but the last of a part merges at least two files
         # and reads enough for its output not to count as small. Coalescing joins those last ones.
-        room = max(self._target_bytes, self._limit + largest)
-        rows = self._small.rows(spark=_packing_session(self._table.spark, room))
-        merged = self._table.write_part(rows.coalesce(max(small_bytes // self._limit, 1)))
+        # It goes by position, not by size, so over all parts at once it would pile up full tasks.
+        room = max(self._target_bytes, self._limit + max(row.largest for row in chosen))
+        session = _packing_session(self._table.spark, room)
+        sizes = {row.part: row.small_bytes for row in chosen}
+        merges = [
+            self._small.rows(spark=session, parts=parts).coalesce(max(size // self._limit, 1))
+            for parts, size in _part_groups(sizes, self._limit, self._target_bytes)
+        ]
+        merged = self._table.write_part(reduce(DataFrame.union, merges))
         self._small.replace_by(merged)
         added = self._table.count_files(merged)
         after = before - small_files + added
-        return CompactionReport(before, small_files, small_bytes, added, after)
+        return CompactionReport(before, small_files, sum(sizes.values()), added, after)
 
 
 def compact(
@@ -139,6 +152,24 @@ def plan_file_groups(
     )
 
 
+def _part_groups(
+    sizes: Mapping[str, int], limit: int, target_bytes: int
+) -> Iterator[tuple[list[str], int]]:
+    """The parts to merge together, with their bytes: largest first, until they reach ``limit``.
+
+    A group also takes all remaining parts if it then still fits the target.
+    """
+    parts, size, remaining = [], 0, sum(sizes.values())
+    for part in sorted(sizes, key=sizes.get, reverse=True):
+        if size >= limit and size + remaining > target_bytes:
+            yield parts, size
+            parts, size = [], 0
+        parts.append(part)
+        size += sizes[part]
+        remaining -= sizes[part]
+    yield parts, size
+
+
 def _packing_session(spark: SparkSession, bytes_per_task: int) -> SparkSession:
     """A copy of the session that fills each scan task by size alone, leaving other jobs as is."""
     session = spark.newSession()
@@ -150,4 +181,6 @@ def _packing_session(spark: SparkSession, bytes_per_task: int) -> SparkSession:
     session.conf.set("spark.sql.files.openCostInBytes", 0)
     session.conf.set("spark.sql.files.minPartitionNum", 1)
     session.conf.unset("spark.sql.files.maxPartitionNum")
+    # Otherwise a union of single tasks would run as one task.
+    session.conf.set("spark.sql.unionOutputPartitioning", False)
     return session

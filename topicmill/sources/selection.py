@@ -63,14 +63,19 @@ class FileSelection:
         ]
         return reduce(DataFrame.union, listings)
 
-    def rows(self, *extra: str, spark: SparkSession | None = None) -> DataFrame:
-        """The rows of the selected files, with any ``extra`` SQL expressions on ``_metadata``."""
+    def rows(
+        self, *extra: str, spark: SparkSession | None = None, parts: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows of the selected files, with any ``extra`` SQL expressions on ``_metadata``.
+
+        ``parts`` names the parts to read, by default all.
+        """
         reader = (spark or self.table.spark).read.schema(self.columns)
         scans = [
             reader.parquet(self.table.path(part))
-            .where(f"{live(replaced)} AND {self.conditions[part]}")
+            .where(f"{live(self.parts[part])} AND {self.conditions[part]}")
             .selectExpr(*map(identifier, self.columns.names), *extra)
-            for part, replaced in self.parts.items()
+            for part in parts or self.parts
         ]
         return reduce(DataFrame.union, scans)
 
